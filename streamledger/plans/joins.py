@@ -91,12 +91,14 @@ def with_group_folds(
 
 
 def scan_filter(wanted: DataFrame, column: str) -> Column:
-    """A condition that lets a scan skip values of ``column`` which ``wanted`` lacks.
+    """A condition that lets a scan skip the values of a text ``column`` which ``wanted`` lacks.
 
     If there are too many values to list, it is simply true. It only saves reading: the join
     that follows decides which rows match.
     """
-    values = wanted.select(column).distinct().take(FILTER_VALUES + 1)
-    if len(values) > FILTER_VALUES:
-        return F.lit(True)
-    return F.col(column).isin([value for (value,) in values])
+    values = wanted.select(F.hex(column)).dropna().distinct().take(FILTER_VALUES + 1)
+    if not 0 < len(values) <= FILTER_VALUES:
+        return F.lit(bool(values))
+    # One SQL text crosses to the JVM far faster than thousands of literals; hex needs no quoting.
+    listed = ", ".join(f"string(X'{digits}')" for (digits,) in values)
+    return F.expr(f"`{column}` IN ({listed})")

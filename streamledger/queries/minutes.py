@@ -96,7 +96,9 @@ def minute_counts_checkpointed(
 
 MINUTE_COUNTS_CHECKPOINTED_SQL = f"""
 WITH {sql.MESSAGES},
-plausible AS (FROM timed WHERE event_time <= arrived_at + INTERVAL 60 SECOND)
+plausible AS (
+    FROM timed WHERE epoch_us(event_time) > 0 AND event_time <= arrived_at + INTERVAL 60 SECOND
+)
 SELECT topic, minute_key, count(*) AS message_count
 FROM plausible
 WHERE date_trunc('minute', event_time) + INTERVAL 120 SECOND

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Each micro-batch runs the same plans again, more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A long-running stream would otherwise keep every intermediate checkpoint for ever.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression slows down the building of plans.

@@ -1,4 +1,4 @@
-"""Where records come from: folders of Parquet files, or Kafka topics."""
+"""Where records come from and go to: folders of Parquet files, or Kafka topics."""
 
 import json
 import re
@@ -59,6 +59,10 @@ class FileSource:
         pattern = re.sub(r"([^/]+\.parquet)\Z", r"{\1}", self.path)
         return spark.readStream.schema(self.schema).options(**options).parquet(pattern)
 
+    def write(self, records: DataFrame) -> None:
+        """Add the records to the folder as new files."""
+        records.write.parquet(self.path, mode="append")
+
 
 @dataclass(frozen=True)
 class KafkaLog:

@@ -1,6 +1,6 @@
 """A partitioned log that jobs publish to, kept as a table of a ledger."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from streamledger.plans.joins import Lookup
 from streamledger.plans.ranges import offset_salt
 from streamledger.plans.sequences import with_row_numbers
 from streamledger.schemas import LOG, PARTITION
-from streamledger.sources.ledger import Commit, Table
+from streamledger.sources.ledger import Commit, Ledger, Table
 
 PARTITION_COUNT = 5
 
@@ -21,6 +21,9 @@ def _highest_ends(ends: DataFrame) -> DataFrame:
 
 OUTPUT_LOG = Table("log", LOG)
 _ENDS = Table("log_ends", "topic string, partition_no int, log_end bigint", _highest_ends)
+_FORWARDED = Table("last_forwarded", _ENDS.schema)
+
+Send = Callable[[DataFrame], None]
 
 
 def partition_of(key: Column, partition_count: int = PARTITION_COUNT) -> Column:
@@ -42,5 +45,22 @@ def append_records(commit: Commit, records: DataFrame, order: Sequence[Column |
         placed = ends.join(numbered, "left", offset_salt("_row")).withColumn(
             "log_offset", F.col("_row") + F.coalesce("log_end", F.lit(0))
         )
-    commit.append(OUTPUT_LOG, placed.withColumn("arrived_at", F.current_timestamp()))
+    stamped = placed.withColumn("arrived_at", F.current_timestamp())
+    commit.append(OUTPUT_LOG, stamped, high_mark=commit.number)
     commit.merge(_ENDS, log_ends(placed))
+
+
+def forward_records(ledger: Ledger, send: Send) -> None:
+    """Hand the committed records that were not forwarded yet to ``send``, such as a Kafka sink.
+
+    No record is lost, and none that failed to commit is sent. After a failure some are sent
+    again, with the same address and content.
+    """
+    with ledger.commit() as commit:
+        newest = commit.before.high_mark(OUTPUT_LOG)
+        forwarded = commit.before.high_mark(_FORWARDED)
+        if newest != forwarded:
+            since = None if forwarded is None else forwarded + 1
+            records = commit.before.read(OUTPUT_LOG, since=since)
+            send(records)
+            commit.replace(_FORWARDED, log_ends(records), high_mark=newest)

@@ -42,7 +42,8 @@ def minute_count_stream(records: DataFrame, wait_seconds: int) -> DataFrame:
     """Timed messages per topic and minute of their own time, ``wait_seconds`` after its end.
 
     A message dated more than the wait after its arrival is left out. Its sender's clock would
-    otherwise push the watermark ahead and make all others late.
+    otherwise push the watermark ahead and make all others late. The watermark starts at the
+    epoch, so a message dated then or earlier is always late.
     """
     lead = F.unix_micros("event_time") - F.unix_micros("arrived_at")
     minute = format_minute(minute_no(F.col("window.start")))

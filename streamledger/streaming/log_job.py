@@ -80,9 +80,8 @@ class LogJob(StreamJob):
         *,
         strict: bool = False,
     ) -> None:
-        super().__init__(spark)
+        super().__init__(consumer.store.ledger if consumer else Ledger(spark, output))
         self.output = Files(spark, output).qualified(output)
-        self.ledger = consumer.store.ledger if consumer else Ledger(spark, output)
         self._consumer = consumer
         self._strict = strict
         self._run: ConsumerRun | None = None

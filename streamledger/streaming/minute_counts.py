@@ -14,7 +14,9 @@ from streamledger.sources.ledger import Commit, Table
 from streamledger.sources.output_log import (
     OUTPUT_LOG,
     PARTITION_COUNT,
+    Send,
     append_records,
+    forward_records,
     partition_of,
 )
 from streamledger.streaming.log_job import Batch, LogJob
@@ -96,6 +98,9 @@ class MinuteCountPublishJob(MinuteCountJob):
 
     Whenever a batch changes a minute, the minute's full count is appended under the minute as
     key. The last record of a key therefore holds its current count.
+
+    ``send``, such as ``KafkaLog.write``, is given the current counts after they are committed.
+    It may get one twice, which does no harm to a reader that keeps the last record of each key.
     """
 
     def __init__(
@@ -104,10 +109,12 @@ class MinuteCountPublishJob(MinuteCountJob):
         output: str,
         *,
         partition_count: int = PARTITION_COUNT,
+        send: Send | None = None,
         strict: bool = False,
     ) -> None:
         super().__init__(spark, output, strict=strict)
         self._partition_count = partition_count
+        self._send = send
 
     def published(self) -> DataFrame:
         """Every record of the output log."""
@@ -117,6 +124,11 @@ class MinuteCountPublishJob(MinuteCountJob):
         """The last record for each output topic and minute."""
         return latest_per_key(self.published())
 
+    def process(self, batch: DataFrame) -> None:
+        super().process(batch)
+        if self._send:
+            forward_records(self.ledger, lambda records: self._send(latest_per_key(records)))
+
     def write(self, batch: Batch, commit: Commit) -> None:
         super().write(batch, commit)
         added = batch.count(*_MINUTE)

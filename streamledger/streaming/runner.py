@@ -4,23 +4,25 @@ from abc import ABC, abstractmethod
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamledger.functions.times import BATCH_SECONDS
 from streamledger.plans.scratch import new_folder
+from streamledger.sources.ledger import Ledger
 from streamledger.sources.logs import Source
 
 
 class StreamJob(ABC):
-    """A job whose ``process`` has no further effect when it is given rows for a second time.
+    """A job that commits to a ledger, and ignores rows that it is given for a second time.
 
     Spark's checkpoint then only saves reading the source again. Without one, a run gets a new
     checkpoint in the shared folder.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark = spark
+    def __init__(self, ledger: Ledger) -> None:
+        self.ledger = ledger
+        self.spark = ledger.spark
         self.draining = False
         self._failure: Exception | None = None
 
@@ -47,7 +49,7 @@ class StreamJob(ABC):
         return self
 
     def wait_for(self, query: StreamingQuery) -> None:
-        """Wait until the query ends. If ``process`` failed, raise that error, not Spark's wrapper."""
+        """Wait for the query's end. If ``process`` failed, raise its error, not Spark's wrapper."""
         try:
             query.awaitTermination()
         except StreamingQueryException as wrapper:

@@ -16,7 +16,7 @@ class StoreRequestJob(StreamJob):
     """
 
     def __init__(self, store: OffsetStore) -> None:
-        super().__init__(store.ledger.spark)
+        super().__init__(store.ledger)
         self.store = store
 
     def process(self, batch: DataFrame) -> None:

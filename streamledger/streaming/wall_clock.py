@@ -1,5 +1,6 @@
 """The sliding count by the time of fetching, with a folder for every tick of the clock."""
 
+import math
 import time
 from typing import Self
 
@@ -29,7 +30,7 @@ class WallClockCountJob(WindowedJob):
     columns = ("message_timestamp",)
 
     _tick_ms: int | None = None
-    _ticks_done = 0
+    _ticks_left: float = math.inf
 
     def start(
         self, source: Source, checkpoint: str | None = None, batch_seconds: int | None = None
@@ -39,12 +40,14 @@ class WallClockCountJob(WindowedJob):
 
     def run(self, source: Source, ticks: int, checkpoint: str | None = None) -> Self:
         """Follow the source for a number of ticks, and then stop."""
+        self._ticks_left = ticks
         query = self.start(source, checkpoint)
         try:
-            while query.isActive and self._ticks_done < ticks:
+            while query.isActive and self._ticks_left:
                 time.sleep(POLL_SECONDS)
         finally:
             query.stop()
+            self._ticks_left = math.inf
         self.wait_for(query)
         return self
 
@@ -56,19 +59,21 @@ class WallClockCountJob(WindowedJob):
         )
 
     def open(self, source: Source) -> DataFrame:
-        self._tick_ms, self._ticks_done = None, 0
+        self._tick_ms = None
         # Spark runs no micro-batch without new input, so a clock whose rows are ignored is added.
         clock = self.spark.readStream.format("rate").load().where(F.col("value") < 0).select()
         return super().open(source).unionByName(clock, allowMissingColumns=True)
 
     def process(self, batch: DataFrame) -> None:
+        if not self._ticks_left:
+            return
         tick = self._wait_for_free_tick()
         for missed in self._ticks_owed_before(tick):
             self._write_folder(missed)
         self._tick_ms = tick
         super().process(batch)
         self._write_folder(tick)
-        self._ticks_done += 1
+        self._ticks_left -= 1
 
     def write(self, batch: Batch, commit: Commit) -> None:
         pane = batch.count(*self.columns).withColumn("pane_ms", F.lit(self._tick_ms))

@@ -1,5 +1,7 @@
 """Comparing a DataFrame with the result of a DuckDB statement."""
 
+from collections.abc import Iterable
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -19,8 +21,9 @@ def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def plain(table: pa.Table) -> pa.Table:
-    """The table with times as epoch microseconds, which mean the same in every time zone."""
+def plain(result: DataFrame | pa.Table) -> pa.Table:
+    """The result with times as epoch microseconds, which mean the same in every time zone."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
         column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
@@ -28,20 +31,23 @@ def plain(table: pa.Table) -> pa.Table:
     return pa.table(columns, table.column_names)
 
 
-def rows(result: DataFrame | pa.Table) -> list[tuple]:
-    """Sorted tuples, nulls first."""
-    table = plain(result.toArrow() if isinstance(result, DataFrame) else result)
-    tuples = zip(*(column.to_pylist() for column in table.columns))
+def ordered(tuples: Iterable[tuple]) -> list[tuple]:
+    """Sorted, nulls first."""
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The result's rows, or some of their columns, as sorted tuples."""
+    table = plain(result)
+    return ordered(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
+
+
+def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows; only floating-point numbers may differ slightly."""
-    actual, expected = plain(result.toArrow()), plain(expected)
+    actual, expected = plain(result), plain(expected)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(rows(actual), rows(expected)):
+    for got, wanted in zip_longest(rows(actual), rows(expected), fillvalue=()):
         assert got == tuple(_loosely(value) for value in wanted)
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from streamledger.session import build_session
+from tests.awkward import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -29,3 +30,23 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def without_broadcasts(spark):
+    """A session that has to shuffle every join, as if all tables were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="session")
+def awkward_rows() -> dict[str, list[tuple]]:
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, awkward_rows, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_tables(folder, awkward_rows)
+    return str(folder)

@@ -1,4 +1,6 @@
-"""Every query against the SQL statement of its result."""
+"""Every query against the SQL statement of its result, on sample tables and on awkward ones."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,9 +10,39 @@ from tests.compare import assert_same, run_sql
 STATED = [name for name in QUERIES if statement_of(name)]
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, without_broadcasts, data_root, awkward_dir):
+    """The selected cases, run side by side because each alone leaves most cores idle."""
+    setups = {
+        "sample": (spark, str(data_root / "sf0.01")),
+        "awkward": (without_broadcasts, awkward_dir),
+    }
+
+    def run(tables: str, name: str):
+        session, data_dir = setups[tables]
+        return QUERIES[name](session, data_dir).toArrow(), run_sql(data_dir, statement_of(name))
+
+    cases = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_statement
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED)
-def test_matches_its_statement_on_the_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    expected = run_sql(data_dir, statement_of(name))
+def test_query_matches_its_statement(outcomes, name, tables):
+    result, expected = outcomes[tables, name].result()
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, data_dir), expected)
+    assert_same(result, expected)
+
+
+def test_only_estimates_and_the_wall_clock_lack_a_statement():
+    assert set(QUERIES) - set(STATED) == {
+        "arrival_delay_quantiles",
+        "sliding_distinct_ids",
+        "sliding_count_wall_clock_job",
+    }
