@@ -136,6 +136,7 @@ def _consumer(spark: SparkSession, arguments: argparse.Namespace) -> Consumer:
     return Consumer(
         OffsetStore(spark, arguments.store),
         spark.createDataFrame(rows, schemas.SUBSCRIPTIONS),
+        arguments.group,
         from_latest=datetime.now(UTC) if arguments.from_latest else None,
     )
 

@@ -52,11 +52,10 @@ def highest_offset(word: Column, mask: Column) -> Column:
     return F.when(mask != 0, first_offset(word) + (F.length(F.bin(mask)) - 1))
 
 
-def offsets_in(word: Column, mask: Column) -> Column:
-    """The ascending array of the offsets in a mask."""
-    places = F.sequence(F.lit(0), F.lit(WORD_SIZE - 1))
-    present = F.filter(places, lambda place: F.getbit(mask, place) == 1)
-    return F.transform(present, lambda place: first_offset(word) + place)
+def nth_offset(word: Column, mask: Column, index: Column) -> Column:
+    """The offset that has ``index`` lower ones in the mask."""
+    lower_digits = F.call_function("substring_index", F.bin(mask), F.lit("1"), -1 - index)
+    return first_offset(word) + F.length(lower_digits)
 
 
 def _shifted_to(bits: int, offset: Column) -> Column:

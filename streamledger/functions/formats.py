@@ -6,36 +6,48 @@ from pyspark.sql import functions as F
 STORE_ROOT = "/offsets"
 NULL_KEY = "null"
 
+# The fields of the stored documents, for reading them.
+TOPIC_FIELDS = "topic string, partitionNum int"
+PARTITION_FIELDS = "topic string, partition int"
+RANGE_FIELDS = "topic string, partition int, fromOffset bigint, untilOffset bigint"
+
+# The fields of each written document in their order, and the columns that fill them.
+_TOPIC = {"topic": "topic", "partitionNum": "partition_count"}
+_PARTITION = {"partition": "partition_no", "topic": "topic"}
+_RANGE = {**_PARTITION, "untilOffset": "until_offset", "fromOffset": "from_offset"}
+_COUNT = {"timestamp": "minute_key", "count": "message_count"}
+_MESSAGE = {"id": "message_id", "msg": "msg", "timestamp": "message_timestamp"}
+
 
 def node_path() -> Column:
     """``/offsets/GROUP/TOPIC``, followed by ``/PARTITION`` for a range node."""
     return F.concat_ws("/", F.lit(STORE_ROOT), "consumer_group", "topic", "partition_no")
 
 
-# The field names and field orders of the stored documents, a published count and a message.
-def topic_document() -> Column:
-    return _document(topic="topic", partitionNum="partition_count")
-
-
-def partition_document() -> Column:
-    return _document(partition="partition_no", topic="topic")
+def node_document() -> Column:
+    """What the store holds for a topic node or a range node."""
+    is_topic = F.col("partition_no").isNull()
+    return F.when(is_topic, F.to_json(_fields(_TOPIC))).otherwise(F.to_json(_fields(_RANGE)))
 
 
-def range_document() -> Column:
-    return _document(
-        partition="partition_no",
-        topic="topic",
-        untilOffset="until_offset",
-        fromOffset="from_offset",
+def commit_document() -> Column:
+    """A commit's number and node path, with the documents of its partition and of its range."""
+    return F.to_json(
+        F.struct(
+            "commit_seq",
+            node_path().alias("node_path"),
+            _fields(_PARTITION).alias("partition_json"),
+            _fields(_RANGE).alias("range_json"),
+        )
     )
 
 
 def count_document() -> Column:
-    return _document(timestamp="minute_key", count="message_count")
+    return F.to_json(_fields(_COUNT))
 
 
 def message_document() -> Column:
-    return _document(id="message_id", msg="msg", timestamp="message_timestamp")
+    return F.to_json(_fields(_MESSAGE))
 
 
 def result_line(key: Column, count: Column) -> Column:
@@ -46,5 +58,5 @@ def result_line(key: Column, count: Column) -> Column:
     return F.concat(F.lit("("), text, F.lit(","), count.cast("string"), F.lit(")"))
 
 
-def _document(**columns: str) -> Column:
-    return F.to_json(F.struct(*[F.col(name).alias(field) for field, name in columns.items()]))
+def _fields(columns: dict[str, str]) -> Column:
+    return F.struct(*[F.col(column).alias(field) for field, column in columns.items()])

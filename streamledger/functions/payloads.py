@@ -43,26 +43,26 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
     therefore parsed as the middle element of an array, between two seals that hold its own
     hash. Both seals come back in place only if exactly one value stood between them.
     """
-    seal = F.xxhash64(text).cast("string")
+    candidate, items = F.col("_candidate"), F.col("_sealed.items")
+    seal = F.xxhash64(candidate).cast("string")
+    seal_object = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
     sealed_text = F.concat(
-        F.lit('{"items":[{"_seal":"'),
-        seal,
-        F.lit('"},'),
-        text,
-        F.lit(',{"_seal":"'),
-        seal,
-        F.lit('"}]}'),
+        F.lit('{"items":['), F.concat_ws(",", seal_object, candidate, seal_object), F.lit("]}")
     )
     schema = f"items array<struct<{fields}, _seal string>>, corrupt string"
-    parsed = rows.withColumn(
-        "_sealed", F.when(text.isNotNull(), F.from_json(sealed_text, schema, _STRICT_JSON))
+    # The parser is slow to fail, so it is spared what is plainly no object.
+    parsed = rows.withColumn("_candidate", text).withColumn(
+        "_sealed", F.when(_in_braces(candidate), F.from_json(sealed_text, schema, _STRICT_JSON))
     )
-
-    items = F.col("_sealed.items")
     intact = (
         items.isNotNull()
         & F.col("_sealed.corrupt").isNull()
         & (F.get(items, 0)["_seal"] == seal)
         & (F.get(items, 2)["_seal"] == seal)
     )
-    return with_columns_once(parsed, {name: F.when(intact, F.get(items, 1))}).drop("_sealed")
+    objects = with_columns_once(parsed, {name: F.when(intact, F.get(items, 1))})
+    return objects.drop("_candidate", "_sealed")
+
+
+def _in_braces(text: Column) -> Column:
+    return text.rlike(r'\A\s*\{\s*["}]') & F.substring_index(text, "}", -1).rlike(r"\A\s*\z")

@@ -1,14 +1,27 @@
 """Jobs on the trace of commits: exporting it, compacting it and redoing lost batches."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from streamledger.operators.commit_audits import compact_history
+from streamledger.functions.formats import PARTITION_FIELDS, RANGE_FIELDS, commit_document
+from streamledger.operators.commit_audits import committed_ranges, compact_history
 from streamledger.operators.deliveries import rebuild_unwritten_batches
-from streamledger.operators.nodes import commit_documents, parse_commit_documents
+from streamledger.schemas import PARTITION, RANGE
 from streamledger.sources.ledger import Ledger, Table, newest_per
 
+# One set of text files, seen as lines, as the documents in them, and as those documents' fields.
 DOCUMENT_LINES = Table("documents", "line string", file_format="text")
+DOCUMENTS = Table(
+    "documents",
+    "commit_seq bigint, node_path string, partition_json string, range_json string",
+    file_format="json",
+)
+DOCUMENT_FIELDS = Table(
+    "documents",
+    f"""commit_seq bigint, partition_json struct<{PARTITION_FIELDS}>,
+    range_json struct<{RANGE_FIELDS}>""",
+    file_format="json",
+)
+
 COMPACTED_HISTORY = Table(
     "compacted_history",
     """consumer_group string, topic string, partition_no int, from_offset bigint,
@@ -29,20 +42,14 @@ class ExportError(RuntimeError):
 def export_documents(commits: DataFrame, output: str) -> DataFrame:
     """Write each commit's documents as text, and publish them only if they read back right.
 
-    A line has three JSON objects with tabs between them: the commit's number and node path,
-    its partition document and its range document.
+    Each line is a JSON object with a commit's number, its node path and its two documents.
     """
-    heading = F.to_json(F.struct("commit_seq", "node_path"))
-    line = F.concat_ws("\t", heading, "partition_json", "range_json")
-
     ledger = Ledger(commits.sparkSession, output)
     with ledger.commit() as commit:
-        commit.replace(DOCUMENT_LINES, commit_documents(commits).select(line.alias("line")))
-        parsed = parse_commit_documents(_split_lines(commit.written(DOCUMENT_LINES)))
-        garbled = commits.select(*parsed.columns).subtract(parsed).first()
-        if garbled:
-            raise ExportError(f"the documents of commit {garbled.commit_seq} do not read back")
-    return _split_lines(ledger.read(DOCUMENT_LINES))
+        lines = committed_ranges(commits).select(commit_document().alias("line"))
+        commit.replace(DOCUMENT_LINES, lines)
+        _require_same_values(commits, commit.written(DOCUMENT_FIELDS))
+    return ledger.read(DOCUMENTS)
 
 
 def write_compacted_history(commits: DataFrame, output: str) -> DataFrame:
@@ -60,13 +67,14 @@ def rebuild_batches(
     ledger = Ledger(records.sparkSession, output)
     rebuilt = rebuild_unwritten_batches(records, batches, commits)
     with ledger.commit() as commit:
-        commit.append(REBUILT_COUNTS, rebuilt.sortWithinPartitions("batch_id"))
+        by_batch = rebuilt.hint("rebalance", "batch_id").sortWithinPartitions("batch_id")
+        commit.append(REBUILT_COUNTS, by_batch)
     return ledger.read(REBUILT_COUNTS)
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    fields = F.split("line", "\t")
-    heading = F.from_json(fields[0], "commit_seq bigint, node_path string")
-    return lines.select(
-        F.inline(F.array(heading)), fields[1].alias("partition_json"), fields[2].alias("range_json")
-    )
+def _require_same_values(commits: DataFrame, documents: DataFrame) -> None:
+    read_back = documents.select("commit_seq", "partition_json.*", "range_json.*")
+    expected = commits.select("commit_seq", *PARTITION, *PARTITION, *RANGE)
+    garbled = expected.subtract(read_back).first()
+    if garbled:
+        raise ExportError(f"the documents of commit {garbled.commit_seq} do not read back")

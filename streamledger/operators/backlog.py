@@ -4,7 +4,7 @@ Any number of groups may read one partition. The log is therefore summarised onc
 here pairs each group with each record.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.functions import bitmaps
@@ -13,12 +13,14 @@ from streamledger.operators.messages import parse_payloads
 from streamledger.operators.nodes import range_nodes
 from streamledger.operators.positions import log_ends, with_start_offsets
 from streamledger.plans.folds import highest, lowest, total
+from streamledger.plans.joins import broadcast_if_small
 from streamledger.plans.packing import pack_offsets, packed_records
+from streamledger.plans.probes import hot_key_filter
 from streamledger.plans.ranges import OPEN_END, summarize_ranges
 from streamledger.plans.running import MICROSECOND_BLOCKS, with_running
 from streamledger.plans.scratch import materialize
 from streamledger.plans.sequences import explode_between
-from streamledger.schemas import ADDRESS, GROUP_PARTITION, GROUP_TOPIC, PARTITION, RANGE
+from streamledger.schemas import ADDRESS, GROUP_PARTITION, GROUP_TOPIC, PARTITION
 
 SLICE_RECORDS = 200
 
@@ -101,7 +103,7 @@ def catch_up_plan(
     """Cut each backlog into adjoining ranges of ``slice_records``; the last may be smaller.
 
     A record's *rank* is the number of records before it in its partition. Slices are cut by
-    arithmetic on ranks, and only their last ranks are translated back to offsets.
+    arithmetic on ranks, and only their ends are translated back to offsets.
     """
     if slice_records < 1:
         raise ValueError("a slice must hold at least one record")
@@ -114,18 +116,28 @@ def catch_up_plan(
     )
     waiting = F.col("partition_records") - F.col("first_rank")
     taken = F.col("slice_no") * slice_records
-    size = F.least(waiting - taken, F.lit(slice_records))
     slices = explode_between(
         backlogs, "slice_no", F.lit(0), floor_div(waiting - 1, slice_records)
     ).select(
         *GROUP_PARTITION,
         "slice_no",
-        F.when(F.col("slice_no") == 0, F.col("start_offset")).alias("from_offset"),
-        size.alias("record_count"),
-        (F.col("first_rank") + taken + size - 1).alias("rank"),
+        "start_offset",
+        (F.col("first_rank") + taken).alias("first_rank"),
+        F.least(waiting - taken, F.lit(slice_records)).alias("record_count"),
+    )
+
+    index = broadcast_if_small(_words_by_rank(ranked.where(F.col("mask").isNotNull())))
+    rank_before = F.col("first_rank") - 1
+    slices = _with_offset_at(slices, index, rank_before, "offset_before")
+    slices = _with_offset_at(slices, index, rank_before + F.col("record_count"), "last_offset")
+    start = F.when(F.col("slice_no") == 0, F.col("start_offset"))
+    return slices.select(
+        *GROUP_PARTITION,
+        "slice_no",
+        start.otherwise(F.col("offset_before") + 1).alias("from_offset"),
+        (F.col("last_offset") + 1).alias("until_offset"),
+        "record_count",
     )
-    ends = _with_offset_at_rank(slices, ranked.where(F.col("mask").isNotNull()))
-    return _chain_slices(ends.withColumn("until_offset", F.col("log_offset") + 1))
 
 
 def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
@@ -146,6 +158,7 @@ def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
         {"log_end": highest(F.col("log_end"))},
         ties=[F.col("commit_seq").asc_nulls_first()],
         blocks=MICROSECOND_BLOCKS,
+        hot=hot_key_filter(records.select(*PARTITION).union(commits.select(*PARTITION)), PARTITION),
     )
     lag = F.greatest(F.col("log_end") - F.col("until_offset"), F.lit(0))
     minute_start = period_start(minute_no(F.timestamp_micros("moment")), MINUTE_SECONDS)
@@ -188,35 +201,23 @@ def _rank_words_and_positions(
     return materialize(with_running(together, PARTITION, "word", folds, ties=ties, inclusive=True))
 
 
-def _with_offset_at_rank(rows: DataFrame, ranked_words: DataFrame) -> DataFrame:
-    """Add the ``log_offset`` of the record that has each row's ``rank``."""
-    rank, low, high = F.col("rank"), F.col("ranks_used") - packed_records(), F.col("ranks_used") - 1
+def _words_by_rank(ranked_words: DataFrame) -> DataFrame:
+    """Each word under the one or two runs of 64 ranks, ``rank_word``, that its records have."""
+    low, high = F.col("ranks_used") - packed_records(), F.col("ranks_used") - 1
     rank_words = F.array_distinct(F.array(bitmaps.word_of(low), bitmaps.word_of(high)))
-    words = ranked_words.select(
-        *PARTITION, "word", "mask", "ranks_used", F.explode(rank_words).alias("rank_word")
-    )
-    offset = F.get(bitmaps.offsets_in(F.col("word"), F.col("mask")), (rank - low).cast("int"))
-    return (
-        rows.withColumn("rank_word", bitmaps.word_of(rank))
-        .join(words, [*PARTITION, "rank_word"])
-        .where(rank.between(low, high))
-        .select(*rows.columns, offset.alias("log_offset"))
+    return ranked_words.select(
+        *PARTITION, "word", "mask", low.alias("low_rank"), F.explode(rank_words).alias("rank_word")
     )
 
 
-def _chain_slices(slices: DataFrame) -> DataFrame:
-    """Hand each slice's end to the next slice as its start."""
-    fields = [*RANGE, "record_count"]
-    unknown = F.lit(None).cast("long")
-    handover = F.struct(
-        (F.col("slice_no") + 1).alias("slice_no"),
-        F.col("until_offset").alias("from_offset"),
-        unknown.alias("until_offset"),
-        unknown.alias("record_count"),
-    )
+def _with_offset_at(rows: DataFrame, index: DataFrame, rank: Column, name: str) -> DataFrame:
+    """Add the offset of the record with that ``rank``; the first record stands in for rank -1."""
+    rank = F.greatest(rank, F.lit(0))
+    place = rank - F.col("low_rank")
+    offset = bitmaps.nth_offset(F.col("word"), F.col("mask"), place.cast("int"))
     return (
-        slices.select(*GROUP_PARTITION, F.inline(F.array(F.struct("slice_no", *fields), handover)))
-        .groupBy(*GROUP_PARTITION, "slice_no")
-        .agg(*[F.max(name).alias(name) for name in fields])
-        .dropna(subset="until_offset")
+        rows.withColumn("rank_word", bitmaps.word_of(rank))
+        .join(index, [*PARTITION, "rank_word"])
+        .where((place >= 0) & (place < packed_records()))
+        .select(*rows.columns, offset.alias(name))
     )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from streamledger.functions.times import millis_between
 from streamledger.plans.components import connected_components
 from streamledger.plans.folds import highest, lowest, total
-from streamledger.plans.joins import hash_salt, salted_join, with_group_folds
+from streamledger.plans.joins import broadcast_if_small, hash_salt, salted_join, with_group_folds
+from streamledger.plans.probes import hot_key_filter
 from streamledger.plans.ranges import non_empty, with_islands
 from streamledger.plans.running import MICROSECOND_BLOCKS, with_running
 from streamledger.plans.scratch import materialize
@@ -21,8 +22,13 @@ def committed_ranges(commits: DataFrame, *extra: str) -> DataFrame:
 
 def audit_offsets(commits: DataFrame) -> DataFrame:
     """Each commit's ``distance`` from the highest end among the earlier ones of its partition."""
-    reached = {"reached": highest(F.col("until_offset"))}
-    ordered = with_running(committed_ranges(commits), GROUP_PARTITION, "commit_seq", reached)
+    ordered = with_running(
+        committed_ranges(commits),
+        GROUP_PARTITION,
+        "commit_seq",
+        {"reached": highest(F.col("until_offset"))},
+        hot=hot_key_filter(commits, GROUP_PARTITION),
+    )
     distance = F.col("from_offset") - F.col("reached")
     status = (
         F.when(distance.isNull(), "first")
@@ -47,6 +53,7 @@ def audit_restarts(commits: DataFrame) -> DataFrame:
         GROUP_PARTITION,
         "commit_seq",
         {"previous": highest(F.struct("commit_seq", "run_id", *RANGE, "committed_at"))},
+        hot=hot_key_filter(commits, GROUP_PARTITION),
     )
     first = F.struct("commit_seq", "from_offset", "committed_at", "previous")
     restarts = (
@@ -134,7 +141,7 @@ def concurrent_runs(commits: DataFrame) -> DataFrame:
     shared_until = F.least("released_at", "later_released_at")
     return (
         explode_between(holds, "later_no", F.col("hold_no") + 1, F.col("last_rival_no"))
-        .join(later, [*GROUP_PARTITION, "later_no"])
+        .join(broadcast_if_small(later), [*GROUP_PARTITION, "later_no"])
         .groupBy(
             "consumer_group",
             F.least("run_id", "later_run").alias("run_id"),
@@ -211,7 +218,7 @@ def _numbered_holds(commits: DataFrame) -> DataFrame:
     events = commits.groupBy(*hold).agg(both_ends.alias("ends")).select(*hold, F.inline("ends"))
     return (
         with_running(
-            events,
+            materialize(events),
             GROUP_PARTITION,
             "moment",
             {"begun": total((~F.col("releases")).cast("long"))},

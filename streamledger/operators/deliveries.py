@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from streamledger.functions.times import MINUTE_SECONDS, period_no
 from streamledger.operators.commit_audits import committed_ranges
 from streamledger.operators.messages import messages, timed_messages
+from streamledger.plans.folds import lowest
 from streamledger.plans.joins import hash_salt, salted_join
 from streamledger.plans.packing import WORD, count_records, pack_offsets, packed_records
-from streamledger.plans.ranges import coverage, join_records, join_words, non_empty
+from streamledger.plans.ranges import (
+    coverage,
+    join_records,
+    join_words,
+    non_empty,
+    summarize_ranges,
+)
 from streamledger.plans.scratch import materialize
 from streamledger.schemas import ADDRESS, GROUP_PARTITION, GROUP_TOPIC, PARTITION, RANGE
 
@@ -32,6 +39,17 @@ def written_deliveries(batches: DataFrame, commits: DataFrame) -> DataFrame:
     return coverage(ranges, GROUP_PARTITION, F.coalesce("written", F.lit(0)), "deliveries")
 
 
+def lost_ranges(records: DataFrame, batches: DataFrame, commits: DataFrame) -> DataFrame:
+    """The stretches that a group moved past although no written batch held them.
+
+    ``record_count`` and ``first_arrived_at`` tell what the log still has of each, for a replay.
+    """
+    undelivered = written_deliveries(batches, commits).where(F.col("deliveries") == 0)
+    joined_up = coverage(undelivered, GROUP_PARTITION, F.lit(1), "lost").where(F.col("lost") == 1)
+    oldest = {"first_arrived_at": lowest(F.col("arrived_at"))}
+    return summarize_ranges(records, joined_up.drop("lost"), oldest)
+
+
 def minute_count_errors(records: DataFrame, batches: DataFrame, commits: DataFrame) -> DataFrame:
     """Each group's true count per minute, beside what its written batches counted.
 

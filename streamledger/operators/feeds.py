@@ -13,7 +13,7 @@ from streamledger.functions.times import (
     period_start,
 )
 from streamledger.operators.messages import anonymous_address, timed_messages
-from streamledger.operators.reading import in_topics
+from streamledger.operators.reading import skip_other_topics
 from streamledger.plans.folds import highest
 from streamledger.plans.joins import hash_salt, salted_join
 from streamledger.plans.packing import count_records
@@ -60,7 +60,7 @@ def audit_feeds(records: DataFrame, topics: DataFrame) -> DataFrame:
     expected = expected_counts(topics)
     sent = F.struct("message_id", "message_timestamp", anonymous_address())
     counts = (
-        timed_messages(in_topics(records, expected))
+        timed_messages(skip_other_topics(records, expected))
         .groupBy("topic", minute_no(F.col("event_time")).alias("minute_no"))
         .agg(
             F.count_distinct("partition_no", "log_offset").alias("message_count"),
@@ -68,7 +68,7 @@ def audit_feeds(records: DataFrame, topics: DataFrame) -> DataFrame:
         )
     )
     return (
-        inner_minutes(counts)
+        inner_minutes(counts.join(expected, "topic", "left_semi"))
         .join(expected, "topic")
         .select(
             "topic",
@@ -84,10 +84,12 @@ def audit_feeds(records: DataFrame, topics: DataFrame) -> DataFrame:
 
 def feed_silences(records: DataFrame, topics: DataFrame) -> DataFrame:
     """The stretches of whole seconds in which a steady feed has no message of its own time."""
+    steady = expected_counts(topics)
     seconds = (
-        timed_messages(in_topics(records, expected_counts(topics)))
+        timed_messages(skip_other_topics(records, steady))
         .select("topic", F.unix_seconds("event_time").alias("second"))
         .distinct()
+        .join(steady, "topic", "left_semi")
     )
     start, end = F.col("previous") + 1, F.col("second")
     return (

@@ -59,12 +59,13 @@ def offset_gaps(records: DataFrame) -> DataFrame:
         {"earlier_offset": highest(bitmaps.highest_offset(word, mask))},
     )
     unbroken = (mask == -1) & F.col("earlier_offset").eqNullSafe(bitmaps.first_offset(word) - 1)
-    run_starts = bitmaps.offsets_in(word, bitmaps.without(mask, F.shiftleft(mask, 1)))
+    run_starts = bitmaps.without(mask, F.shiftleft(mask, 1))
     previous = bitmaps.highest_offset(word, bitmaps.below(word, mask, F.col("until_offset")))
     sides = F.array(F.col("from_offset") - 1, "until_offset")
     neighbours = materialize(
         words.where(~unbroken)
-        .withColumn("until_offset", F.explode(run_starts))
+        .withColumn("run", F.explode(F.sequence(F.lit(0), F.bit_count(run_starts) - 1)))
+        .withColumn("until_offset", bitmaps.nth_offset(word, run_starts, F.col("run")))
         .withColumn("from_offset", F.coalesce(previous, "earlier_offset") + 1)
         .where(_length() > 0)
         .select(*PARTITION, *RANGE, F.explode(sides).alias("log_offset"))

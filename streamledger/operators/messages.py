@@ -29,20 +29,21 @@ def parse_payloads(records: DataFrame) -> DataFrame:
     """Add the message fields to each row, and a ``reason`` that is null for messages.
 
     Nearly all senders write the three fields in order and without escapes. Such a payload is
-    cut at its quotes, which is several times faster than the JSON parser that takes the rest.
+    cut at its quotes, which is more than twice as fast as the JSON parser that takes the rest.
     """
-    value, text, usual = F.col("record_value"), F.col("_text"), F.col("_usual")
-    decoded = records.withColumn("_text", decode_text(value))
+    value, usual = F.col("record_value"), F.col("_usual")
+    raw = value.cast("string")
     parsed = with_json_object(
-        decoded.withColumn("_usual", text.rlike(_USUAL_LAYOUT)),
+        records.withColumn("_usual", raw.rlike(_USUAL_LAYOUT)),
         "_object",
-        F.when(~usual, text),
+        F.when(~usual, decode_text(value)),
         "id string, msg string, timestamp string",
     )
 
-    def field(name: str, closing_quote: int) -> Column:
-        quoted = F.substring_index(F.substring_index(text, '"', closing_quote), '"', -1)
-        return F.when(usual, quoted).otherwise(F.col("_object")[name])
+    def field(name: str, quotes: int) -> Column:
+        """In the usual layout, the piece that lies ``quotes`` in; from the end if negative."""
+        piece = F.substring_index(F.substring_index(raw, '"', quotes), '"', -1 if quotes > 0 else 1)
+        return F.when(usual, decode_text(piece)).otherwise(F.col("_object")[name])
 
     fault = (
         F.when(value.isNull(), "null_value")
@@ -53,7 +54,7 @@ def parse_payloads(records: DataFrame) -> DataFrame:
         *records.columns,
         field("id", 4).alias("message_id"),
         field("msg", 8).alias("msg"),
-        field("timestamp", 12).alias("message_timestamp"),
+        field("timestamp", -2).alias("message_timestamp"),
         fault.alias("reason"),
     )
 

@@ -15,9 +15,6 @@ from streamledger.schemas import GROUP_PARTITION, GROUP_TOPIC, RANGE
 NODE_COLUMNS = [*GROUP_PARTITION, "partition_count", *RANGE]
 
 _NODE_PATH = rf"\A{formats.STORE_ROOT}/[^/]+/[^/]+(?:/(?:0|[1-9][0-9]*))?\z"
-_TOPIC_FIELDS = "topic string, partitionNum int"
-_PARTITION_FIELDS = "topic string, partition int"
-_RANGE_FIELDS = f"{_PARTITION_FIELDS}, fromOffset bigint, untilOffset bigint"
 
 
 def topic_nodes(nodes: DataFrame) -> DataFrame:
@@ -69,8 +66,8 @@ def parse_dump(dump: DataFrame) -> DataFrame:
         F.get(steps, 3).alias("topic"),
         F.get(steps, 4).try_cast("int").alias("partition_no"),
     )
-    parsed = with_json_object(located, "_topic", F.when(~is_range, data), _TOPIC_FIELDS)
-    parsed = with_json_object(parsed, "_range", F.when(is_range, data), _RANGE_FIELDS)
+    parsed = with_json_object(located, "_topic", F.when(~is_range, data), formats.TOPIC_FIELDS)
+    parsed = with_json_object(parsed, "_range", F.when(is_range, data), formats.RANGE_FIELDS)
     typed = parsed.withColumns(
         {
             "partition_count": F.col("_topic.partitionNum"),
@@ -101,40 +98,8 @@ def invalid_nodes(dump: DataFrame) -> DataFrame:
 
 def dump_nodes(nodes: DataFrame) -> DataFrame:
     """The store as paths and JSON documents; the inverse of ``valid_nodes``."""
-    document = F.when(F.col("partition_no").isNull(), formats.topic_document()).otherwise(
-        formats.range_document()
-    )
-    return nodes.select(formats.node_path().alias("node_path"), document.alias("node_data"))
-
-
-def commit_documents(commits: DataFrame) -> DataFrame:
-    """Each commit's node path, with its partition and its range as JSON documents."""
-    return (
-        commits.select("commit_seq", *GROUP_PARTITION, *RANGE)
-        .distinct()
-        .select(
-            "commit_seq",
-            formats.node_path().alias("node_path"),
-            formats.partition_document().alias("partition_json"),
-            formats.range_document().alias("range_json"),
-        )
-    )
-
-
-def parse_commit_documents(documents: DataFrame) -> DataFrame:
-    """The partition and range of each commit whose two documents are readable and agree."""
-    parsed = with_json_object(documents, "_partition", F.col("partition_json"), _PARTITION_FIELDS)
-    return (
-        with_json_object(parsed, "_range", F.col("range_json"), _RANGE_FIELDS)
-        .where(F.col("_partition.topic") == F.col("_range.topic"))
-        .where(F.col("_partition.partition") == F.col("_range.partition"))
-        .select(
-            "commit_seq",
-            "_range.topic",
-            F.col("_range.partition").alias("partition_no"),
-            F.col("_range.fromOffset").alias("from_offset"),
-            F.col("_range.untilOffset").alias("until_offset"),
-        )
+    return nodes.select(
+        formats.node_path().alias("node_path"), formats.node_document().alias("node_data")
     )
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.functions.payloads import decode_text, has_bad_bytes
-from streamledger.plans.joins import Lookup, scan_filter
+from streamledger.plans.joins import Lookup
+from streamledger.plans.probes import fits_broadcast, scan_filter
 from streamledger.plans.ranges import join_records, offset_salt
 from streamledger.schemas import ADDRESS, PARTITION, RANGE
 
@@ -15,6 +16,13 @@ def in_topics(records: DataFrame, topics: DataFrame) -> DataFrame:
     return named.join(records.where(scan_filter(topics, "topic")), "left_semi", offset_salt())
 
 
+def skip_other_topics(records: DataFrame, topics: DataFrame) -> DataFrame:
+    """Like ``in_topics`` as far as that takes no shuffle, so rows of other topics may remain."""
+    named = topics.select("topic")
+    records = records.where(scan_filter(named, "topic"))
+    return records.join(F.broadcast(named), "topic", "semi") if fits_broadcast(named) else records
+
+
 def from_start_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
     """The rows at or above their partition's ``start_offset``; all where it has none."""
     lookup = Lookup(starts.select(*PARTITION, "start_offset"), PARTITION)

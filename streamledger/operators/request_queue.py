@@ -33,6 +33,7 @@ from streamledger.operators.requests import (
     well_formed,
 )
 from streamledger.plans.folds import Fold, fold_values, highest, lowest
+from streamledger.plans.probes import hot_key_filter
 from streamledger.plans.running import with_running
 from streamledger.plans.scratch import materialize
 from streamledger.plans.sequences import explode_partitions
@@ -51,14 +52,15 @@ def settle_requests(nodes: DataFrame, requests: DataFrame) -> Change:
     The outcomes of accepted reads hold what they saw, in ``read_count``, ``read_from`` and
     ``read_until``.
     """
+    hot = hot_key_filter(requests, GROUP_TOPIC)
     requests = requests.select(*REQUEST_COLUMNS).distinct()
-    topic_steps = materialize(_settle_topics(nodes, requests.where(well_formed())))
-    range_steps = materialize(_settle_ranges(nodes, topic_steps))
+    topic_steps = materialize(_settle_topics(nodes, requests.where(well_formed()), hot))
+    range_steps = materialize(_settle_ranges(nodes, topic_steps, hot))
     outcomes = (
         requests.where(~well_formed())
         .withColumn("reason", F.lit(MALFORMED))
         .unionByName(_topic_outcomes(topic_steps), allowMissingColumns=True)
-        .unionByName(_range_outcomes(range_steps), allowMissingColumns=True)
+        .unionByName(_range_outcomes(range_steps, hot), allowMissingColumns=True)
     )
     return Change(_final_nodes(topic_steps, range_steps), outcomes)
 
@@ -97,14 +99,15 @@ def _with_topic_state(history: DataFrame) -> DataFrame:
     return history.withColumns(state).drop(*_topic_history())
 
 
-def _settle_topics(nodes: DataFrame, requests: DataFrame) -> DataFrame:
+def _settle_topics(nodes: DataFrame, requests: DataFrame, hot: Column) -> DataFrame:
     """Each request with the state in which it finds its topic."""
     stored = topic_nodes(nodes).withColumn("request_kind", F.lit(REGISTER))
     steps = requests.unionByName(stored, allowMissingColumns=True)
-    return _with_topic_state(with_running(steps, GROUP_TOPIC, "request_id", _topic_history()))
+    history = with_running(steps, GROUP_TOPIC, "request_id", _topic_history(), hot=hot)
+    return _with_topic_state(history)
 
 
-def _settle_ranges(nodes: DataFrame, topic_steps: DataFrame) -> DataFrame:
+def _settle_ranges(nodes: DataFrame, topic_steps: DataFrame, hot: Column) -> DataFrame:
     """Each step on a range, with the ``reason`` for which it is refused."""
     registrations = topic_steps.where(is_kind(REGISTER) & F.col("request_id").isNotNull())
     seeds = (
@@ -125,7 +128,8 @@ def _settle_ranges(nodes: DataFrame, topic_steps: DataFrame) -> DataFrame:
         .when(is_kind(ADD), UNKNOWN_TOPIC)
         .when(~existed, UNKNOWN_RANGE)
     )
-    return with_running(steps, _RANGE_LIFE, "request_id", {"decision": highest(decision)}).select(
+    folds = {"decision": highest(decision)}
+    return with_running(steps, _RANGE_LIFE, "request_id", folds, hot=hot).select(
         *REQUEST_COLUMNS, "cleared_at", reason.alias("reason")
     )
 
@@ -151,10 +155,11 @@ def _topic_outcomes(topic_steps: DataFrame) -> DataFrame:
     )
 
 
-def _range_outcomes(range_steps: DataFrame) -> DataFrame:
+def _range_outcomes(range_steps: DataFrame, hot: Column) -> DataFrame:
     read = F.when(is_kind(GET_RANGE) & F.col("reason").isNull(), F.col("written"))
+    folds = {"written": highest(_range_write())}
     return (
-        with_running(range_steps, _RANGE_LIFE, "request_id", {"written": highest(_range_write())})
+        with_running(range_steps, _RANGE_LIFE, "request_id", folds, hot=hot)
         .where(~is_kind(_SEED))
         .select(
             *REQUEST_COLUMNS,

@@ -28,16 +28,14 @@ _RESULT_LINE = r"(?s)\A\(.*,[0-9]{1,10}\)\z"
 def locate_lines(lines: DataFrame, root: str = RESULTS_ROOT) -> DataFrame:
     """The lines under a batch folder, with ``job_name``, ``batch_ms`` and ``path_in_folder``."""
     pattern = rf"\A{re.escape(root)}/[^/]+/{FOLDER_PREFIX}[0-9]{{9}}0000/"
-    steps = F.split(F.substr("file_path", F.lit(len(root) + 2)), "/", 3)
-    in_folders = with_columns_once(
-        lines.where(F.col("file_path").rlike(pattern)), {"_steps": steps}
-    )
-    batch_ms = F.substr(F.get("_steps", 1), F.lit(len(FOLDER_PREFIX) + 1)).try_cast("long")
-    return in_folders.select(
-        *lines.columns,
-        F.get("_steps", 0).alias("job_name"),
-        batch_ms.alias("batch_ms"),
-        F.get("_steps", 2).alias("path_in_folder"),
+    job_folder = F.substring_index("file_path", "/", root.count("/") + 2)
+    folder = F.substring_index("file_path", "/", root.count("/") + 3)
+    return lines.where(F.col("file_path").rlike(pattern)).withColumns(
+        {
+            "job_name": F.substring_index(job_folder, "/", -1),
+            "batch_ms": F.substring_index(folder, FOLDER_PREFIX, -1).try_cast("long"),
+            "path_in_folder": F.substr("file_path", F.length(folder) + 2),
+        }
     )
 
 

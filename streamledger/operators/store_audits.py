@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamledger.functions.formats import node_path
 from streamledger.operators.log_layout import partition_extents
 from streamledger.operators.nodes import range_nodes, stored_positions, topic_nodes
-from streamledger.plans.joins import scan_filter
+from streamledger.plans.probes import scan_filter
 from streamledger.plans.sequences import explode_partitions
 from streamledger.schemas import GROUP_PARTITION, GROUP_TOPIC, PARTITION
 

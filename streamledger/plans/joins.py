@@ -1,18 +1,14 @@
 """Joins against a key that may hold most of the rows."""
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from streamledger.plans.folds import Fold, fold_values
+from streamledger.plans.probes import fits_broadcast, hot_key_filter
 
-BROADCAST_SETTING = "spark.streamledger.broadcastBytes"
-BROADCAST_BYTES = 64 << 20
-FILTER_VALUES = 5000
-SALTS = 1024
+SALTS = 4096
 
 
 def hash_salt(*columns: Column | str) -> Column:
@@ -20,65 +16,61 @@ def hash_salt(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and say whether they are small enough to send to every executor."""
-    conf = rows.sparkSession.conf
-    if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    fields = rows.schema.fields
-    if not all(isinstance(field.dataType, AtomicType) for field in fields):
-        return False
-    lengths = [
-        F.coalesce(F.octet_length(field.name), F.lit(0))
-        for field in fields
-        if isinstance(field.dataType, (StringType, BinaryType))
-    ]
-    row_bytes = sum(lengths, F.lit(8 * (len(fields) + 1)))
-    measured = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return measured <= int(conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """For joins whose keys are already evenly spread: broadcast if measured small, else shuffle."""
+    """For joins whose keys are already evenly spread: broadcast if measured small, else shuffle.
+
+    Either way the other side is not broadcast, which Spark might do after an ``explode`` whose
+    growth it cannot foresee.
+    """
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, salt: Column
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    salt: Column,
+    *,
+    force_shuffle: bool = False,
 ) -> DataFrame:
-    """An inner or left join of any kind, with each key of ``rows`` split by ``salt``.
+    """An inner or left join of any kind, with the hot keys of ``rows`` split by ``salt``.
 
-    A lookup row is repeated only for the salts that its key really has, so small keys cost
-    nothing extra.
+    A lookup row is repeated only for the salts that its key really has. Spark chooses how to
+    join, unless ``force_shuffle`` rules out a broadcast.
     """
-    salted = rows.withColumn("_salt", salt)
-    repeated = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    hot = hot_key_filter(rows, on)
+    salts = rows.where(hot).select(*on, salt.alias("_salt")).where(F.col("_salt") != 0).distinct()
+    repeated = lookup.withColumn("_salt", F.lit(0)).unionByName(salts.join(lookup, list(on)))
+    if force_shuffle:
+        repeated = repeated.hint("merge")
+    return _salted(rows, hot, salt).join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 class Lookup:
-    """A table to join to far larger ones. Its size is measured once, on first use."""
+    """A table to join to far larger ones.
 
-    def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
+    Its size is measured once, unless ``is_small`` passes on what ``fits_broadcast`` has said of
+    a table that is at least as large.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str], is_small: bool | None = None) -> None:
         self._table = table
         self._on = list(on)
-
-    @cached_property
-    def _is_small(self) -> bool:
-        return fits_broadcast(self._table)
+        self._is_small = fits_broadcast(table) if is_small is None else is_small
 
     def join(self, rows: DataFrame, how: str, salt: Column) -> DataFrame:
-        """Broadcast the table if it is small; otherwise shuffle, splitting keys by ``salt``."""
+        """Broadcast the table if it is small; otherwise shuffle, splitting hot keys by ``salt``."""
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._on, how)
-        return salted_join(rows, self._table.hint("merge"), self._on, how, salt)
+        return salted_join(rows, self._table, self._on, how, salt, force_shuffle=True)
 
 
 def with_group_folds(
     rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], salt: Column
 ) -> DataFrame:
     """Add each fold over all rows of the same non-null key, like an unordered window."""
-    salted = rows.withColumn("_salt", salt)
+    salted = _salted(rows, hot_key_filter(rows, keys), salt)
     whole_key = Window.partitionBy(*keys)
     results = (
         salted.groupBy(*keys, "_salt")
@@ -90,15 +82,5 @@ def with_group_folds(
     return salted.join(results, [*keys, "_salt"]).drop("_salt")
 
 
-def scan_filter(wanted: DataFrame, column: str) -> Column:
-    """A condition that lets a scan skip the values of a text ``column`` which ``wanted`` lacks.
-
-    If there are too many values to list, it is simply true. It only saves reading: the join
-    that follows decides which rows match.
-    """
-    values = wanted.select(F.hex(column)).dropna().distinct().take(FILTER_VALUES + 1)
-    if not 0 < len(values) <= FILTER_VALUES:
-        return F.lit(bool(values))
-    # One SQL text crosses to the JVM far faster than thousands of literals; hex needs no quoting.
-    listed = ", ".join(f"string(X'{digits}')" for (digits,) in values)
-    return F.expr(f"`{column}` IN ({listed})")
+def _salted(rows: DataFrame, hot: Column, salt: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.when(hot, salt).otherwise(0))

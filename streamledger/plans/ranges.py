@@ -6,6 +6,7 @@ wide, or open-ended. The plans here cost about as much as their input and output
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from streamledger.functions import bitmaps
 from streamledger.plans.folds import Fold, fold_results, highest, total
 from streamledger.plans.joins import broadcast_if_small
 from streamledger.plans.packing import WORD, pack_offsets, packed_records
+from streamledger.plans.probes import hot_key_filter
 from streamledger.plans.running import with_running
 from streamledger.plans.scratch import materialize
 from streamledger.plans.sequences import spread
@@ -154,14 +156,14 @@ def with_islands(
 
     The ranges must be non-empty, with at most one row per key and ``from_offset``.
     """
-    start = F.col("from_offset")
-    reached = with_running(ranges, keys, "from_offset", {"_reach": highest(F.col("until_offset"))})
+    ranges, start = materialize(ranges), F.col("from_offset")
+    hot = hot_key_filter(ranges, keys)
+    sweep = partial(with_running, keys=keys, position="from_offset", hot=hot)
+    reached = sweep(ranges, folds={"_reach": highest(F.col("until_offset"))})
     continues = start <= F.col("_reach") if join_touching else start < F.col("_reach")
     opening = F.when(~F.coalesce(continues, F.lit(False)), F.struct(start, label.alias("label")))
     return (
-        with_running(
-            materialize(reached), keys, "from_offset", {"island": highest(opening)}, inclusive=True
-        )
+        sweep(reached, folds={"island": highest(opening)}, inclusive=True)
         .withColumn("island", F.col("island.label"))
         .drop("_reach")
     )

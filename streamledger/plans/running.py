@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamledger.plans.folds import Fold, fold_results
+from streamledger.plans.probes import hot_key_filter
 
 # Block sizes, as powers of two, from the finest level up.
 COUNTER_BLOCKS = (14, 24)
-MICROSECOND_BLOCKS = (23, 20)
+MICROSECOND_BLOCKS = (20, 22)
 
 
 def with_running(
@@ -21,16 +22,20 @@ def with_running(
     ties: Sequence[Column | str] = (),
     inclusive: bool = False,
     blocks: Sequence[int] = COUNTER_BLOCKS,
+    hot: Column | None = None,
 ) -> DataFrame:
     """Add each fold over the earlier rows of the same key; null where there are none.
 
     Rows are ordered by the integer column ``position``, nulls first, and then by ``ties``.
     With ``inclusive`` a row also sees itself.
 
-    Positions are cut into blocks and the window runs inside each block. What a block inherits
-    from those before it is found in the same way from one total per block, and joins the block
-    as an extra first row. Rows that share a position stay together, so callers aggregate them
-    first if there can be very many.
+    A hot key is cut into blocks of positions and the window runs inside each block. What a block
+    inherits from those before it is found in the same way from one total per block, and joins
+    the block as an extra first row. Rows that share a position stay together, so callers
+    aggregate them first if there can be very many.
+
+    Hot keys are found by counting ``rows``. If those are costly to compute, pass as ``hot`` the
+    ``hot_key_filter`` of the table they come from.
     """
     valued = rows.withColumns({name: fold.value for name, fold in folds.items()})
     last_row = Window.currentRow if inclusive else -1
@@ -48,14 +53,16 @@ def with_running(
     if not blocks:
         return fold_within(valued, keys)
 
+    hot = hot_key_filter(rows, keys) if hot is None else hot
     block = f"_block_{len(blocks)}"
-    blocked = valued.withColumn(block, F.shiftright(position, blocks[0]))
+    blocked = valued.withColumn(block, F.when(hot, F.shiftright(position, blocks[0])))
     inherited = with_running(
-        blocked.groupBy(*keys, block).agg(*fold_results(folds)),
+        blocked.where(hot).groupBy(*keys, block).agg(*fold_results(folds)),
         keys,
         block,
         {name: Fold(fold.combine, F.col(name)) for name, fold in folds.items()},
         blocks=blocks[1:],
+        hot=F.lit(True),
     )
     together = blocked.withColumn("_own", F.lit(True)).unionByName(
         inherited.withColumn("_own", F.lit(False)), allowMissingColumns=True

@@ -207,6 +207,38 @@ FROM {_deliveries_sql("timed", "written")} GROUP BY ALL
 """
 
 
+def lost_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset ranges that a group must replay, because they never reached its output."""
+    return deliveries.lost_ranges(*read_tables(spark, data_dir, *_LOG_AND_TRACE))
+
+
+LOST_RANGES_SQL = f"""
+WITH {sql.RECORDS}, {sql.COMMITS}, {_WRITTEN_COMMITS},
+span_ends AS (
+    SELECT consumer_group, topic, partition_no,
+        unnest([min(from_offset), max(until_offset)]) AS span_end
+    FROM commits WHERE from_offset < until_offset GROUP BY consumer_group, topic, partition_no
+),
+covered AS (
+    SELECT consumer_group, topic, partition_no, from_offset AS low, until_offset AS high
+    FROM written WHERE from_offset < until_offset
+    UNION ALL SELECT *, span_end FROM span_ends
+),
+gaps AS (
+    SELECT consumer_group, topic, partition_no, max(high) OVER (
+        PARTITION BY consumer_group, topic, partition_no ORDER BY low
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS from_offset, low AS until_offset
+    FROM covered QUALIFY from_offset < until_offset
+)
+SELECT gaps.*, count(log_offset) AS record_count, min(arrived_at) AS first_arrived_at
+FROM gaps LEFT JOIN records ON records.topic = gaps.topic
+    AND records.partition_no = gaps.partition_no
+    AND from_offset <= log_offset AND log_offset < until_offset
+GROUP BY ALL
+"""
+
+
 def rebuild_unwritten_batches(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

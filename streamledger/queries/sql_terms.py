@@ -42,7 +42,7 @@ def json_integer(document: str, field: str, sql_type: str) -> str:
 
 def event_time(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{3})?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS TIMESTAMP) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS TIMESTAMP), NULL)"
 
 
 def minute_key(instant: str) -> str:

@@ -129,7 +129,7 @@ FROM commits
 
 
 def register_topics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Store the requested partition counts, and give each partition without a range an empty one."""
+    """Store the requested partition counts, and give each new partition an empty range."""
     return _store_after(Workspace(spark, data_dir, output), requests.register_topics)
 
 

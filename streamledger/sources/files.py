@@ -17,6 +17,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self.exists(path) and self._system.getFileStatus(self._path(path)).isFile()
+
     def count_entries(self, folder: str) -> int:
         return len(self._system.listStatus(self._path(folder))) if self.exists(folder) else 0
 

@@ -8,8 +8,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamledger.schemas import LOG, PARTITION
+from streamledger.sources.files import Files
 
 # The log's columns, and their names in Spark's Kafka source and sink.
 KAFKA_COLUMNS = {
@@ -47,7 +49,8 @@ class FileSource:
     max_bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path)
+        schema = StructType.fromDDL(self.schema)
+        return spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def stream(self, spark: SparkSession, starts: DataFrame | None = None) -> DataFrame:
         limits = {
@@ -55,9 +58,11 @@ class FileSource:
             "maxBytesPerTrigger": self.max_bytes_per_batch,
         }
         options = {name: limit for name, limit in limits.items() if limit is not None}
-        # The file source takes a plain path for a folder, but lets a pattern match a single file.
-        pattern = re.sub(r"([^/]+\.parquet)\Z", r"{\1}", self.path)
-        return spark.readStream.schema(self.schema).options(**options).parquet(pattern)
+        path = self.path
+        if Files(spark, path).is_file(path):
+            # The file source takes a plain path for a folder, but lets a pattern match one file.
+            path = re.sub(r"[^/]+\Z", r"{\g<0>}", path)
+        return spark.readStream.schema(self.schema).options(**options).parquet(path)
 
     def write(self, records: DataFrame) -> None:
         """Add the records to the folder as new files."""

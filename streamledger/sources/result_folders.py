@@ -60,5 +60,6 @@ def _numbered_lines(spark: SparkSession, folders: str) -> DataFrame:
         ties=["read_order"],
         inclusive=True,
         blocks=[0],
+        hot=F.lit(True),
     )
     return numbered.select("file_path", F.col("line_no").cast("int"), "line_text")

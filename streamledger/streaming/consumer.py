@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamledger import schemas
-from streamledger.functions import bitmaps
 from streamledger.operators.nodes import empty_ranges, put_ranges, stored_positions
 from streamledger.operators.positions import log_ends, unregistered_nodes, with_start_offsets
-from streamledger.plans.joins import Lookup, scan_filter
-from streamledger.plans.packing import packed_records
-from streamledger.plans.ranges import non_empty, offset_salt
+from streamledger.plans.probes import scan_filter
+from streamledger.plans.ranges import non_empty
+from streamledger.plans.scratch import materialize
 from streamledger.schemas import GROUP_PARTITION, GROUP_TOPIC
 from streamledger.sources.ledger import Commit, Snapshot, Table
 from streamledger.sources.logs import Source
 from streamledger.sources.offset_store import NODES, OffsetStore
+from streamledger.streaming.readers import ManyGroups, OneGroup, Readers
 
-START_OFFSETS = Table(
-    "start_offsets", "consumer_group string, topic string, partition_no int, start_offset bigint"
+# Like the store, this has a row for each topic, with a null partition, and one for each range.
+STARTS = Table(
+    "starts",
+    "consumer_group string, topic string, partition_no int, start_offset bigint, cohort int",
 )
 # The same columns as any other trace of commits, so that the commit audits can read it.
 COMMITS = Table("commits", f"{schemas.OFFSET_COMMITS}, record_count bigint")
@@ -51,53 +53,36 @@ class ConsumerRun:
     def __init__(self, consumer: Consumer, output: str, source: Source) -> None:
         self._ledger = consumer.store.ledger
         self._source = source
-        self._starts, self._commits = START_OFFSETS.at(output), COMMITS.at(output)
-        subscriptions = consumer.subscriptions
-        if consumer.group is not None:
-            subscriptions = subscriptions.where(F.col("consumer_group") == consumer.group)
+        self._starts, self._commits = STARTS.at(output), COMMITS.at(output)
+        group, subscriptions = consumer.group, consumer.subscriptions
+        if group is not None:
+            subscriptions = subscriptions.where(F.col("consumer_group") == group)
         self._topics = subscriptions.select(*GROUP_TOPIC)
         self._in_topics = scan_filter(subscriptions, "topic")
 
         with self._ledger.commit() as commit:
             nodes = commit.before.read(NODES)
-            nodes = nodes.unionByName(unregistered_nodes(subscriptions, nodes))
             if consumer.from_latest and commit.before.last_write(self._starts) is None:
                 nodes = self._at_log_ends(nodes, consumer.from_latest)
-            commit.replace(NODES, nodes)
-            self._positions = self._own_positions(commit.written(NODES))
-            commit.replace(self._starts, self._start_offsets(commit.before))
-
+            commit.replace(self._starts, self._fix_starts(nodes, commit))
+            commit.replace(NODES, nodes.unionByName(unregistered_nodes(subscriptions, nodes)))
+            starts = commit.written(self._starts)
+            self.readers: Readers = ManyGroups(starts) if group is None else OneGroup(group, starts)
         self._run_id = commit.number
-        self._readers = Lookup(self._topics, ["topic"])
-        self._start_lookup = Lookup(self._ledger.read(self._starts), GROUP_PARTITION)
 
     def stream(self) -> DataFrame:
         """The subscribed topics. A source that can seek begins at the stored positions."""
-        return self._source.stream(self._ledger.spark, self._positions).where(self._in_topics)
-
-    def deal(self, packed: DataFrame) -> DataFrame:
-        """Packed rows once for each group that reads them, cut off below its start offset."""
-        word = F.col("word")
-        salt = offset_salt(bitmaps.first_offset(word))
-        dealt = self._start_lookup.join(self._readers.join(packed, "inner", salt), "left", salt)
-        start = F.coalesce("start_offset", F.lit(0))
-        return (
-            dealt.withColumn("mask", bitmaps.at_or_above(word, F.col("mask"), start))
-            .where(F.col("mask") != 0)
-            .drop("start_offset")
-        )
+        positions = self._own_positions(self._ledger.read(NODES))
+        return self._source.stream(self._ledger.spark, positions).where(self._in_topics)
 
-    def commit_ranges(self, dealt: DataFrame, commit: Commit) -> None:
+    def commit_ranges(self, admitted: DataFrame, commit: Commit) -> None:
         """Store the ranges that these rows cover. Each begins where the last one ended.
 
         Records that all lie below the position leave it alone, and appear in the trace as an
         empty range with a ``record_count``.
         """
         nodes = commit.before.read(NODES)
-        consumed = dealt.groupBy(*GROUP_PARTITION).agg(
-            F.max(bitmaps.highest_offset(F.col("word"), F.col("mask")) + 1).alias("reached"),
-            F.sum(packed_records()).alias("record_count"),
-        )
+        consumed = self.readers.totals(admitted, GROUP_PARTITION)
         ranges = with_start_offsets(consumed, nodes).withColumns(
             {
                 "from_offset": F.col("start_offset"),
@@ -109,7 +94,7 @@ class ConsumerRun:
             }
         )
         commit.append(self._commits, ranges)
-        commit.replace(NODES, put_ranges(nodes, non_empty(ranges)))
+        commit.replace(NODES, put_ranges(nodes, non_empty(commit.written(self._commits))))
 
     def _own_positions(self, nodes: DataFrame) -> DataFrame:
         return stored_positions(nodes, "start_offset").join(self._topics, GROUP_TOPIC, "left_semi")
@@ -117,19 +102,29 @@ class ConsumerRun:
     def _at_log_ends(self, nodes: DataFrame, moment: datetime) -> DataFrame:
         records = self._source.read(self._ledger.spark).where(self._in_topics)
         ends = log_ends(records, before=moment).join(self._topics, "topic")
-        partitions = self._own_positions(nodes).join(ends, GROUP_PARTITION, "full")
+        partitions = materialize(self._own_positions(nodes).join(ends, GROUP_PARTITION, "full"))
         return put_ranges(nodes, empty_ranges(partitions, F.coalesce("log_end", F.lit(0))))
 
-    def _start_offsets(self, before: Snapshot) -> DataFrame:
-        last_start = before.last_write(self._starts)
-        if last_start is None:
-            return self._positions
-        as_left = self._ledger.snapshot(max(last_start, before.last_write(self._commits) or 0))
-        earlier = before.read(self._starts).withColumnRenamed("start_offset", "earlier_start")
-        unmoved = F.col("left_at") == F.col("start_offset")
-        start = F.when(unmoved, F.coalesce("earlier_start", F.lit(0)))
+    def _fix_starts(self, nodes: DataFrame, commit: Commit) -> DataFrame:
+        """The stored positions, as a new cohort, except for what an earlier run has begun."""
+        starts = self._own_positions(nodes).unionByName(self._topics, allowMissingColumns=True)
+        if commit.before.last_write(self._starts) is None:
+            return starts.withColumn("cohort", F.lit(commit.number))
+
+        earlier = commit.before.read(self._starts)
+        cohorts = earlier.where(F.col("partition_no").isNull()).select(*GROUP_TOPIC, "cohort")
+        begun = earlier.select(*GROUP_PARTITION, F.col("start_offset").alias("begun_at"))
+        goes_on = F.col("cohort").isNotNull() & (F.col("left_at") == F.col("start_offset"))
+        start = F.when(goes_on, F.coalesce("begun_at", F.lit(0))).otherwise(F.col("start_offset"))
         return (
-            self._positions.join(earlier, GROUP_PARTITION, "left")
-            .join(stored_positions(as_left.read(NODES), "left_at"), GROUP_PARTITION, "left")
-            .select(*GROUP_PARTITION, F.coalesce(start, "start_offset").alias("start_offset"))
+            starts.join(cohorts, GROUP_TOPIC, "left")
+            .join(begun, GROUP_PARTITION, "left")
+            .join(self._positions_left(commit.before), GROUP_PARTITION, "left")
+            .withColumn("start_offset", start)
+            .fillna({"cohort": commit.number})
         )
+
+    def _positions_left(self, now: Snapshot) -> DataFrame:
+        """The store's positions, as ``left_at``, just after this output's last commit."""
+        last = max(now.last_write(self._starts), now.last_write(self._commits) or 0)
+        return stored_positions(self._ledger.snapshot(last).read(NODES), "left_at")

@@ -3,7 +3,7 @@
 For each micro-batch:
 
 1. Pack the records into offset bitmaps, which removes the copies within the batch.
-2. Deal them to the consumer groups, if the job reads for any.
+2. Keep those that some consumer group reads, if the job reads for any.
 3. Remove the records that earlier commits have seen.
 4. Write the job's results, the rejected records, the bitmaps and the consumed ranges.
 5. Publish all those writes as one commit.
@@ -23,40 +23,47 @@ from streamledger.functions import bitmaps
 from streamledger.jobs.messages import QUARANTINE
 from streamledger.operators.messages import REJECTED_COLUMNS, require_none_rejected
 from streamledger.plans.folds import Fold, fold_results, highest, lowest
-from streamledger.plans.packing import WORD, pack_offsets, packed_records
+from streamledger.plans.packing import WORD, pack_offsets
 from streamledger.schemas import ADDRESS
 from streamledger.sources.files import Files
 from streamledger.sources.ledger import Commit, Ledger, Table
 from streamledger.sources.logs import Source
 from streamledger.streaming.consumer import COMMITS, Consumer, ConsumerRun
+from streamledger.streaming.readers import Anyone, Readers
 from streamledger.streaming.runner import StreamJob
 
 SEEN = Table(
     "seen_offsets",
-    """consumer_group string, topic string, partition_no int, word bigint, mask bigint,
+    """cohort int, topic string, partition_no int, word bigint, mask bigint,
     first_arrival bigint, last_arrival bigint""",
 )
-_READER_WORD = ["consumer_group", *WORD]
-_NO_GROUP = ""
+_COHORT_WORD = ["cohort", *WORD]
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Packed records, and bounds on their arrival times in epoch microseconds."""
+    """Packed records, their readers, and bounds on their arrivals in epoch microseconds."""
 
     packed: DataFrame
+    readers: Readers
     first_arrival: int
     last_arrival: int
     has_rejects: bool
 
     @property
     def rows(self) -> DataFrame:
-        """The usable records, with their group, topic, partition and the job's ``columns``."""
-        return self.packed.where(F.col("rejected").isNull())
+        """Each group's usable records, with topic, partition and the job's ``columns``."""
+        return self.readers.deal(self._usable)
 
     def count(self, *by: str) -> DataFrame:
-        """The ``message_count`` of the usable records."""
-        return self.rows.groupBy(*by).agg(F.sum(packed_records()).alias("message_count"))
+        """The ``message_count`` of ``rows``."""
+        totals = self.readers.totals(self._usable, by)
+        return totals.select(*by, F.col("record_count").alias("message_count"))
+
+    @property
+    def _usable(self) -> DataFrame:
+        return self.packed.where(F.col("rejected").isNull())
 
 
 class LogJob(StreamJob):
@@ -120,18 +127,17 @@ class LogJob(StreamJob):
 
     def process(self, batch: DataFrame) -> None:
         # Each stream has a session of its own, so this setting reaches no other query.
-        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+        batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
+        readers = self._run.readers if self._run else Anyone()
         packed = pack_offsets(batch, [*self.columns, "rejected"], _arrival_bounds())
-        if self._run:
-            packed = self._run.deal(packed)
-        else:
-            packed = packed.withColumn("consumer_group", F.lit(_NO_GROUP))
 
         with ExitStack() as cache, self.ledger.commit() as commit:
-            fresh = _hold(packed, cache)
+            if not readers.few:
+                cache.callback(packed.persist().unpersist)
+            fresh = _hold(readers.admit(packed), readers, cache)
             seen_until = commit.before.high_mark(self.own(SEEN))
             if fresh and seen_until is not None and fresh.first_arrival <= seen_until:
-                fresh = _hold(self._without_seen(fresh, commit), cache)
+                fresh = _hold(self._without_seen(fresh, commit), readers, cache)
             if fresh:
                 self._write_all(fresh, commit)
 
@@ -141,29 +147,29 @@ class LogJob(StreamJob):
             commit.before.read(self.own(SEEN), since=batch.first_arrival)
             .where(F.col("last_arrival") >= batch.first_arrival)
             .where(F.col("first_arrival") <= batch.last_arrival)
-            .groupBy(*_READER_WORD)
+            .groupBy(*_COHORT_WORD)
             .agg(F.bit_or("mask").alias("seen"))
         )
         return (
-            batch.packed.join(seen, _READER_WORD, "left")
+            batch.packed.join(seen, _COHORT_WORD, "left")
             .withColumn("mask", bitmaps.without(F.col("mask"), F.coalesce("seen", F.lit(0))))
             .where(F.col("mask") != 0)
             .drop("seen")
         )
 
     def _write_all(self, batch: Batch, commit: Commit) -> None:
+        rejected = batch.packed.where(F.col("rejected").isNotNull()).select("rejected.*")
+        if batch.has_rejects and self._strict:
+            require_none_rejected(rejected)
+        self.write(batch, commit)
         if batch.has_rejects:
-            rejected = batch.packed.where(F.col("rejected").isNotNull()).select("rejected.*")
-            if self._strict:
-                require_none_rejected(rejected)
             commit.merge(self.own(QUARANTINE), rejected.distinct())
-        seen = batch.packed.groupBy(*_READER_WORD).agg(
+        seen = batch.packed.groupBy(*_COHORT_WORD).agg(
             F.bit_or("mask").alias("mask"), *fold_results(_arrival_bounds())
         )
         commit.append(self.own(SEEN), seen, high_mark=batch.last_arrival)
         if self._run:
             self._run.commit_ranges(batch.packed, commit)
-        self.write(batch, commit)
 
 
 def _arrival_bounds() -> dict[str, Fold]:
@@ -171,8 +177,8 @@ def _arrival_bounds() -> dict[str, Fold]:
     return {"first_arrival": lowest(arrival), "last_arrival": highest(arrival)}
 
 
-def _hold(packed: DataFrame, cache: ExitStack) -> Batch | None:
+def _hold(packed: DataFrame, readers: Readers, cache: ExitStack) -> Batch | None:
     """Keep the rows in memory or on disk while they are written; ``None`` if there are none."""
     cache.callback(packed.persist().unpersist)
     first, last, rejects = packed.agg(*fold_results(_arrival_bounds()), F.count("rejected")).first()
-    return None if first is None else Batch(packed, first, last, rejects > 0)
+    return None if first is None else Batch(packed, readers, first, last, rejects > 0)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from streamledger.functions.formats import count_document
 from streamledger.operators.messages import parse_timed_payloads
 from streamledger.operators.published import latest_per_key
-from streamledger.plans.joins import scan_filter
 from streamledger.plans.packing import packed_records
+from streamledger.plans.probes import scan_filter
 from streamledger.plans.scratch import materialize
 from streamledger.schemas import GROUP_TOPIC
 from streamledger.sources.ledger import Commit, Table

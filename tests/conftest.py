@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from streamledger.plans.probes import HOT_KEY_SETTING
 from streamledger.session import build_session
 from tests.awkward import awkward_tables, write_tables
 
@@ -33,10 +34,11 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def without_broadcasts(spark):
-    """A session that has to shuffle every join, as if all tables were large."""
+def as_if_large(spark):
+    """A session in which no table can be broadcast, and a key of a few dozen rows is hot."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(HOT_KEY_SETTING, "20")
     return session
 
 

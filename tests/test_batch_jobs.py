@@ -82,7 +82,8 @@ def test_the_output_audit_quarantines_what_is_no_count(spark, output):
 
 
 def test_documents_that_do_not_read_back_are_not_published(spark, output, monkeypatch):
-    monkeypatch.setattr(formats, "range_document", lambda: F.lit('{"partition":0,"topic":"feed"}'))
+    garbled = F.regexp_replace(formats.commit_document(), '"untilOffset":5', '"untilOffset":6')
+    monkeypatch.setattr(history, "commit_document", lambda: garbled)
     commits = frame(spark, [(7, 1, 1, "g", "feed", 0, 0, 5, START)], schemas.OFFSET_COMMITS)
     with pytest.raises(history.ExportError, match="commit 7"):
         history.export_documents(commits, output)

@@ -108,7 +108,8 @@ def test_documents_have_the_stored_layout_and_read_back(spark):
 def test_invalid_documents_are_set_aside_with_their_reasons(spark, store):
     # The documents are corrupted on purpose.
     def ranged(**changes):
-        return compact(**{"topic": "t", "partition": 0, "fromOffset": 1, "untilOffset": 2} | changes)
+        valid = {"topic": "t", "partition": 0, "fromOffset": 1, "untilOffset": 2}
+        return compact(**valid | changes)
 
     invalid = [
         ("/offsets/a/t/lock", ranged(), "bad_path"),

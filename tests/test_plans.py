@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from streamledger.plans import joins, ranges
+from streamledger.plans import joins, probes, ranges
 from streamledger.plans.components import connected_components
 from streamledger.plans.folds import highest, lowest, total
 from streamledger.plans.packing import pack_offsets, packed_records
@@ -27,15 +27,15 @@ def task_sizes(result) -> list[int]:
 
 
 @pytest.fixture
-def uncoalesced(without_broadcasts):
-    session = without_broadcasts.newSession()
+def uncoalesced(spark):
+    session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     return session
 
 
-@pytest.mark.parametrize("inclusive", [False, True])
-def test_running_folds_equal_a_plain_window(spark, inclusive):
+@pytest.mark.parametrize("inclusive, hot", [(False, "true"), (True, "key IS NULL")])
+def test_running_folds_equal_a_plain_window(spark, inclusive, hot):
     random = Random(0)
     positions = [None, -(2**63), 2**63 - 1, *range(-70, 70)]
     values = frame(
@@ -52,10 +52,9 @@ def test_running_folds_equal_a_plain_window(spark, inclusive):
         .orderBy("position", "tie")
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
+    options = {"ties": ["tie"], "inclusive": inclusive, "blocks": [2, 3], "hot": F.expr(hot)}
     assert_same(
-        with_running(
-            values, ["key"], "position", folds, ties=["tie"], inclusive=inclusive, blocks=[2, 3]
-        ),
+        with_running(values, ["key"], "position", folds, **options),
         values.withColumns({name: fn(value).over(window) for name, (fn, value) in folds.items()}),
     )
 
@@ -80,20 +79,20 @@ def test_a_single_hot_key_is_shared_among_tasks(uncoalesced):
 
 def test_only_measured_small_tables_are_broadcast(spark):
     session = spark.newSession()
-    session.conf.set(joins.BROADCAST_SETTING, "1000")
-    assert joins.fits_broadcast(session.range(10))
-    assert not joins.fits_broadcast(session.range(100))
-    assert not joins.fits_broadcast(session.range(1).select(F.repeat(F.lit("x"), 1000).alias("s")))
-    assert not joins.fits_broadcast(session.range(1).select(F.array("id")))
+    session.conf.set(probes.BROADCAST_SETTING, "1000")
+    assert probes.fits_broadcast(session.range(10))
+    assert not probes.fits_broadcast(session.range(100))
+    assert not probes.fits_broadcast(session.range(1).select(F.repeat(F.lit("x"), 1000).alias("s")))
+    assert not probes.fits_broadcast(session.range(1).select(F.array("id")))
 
 
 def test_a_scan_filter_never_removes_a_wanted_value(spark, monkeypatch):
     names = frame(spark, [("it's",), ("\\",), ("",), ("é",), (None,)], "name string")
     wanted = names.where("name IS DISTINCT FROM 'é'")
-    assert rows(names.where(joins.scan_filter(wanted, "name"))) == [("",), ("\\",), ("it's",)]
-    assert names.where(joins.scan_filter(wanted.limit(0), "name")).isEmpty()
-    monkeypatch.setattr(joins, "FILTER_VALUES", 2)
-    assert names.where(joins.scan_filter(wanted, "name")).count() == 5
+    assert rows(names.where(probes.scan_filter(wanted, "name"))) == [("",), ("\\",), ("it's",)]
+    assert names.where(probes.scan_filter(wanted.limit(0), "name")).isEmpty()
+    monkeypatch.setattr(probes, "LISTED_VALUES", 2)
+    assert names.where(probes.scan_filter(wanted, "name")).count() == 5
 
 
 def test_runs_of_integers_cross_chunks_and_may_be_empty(spark):
@@ -113,7 +112,7 @@ def offsets_and_ranges():
     return random.choices(near, k=2500), {tuple(random.choices(ends, k=2)) for _ in range(120)}
 
 
-@pytest.fixture(params=["spark", "without_broadcasts"])
+@pytest.fixture(params=["spark", "as_if_large"])
 def range_case(request, offsets_and_ranges):
     session = request.getfixturevalue(request.param)
     offsets, bounds = offsets_and_ranges
@@ -137,7 +136,9 @@ def test_ranges_are_joined_to_exactly_their_records(range_case):
     )
     words = ranges.join_words(pack_offsets(records), bounds)
     counted = words.groupBy("from_offset", "until_offset").agg(F.sum(packed_records()))
-    assert rows(counted) == sorted((*pair, len(set(found))) for pair, found in held.items() if found)
+    assert rows(counted) == sorted(
+        (*pair, len(set(offsets))) for pair, offsets in held.items() if offsets
+    )
 
 
 def test_range_summaries_count_each_record_once(range_case):

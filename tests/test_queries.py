@@ -11,11 +11,11 @@ STATED = [name for name in QUERIES if statement_of(name)]
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, without_broadcasts, data_root, awkward_dir):
+def outcomes(request, spark, as_if_large, data_root, awkward_dir):
     """The selected cases, run side by side because each alone leaves most cores idle."""
     setups = {
         "sample": (spark, str(data_root / "sf0.01")),
-        "awkward": (without_broadcasts, awkward_dir),
+        "awkward": (as_if_large, awkward_dir),
     }
 
     def run(tables: str, name: str):

@@ -4,6 +4,7 @@ import time
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from streamledger import schemas
@@ -11,10 +12,10 @@ from streamledger.functions.times import SlidingWindow
 from streamledger.operators.messages import UnusableRecordError
 from streamledger.operators.nodes import range_nodes
 from streamledger.operators.requests import update_ranges
-from streamledger.queries.sliding import sliding_count_wall_clock_job
 from streamledger.queries.records import USER_TRANSFORM_JOB_SQL
+from streamledger.queries.sliding import sliding_count_wall_clock_job
 from streamledger.sources.logs import FileSource
-from streamledger.sources.offset_store import OffsetStore
+from streamledger.sources.offset_store import NODES, OffsetStore
 from streamledger.streaming.checkpointed import drain_to_table, minute_count_stream
 from streamledger.streaming.consumer import Consumer
 from streamledger.streaming.minute_counts import MinuteCountJob, MinuteCountPublishJob
@@ -77,6 +78,11 @@ def test_a_live_run_writes_closed_windows_and_a_drain_the_rest(spark, inbox, out
     assert windows_with(job, f"({FIRST_MINUTE}:31,1)") == [40, 50, 60, 70, 80, 90]
 
 
+def test_a_missing_log_is_an_error_and_not_an_empty_stream(spark, output, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        MinuteCountJob(spark, output).drain(FileSource(str(tmp_path / "absent.parquet")))
+
+
 def test_strict_mode_stops_until_the_position_is_moved_on(spark, inbox, output, consumer):
     # A payload cut off on purpose.
     source = inbox.add([message(0, 0)], [message(1, 1)._replace(record_value=b"{"), message(2, 2)])
@@ -101,6 +107,17 @@ def test_only_the_first_start_jumps_to_the_latest_offsets(spark, inbox, output,
     assert rows(job.drain(inbox.add([message(8, 1)])).counts(), "message_count") == [(1,)]
 
 
+def test_a_group_that_joins_later_reads_from_its_own_position(spark, inbox, output, consumer):
+    stored = frame(spark, [("h", "feed", 0, None, 0, 1)], schemas.NODES)
+    consumer.store.ledger.replace(NODES, stored)
+    source = inbox.add([message(0, 0), message(1, 1), message(2, 2)])
+    MinuteCountJob(spark, output, consumer).drain(source)
+
+    both = frame(spark, [("g", "feed", 1), ("h", "feed", 1)], schemas.SUBSCRIPTIONS)
+    job = MinuteCountJob(spark, output, Consumer(consumer.store, both)).drain(source)
+    assert rows(job.counts(), "consumer_group", "message_count") == [("g", 3), ("h", 2)]
+
+
 def test_user_logic_that_fails_commits_nothing(spark, inbox, output, consumer):
     def count_records(records):
         return records.groupBy("topic").agg(F.count("*").alias("records"))
