@@ -74,7 +74,7 @@ def rebuild_batches(
 
 def _require_same_values(commits: DataFrame, documents: DataFrame) -> None:
     read_back = documents.select("commit_seq", "partition_json.*", "range_json.*")
-    expected = commits.select("commit_seq", *PARTITION, *PARTITION, *RANGE)
+    expected = committed_ranges(commits).select("commit_seq", *PARTITION, *PARTITION, *RANGE)
     garbled = expected.subtract(read_back).first()
     if garbled:
         raise ExportError(f"the documents of commit {garbled.commit_seq} do not read back")

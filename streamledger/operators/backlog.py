@@ -15,7 +15,7 @@ from streamledger.operators.positions import log_ends, with_start_offsets
 from streamledger.plans.folds import highest, lowest, total
 from streamledger.plans.joins import broadcast_if_small
 from streamledger.plans.packing import pack_offsets, packed_records
-from streamledger.plans.probes import hot_key_filter
+from streamledger.plans.probes import find_hot_keys
 from streamledger.plans.ranges import OPEN_END, summarize_ranges
 from streamledger.plans.running import MICROSECOND_BLOCKS, with_running
 from streamledger.plans.scratch import materialize
@@ -158,7 +158,7 @@ def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
         {"log_end": highest(F.col("log_end"))},
         ties=[F.col("commit_seq").asc_nulls_first()],
         blocks=MICROSECOND_BLOCKS,
-        hot=hot_key_filter(records.select(*PARTITION).union(commits.select(*PARTITION)), PARTITION),
+        hot=find_hot_keys(records.select(*PARTITION).union(commits.select(*PARTITION)), PARTITION),
     )
     lag = F.greatest(F.col("log_end") - F.col("until_offset"), F.lit(0))
     minute_start = period_start(minute_no(F.timestamp_micros("moment")), MINUTE_SECONDS)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from streamledger.functions.times import millis_between
 from streamledger.plans.components import connected_components
-from streamledger.plans.folds import highest, lowest, total
+from streamledger.plans.folds import fold_values, highest, lowest, total
 from streamledger.plans.joins import broadcast_if_small, hash_salt, salted_join, with_group_folds
-from streamledger.plans.probes import hot_key_filter
+from streamledger.plans.probes import find_hot_keys
 from streamledger.plans.ranges import non_empty, with_islands
 from streamledger.plans.running import MICROSECOND_BLOCKS, with_running
 from streamledger.plans.scratch import materialize
@@ -27,7 +27,7 @@ def audit_offsets(commits: DataFrame) -> DataFrame:
         GROUP_PARTITION,
         "commit_seq",
         {"reached": highest(F.col("until_offset"))},
-        hot=hot_key_filter(commits, GROUP_PARTITION),
+        hot=find_hot_keys(commits, GROUP_PARTITION),
     )
     distance = F.col("from_offset") - F.col("reached")
     status = (
@@ -53,7 +53,7 @@ def audit_restarts(commits: DataFrame) -> DataFrame:
         GROUP_PARTITION,
         "commit_seq",
         {"previous": highest(F.struct("commit_seq", "run_id", *RANGE, "committed_at"))},
-        hot=hot_key_filter(commits, GROUP_PARTITION),
+        hot=find_hot_keys(commits, GROUP_PARTITION),
     )
     first = F.struct("commit_seq", "from_offset", "committed_at", "previous")
     restarts = (
@@ -184,27 +184,20 @@ def overlapping_batch_groups(commits: DataFrame) -> DataFrame:
     ranges, so there are at most two links per commit.
     """
     same_start = [*GROUP_PARTITION, "from_offset"]
-    ranges = materialize(
-        with_group_folds(
-            non_empty(commits).select("batch_id", *GROUP_PARTITION, *RANGE),
-            same_start,
-            {"delegate": lowest(F.col("batch_id"))},
-            hash_salt("batch_id"),
-        )
-    )
-    starts = ranges.groupBy(*same_start, "delegate").agg(
-        F.max("until_offset").alias("until_offset")
+    ranges = materialize(non_empty(commits).select("batch_id", *GROUP_PARTITION, *RANGE).distinct())
+    delegate = {"delegate": lowest(F.col("batch_id"))}
+    starts = ranges.groupBy(*same_start).agg(
+        *fold_values(delegate), F.max("until_offset").alias("until_offset")
     )
     chains = with_islands(starts, GROUP_PARTITION, F.col("delegate"), join_touching=False)
-    links = ranges.select("delegate", "batch_id").union(chains.select("delegate", "island"))
+    ties = with_group_folds(ranges, same_start, delegate, hash_salt("batch_id"))
+    links = ties.select("delegate", "batch_id").union(chains.select("delegate", "island"))
 
     members = connected_components(links, "delegate", "batch_id").select(
         F.col("node").alias("batch_id"), F.col("component").alias("repair_group")
     )
     size = {"group_size": total(F.lit(1))}
-    return with_group_folds(members, ["repair_group"], size, hash_salt("batch_id")).select(
-        "batch_id", "repair_group", "group_size"
-    )
+    return with_group_folds(members, ["repair_group"], size, hash_salt("batch_id"))
 
 
 def _numbered_holds(commits: DataFrame) -> DataFrame:

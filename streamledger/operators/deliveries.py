@@ -94,8 +94,7 @@ def rebuild_unwritten_batches(
     fetches = batches.select("batch_id", "run_id", F.col("batch_time").alias("fetched_at"))
     age = F.unix_micros("batch_time") - F.unix_micros("fetched_at")
     ranges = (
-        non_empty(commits)
-        .select("batch_id", *PARTITION, *RANGE)
+        _batch_ranges(commits)
         .join(fetches.withColumn("period", period("fetched_at")), "batch_id")
         .join(windows, ["run_id", "period"])
         .where((age >= 0) & (age < window_seconds * 1_000_000))
@@ -112,9 +111,8 @@ def rebuild_unwritten_batches(
 
 def batch_sizes(records: DataFrame, commits: DataFrame) -> DataFrame:
     """The number of distinct records in the ranges of each batch that committed anything."""
-    ranges = commits.select("batch_id", *PARTITION, *RANGE)
     consumed = (
-        join_words(materialize(pack_offsets(records)), ranges)
+        join_words(materialize(pack_offsets(records)), _batch_ranges(commits))
         .groupBy("batch_id", *WORD)
         .agg(F.bit_or("mask").alias("mask"))
         .select("batch_id", packed_records().alias("record_count"))
@@ -155,3 +153,7 @@ def batch_duration_model(records: DataFrame, batches: DataFrame, commits: DataFr
             F.sqrt(F.avg(residual * residual)).alias("rmse_ms"),
         )
     )
+
+
+def _batch_ranges(commits: DataFrame) -> DataFrame:
+    return non_empty(commits).select("batch_id", *PARTITION, *RANGE).distinct()

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from streamledger.functions import bitmaps
 from streamledger.functions.times import BATCH_SECONDS, batch_time
 from streamledger.plans.folds import highest, lowest, total
-from streamledger.plans.joins import Lookup, broadcast_if_small, hash_salt, with_group_folds
-from streamledger.plans.packing import count_records, pack_offsets, packed_records
-from streamledger.plans.ranges import offset_salt
+from streamledger.plans.joins import hash_salt, with_group_folds
+from streamledger.plans.log_joins import join_log
+from streamledger.plans.packing import WORD, count_records, pack_offsets, packed_records
 from streamledger.plans.running import with_running
 from streamledger.plans.scratch import materialize
 from streamledger.plans.sequences import explode_partitions
-from streamledger.schemas import ADDRESS, PARTITION, RANGE
+from streamledger.schemas import PARTITION, RANGE
 
 KEY_BUCKETS = 256
 
@@ -68,10 +68,13 @@ def offset_gaps(records: DataFrame) -> DataFrame:
         .withColumn("until_offset", bitmaps.nth_offset(word, run_starts, F.col("run")))
         .withColumn("from_offset", F.coalesce(previous, "earlier_offset") + 1)
         .where(_length() > 0)
-        .select(*PARTITION, *RANGE, F.explode(sides).alias("log_offset"))
+        .select(*PARTITION, *RANGE, F.explode(sides).alias("neighbour"))
+        .withColumn("word", bitmaps.word_of(F.col("neighbour")))
     )
+    word_of_offset = bitmaps.word_of(F.col("log_offset"))
     return (
-        records.join(broadcast_if_small(neighbours), ADDRESS)
+        join_log(records.withColumn("word", word_of_offset), neighbours, WORD)
+        .where(F.col("log_offset") == F.col("neighbour"))
         .groupBy(*PARTITION, *RANGE, _length().alias("missing_offsets"))
         .agg(
             F.min_by("arrived_at", "log_offset").alias("before_arrived_at"),
@@ -122,7 +125,7 @@ def hot_keys(records: DataFrame, min_share: float = 0.02, min_records: int = 10)
         .where(F.col("bucket_rows") >= threshold)
         .drop("bucket_rows")
     )
-    candidates = Lookup(hot_buckets, ["topic", "bucket"]).join(keyed, "inner", offset_salt())
+    candidates = join_log(keyed, hot_buckets, ["topic", "bucket"])
     return (
         count_records(candidates, ["topic", "record_key", "keyed_records"], "estimated_records")
         .where(F.col("estimated_records") >= threshold)

@@ -92,10 +92,6 @@ def valid_nodes(dump: DataFrame) -> DataFrame:
     return parse_dump(dump).where(F.col("reason").isNull()).select(*NODE_COLUMNS)
 
 
-def invalid_nodes(dump: DataFrame) -> DataFrame:
-    return parse_dump(dump).select("node_path", "node_data", "reason").dropna(subset="reason")
-
-
 def dump_nodes(nodes: DataFrame) -> DataFrame:
     """The store as paths and JSON documents; the inverse of ``valid_nodes``."""
     return nodes.select(

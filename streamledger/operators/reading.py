@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.functions.payloads import decode_text, has_bad_bytes
-from streamledger.plans.joins import Lookup
+from streamledger.plans.log_joins import join_log
 from streamledger.plans.probes import fits_broadcast, scan_filter
-from streamledger.plans.ranges import join_records, offset_salt
+from streamledger.plans.ranges import join_records
 from streamledger.schemas import ADDRESS, PARTITION, RANGE
 
 
 def in_topics(records: DataFrame, topics: DataFrame) -> DataFrame:
     """The rows of the topics that are named in ``topics``, however often."""
-    named = Lookup(topics.select("topic").distinct(), ["topic"])
-    return named.join(records.where(scan_filter(topics, "topic")), "left_semi", offset_salt())
+    scanned = records.where(scan_filter(topics, "topic"))
+    return join_log(scanned, topics.select("topic").distinct(), ["topic"], "left_semi")
 
 
 def skip_other_topics(records: DataFrame, topics: DataFrame) -> DataFrame:
@@ -25,9 +25,8 @@ def skip_other_topics(records: DataFrame, topics: DataFrame) -> DataFrame:
 
 def from_start_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
     """The rows at or above their partition's ``start_offset``; all where it has none."""
-    lookup = Lookup(starts.select(*PARTITION, "start_offset"), PARTITION)
     return (
-        lookup.join(records, "left", offset_salt())
+        join_log(records, starts.select(*PARTITION, "start_offset"), PARTITION, "left")
         .where(F.col("log_offset") >= F.coalesce("start_offset", "log_offset"))
         .drop("start_offset")
     )

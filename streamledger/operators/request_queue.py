@@ -33,7 +33,7 @@ from streamledger.operators.requests import (
     well_formed,
 )
 from streamledger.plans.folds import Fold, fold_values, highest, lowest
-from streamledger.plans.probes import hot_key_filter
+from streamledger.plans.probes import HotKeys, find_hot_keys
 from streamledger.plans.running import with_running
 from streamledger.plans.scratch import materialize
 from streamledger.plans.sequences import explode_partitions
@@ -52,7 +52,7 @@ def settle_requests(nodes: DataFrame, requests: DataFrame) -> Change:
     The outcomes of accepted reads hold what they saw, in ``read_count``, ``read_from`` and
     ``read_until``.
     """
-    hot = hot_key_filter(requests, GROUP_TOPIC)
+    hot = find_hot_keys(requests, GROUP_TOPIC)
     requests = requests.select(*REQUEST_COLUMNS).distinct()
     topic_steps = materialize(_settle_topics(nodes, requests.where(well_formed()), hot))
     range_steps = materialize(_settle_ranges(nodes, topic_steps, hot))
@@ -99,7 +99,7 @@ def _with_topic_state(history: DataFrame) -> DataFrame:
     return history.withColumns(state).drop(*_topic_history())
 
 
-def _settle_topics(nodes: DataFrame, requests: DataFrame, hot: Column) -> DataFrame:
+def _settle_topics(nodes: DataFrame, requests: DataFrame, hot: HotKeys) -> DataFrame:
     """Each request with the state in which it finds its topic."""
     stored = topic_nodes(nodes).withColumn("request_kind", F.lit(REGISTER))
     steps = requests.unionByName(stored, allowMissingColumns=True)
@@ -107,7 +107,7 @@ def _settle_topics(nodes: DataFrame, requests: DataFrame, hot: Column) -> DataFr
     return _with_topic_state(history)
 
 
-def _settle_ranges(nodes: DataFrame, topic_steps: DataFrame, hot: Column) -> DataFrame:
+def _settle_ranges(nodes: DataFrame, topic_steps: DataFrame, hot: HotKeys) -> DataFrame:
     """Each step on a range, with the ``reason`` for which it is refused."""
     registrations = topic_steps.where(is_kind(REGISTER) & F.col("request_id").isNotNull())
     seeds = (
@@ -155,7 +155,7 @@ def _topic_outcomes(topic_steps: DataFrame) -> DataFrame:
     )
 
 
-def _range_outcomes(range_steps: DataFrame, hot: Column) -> DataFrame:
+def _range_outcomes(range_steps: DataFrame, hot: HotKeys) -> DataFrame:
     read = F.when(is_kind(GET_RANGE) & F.col("reason").isNull(), F.col("written"))
     folds = {"written": highest(_range_write())}
     return (

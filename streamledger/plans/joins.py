@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamledger.plans.folds import Fold, fold_values
-from streamledger.plans.probes import fits_broadcast, hot_key_filter
+from streamledger.plans.probes import HotKeys, find_hot_keys, fits_broadcast
 
 SALTS = 4096
 
@@ -36,15 +36,27 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join of any kind, with the hot keys of ``rows`` split by ``salt``.
 
-    A lookup row is repeated only for the salts that its key really has. Spark chooses how to
+    A lookup row is repeated only for the salts that its key really has. A null salt is for rows
+    that nothing tells apart: they are split by the task that read them. Spark chooses how to
     join, unless ``force_shuffle`` rules out a broadcast.
     """
-    hot = hot_key_filter(rows, on)
-    salts = rows.where(hot).select(*on, salt.alias("_salt")).where(F.col("_salt") != 0).distinct()
-    repeated = lookup.withColumn("_salt", F.lit(0)).unionByName(salts.join(lookup, list(on)))
-    if force_shuffle:
-        repeated = repeated.hint("merge")
-    return _salted(rows, hot, salt).join(repeated, [*on, "_salt"], how).drop("_salt")
+    keys = list(on)
+    if hot := find_hot_keys(rows, on):
+        splits = rows.sparkSession.sparkContext.defaultParallelism
+        any_split = F.sequence(F.lit(0), F.lit(splits - 1))
+        possible = F.when(F.col("_salt").isNull(), any_split).otherwise(F.array("_salt"))
+        salts = (
+            rows.where(hot.condition)
+            .select(*on, salt.alias("_salt"))
+            .distinct()
+            .select(*on, F.explode(possible).alias("_salt"))
+            .where(F.col("_salt") != 0)
+            .distinct()
+        )
+        lookup = lookup.withColumn("_salt", F.lit(0)).unionByName(salts.join(lookup, keys))
+        rows = _salted(rows, hot, F.coalesce(salt, F.spark_partition_id() % splits))
+        keys.append("_salt")
+    return rows.join(lookup.hint("merge") if force_shuffle else lookup, keys, how).drop("_salt")
 
 
 class Lookup:
@@ -70,8 +82,13 @@ def with_group_folds(
     rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], salt: Column
 ) -> DataFrame:
     """Add each fold over all rows of the same non-null key, like an unordered window."""
-    salted = _salted(rows, hot_key_filter(rows, keys), salt)
     whole_key = Window.partitionBy(*keys)
+    hot = find_hot_keys(rows, keys)
+    if not hot:
+        return rows.withColumns(
+            {name: fold.combine(fold.value).over(whole_key) for name, fold in folds.items()}
+        )
+    salted = _salted(rows, hot, salt)
     results = (
         salted.groupBy(*keys, "_salt")
         .agg(*fold_values(folds))
@@ -79,8 +96,8 @@ def with_group_folds(
             {name: fold.combine(F.col(name)).over(whole_key) for name, fold in folds.items()}
         )
     )
-    return salted.join(results, [*keys, "_salt"]).drop("_salt")
+    return salted.join(results, [*keys, "_salt"]).select(*rows.columns, *folds)
 
 
-def _salted(rows: DataFrame, hot: Column, salt: Column) -> DataFrame:
-    return rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
+def _salted(rows: DataFrame, hot: HotKeys, salt: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.when(hot.condition, salt).otherwise(0))

@@ -4,6 +4,7 @@ Each runs a job at once, and brings back one number or a short list.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,23 @@ HOT_KEY_ROWS = 1 << 14
 LISTED_VALUES = 5000
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that a plan should split, as an SQL condition. It is false if there are none."""
+
+    sql: str | None
+
+    def __bool__(self) -> bool:
+        return self.sql is not None
+
+    @property
+    def condition(self) -> Column:
+        return F.expr(self.sql or "false")
+
+
+EVERY_KEY = HotKeys("true")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are small enough to send to every executor."""
     conf = rows.sparkSession.conf
@@ -34,15 +52,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measured <= int(conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition on ``keys`` that holds for each key with too many rows for one task.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys with too many rows for one task; or all keys, if those are too many to list.
 
-    If there are too many such keys to list, it holds for all.
+    ``keys`` are column names or SQL expressions.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     key_hash = f"xxhash64({', '.join(keys)})"
     sizes = rows.groupBy(F.expr(key_hash).alias("hash")).count()
-    return _among(key_hash, sizes.where(F.col("count") > limit).select("hash"))
+    hashes = _listing(sizes.where(F.col("count") > limit).select("hash"))
+    return HotKeys(_among(key_hash, hashes) if hashes else None)
 
 
 def scan_filter(wanted: DataFrame, column: str) -> Column:
@@ -52,12 +71,15 @@ def scan_filter(wanted: DataFrame, column: str) -> Column:
     follows decides which rows match.
     """
     literal = F.concat(F.lit("string(X'"), F.hex(column), F.lit("')"))
-    return _among(column, wanted.select(column).dropna().distinct().select(literal))
+    literals = _listing(wanted.select(column).dropna().distinct().select(literal))
+    return F.expr(_among(column, literals) if literals else "false")
+
+
+def _listing(literals: DataFrame) -> list[str]:
+    """All values, or just enough of them to show that they are too many."""
+    return [str(literal) for (literal,) in literals.take(LISTED_VALUES + 1)]
 
 
-def _among(expression: str, literals: DataFrame) -> Column:
-    """``expression IN (literals)`` as one SQL text, which reaches the JVM in a single call."""
-    listed = [str(literal) for (literal,) in literals.take(LISTED_VALUES + 1)]
-    if not 0 < len(listed) <= LISTED_VALUES:
-        return F.lit(bool(listed))
-    return F.expr(f"{expression} IN ({', '.join(listed)})")
+def _among(expression: str, listing: list[str]) -> str:
+    """The condition as one SQL text, which reaches the JVM in a single call."""
+    return f"{expression} IN ({', '.join(listing)})" if len(listing) <= LISTED_VALUES else "true"

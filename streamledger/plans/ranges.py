@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from streamledger.functions import bitmaps
 from streamledger.plans.folds import Fold, fold_results, highest, total
 from streamledger.plans.joins import broadcast_if_small
+from streamledger.plans.log_joins import join_log
 from streamledger.plans.packing import WORD, pack_offsets, packed_records
-from streamledger.plans.probes import hot_key_filter
+from streamledger.plans.probes import find_hot_keys
 from streamledger.plans.running import with_running
 from streamledger.plans.scratch import materialize
 from streamledger.plans.sequences import spread
@@ -31,6 +32,8 @@ LISTED_SEGMENTS = 16
 # Cell sizes of the summary tree, as powers of two. The last stands for the whole partition.
 TREE_BITS = (bitmaps.WORD_BITS, 16, 26, 63)
 
+_BLOCK = [*PARTITION, "_block"]
+
 
 def non_empty(ranges: DataFrame) -> DataFrame:
     return ranges.where(F.col("from_offset") < F.col("until_offset"))
@@ -40,25 +43,24 @@ def holds(offset: Column) -> Column:
     return (F.col("from_offset") <= offset) & (offset < F.col("until_offset"))
 
 
-def offset_salt(offset: Column | str = "log_offset") -> Column:
-    """A salt for joining a log on its topic or partition: one value per 16,384 offsets."""
-    return F.xxhash64("partition_no", F.shiftright(offset, 14))
-
-
 def join_records(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """One row per record row and range of its partition that holds it."""
+    """Pair each record with the ranges of its partition that hold it. Copies may remain."""
     offset = F.col("log_offset")
-    return _join_by_block(records, offset, ranges).where(holds(offset))
+    blocked = records.withColumn("_block", _cell(offset, BLOCK_BITS))
+    near = join_log(blocked, _touched_blocks(blocked, ranges), _BLOCK)
+    return near.where(holds(offset)).drop("_block")
 
 
 def join_words(words: DataFrame, ranges: DataFrame) -> DataFrame:
     """One row per packed row and range that share records; ``mask`` keeps only the shared ones."""
     word = F.col("word")
+    blocked = words.withColumn("_block", _cell(bitmaps.first_offset(word), BLOCK_BITS))
     from_start = bitmaps.at_or_above(word, F.col("mask"), F.col("from_offset"))
     return (
-        _join_by_block(words, bitmaps.first_offset(word), ranges)
+        blocked.join(broadcast_if_small(_touched_blocks(blocked, ranges)), _BLOCK)
         .withColumn("mask", bitmaps.below(word, from_start, F.col("until_offset")))
         .where(F.col("mask") != 0)
+        .drop("_block")
     )
 
 
@@ -79,11 +81,9 @@ def summarize_ranges(
         return F.explode(F.array_distinct(F.array(_cell(first, bits), _cell(last, bits))))
 
     end_words = non_empty(ranges).withColumn("word", end_cells(bitmaps.WORD_BITS))
-    end_records = (
-        records.withColumn("word", bitmaps.word_of(F.col("log_offset")))
-        .join(broadcast_if_small(end_words), WORD)
-        .where(holds(F.col("log_offset")))
-    )
+    offset = F.col("log_offset")
+    worded = records.withColumn("word", bitmaps.word_of(offset))
+    end_records = join_log(worded, end_words, WORD).where(holds(offset))
     at_ends = pack_offsets(end_records, ranges.columns, folds).withColumn(
         "record_count", packed_records()
     )
@@ -157,7 +157,7 @@ def with_islands(
     The ranges must be non-empty, with at most one row per key and ``from_offset``.
     """
     ranges, start = materialize(ranges), F.col("from_offset")
-    hot = hot_key_filter(ranges, keys)
+    hot = find_hot_keys(ranges, keys)
     sweep = partial(with_running, keys=keys, position="from_offset", hot=hot)
     reached = sweep(ranges, folds={"_reach": highest(F.col("until_offset"))})
     continues = start <= F.col("_reach") if join_touching else start < F.col("_reach")
@@ -169,15 +169,8 @@ def with_islands(
     )
 
 
-def _join_by_block(rows: DataFrame, offset: Column, ranges: DataFrame) -> DataFrame:
-    """Pair rows with the ranges that touch their block of 256 offsets."""
-    blocked = rows.withColumn("_block", _cell(offset, BLOCK_BITS))
-    touched = materialize(_touched_blocks(blocked, non_empty(ranges)))
-    return blocked.join(broadcast_if_small(touched), [*PARTITION, "_block"]).drop("_block")
-
-
 def _touched_blocks(blocked: DataFrame, ranges: DataFrame) -> DataFrame:
-    """One row per range and block, left out where the log has nothing near.
+    """One row per range and block of 256 offsets, left out where the log has nothing near.
 
     Ranges are first clipped to the log's occupied segments of a million offsets. Most ranges
     name the few segments they touch. A wider one is tried against all of its partition's.
@@ -197,11 +190,13 @@ def _touched_blocks(blocked: DataFrame, ranges: DataFrame) -> DataFrame:
     low = F.greatest("_low", _cell(first, BLOCK_BITS))
     high = F.least("_high", _cell(last, BLOCK_BITS))
     clipped = (
-        ranges.withColumn("_segment", F.explode(named_segments))
+        non_empty(ranges)
+        .withColumn("_segment", F.explode(named_segments))
         .join(segments, [*PARTITION, "_segment"])
         .where(low <= high)
     )
-    return spread(clipped).select(*ranges.columns, F.explode(F.sequence(low, high)).alias("_block"))
+    blocks = F.explode(F.sequence(low, high)).alias("_block")
+    return materialize(spread(clipped).select(*ranges.columns, blocks))
 
 
 def _cell(offset: Column | str, bits: int | Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamledger.plans.folds import Fold, fold_results
-from streamledger.plans.probes import hot_key_filter
+from streamledger.plans.probes import EVERY_KEY, HotKeys, find_hot_keys
 
 # Block sizes, as powers of two, from the finest level up.
 COUNTER_BLOCKS = (14, 24)
@@ -22,7 +22,7 @@ def with_running(
     ties: Sequence[Column | str] = (),
     inclusive: bool = False,
     blocks: Sequence[int] = COUNTER_BLOCKS,
-    hot: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add each fold over the earlier rows of the same key; null where there are none.
 
@@ -35,7 +35,7 @@ def with_running(
     aggregate them first if there can be very many.
 
     Hot keys are found by counting ``rows``. If those are costly to compute, pass as ``hot`` the
-    ``hot_key_filter`` of the table they come from.
+    hot keys of the table they come from.
     """
     valued = rows.withColumns({name: fold.value for name, fold in folds.items()})
     last_row = Window.currentRow if inclusive else -1
@@ -50,19 +50,19 @@ def with_running(
             {name: fold.combine(F.col(name)).over(window) for name, fold in folds.items()}
         )
 
-    if not blocks:
+    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if not hot or not blocks:
         return fold_within(valued, keys)
 
-    hot = hot_key_filter(rows, keys) if hot is None else hot
     block = f"_block_{len(blocks)}"
-    blocked = valued.withColumn(block, F.when(hot, F.shiftright(position, blocks[0])))
+    blocked = valued.withColumn(block, F.when(hot.condition, F.shiftright(position, blocks[0])))
     inherited = with_running(
-        blocked.where(hot).groupBy(*keys, block).agg(*fold_results(folds)),
+        blocked.where(hot.condition).groupBy(*keys, block).agg(*fold_results(folds)),
         keys,
         block,
         {name: Fold(fold.combine, F.col(name)) for name, fold in folds.items()},
         blocks=blocks[1:],
-        hot=F.lit(True),
+        hot=EVERY_KEY,
     )
     together = blocked.withColumn("_own", F.lit(True)).unionByName(
         inherited.withColumn("_own", F.lit(False)), allowMissingColumns=True

@@ -10,6 +10,7 @@ from streamledger.jobs import messages as message_jobs
 from streamledger.operators import messages, reading
 from streamledger.operators.nodes import stored_positions
 from streamledger.operators.positions import log_ends
+from streamledger.plans.scratch import materialize
 from streamledger.queries import sql_terms as sql
 from streamledger.queries.inputs import COUNTING_GROUP, MIDNIGHT, Workspace, dumped_nodes
 from streamledger.schemas import ADDRESS
@@ -58,7 +59,7 @@ def read_from_latest(
     records, subscriptions = read_tables(spark, data_dir, "log_records", "subscriptions")
     subscribed = reading.in_topics(records, subscriptions.where(F.col("consumer_group") == group))
     starts = log_ends(subscribed, before=moment).withColumnRenamed("log_end", "start_offset")
-    return reading.decode_records(reading.from_start_offsets(subscribed, starts))
+    return reading.decode_records(reading.from_start_offsets(subscribed, materialize(starts)))
 
 
 READ_FROM_LATEST_SQL = f"""

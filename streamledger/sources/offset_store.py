@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamledger import schemas
-from streamledger.operators.nodes import invalid_nodes, valid_nodes
+from streamledger.operators.nodes import parse_dump
 from streamledger.operators.request_queue import settle_requests
 from streamledger.operators.requests import Change
 from streamledger.sources.ledger import Ledger, Table
@@ -48,9 +48,10 @@ class OffsetStore:
 
     def load_dump(self, dump: DataFrame) -> Self:
         """Replace the store's content with the valid documents of a dump."""
+        parsed, valid = parse_dump(dump), F.col("reason").isNull()
         with self.ledger.commit() as commit:
-            commit.replace(NODES, valid_nodes(dump))
-            commit.replace(INVALID_NODES, invalid_nodes(dump))
+            commit.replace(NODES, parsed.where(valid))
+            commit.replace(INVALID_NODES, parsed.where(~valid))
         return self
 
     def seed(self, dump: DataFrame) -> Self:
@@ -67,8 +68,8 @@ class OffsetStore:
         if first_id is None:
             return self
         with self.ledger.commit() as commit:
-            settled = commit.before.read(OUTCOMES, since=first_id)
-            waiting = requests.join(settled.select("request_id"), "request_id", "left_anti")
+            settled = commit.before.read(OUTCOMES, since=first_id).select("request_id")
+            waiting = requests.distinct().join(settled, "request_id", "left_anti")
             change = operation(commit.before.read(NODES), waiting)
             commit.replace(NODES, change.nodes)
             commit.append(OUTCOMES, change.outcomes, high_mark=last_id)

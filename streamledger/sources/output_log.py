@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamledger.operators.positions import log_ends
 from streamledger.plans.joins import Lookup
-from streamledger.plans.ranges import offset_salt
+from streamledger.plans.log_joins import offset_salt
 from streamledger.plans.sequences import with_row_numbers
 from streamledger.schemas import LOG, PARTITION
 from streamledger.sources.ledger import Commit, Ledger, Table

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamledger.operators.result_files import FINISHED_MARKER, FOLDER_PREFIX, locate_lines
 from streamledger.plans.folds import total
+from streamledger.plans.probes import EVERY_KEY
 from streamledger.plans.running import with_running
 from streamledger.sources.files import Files
 
@@ -60,6 +61,6 @@ def _numbered_lines(spark: SparkSession, folders: str) -> DataFrame:
         ties=["read_order"],
         inclusive=True,
         blocks=[0],
-        hot=F.lit(True),
+        hot=EVERY_KEY,
     )
     return numbered.select("file_path", F.col("line_no").cast("int"), "line_text")

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from streamledger.functions import bitmaps
 from streamledger.plans.folds import Fold, fold_results, fold_values, highest, total
 from streamledger.plans.joins import Lookup
+from streamledger.plans.log_joins import offset_salt
 from streamledger.plans.packing import packed_records
 from streamledger.plans.probes import fits_broadcast
-from streamledger.plans.ranges import offset_salt
 from streamledger.plans.scratch import materialize
 from streamledger.plans.sequences import spread
 from streamledger.schemas import GROUP_PARTITION, PARTITION

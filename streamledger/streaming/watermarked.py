@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streamledger.functions.times import BATCH_SECONDS, MINUTE_SECONDS, parse_minute, period_no
 from streamledger.operators.messages import MESSAGE_FIELDS, parse_timed_payloads
 from streamledger.plans.joins import Lookup
-from streamledger.plans.ranges import offset_salt
+from streamledger.plans.log_joins import offset_salt
 from streamledger.plans.scratch import materialize
 from streamledger.schemas import ADDRESS
 from streamledger.sources.ledger import Commit, Table

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamledger.plans import joins, probes, ranges
 from streamledger.plans.components import connected_components
 from streamledger.plans.folds import highest, lowest, total
+from streamledger.plans.log_joins import join_log
 from streamledger.plans.packing import pack_offsets, packed_records
 from streamledger.plans.running import with_running
 from streamledger.plans.scratch import CHECKPOINT_SETTING, new_folder
@@ -52,9 +53,9 @@ def test_running_folds_equal_a_plain_window(spark, inclusive, hot):
         .orderBy("position", "tie")
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    options = {"ties": ["tie"], "inclusive": inclusive, "blocks": [2, 3], "hot": F.expr(hot)}
+    options = {"ties": ["tie"], "inclusive": inclusive, "blocks": [2, 3]}
     assert_same(
-        with_running(values, ["key"], "position", folds, **options),
+        with_running(values, ["key"], "position", folds, hot=probes.HotKeys(hot), **options),
         values.withColumns({name: fn(value).over(window) for name, (fn, value) in folds.items()}),
     )
 
@@ -77,6 +78,16 @@ def test_a_single_hot_key_is_shared_among_tasks(uncoalesced):
         assert max(sizes) <= size / 2
 
 
+def test_a_flood_of_copies_is_kept_whole_and_shared_among_tasks(uncoalesced):
+    offset = F.greatest(F.col("id") - 100_000, F.lit(0)).alias("log_offset")
+    log = uncoalesced.range(300_000, numPartitions=24).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition_no"), offset
+    )
+    sizes = task_sizes(join_log(log, frame(uncoalesced, [("t",)], "topic string"), ["topic"]))
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 100_000
+
+
 def test_only_measured_small_tables_are_broadcast(spark):
     session = spark.newSession()
     session.conf.set(probes.BROADCAST_SETTING, "1000")
