@@ -1,7 +1,9 @@
 """The plan shapes against brute force, on keys that span many of their blocks."""
 
 from collections import Counter
+from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +15,7 @@ from streamledger.plans.folds import highest, lowest, total
 from streamledger.plans.log_joins import join_log
 from streamledger.plans.packing import pack_offsets, packed_records
 from streamledger.plans.running import with_running
-from streamledger.plans.scratch import CHECKPOINT_SETTING, new_folder
+from streamledger.plans.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
 from streamledger.plans.sequences import CHUNK_BITS, explode_between, with_row_numbers
 from tests.builders import frame
 from tests.compare import assert_same, rows
@@ -171,9 +173,24 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     ]
 
 
-def test_scratch_folders_lie_where_the_session_says(spark, tmp_path):
-    session = spark.newSession()
-    configured = session.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+def session_on(master: str, settings: dict[str, str]) -> Mock:
+    folders = [None]
+    context = Mock(master=master, setCheckpointDir=folders.append)
+    context.getCheckpointDir = lambda: folders[-1]
+    return Mock(sparkContext=context, conf=settings)
+
+
+def test_scratch_folders_lie_where_the_session_says():
+    session = session_on("yarn", {CHECKPOINT_SETTING: "hdfs:///shared/"})
     first, second = new_folder(session, "job"), new_folder(session, "job")
     assert first != second
-    assert first.startswith(configured or "/")
+    assert first.startswith("hdfs:///shared/job-")
+
+
+def test_only_a_local_session_may_lack_a_shared_folder():
+    local = session_on("local[8]", {})
+    assert shared_folder(local) == shared_folder(local)
+    assert Path(shared_folder(local)).is_dir()
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+            shared_folder(session_on(master, {}))
