@@ -12,6 +12,12 @@ from streamledger.schemas import PARTITION
 WORD = [*PARTITION, "word"]
 
 
+def with_own_bit(records: DataFrame) -> DataFrame:
+    """Add the ``word`` and the ``mask`` that stand for just the row's own offset."""
+    offset = F.col("log_offset")
+    return records.withColumns({"word": bitmaps.word_of(offset), "mask": bitmaps.bit_of(offset)})
+
+
 def pack_offsets(
     records: DataFrame, by: Sequence[str] = (), folds: Mapping[str, Fold] | None = None
 ) -> DataFrame:
@@ -20,11 +26,10 @@ def pack_offsets(
     Copies of a record agree in ``by`` and set the same bit. ``folds`` see every copy, so they
     must be extremes, not totals.
     """
-    offset = F.col("log_offset")
     return (
-        records.withColumn("word", bitmaps.word_of(offset))
+        with_own_bit(records)
         .groupBy(*WORD, *[name for name in by if name not in WORD])
-        .agg(F.bit_or(bitmaps.bit_of(offset)).alias("mask"), *fold_values(folds or {}))
+        .agg(F.bit_or("mask").alias("mask"), *fold_values(folds or {}))
     )
 
 

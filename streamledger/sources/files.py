@@ -1,8 +1,15 @@
 """Small file operations on whatever file system Spark uses for a path. Nothing here deletes."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def draft_folder(parent: str) -> str:
+    """An unused path under ``parent`` that Spark's readers ignore."""
+    return f"{parent}/_drafts/_{uuid.uuid4().hex}"
+
+
 class Files:
     """The Hadoop file system that holds ``path``."""
 
@@ -45,8 +52,12 @@ class Files:
         finally:
             stream.close()
 
-    def move(self, source: str, target: str) -> bool:
-        """Rename ``source`` unless ``target`` exists, and say whether that was done."""
-        destination = self._path(target)
+    def publish(self, draft: str, target: str) -> bool:
+        """Rename a draft folder to ``target``. False if another writer has got there first."""
+        source, destination = self._path(draft), self._path(target)
         self._system.mkdirs(destination.getParent())
-        return not self.exists(target) and self._system.rename(self._path(source), destination)
+        renamed = not self.exists(target) and self._system.rename(source, destination)
+        if not self.exists(target):
+            raise OSError(f"could not rename {draft} to {target}")
+        # In a race the loser's folder does not replace the winner's, but lands inside it.
+        return renamed and not self.exists(f"{target}/{source.getName()}")

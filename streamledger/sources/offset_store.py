@@ -25,8 +25,8 @@ Operation = Callable[[DataFrame, DataFrame], Change]
 class OffsetStore:
     """The store in the folder ``path``, which is empty until something is written.
 
-    Every change is one commit, so readers see all of it or nothing. Only one job may write to a
-    store at a time.
+    Every change is one commit, so readers see all of it or nothing. Consumers of different
+    groups may commit at the same time; any other change fails if the store moves under it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

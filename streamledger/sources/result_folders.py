@@ -1,7 +1,5 @@
 """Result folders on disk, laid out as ``ROOT/JOB/counts-MS/``."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +7,15 @@ from streamledger.operators.result_files import FINISHED_MARKER, FOLDER_PREFIX,
 from streamledger.plans.folds import total
 from streamledger.plans.probes import EVERY_KEY
 from streamledger.plans.running import with_running
-from streamledger.sources.files import Files
+from streamledger.sources.files import Files, draft_folder
 
 
 def write_result_folder(lines: DataFrame, job_folder: str, batch_ms: int) -> None:
     """Write one batch time's ``line_text``. The folder appears complete or not at all."""
-    draft = f"{job_folder}/_drafts/{uuid.uuid4().hex}"
+    draft = draft_folder(job_folder)
     lines.select("line_text").write.text(draft)
     target = result_folder(job_folder, batch_ms)
-    if not Files(lines.sparkSession, job_folder).move(draft, target):
+    if not Files(lines.sparkSession, job_folder).publish(draft, target):
         raise FileExistsError(target)
 
 

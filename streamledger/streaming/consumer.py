@@ -61,11 +61,12 @@ class ConsumerRun:
         self._in_topics = scan_filter(subscriptions, "topic")
 
         with self._ledger.commit() as commit:
-            nodes = commit.before.read(NODES)
+            nodes, jumps = commit.before.read(NODES), None
             if consumer.from_latest and commit.before.last_write(self._starts) is None:
-                nodes = self._at_log_ends(nodes, consumer.from_latest)
+                jumps = self._ranges_at_log_ends(nodes, consumer.from_latest)
+                nodes = put_ranges(nodes, jumps)
             commit.replace(self._starts, self._fix_starts(nodes, commit))
-            commit.replace(NODES, nodes.unionByName(unregistered_nodes(subscriptions, nodes)))
+            commit.update(NODES, lambda stored: _prepared(stored, subscriptions, jumps))
             starts = commit.written(self._starts)
             self.readers: Readers = ManyGroups(starts) if group is None else OneGroup(group, starts)
         self._run_id = commit.number
@@ -94,16 +95,17 @@ class ConsumerRun:
             }
         )
         commit.append(self._commits, ranges)
-        commit.replace(NODES, put_ranges(nodes, non_empty(commit.written(self._commits))))
+        advanced = non_empty(commit.written(self._commits))
+        commit.update(NODES, lambda stored: put_ranges(stored, advanced))
 
     def _own_positions(self, nodes: DataFrame) -> DataFrame:
         return stored_positions(nodes, "start_offset").join(self._topics, GROUP_TOPIC, "left_semi")
 
-    def _at_log_ends(self, nodes: DataFrame, moment: datetime) -> DataFrame:
+    def _ranges_at_log_ends(self, nodes: DataFrame, moment: datetime) -> DataFrame:
         records = self._source.read(self._ledger.spark).where(self._in_topics)
         ends = log_ends(records, before=moment).join(self._topics, "topic")
-        partitions = materialize(self._own_positions(nodes).join(ends, GROUP_PARTITION, "full"))
-        return put_ranges(nodes, empty_ranges(partitions, F.coalesce("log_end", F.lit(0))))
+        partitions = self._own_positions(nodes).join(ends, GROUP_PARTITION, "full")
+        return materialize(empty_ranges(partitions, F.coalesce("log_end", F.lit(0))))
 
     def _fix_starts(self, nodes: DataFrame, commit: Commit) -> DataFrame:
         """The stored positions, as a new cohort, except for what an earlier run has begun."""
@@ -128,3 +130,10 @@ class ConsumerRun:
         """The store's positions, as ``left_at``, just after this output's last commit."""
         last = max(now.last_write(self._starts), now.last_write(self._commits) or 0)
         return stored_positions(self._ledger.snapshot(last).read(NODES), "left_at")
+
+
+def _prepared(nodes: DataFrame, subscriptions: DataFrame, jumps: DataFrame | None) -> DataFrame:
+    """The store with any jumps to the log's end made, and with unknown topics registered."""
+    if jumps is not None:
+        nodes = put_ranges(nodes, jumps)
+    return nodes.unionByName(unregistered_nodes(subscriptions, nodes))

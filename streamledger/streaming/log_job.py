@@ -2,8 +2,8 @@
 
 For each micro-batch:
 
-1. Pack the records into offset bitmaps, which removes the copies within the batch.
-2. Keep those that some consumer group reads, if the job reads for any.
+1. Keep the records that some consumer group reads, if the job reads for any.
+2. Parse them and pack them into offset bitmaps, which removes the copies within the batch.
 3. Remove the records that earlier commits have seen.
 4. Write the job's results, the rejected records, the bitmaps and the consumed ranges.
 5. Publish all those writes as one commit.
@@ -23,7 +23,7 @@ from streamledger.functions import bitmaps
 from streamledger.jobs.messages import QUARANTINE
 from streamledger.operators.messages import REJECTED_COLUMNS, require_none_rejected
 from streamledger.plans.folds import Fold, fold_results, highest, lowest
-from streamledger.plans.packing import WORD, pack_offsets
+from streamledger.plans.packing import WORD, pack_offsets, with_own_bit
 from streamledger.schemas import ADDRESS
 from streamledger.sources.files import Files
 from streamledger.sources.ledger import Commit, Ledger, Table
@@ -92,6 +92,7 @@ class LogJob(StreamJob):
         self._consumer = consumer
         self._strict = strict
         self._run: ConsumerRun | None = None
+        self._readers: Readers = Anyone()
 
     def parse(self, records: DataFrame) -> DataFrame:
         """Add the job's ``columns``, and a ``reason`` that is null for the records it can use."""
@@ -120,27 +121,41 @@ class LogJob(StreamJob):
     def open(self, source: Source) -> DataFrame:
         if self._consumer:
             self._run = ConsumerRun(self._consumer, self.output, source)
+            self._readers = self._run.readers
         records = self._run.stream() if self._run else source.stream(self.spark)
+        if self._readers.few:
+            records = self._readers.admit(with_own_bit(records))
         rejected = F.when(F.col("reason").isNotNull(), F.struct(*REJECTED_COLUMNS))
-        kept = dict.fromkeys([*ADDRESS, "arrived_at", *self.columns])
-        return self.parse(records).select(*kept, rejected.alias("rejected"))
+        kept = dict.fromkeys([*ADDRESS, "arrived_at", *self._packed_by()])
+        return self.parse(records).withColumn("rejected", rejected).select(*kept)
 
     def process(self, batch: DataFrame) -> None:
         # Each stream has a session of its own, so this setting reaches no other query.
         batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
-        readers = self._run.readers if self._run else Anyone()
-        packed = pack_offsets(batch, [*self.columns, "rejected"], _arrival_bounds())
+        packed = pack_offsets(batch, self._packed_by(), _arrival_bounds())
 
         with ExitStack() as cache, self.ledger.commit() as commit:
-            if not readers.few:
+            if not self._readers.few:
+                # Step 1 needs a shuffle then, which is cheaper once the payloads are gone.
                 cache.callback(packed.persist().unpersist)
-            fresh = _hold(readers.admit(packed), readers, cache)
+                packed = self._readers.admit(packed)
+            fresh = self._hold(packed, cache)
             seen_until = commit.before.high_mark(self.own(SEEN))
             if fresh and seen_until is not None and fresh.first_arrival <= seen_until:
-                fresh = _hold(self._without_seen(fresh, commit), readers, cache)
+                fresh = self._hold(self._without_seen(fresh, commit), cache)
             if fresh:
                 self._write_all(fresh, commit)
 
+    def _packed_by(self) -> list[str]:
+        return [*self.columns, "rejected", *(["cohort"] if self._readers.few else [])]
+
+    def _hold(self, packed: DataFrame, cache: ExitStack) -> Batch | None:
+        """Keep the rows in memory or on disk while they are written; ``None`` if there are none."""
+        cache.callback(packed.persist().unpersist)
+        summary = packed.agg(*fold_results(_arrival_bounds()), F.count("rejected"))
+        first, last, rejects = summary.first()
+        return None if first is None else Batch(packed, self._readers, first, last, rejects > 0)
+
     def _without_seen(self, batch: Batch, commit: Commit) -> DataFrame:
         """A copy has its record's arrival time, so only bitmaps from those times are read."""
         seen = (
@@ -175,10 +190,3 @@ class LogJob(StreamJob):
 def _arrival_bounds() -> dict[str, Fold]:
     arrival = F.unix_micros("arrived_at")
     return {"first_arrival": lowest(arrival), "last_arrival": highest(arrival)}
-
-
-def _hold(packed: DataFrame, readers: Readers, cache: ExitStack) -> Batch | None:
-    """Keep the rows in memory or on disk while they are written; ``None`` if there are none."""
-    cache.callback(packed.persist().unpersist)
-    first, last, rejects = packed.agg(*fold_results(_arrival_bounds()), F.count("rejected")).first()
-    return None if first is None else Batch(packed, readers, first, last, rejects > 0)

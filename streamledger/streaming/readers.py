@@ -30,7 +30,11 @@ _COHORT_PARTITION = ["cohort", *PARTITION]
 
 
 class Readers(Protocol):
-    """Those for whom a job reads. If they are not ``few``, each method scans its rows twice."""
+    """Those for whom a job reads.
+
+    If they are ``few`` enough to broadcast, ``admit`` also works on a stream. If not, each method
+    reads its rows more than once, so those should be cached.
+    """
 
     few: bool = True
 

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from streamledger.sources import ledger as ledger_module
+from streamledger.sources.files import Files, draft_folder
 from streamledger.sources.ledger import ConcurrentCommitError, Ledger, Table, newest_per
 from tests.builders import frame
 from tests.compare import rows
@@ -54,6 +55,30 @@ def test_of_two_overlapping_commits_the_second_fails(spark, ledger):
     assert rows(ledger.read(LEFT)) == [(2,)]
 
 
+def test_overlapping_commits_may_update_one_table_and_write_their_own(spark, ledger):
+    with ledger.commit() as commit:
+        commit.append(RIGHT, spark.range(1))
+        commit.update(LEFT, lambda stored: stored.union(spark.range(1, 2)))
+        Ledger(spark, ledger.path).replace(LEFT, spark.range(2, 3))
+    with ledger.commit() as commit:
+        commit.append(RIGHT, spark.range(5, 6))
+    assert rows(ledger.read(LEFT)) == [(1,), (2,)]
+    assert rows(ledger.read(RIGHT)) == [(0,), (5,)]
+
+
+def test_of_two_drafts_that_both_find_the_target_free_only_one_is_published(spark, tmp_path):
+    files, target = Files(spark, str(tmp_path)), str(tmp_path / "target")
+    drafts = {name: draft_folder(str(tmp_path)) for name in ("winner", "loser")}
+    for name, draft in drafts.items():
+        files.write_text(f"{draft}/name", name)
+    assert files.publish(drafts["winner"], target)
+
+    stale_answers = iter([False])
+    files.exists = lambda path: next(stale_answers, Path(path).exists())
+    assert not files.publish(drafts["loser"], target)
+    assert files.read_text(f"{target}/name") == "winner"
+
+
 def test_a_commit_writes_each_table_only_once(spark, ledger):
     with pytest.raises(ValueError), ledger.commit() as commit:
         commit.append(LEFT, spark.range(1))

@@ -1,6 +1,7 @@
 """How single streaming jobs behave while they run, and when someone steps in."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -118,6 +119,21 @@ def test_a_group_that_joins_later_reads_from_its_own_position(spark, inbox, outp
     assert rows(job.counts(), "consumer_group", "message_count") == [("g", 3), ("h", 2)]
 
 
+def test_jobs_of_different_groups_share_a_store_at_the_same_time(spark, inbox, consumer, tmp_path):
+    groups = ["a", "b", "c"]
+    subscriptions = frame(spark, [(group, "feed", 1) for group in groups], schemas.SUBSCRIPTIONS)
+    source = inbox.add([message(0, 0)], [message(1, 1)])
+
+    def count_for(group: str):
+        reader = Consumer(OffsetStore(spark, consumer.store.ledger.path), subscriptions, group)
+        return rows(MinuteCountJob(spark, str(tmp_path / group), reader).drain(source).counts())
+
+    with ThreadPoolExecutor() as pool:
+        counts = list(pool.map(count_for, groups))
+    assert counts == [[(group, "feed", FIRST_MINUTE, 2)] for group in groups]
+    assert stored_range(consumer) == [(1, 2)] * 3
+
+
 def test_user_logic_that_fails_commits_nothing(spark, inbox, output, consumer):
     def count_records(records):
         return records.groupBy("topic").agg(F.count("*").alias("records"))
