@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -43,11 +44,23 @@ JOBS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="streamledger", description=__doc__)
+    parser.add_argument(
+        "--conf",
+        metavar="KEY=VALUE",
+        action="append",
+        type=_setting,
+        default=[],
+        help="a Spark setting, which takes precedence over the library's own",
+    )
     commands = parser.add_subparsers(required=True)
     _add_queries(commands.add_parser("run", help="run a query on a folder of tables"))
     _add_jobs(commands.add_parser("follow", help="run a job on a live log"))
     arguments = parser.parse_args(argv)
-    arguments.action(SparkSession.getActiveSession() or build_session("streamledger"), arguments)
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("streamledger").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session("streamledger", dict(arguments.conf))
+    arguments.action(spark, arguments)
 
 
 def _add_queries(parser: argparse.ArgumentParser) -> None:
@@ -80,7 +93,9 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
     for name, job in JOBS.items():
         takes = inspect.signature(job).parameters
         command = names.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
-        command.set_defaults(action=_follow, job=job, store=None, logic=None, publish_to=None)
+        command.set_defaults(
+            action=_follow, job=job, store=None, from_latest=False, logic=None, publish_to=None
+        )
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--log", help="a folder to which Parquet files of records are added")
         source.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
@@ -114,6 +129,8 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if bool(arguments.subscribe) != bool(arguments.kafka or arguments.store):
         raise SystemExit("--subscribe goes together with --kafka or --store")
+    if arguments.from_latest and not arguments.store:
+        raise SystemExit("--from-latest needs a --store to keep its start offsets in")
     options = {"strict": arguments.strict}
     if arguments.store:
         options["consumer"] = _consumer(spark, arguments)
@@ -163,6 +180,11 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _subscription(text: str) -> tuple[str, int]:
     topic, count = text.rsplit("=", 1)
     return topic, int(count)

@@ -1,5 +1,5 @@
 """Batch jobs that write tables.
 
 Each commits its tables together to the ledger in its ``output`` folder, or in the offset store,
-and returns its main table as read back. Running a job again is always safe.
+and returns its main table as read back. A job that failed can simply be run again.
 """

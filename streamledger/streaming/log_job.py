@@ -12,6 +12,7 @@ A stop before step 5 leaves folders that no reader sees. After it, step 3 discar
 Since step 3 goes by the exact set of offsets, records may come in any order.
 """
 
+import logging
 from abc import abstractmethod
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from streamledger.functions import bitmaps
 from streamledger.jobs.messages import QUARANTINE
 from streamledger.operators.messages import REJECTED_COLUMNS, require_none_rejected
 from streamledger.plans.folds import Fold, fold_results, highest, lowest
-from streamledger.plans.packing import WORD, pack_offsets, with_own_bit
+from streamledger.plans.packing import WORD, pack_offsets, packed_records, with_own_bit
 from streamledger.schemas import ADDRESS
 from streamledger.sources.files import Files
 from streamledger.sources.ledger import Commit, Ledger, Table
@@ -37,6 +38,9 @@ SEEN = Table(
     """cohort int, topic string, partition_no int, word bigint, mask bigint,
     first_arrival bigint, last_arrival bigint""",
 )
+
+logger = logging.getLogger(__name__)
+
 _COHORT_WORD = ["cohort", *WORD]
 _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -49,7 +53,8 @@ class Batch:
     readers: Readers
     first_arrival: int
     last_arrival: int
-    has_rejects: bool
+    record_count: int
+    rejected_count: int
 
     @property
     def rows(self) -> DataFrame:
@@ -143,8 +148,16 @@ class LogJob(StreamJob):
             seen_until = commit.before.high_mark(self.own(SEEN))
             if fresh and seen_until is not None and fresh.first_arrival <= seen_until:
                 fresh = self._hold(self._without_seen(fresh, commit), cache)
-            if fresh:
-                self._write_all(fresh, commit)
+            if not fresh:
+                return
+            self._write_all(fresh, commit)
+        logger.info(
+            "commit %d to %s: %d new records, %d of them rejected",
+            commit.number,
+            self.output,
+            fresh.record_count,
+            fresh.rejected_count,
+        )
 
     def _packed_by(self) -> list[str]:
         return [*self.columns, "rejected", *(["cohort"] if self._readers.few else [])]
@@ -152,9 +165,12 @@ class LogJob(StreamJob):
     def _hold(self, packed: DataFrame, cache: ExitStack) -> Batch | None:
         """Keep the rows in memory or on disk while they are written; ``None`` if there are none."""
         cache.callback(packed.persist().unpersist)
-        summary = packed.agg(*fold_results(_arrival_bounds()), F.count("rejected"))
-        first, last, rejects = summary.first()
-        return None if first is None else Batch(packed, self._readers, first, last, rejects > 0)
+        summary = packed.agg(
+            *fold_results(_arrival_bounds()),
+            F.sum(packed_records()).alias("record_count"),
+            F.count("rejected").alias("rejected_count"),
+        ).first()
+        return Batch(packed, self._readers, **summary.asDict()) if summary.record_count else None
 
     def _without_seen(self, batch: Batch, commit: Commit) -> DataFrame:
         """A copy has its record's arrival time, so only bitmaps from those times are read."""
@@ -174,10 +190,10 @@ class LogJob(StreamJob):
 
     def _write_all(self, batch: Batch, commit: Commit) -> None:
         rejected = batch.packed.where(F.col("rejected").isNotNull()).select("rejected.*")
-        if batch.has_rejects and self._strict:
+        if batch.rejected_count and self._strict:
             require_none_rejected(rejected)
         self.write(batch, commit)
-        if batch.has_rejects:
+        if batch.rejected_count:
             commit.merge(self.own(QUARANTINE), rejected.distinct())
         seen = batch.packed.groupBy(*_COHORT_WORD).agg(
             F.bit_or("mask").alias("mask"), *fold_results(_arrival_bounds())

@@ -7,12 +7,19 @@ micro-batches so that results depend on how those are cut, and it drops late row
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamledger.functions.times import BATCH_SECONDS, MINUTE_SECONDS, parse_minute, period_no
+from streamledger.functions.times import (
+    BATCH_SECONDS,
+    MINUTE_SECONDS,
+    minute_no,
+    parse_minute,
+    period_no,
+)
 from streamledger.operators.messages import MESSAGE_FIELDS, parse_timed_payloads
 from streamledger.plans.joins import Lookup
 from streamledger.plans.log_joins import offset_salt
+from streamledger.plans.packing import packed_records
 from streamledger.plans.scratch import materialize
-from streamledger.schemas import ADDRESS
+from streamledger.schemas import PARTITION
 from streamledger.sources.ledger import Commit, Table
 from streamledger.streaming.log_job import Batch, LogJob
 
@@ -41,7 +48,7 @@ class WatermarkedMinuteCountJob(LogJob):
     messages count as late, but none is lost and a closed minute still never changes.
     """
 
-    columns = ("log_offset", "arrived_at", "minute_key", *MESSAGE_FIELDS, "slot", "progress")
+    columns = ("minute_key", "slot", "progress", "message")
 
     def __init__(
         self,
@@ -59,18 +66,26 @@ class WatermarkedMinuteCountJob(LogJob):
             {
                 "slot": period_no(F.col("arrived_at"), BATCH_SECONDS),
                 "progress": F.unix_seconds(F.least("event_time", "arrived_at")),
+                "message": F.struct("log_offset", "arrived_at", "event_time", *MESSAGE_FIELDS),
             }
         )
 
+    def process(self, batch: DataFrame) -> None:
+        """Carry along only the messages that might be late; the rest need just be counted.
+
+        No watermark is ahead of the arrivals before it, so nearly all are known to be on time.
+        """
+        slot = F.greatest("slot", F.lit(self.ledger.snapshot().high_mark(PROGRESS)))
+        suspect = self._closes_at(F.col("message.event_time")) < (slot + 1) * BATCH_SECONDS
+        super().process(batch.withColumn("message", F.when(suspect, F.col("message"))))
+
     def write(self, batch: Batch, commit: Commit) -> None:
         slots = materialize(_watermarks(batch.rows, commit.before.read(PROGRESS)))
         watermarks = Lookup(slots.drop("progress"), ["topic", "slot"])
         judged = watermarks.join(batch.rows, "inner", offset_salt())
         late = self._closed_by("watermark")
-        commit.merge(
-            LATE_MESSAGES,
-            judged.where(late).select(*ADDRESS, "arrived_at", "minute_key", *MESSAGE_FIELDS),
-        )
+        late_messages = judged.where(late).select(*PARTITION, "minute_key", "message.*")
+        commit.merge(LATE_MESSAGES, late_messages)
 
         last_slot = batch.last_arrival // (BATCH_SECONDS * 1_000_000)
         last_slot = max(last_slot, commit.before.high_mark(PROGRESS) or last_slot)
@@ -80,15 +95,15 @@ class WatermarkedMinuteCountJob(LogJob):
 
         minutes = materialize(
             judged.where(~late)
-            .select(*_MINUTE, F.lit(1).alias("message_count"))
+            .select(*_MINUTE, packed_records().alias("message_count"))
             .unionByName(commit.before.read(OPEN_MINUTES))
             .groupBy(*_MINUTE)
             .agg(F.sum("message_count").alias("message_count"))
             .join(progress.where(F.col("slot").isNull()), "topic", "left")
         )
-        final, count = self._closed_by("progress"), [*_MINUTE, "message_count"]
-        commit.merge(CLOSED_MINUTES, minutes.where(final).select(*count))
-        commit.replace(OPEN_MINUTES, minutes.where(~final).select(*count))
+        final = self._closed_by("progress")
+        commit.merge(CLOSED_MINUTES, minutes.where(final))
+        commit.replace(OPEN_MINUTES, minutes.where(~final))
 
     def closed_minutes(self) -> DataFrame:
         """The final counts. A minute is added once the slot that closed it has ended."""
@@ -113,9 +128,13 @@ class WatermarkedMinuteCountJob(LogJob):
             .select(*_MINUTE, *counts, self._closed_by("progress").alias("closed"))
         )
 
+    def _closes_at(self, event_time: Column) -> Column:
+        """The progress, in epoch seconds, that closes the minute of this time."""
+        return (minute_no(event_time) + 1) * MINUTE_SECONDS + self._wait_seconds
+
     def _closed_by(self, progress: str) -> Column:
-        minute_end = F.unix_seconds(parse_minute(F.col("minute_key"))) + MINUTE_SECONDS
-        return F.coalesce(minute_end + self._wait_seconds <= F.col(progress), F.lit(False))
+        closes_at = self._closes_at(parse_minute(F.col("minute_key")))
+        return F.coalesce(closes_at <= F.col(progress), F.lit(False))
 
 
 def _watermarks(rows: DataFrame, earlier: DataFrame) -> DataFrame:

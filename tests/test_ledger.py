@@ -95,6 +95,16 @@ def test_reading_since_a_mark_skips_only_folders_that_cannot_matter(spark, ledge
     assert rows(now.read(LEFT, since=31)) == []
 
 
+def test_compacting_keeps_the_rows_and_the_mark(spark, ledger):
+    for mark in (30, 10):
+        with ledger.commit() as commit:
+            commit.append(LEFT, spark.range(mark, mark + 1), high_mark=mark)
+    ledger.compact(LEFT)
+    now = ledger.snapshot()
+    assert len(list(now.parts(LEFT))) == 1
+    assert rows(now.read(LEFT, since=30)) == [(10,), (30,)]
+
+
 def test_merging_keeps_the_total_in_few_folders(spark, ledger, monkeypatch):
     monkeypatch.setattr(ledger_module, "MERGE_FAN_IN", 3)
     summed = Table("summed", "id bigint", lambda parts: parts.agg(F.sum("id").alias("id")))

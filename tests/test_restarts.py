@@ -119,7 +119,7 @@ def crashing(job: StreamJob, moment: str, batch_no: int):
             process(batch)
             return
         if moment == "before the commit":
-            with patch.object(job.ledger, "_publish", side_effect=Crash):
+            with patch.object(job.ledger.markers, "publish", side_effect=Crash):
                 process(batch)
         if moment == "after the commit":
             process(batch)
