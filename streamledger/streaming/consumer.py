@@ -76,6 +76,12 @@ class ConsumerRun:
         positions = self._own_positions(self._ledger.read(NODES))
         return self._source.stream(self._ledger.spark, positions).where(self._in_topics)
 
+    def fingerprint(self) -> str:
+        """A name that stays the same as long as the output, its readers and their starts do."""
+        starts = self._ledger.read(self._starts).where(~F.col("start_offset").eqNullSafe(0))
+        digest = F.bit_xor(F.xxhash64(F.lit(self._starts.key), *starts.columns))
+        return starts.agg(F.concat_ws("-", F.lit("starts"), F.hex(digest))).first()[0]
+
     def commit_ranges(self, admitted: DataFrame, commit: Commit) -> None:
         """Store the ranges that these rows cover. Each begins where the last one ended.
 

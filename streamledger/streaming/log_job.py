@@ -134,6 +134,13 @@ class LogJob(StreamJob):
         kept = dict.fromkeys([*ADDRESS, "arrived_at", *self._packed_by()])
         return self.parse(records).withColumn("rejected", rejected).select(*kept)
 
+    def checkpoint_under(self, folder: str) -> str:
+        """A checkpoint holds only for the same readers with the same start offsets.
+
+        After a new subscription or a moved position it would skip records that are now wanted.
+        """
+        return f"{folder}/{self._run.fingerprint()}" if self._run else folder
+
     def process(self, batch: DataFrame) -> None:
         # Each stream has a session of its own, so this setting reaches no other query.
         batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)

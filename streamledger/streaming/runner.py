@@ -34,6 +34,10 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame) -> None:
         """Handle one micro-batch."""
 
+    def checkpoint_under(self, folder: str) -> str:
+        """Where the stream that ``open`` has just returned keeps its checkpoint."""
+        return folder
+
     def start(
         self, source: Source, checkpoint: str | None = None, batch_seconds: int = BATCH_SECONDS
     ) -> StreamingQuery:
@@ -68,6 +72,6 @@ class StreamJob(ABC):
                 raise
 
         self._failure = None
-        checkpoint = checkpoint or new_folder(self.spark, "stream")
-        writer = self.open(source).writeStream
-        return writer.foreachBatch(process).option("checkpointLocation", checkpoint)
+        writer = self.open(source).writeStream.foreachBatch(process)
+        location = self.checkpoint_under(checkpoint or new_folder(self.spark, "stream"))
+        return writer.option("checkpointLocation", location)

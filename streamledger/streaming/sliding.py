@@ -29,7 +29,7 @@ SKETCH_BITS = 15
 
 
 class WindowedJob(LogJob):
-    """A job on the messages of a sliding ``window``."""
+    """A job on the messages of a sliding ``window``, which must stay the same for an output."""
 
     def __init__(
         self,
@@ -40,6 +40,8 @@ class WindowedJob(LogJob):
         window: SlidingWindow = LAST_MINUTE,
         strict: bool = False,
     ) -> None:
+        if consumer and consumer.group is None:
+            raise ValueError("windows are not kept per group, so the consumer must name one")
         super().__init__(spark, output, consumer, strict=strict)
         self.window = window
 

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -84,6 +85,11 @@ def test_a_missing_log_is_an_error_and_not_an_empty_stream(spark, output, tmp_pa
         MinuteCountJob(spark, output).drain(FileSource(str(tmp_path / "absent.parquet")))
 
 
+def test_windows_are_not_mixed_across_groups(spark, output, consumer):
+    with pytest.raises(ValueError, match="must name one"):
+        SlidingCountJob(spark, output, consumer)
+
+
 def test_strict_mode_stops_until_the_position_is_moved_on(spark, inbox, output, consumer):
     # A payload cut off on purpose.
     source = inbox.add([message(0, 0)], [message(1, 1)._replace(record_value=b"{"), message(2, 2)])
@@ -108,17 +114,29 @@ def test_only_the_first_start_jumps_to_the_latest_offsets(spark, inbox, output,
     assert rows(job.drain(inbox.add([message(8, 1)])).counts(), "message_count") == [(1,)]
 
 
-def test_a_group_that_joins_later_reads_from_its_own_position(spark, inbox, output, consumer):
+@pytest.mark.parametrize("keeps_checkpoint", [False, True])
+def test_a_group_that_joins_later_reads_from_its_own_position(
+    spark, inbox, output, consumer, checkpoint, keeps_checkpoint
+):
+    checkpoint = checkpoint if keeps_checkpoint else None
     stored = frame(spark, [("h", "feed", 0, None, 0, 1)], schemas.NODES)
     consumer.store.ledger.replace(NODES, stored)
     source = inbox.add([message(0, 0), message(1, 1), message(2, 2)])
-    MinuteCountJob(spark, output, consumer).drain(source)
+    MinuteCountJob(spark, output, consumer).drain(source, checkpoint)
 
     both = frame(spark, [("g", "feed", 1), ("h", "feed", 1)], schemas.SUBSCRIPTIONS)
-    job = MinuteCountJob(spark, output, Consumer(consumer.store, both)).drain(source)
+    job = MinuteCountJob(spark, output, Consumer(consumer.store, both)).drain(source, checkpoint)
     assert rows(job.counts(), "consumer_group", "message_count") == [("g", 3), ("h", 2)]
 
 
+def test_a_plain_restart_goes_on_from_the_checkpoint(spark, inbox, output, consumer, checkpoint):
+    source = inbox.add([message(0, 0), message(0, 0, partition_no=7)])
+    job = MinuteCountJob(spark, output, consumer).drain(source, checkpoint)
+    with patch.object(job, "process") as process:
+        job.drain(source, checkpoint)
+    process.assert_not_called()
+
+
 def test_jobs_of_different_groups_share_a_store_at_the_same_time(spark, inbox, consumer, tmp_path):
     groups = ["a", "b", "c"]
     subscriptions = frame(spark, [(group, "feed", 1) for group in groups], schemas.SUBSCRIPTIONS)
