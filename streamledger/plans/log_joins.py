@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamledger.functions.bitmaps import WORD_BITS
+from streamledger.functions.bitmaps import WORD_BITS, first_offset
 from streamledger.plans.joins import salted_join
 from streamledger.plans.probes import find_hot_keys, fits_broadcast
 from streamledger.schemas import PARTITION
@@ -18,6 +18,11 @@ def offset_salt(offset: Column | str = "log_offset") -> Column:
     return F.xxhash64("partition_no", F.shiftright(offset, SALT_BITS))
 
 
+def word_salt() -> Column:
+    """The same salt for packed rows."""
+    return offset_salt(first_offset(F.col("word")))
+
+
 def join_log(
     records: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

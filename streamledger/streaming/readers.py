@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from streamledger.functions import bitmaps
 from streamledger.plans.folds import Fold, fold_results, fold_values, highest, total
 from streamledger.plans.joins import Lookup
-from streamledger.plans.log_joins import offset_salt
+from streamledger.plans.log_joins import word_salt
 from streamledger.plans.packing import packed_records
 from streamledger.plans.probes import fits_broadcast
 from streamledger.plans.scratch import materialize
@@ -112,7 +112,7 @@ class ManyGroups(Readers):
     def totals(self, admitted: DataFrame, by: Sequence[str]) -> DataFrame:
         """A group meets single rows only in its first block of offsets; after it, block totals."""
         blocked = admitted.withColumn("block", _block_of(bitmaps.first_offset(F.col("word"))))
-        at_start = _cut_at_start(self._starters.join(blocked, "inner", _salt())).withColumns(
+        at_start = _cut_at_start(self._starters.join(blocked, "inner", word_salt())).withColumns(
             {name: fold.value for name, fold in _totals().items()}
         )
         details = [name for name in by if name not in GROUP_PARTITION]
@@ -142,7 +142,7 @@ class _Starts(NamedTuple):
         # Only the partitions that the batch has are looked up, so its rows move at most once.
         partition = [*self.on, "partition_no"]
         present = self._attach(rows.select(*partition).distinct(), self.readers, self.offsets)
-        return Lookup(materialize(present), partition).join(rows, "inner", _salt())
+        return Lookup(materialize(present), partition).join(rows, "inner", word_salt())
 
     def _attach(self, rows: DataFrame, readers: DataFrame, offsets: DataFrame) -> DataFrame:
         return rows.join(readers, self.on).join(offsets, [*readers.columns, "partition_no"], "left")
@@ -170,7 +170,3 @@ def _totals() -> dict[str, Fold]:
 
 def _block_of(offset: Column) -> Column:
     return F.shiftright(offset, BLOCK_BITS)
-
-
-def _salt() -> Column:
-    return offset_salt(bitmaps.first_offset(F.col("word")))

@@ -16,7 +16,7 @@ from streamledger.functions.times import (
 )
 from streamledger.operators.messages import MESSAGE_FIELDS, parse_timed_payloads
 from streamledger.plans.joins import Lookup
-from streamledger.plans.log_joins import offset_salt
+from streamledger.plans.log_joins import word_salt
 from streamledger.plans.packing import packed_records
 from streamledger.plans.scratch import materialize
 from streamledger.schemas import PARTITION
@@ -83,7 +83,7 @@ class WatermarkedMinuteCountJob(LogJob):
     def write(self, batch: Batch, commit: Commit) -> None:
         slots = materialize(_watermarks(batch.rows, commit.before.read(PROGRESS)))
         watermarks = Lookup(slots.drop("progress"), ["topic", "slot"])
-        judged = watermarks.join(batch.rows, "inner", offset_salt())
+        judged = watermarks.join(batch.rows, "inner", word_salt())
         late = self._closed_by("watermark")
         late_messages = judged.where(late).select(*PARTITION, "minute_key", "message.*")
         commit.merge(LATE_MESSAGES, late_messages)

@@ -35,10 +35,10 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def as_if_large(spark):
-    """A session in which no table can be broadcast, and a key of a few dozen rows is hot."""
+    """A session in which no table can be broadcast, and a key of three rows is already hot."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(HOT_KEY_SETTING, "20")
+    session.conf.set(HOT_KEY_SETTING, "2")
     return session
 
 
