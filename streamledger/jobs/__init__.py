@@ -1,5 +1,5 @@
-"""Batch jobs that write tables.
+"""Batch jobs that write their results, and return them as read back.
 
-Each commits its tables together to the ledger in its ``output`` folder, or in the offset store,
-and returns its main table as read back. A job that failed can simply be run again.
+A job's tables are committed together, to the ledger in its ``output`` folder or in the offset
+store. A job that failed can simply be run again.
 """

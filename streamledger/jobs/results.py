@@ -1,11 +1,14 @@
-"""Loading the sliding count's text output into a table."""
+"""Filling in the sliding count's text output, and loading it into a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamledger import schemas
+from streamledger.functions.times import LAST_MINUTE, SlidingWindow
+from streamledger.operators.counts import as_result_lines, pane_counts, sum_panes
 from streamledger.operators.result_files import FOLDER, finished_folders, parse_lines, typed_results
 from streamledger.sources.ledger import Ledger, Table
+from streamledger.sources.result_folders import read_job_lines, write_missing_folders
 
 LOADED_FOLDERS = Table("loaded_folders", "job_name string, batch_ms bigint")
 UNREADABLE_LINES = Table("unreadable_lines", schemas.RESULT_LINES)
@@ -16,6 +19,15 @@ RESULTS = Table(
 )
 
 
+def fill_result_folders(
+    records: DataFrame, job_folder: str, window: SlidingWindow = LAST_MINUTE
+) -> DataFrame:
+    """Compute from the log the ``counts-MS`` folders that a job lacks, and return all its lines."""
+    windows = sum_panes(pane_counts(records, window), window)
+    write_missing_folders(as_result_lines(windows), job_folder)
+    return read_job_lines(records.sparkSession, job_folder)
+
+
 def load_results(located: DataFrame, output: str) -> DataFrame:
     """Add the finished folders that are not loaded yet, setting unreadable lines aside.
 

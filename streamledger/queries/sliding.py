@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from streamledger.jobs.messages import backfill_sliding_counts
+from streamledger.jobs.results import fill_result_folders
 from streamledger.operators import counts
 from streamledger.queries import sql_terms as sql
 from streamledger.queries.inputs import COUNTING_GROUP, MIDNIGHT, Workspace
@@ -23,6 +24,15 @@ def _window_counts_sql(rows: str) -> str:
     )"""
 
 
+def _lines_sql(rows: str) -> str:
+    return rf"""
+    SELECT epoch_ms(window_end) AS batch_ms,
+        '(' || replace(replace(coalesce(message_timestamp, 'null'), chr(10), '\n'), chr(13), '\r')
+            || ',' || message_count || ')' AS line_text
+    FROM {_window_counts_sql(rows)}
+    """
+
+
 def count_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of messages per timestamp string in the whole log."""
     return counts.count_by_timestamp(read_table(spark, data_dir, "log_records"))
@@ -45,6 +55,17 @@ def sliding_counts_backfill(
 SLIDING_COUNTS_BACKFILL_SQL = f"WITH {sql.MESSAGES} FROM {_window_counts_sql('messages')}"
 
 
+def write_text_batches(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Write the whole log's sliding counts as plain `counts-MS` folders, skipping those there."""
+    work = Workspace(spark, data_dir, output)
+    return fill_result_folders(work.table("log_records"), work.results)
+
+
+WRITE_TEXT_BATCHES_SQL = f"WITH {sql.MESSAGES} {_lines_sql('messages')}"
+
+
 def sliding_count_job(
     spark: SparkSession,
     data_dir: str,
@@ -60,13 +81,10 @@ def sliding_count_job(
     return job.lines()
 
 
-SLIDING_COUNT_JOB_SQL = rf"""
+SLIDING_COUNT_JOB_SQL = f"""
 WITH {sql.MESSAGES}, {sql.STORE},
 consumed AS (FROM {sql.backlog("messages")} WHERE consumer_group = '{COUNTING_GROUP}')
-SELECT epoch_ms(window_end) AS batch_ms,
-    '(' || replace(replace(coalesce(message_timestamp, 'null'), chr(10), '\n'), chr(13), '\r')
-        || ',' || message_count || ')' AS line_text
-FROM {_window_counts_sql("consumed")}
+{_lines_sql("consumed")}
 """
 
 

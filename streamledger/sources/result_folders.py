@@ -1,5 +1,7 @@
 """Result folders on disk, laid out as ``ROOT/JOB/counts-MS/``."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,34 @@ def write_result_folder(lines: DataFrame, job_folder: str, batch_ms: int) -> Non
         raise FileExistsError(target)
 
 
+def write_missing_folders(lines: DataFrame, job_folder: str) -> None:
+    """Write the ``line_text`` of every ``batch_ms`` that has no folder yet.
+
+    One Spark job writes all of them as drafts, which are then marked finished and renamed.
+    Folders that exist are left alone, so a run that stopped halfway can be repeated.
+    """
+    files, drafts = Files(lines.sparkSession, job_folder), draft_folder(job_folder)
+    by_batch = lines.select("line_text", "batch_ms").hint("rebalance", "batch_ms")
+    by_batch.write.partitionBy("batch_ms").text(drafts)
+
+    def finish(draft: str) -> None:
+        files.write_text(f"{draft}/{FINISHED_MARKER}", "")
+        files.publish(draft, result_folder(job_folder, draft.rpartition("=")[2]))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(finish, files.matching(f"{drafts}/batch_ms=*")))
+
+
+def read_job_lines(spark: SparkSession, job_folder: str) -> DataFrame:
+    """``batch_ms`` and ``line_text`` of the folders that this module has written for one job."""
+    folders = result_folder(job_folder, "*")
+    paths = [folders] if Files(spark, job_folder).matches_any(folders) else []
+    batch_ms = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]+\z", 1).cast("long")
+    return spark.read.text(paths).select(
+        batch_ms.alias("batch_ms"), F.col("value").alias("line_text")
+    )
+
+
 def result_folder(job_folder: str, batch_ms: int | str) -> str:
     return f"{job_folder}/{FOLDER_PREFIX}{batch_ms}"
 

@@ -12,7 +12,7 @@ from streamledger.operators.counts import as_result_lines
 from streamledger.sources.files import Files
 from streamledger.sources.ledger import Commit
 from streamledger.sources.logs import Source
-from streamledger.sources.result_folders import result_folder, write_result_folder
+from streamledger.sources.result_folders import read_job_lines, result_folder, write_result_folder
 from streamledger.streaming.log_job import Batch
 from streamledger.streaming.sliding import PANES, WindowedJob
 
@@ -53,10 +53,7 @@ class WallClockCountJob(WindowedJob):
 
     def lines(self) -> DataFrame:
         """``batch_ms`` and ``line_text`` of every folder written."""
-        batch_ms = F.regexp_extract("_metadata.file_path", r"(\d+)/[^/]+\z", 1).cast("long")
-        return self.spark.read.text(result_folder(self.output, "*")).select(
-            batch_ms.alias("batch_ms"), F.col("value").alias("line_text")
-        )
+        return read_job_lines(self.spark, self.output)
 
     def open(self, source: Source) -> DataFrame:
         self._tick_ms = None

@@ -1,6 +1,7 @@
 """What is handed to Spark's Kafka connector. No broker takes part; its address is made up."""
 
 import json
+from unittest.mock import MagicMock
 
 from streamledger.sources.logs import KafkaLog, from_kafka, to_kafka
 from tests.builders import START, frame, message
@@ -43,3 +44,18 @@ def test_columns_are_renamed_in_both_directions(spark):
     outgoing = to_kafka(from_kafka(fetched))
     assert outgoing.columns == ["topic", "partition", "key", "value"]
     assert rows(outgoing) == [("feed", 0, key, value)]
+
+
+def test_the_connector_gets_those_options(spark):
+    session, records = MagicMock(), MagicMock()
+    LOG.read(session)
+    LOG.stream(session)
+    for reader in (session.read, session.readStream):
+        reader.format.assert_called_once_with("kafka")
+        reader.format().options.assert_called_once_with(**LOG.reader_options())
+
+    LOG.write(records)
+    writer = records.select().write
+    writer.format.assert_called_once_with("kafka")
+    assert writer.format().options.call_args.kwargs["kafka.bootstrap.servers"] == LOG.servers
+    writer.format().options().save.assert_called_once_with()

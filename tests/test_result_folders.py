@@ -1,10 +1,10 @@
-"""Reading result folders from disk. Their lines, the cut one included, are made up."""
+"""Result folders on disk. Their lines, the cut one included, are made up."""
 
-from streamledger.jobs.results import UNREADABLE_LINES, load_results
-from streamledger.operators.result_files import missing_batches
+from streamledger.jobs.results import UNREADABLE_LINES, fill_result_folders, load_results
+from streamledger.operators.result_files import audit_window_sums, missing_batches
 from streamledger.sources.ledger import Ledger
 from streamledger.sources.result_folders import read_result_folders
-from tests.builders import START_MS
+from tests.builders import START_MS, frame, message
 from tests.compare import rows
 
 
@@ -47,3 +47,17 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     lines = read_result_folders(session, str(tmp_path)).dropna(subset="line_text")
     assert rows(lines, "line_no", "line_text") == [(n, f"(k,{n})") for n in range(1, 500)]
+
+
+def test_filled_folders_pass_the_audits_and_existing_ones_stay(spark, tmp_path):
+    job_folder = str(tmp_path / "a job+1")
+    assert rows(fill_result_folders(frame(spark, []), job_folder)) == []
+
+    make_folder(tmp_path, 2, {"by-hand": "(2024-01-01 00:00:00,1)\n", "_SUCCESS": ""})
+    lines = fill_result_folders(frame(spark, [message(0, 0), message(1, 45)]), job_folder)
+    assert lines.count() == 12
+    assert len(list(tmp_path.glob("*/counts-*/by-hand"))) == 1
+
+    located = read_result_folders(spark, str(tmp_path))
+    assert rows(missing_batches(located)) == []
+    assert rows(audit_window_sums(located), "count_sum", "consistent") == [(6, True)] * 2

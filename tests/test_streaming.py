@@ -57,6 +57,11 @@ def stored_range(consumer):
     return rows(range_nodes(consumer.store.nodes()), "from_offset", "until_offset")
 
 
+def finished_ticks(folder):
+    markers = folder.glob("counts-*/_SUCCESS")
+    return sorted(int(marker.parent.name.removeprefix("counts-")) for marker in markers)
+
+
 def test_a_live_run_writes_closed_windows_and_a_drain_the_rest(spark, inbox, output, checkpoint):
     def windows_with(job, line):
         return [(ms - START_MS) // 1000 for ms, text in rows(job.lines()) if text == line]
@@ -221,13 +226,30 @@ def test_the_wall_clock_job_owes_no_folder_after_a_restart(spark, inbox, tmp_pat
     time.sleep(window.length_seconds)
     job = WallClockCountJob(spark, str(folder), window=window).run(source, ticks=3)
 
-    ticks = sorted(int(path.parent.name[7:]) for path in folder.glob("counts-*/_SUCCESS"))
+    ticks = finished_ticks(folder)
     line = f"({FIRST_MINUTE}:00,2)"
     assert rows(job.lines()) == [(ticks[0] + after, line) for after in (0, 2000, 4000)]
     assert len(ticks) >= 6
     assert ticks[3:] == list(range(ticks[3], ticks[-1] + 1, 2000))
 
 
+def test_ticks_that_a_slow_batch_ran_past_still_get_their_folders(spark, inbox, tmp_path):
+    folder = tmp_path / "live"
+    job = WallClockCountJob(spark, str(folder), window=SlidingWindow(3, 1))
+    write = job.write
+
+    def write_slowly(batch, commit):
+        time.sleep(3)
+        write(batch, commit)
+
+    with patch.object(job, "write", write_slowly):
+        job.run(inbox.add([message(0, 0)]), ticks=2)
+    ticks = finished_ticks(folder)
+    assert len(ticks) > 3
+    assert ticks == list(range(ticks[0], ticks[-1] + 1, 1000))
+    assert rows(job.lines(), "batch_ms") == [(tick,) for tick in ticks[:3]]
+
+
 def test_the_wall_clock_query_holds_the_whole_backlog_in_each_tick(spark, awkward_dir):
     backlog = run_sql(awkward_dir, USER_TRANSFORM_JOB_SQL).num_rows
     count = F.regexp_extract("line_text", r"(\d+)\)$", 1).cast("long")
