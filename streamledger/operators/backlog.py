@@ -16,7 +16,8 @@ from streamledger.plans.folds import highest, lowest, total
 from streamledger.plans.joins import broadcast_if_small
 from streamledger.plans.packing import pack_offsets, packed_records
 from streamledger.plans.probes import find_hot_keys
-from streamledger.plans.ranges import OPEN_END, summarize_ranges
+from streamledger.plans.range_totals import count_in_ranges, summarize_ranges
+from streamledger.plans.ranges import OPEN_END
 from streamledger.plans.running import MICROSECOND_BLOCKS, with_running
 from streamledger.plans.scratch import materialize
 from streamledger.plans.sequences import explode_between
@@ -74,7 +75,7 @@ def first_blocking_records(
     blocker = F.col("first.log_offset")
     both_sides = F.array(
         F.struct("from_offset", blocker.alias("until_offset")),
-        F.struct((blocker + 1).alias("from_offset"), "until_offset"),
+        F.struct(blocker.alias("from_offset"), "until_offset"),
     )
     sides = blocked.select(
         *GROUP_PARTITION,
@@ -83,12 +84,13 @@ def first_blocking_records(
         F.col("record_count").alias("blocking_records"),
         F.inline(both_sides),
     )
+    before, count = F.col("from_offset") < F.col("blocking_offset"), F.col("record_count")
     return (
-        summarize_ranges(records, sides)
+        count_in_ranges(records, sides)
         .groupBy(*GROUP_PARTITION, "blocking_offset", F.col("blocked_at").alias("arrived_at"))
         .agg(
-            F.min_by("record_count", "from_offset").alias("records_before"),
-            F.max_by("record_count", "from_offset").alias("records_behind"),
+            F.sum(F.when(before, count).otherwise(0)).alias("records_before"),
+            F.sum(F.when(~before, count - 1)).alias("records_behind"),
             F.max("blocking_records").alias("blocking_records"),
         )
     )

@@ -8,14 +8,9 @@ from streamledger.operators.commit_audits import committed_ranges
 from streamledger.operators.messages import messages, timed_messages
 from streamledger.plans.folds import lowest
 from streamledger.plans.joins import hash_salt, salted_join
-from streamledger.plans.packing import WORD, count_records, pack_offsets, packed_records
-from streamledger.plans.ranges import (
-    coverage,
-    join_records,
-    join_words,
-    non_empty,
-    summarize_ranges,
-)
+from streamledger.plans.packing import count_records
+from streamledger.plans.range_totals import count_in_ranges, summarize_ranges
+from streamledger.plans.ranges import coverage, join_records, non_empty
 from streamledger.plans.scratch import materialize
 from streamledger.schemas import ADDRESS, GROUP_PARTITION, GROUP_TOPIC, PARTITION, RANGE
 
@@ -55,10 +50,10 @@ def minute_count_errors(records: DataFrame, batches: DataFrame, commits: DataFra
 
     Lost and extra messages are shown apart, because they can cancel out in the total.
     """
-    words = materialize(pack_offsets(timed_messages(records), ["minute_key"]))
-    size, deliveries = packed_records(), F.col("deliveries")
+    stretches = written_deliveries(batches, commits)
+    size, deliveries = F.col("record_count"), F.col("deliveries")
     return (
-        join_words(words, written_deliveries(batches, commits))
+        count_in_ranges(timed_messages(records), stretches, ["minute_key"])
         .groupBy(*GROUP_TOPIC, "minute_key")
         .agg(
             F.sum(size).alias("true_count"),
@@ -94,7 +89,9 @@ def rebuild_unwritten_batches(
     fetches = batches.select("batch_id", "run_id", F.col("batch_time").alias("fetched_at"))
     age = F.unix_micros("batch_time") - F.unix_micros("fetched_at")
     ranges = (
-        _batch_ranges(commits)
+        non_empty(commits)
+        .select("batch_id", *PARTITION, *RANGE)
+        .distinct()
         .join(fetches.withColumn("period", period("fetched_at")), "batch_id")
         .join(windows, ["run_id", "period"])
         .where((age >= 0) & (age < window_seconds * 1_000_000))
@@ -111,12 +108,9 @@ def rebuild_unwritten_batches(
 
 def batch_sizes(records: DataFrame, commits: DataFrame) -> DataFrame:
     """The number of distinct records in the ranges of each batch that committed anything."""
-    consumed = (
-        join_words(materialize(pack_offsets(records)), _batch_ranges(commits))
-        .groupBy("batch_id", *WORD)
-        .agg(F.bit_or("mask").alias("mask"))
-        .select("batch_id", packed_records().alias("record_count"))
-    )
+    stretches = coverage(commits, ["batch_id", *PARTITION], F.lit(1), "ranges")
+    disjoint = stretches.where(F.col("ranges") > 0)
+    consumed = count_in_ranges(records, disjoint).select("batch_id", "record_count")
     return (
         consumed.union(commits.select("batch_id", F.lit(0)))
         .groupBy("batch_id")
@@ -153,7 +147,3 @@ def batch_duration_model(records: DataFrame, batches: DataFrame, commits: DataFr
             F.sqrt(F.avg(residual * residual)).alias("rmse_ms"),
         )
     )
-
-
-def _batch_ranges(commits: DataFrame) -> DataFrame:
-    return non_empty(commits).select("batch_id", *PARTITION, *RANGE).distinct()

@@ -1,22 +1,18 @@
-"""Laying offset ranges over a log.
+"""Laying offset ranges over a log, and over each other.
 
 Joining on the partition alone would compare each of its ranges with each of its records, in
 one task. Cutting ranges into equal buckets fails too, since a range may be billions of offsets
 wide, or open-ended. The plans here cost about as much as their input and output.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamledger.functions import bitmaps
-from streamledger.plans.folds import Fold, fold_results, highest, total
-from streamledger.plans.joins import broadcast_if_small
+from streamledger.plans.folds import highest, total
 from streamledger.plans.log_joins import join_log
-from streamledger.plans.packing import WORD, pack_offsets, packed_records
 from streamledger.plans.probes import find_hot_keys
 from streamledger.plans.running import with_running
 from streamledger.plans.scratch import materialize
@@ -29,11 +25,6 @@ BLOCK_BITS = 8
 SEGMENT_BITS = 20
 LISTED_SEGMENTS = 16
 
-# Cell sizes of the summary tree, as powers of two. The last stands for the whole partition.
-TREE_BITS = (bitmaps.WORD_BITS, 16, 26, 63)
-
-_BLOCK = [*PARTITION, "_block"]
-
 
 def non_empty(ranges: DataFrame) -> DataFrame:
     return ranges.where(F.col("from_offset") < F.col("until_offset"))
@@ -44,81 +35,13 @@ def holds(offset: Column) -> Column:
 
 
 def join_records(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Pair each record with the ranges of its partition that hold it. Copies may remain."""
+    """Pair each row of the log with the ranges of its partition that hold it."""
     offset = F.col("log_offset")
-    blocked = records.withColumn("_block", _cell(offset, BLOCK_BITS))
-    near = join_log(blocked, _touched_blocks(blocked, ranges), _BLOCK)
+    blocked = records.withColumn("_block", F.shiftright(offset, BLOCK_BITS))
+    near = join_log(blocked, _touched_blocks(blocked, ranges), [*PARTITION, "_block"])
     return near.where(holds(offset)).drop("_block")
 
 
-def join_words(words: DataFrame, ranges: DataFrame) -> DataFrame:
-    """One row per packed row and range that share records; ``mask`` keeps only the shared ones."""
-    word = F.col("word")
-    blocked = words.withColumn("_block", _cell(bitmaps.first_offset(word), BLOCK_BITS))
-    from_start = bitmaps.at_or_above(word, F.col("mask"), F.col("from_offset"))
-    return (
-        blocked.join(broadcast_if_small(_touched_blocks(blocked, ranges)), _BLOCK)
-        .withColumn("mask", bitmaps.below(word, from_start, F.col("until_offset")))
-        .where(F.col("mask") != 0)
-        .drop("_block")
-    )
-
-
-def summarize_ranges(
-    records: DataFrame, ranges: DataFrame, folds: Mapping[str, Fold] | None = None
-) -> DataFrame:
-    """Add to each of the distinct ``ranges`` its ``record_count`` and the extremes ``folds``.
-
-    Only the first and the last word of a range are read record by record. All between them
-    comes from a tree of totals, so a thousand long ranges cost little more than one.
-    """
-    folds = dict(folds or {})
-    results = fold_results({"record_count": total(F.col("record_count")), **folds})
-    ranges = materialize(ranges)
-    first, last = F.col("from_offset"), F.col("until_offset") - 1
-
-    def end_cells(bits: int | Column) -> Column:
-        return F.explode(F.array_distinct(F.array(_cell(first, bits), _cell(last, bits))))
-
-    end_words = non_empty(ranges).withColumn("word", end_cells(bitmaps.WORD_BITS))
-    offset = F.col("log_offset")
-    worded = records.withColumn("word", bitmaps.word_of(offset))
-    end_records = join_log(worded, end_words, WORD).where(holds(offset))
-    at_ends = pack_offsets(end_records, ranges.columns, folds).withColumn(
-        "record_count", packed_records()
-    )
-
-    word_start = bitmaps.first_offset(F.col("word"))
-    cell_bits, parent_bits = F.col("_cell_bits"), F.col("_parent_bits")
-    tree = (
-        pack_offsets(records, folds=folds)
-        .select("*", packed_records().alias("record_count"), _tree_levels())
-        .groupBy(
-            *PARTITION,
-            "_cell_bits",
-            _cell(word_start, parent_bits).alias("_parent"),
-            _cell(word_start, cell_bits).alias("_cell"),
-        )
-        .agg(*results)
-    )
-    between_ends = (
-        non_empty(ranges)
-        .select("*", _tree_levels())
-        .withColumn("_parent", end_cells(parent_bits))
-        .join(tree, [*PARTITION, "_cell_bits", "_parent"])
-        .where(F.col("_cell") > _cell(first, cell_bits))
-        .where(F.col("_cell") < _cell(last, cell_bits))
-    )
-
-    return (
-        ranges.withColumn("record_count", F.lit(0).cast("long"))
-        .unionByName(at_ends, allowMissingColumns=True)
-        .unionByName(between_ends, allowMissingColumns=True)
-        .groupBy(*ranges.columns)
-        .agg(*results)
-    )
-
-
 def coverage(ranges: DataFrame, keys: Sequence[str], weight: Column, name: str) -> DataFrame:
     """Cut the span of each key's non-empty ranges into disjoint stretches.
 
@@ -177,18 +100,19 @@ def _touched_blocks(blocked: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     first, last = F.col("from_offset"), F.col("until_offset") - 1
     any_segment = F.lit(OPEN_END)
+    segment = F.shiftright("_block", SEGMENT_BITS - BLOCK_BITS)
     segments = (
-        blocked.groupBy(*PARTITION, _cell("_block", SEGMENT_BITS - BLOCK_BITS).alias("_segment"))
+        blocked.groupBy(*PARTITION, segment.alias("_segment"))
         .agg(F.min("_block").alias("_low"), F.max("_block").alias("_high"))
         .withColumn("_segment", F.explode(F.array("_segment", any_segment)))
     )
 
-    first_segment, last_segment = _cell(first, SEGMENT_BITS), _cell(last, SEGMENT_BITS)
+    first_segment, last_segment = (F.shiftright(end, SEGMENT_BITS) for end in (first, last))
     named_segments = F.when(
         last_segment - first_segment < LISTED_SEGMENTS, F.sequence(first_segment, last_segment)
     ).otherwise(F.array(any_segment))
-    low = F.greatest("_low", _cell(first, BLOCK_BITS))
-    high = F.least("_high", _cell(last, BLOCK_BITS))
+    low = F.greatest("_low", F.shiftright(first, BLOCK_BITS))
+    high = F.least("_high", F.shiftright(last, BLOCK_BITS))
     clipped = (
         non_empty(ranges)
         .withColumn("_segment", F.explode(named_segments))
@@ -197,15 +121,3 @@ def _touched_blocks(blocked: DataFrame, ranges: DataFrame) -> DataFrame:
     )
     blocks = F.explode(F.sequence(low, high)).alias("_block")
     return materialize(spread(clipped).select(*ranges.columns, blocks))
-
-
-def _cell(offset: Column | str, bits: int | Column) -> Column:
-    return F.call_function("shiftright", offset, F.lit(bits))
-
-
-def _tree_levels() -> Column:
-    levels = [
-        F.struct(F.lit(cell).alias("_cell_bits"), F.lit(parent).alias("_parent_bits"))
-        for cell, parent in pairwise(TREE_BITS)
-    ]
-    return F.inline(F.array(*levels))

@@ -13,7 +13,7 @@ from streamledger.plans import joins, probes, ranges
 from streamledger.plans.components import connected_components
 from streamledger.plans.folds import highest, lowest, total
 from streamledger.plans.log_joins import join_log
-from streamledger.plans.packing import pack_offsets, packed_records
+from streamledger.plans.range_totals import count_in_ranges, summarize_ranges
 from streamledger.plans.running import with_running
 from streamledger.plans.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
 from streamledger.plans.sequences import CHUNK_BITS, explode_between, with_row_numbers
@@ -147,8 +147,7 @@ def test_ranges_are_joined_to_exactly_their_records(range_case):
     assert rows(joined, "from_offset", "until_offset", "log_offset") == sorted(
         (*pair, offset) for pair, offsets in held.items() for offset in offsets
     )
-    words = ranges.join_words(pack_offsets(records), bounds)
-    counted = words.groupBy("from_offset", "until_offset").agg(F.sum(packed_records()))
+    counted = count_in_ranges(records, bounds).drop("topic", "partition_no")
     assert rows(counted) == sorted(
         (*pair, len(set(offsets))) for pair, offsets in held.items() if offsets
     )
@@ -156,7 +155,7 @@ def test_ranges_are_joined_to_exactly_their_records(range_case):
 
 def test_range_summaries_count_each_record_once(range_case):
     records, bounds, held = range_case
-    summary = ranges.summarize_ranges(records, bounds, {"low": lowest(F.abs("log_offset") % 1009)})
+    summary = summarize_ranges(records, bounds, {"low": lowest(F.abs("log_offset") % 1009)})
     assert rows(summary, "from_offset", "until_offset", "record_count", "low") == sorted(
         (*pair, len(set(found)), min((abs(offset) % 1009 for offset in found), default=None))
         for pair, found in held.items()
