@@ -7,10 +7,15 @@ from streamledger.functions.times import MINUTE_SECONDS, period_no
 from streamledger.operators.commit_audits import committed_ranges
 from streamledger.operators.messages import messages, timed_messages
 from streamledger.plans.folds import lowest
-from streamledger.plans.joins import hash_salt, salted_join
-from streamledger.plans.packing import count_records
+from streamledger.plans.joins import Lookup, hash_salt, salted_join
 from streamledger.plans.range_totals import count_in_ranges, summarize_ranges
-from streamledger.plans.ranges import coverage, join_records, non_empty
+from streamledger.plans.ranges import (
+    coverage,
+    disjoint,
+    join_parsed_records,
+    join_records,
+    non_empty,
+)
 from streamledger.plans.scratch import materialize
 from streamledger.schemas import ADDRESS, GROUP_PARTITION, GROUP_TOPIC, PARTITION, RANGE
 
@@ -40,9 +45,8 @@ def lost_ranges(records: DataFrame, batches: DataFrame, commits: DataFrame) -> D
     ``record_count`` and ``first_arrived_at`` tell what the log still has of each, for a replay.
     """
     undelivered = written_deliveries(batches, commits).where(F.col("deliveries") == 0)
-    joined_up = coverage(undelivered, GROUP_PARTITION, F.lit(1), "lost").where(F.col("lost") == 1)
     oldest = {"first_arrived_at": lowest(F.col("arrived_at"))}
-    return summarize_ranges(records, joined_up.drop("lost"), oldest)
+    return summarize_ranges(records, disjoint(undelivered, GROUP_PARTITION), oldest)
 
 
 def minute_count_errors(records: DataFrame, batches: DataFrame, commits: DataFrame) -> DataFrame:
@@ -73,7 +77,6 @@ def rebuild_unwritten_batches(
     """The sliding counts that each batch without output should have written.
 
     A batch's window holds the ranges that its run committed in the last ``window_seconds``.
-    Only the records in those ranges are parsed.
     """
     window = ["run_id", "batch_time"]
     unwritten = batches.where(F.col("output_done_at").isNull())
@@ -95,22 +98,22 @@ def rebuild_unwritten_batches(
         .join(fetches.withColumn("period", period("fetched_at")), "batch_id")
         .join(windows, ["run_id", "period"])
         .where((age >= 0) & (age < window_seconds * 1_000_000))
-        .select(*window, *PARTITION, *RANGE)
-        .distinct()
     )
-    counts = count_records(
-        messages(join_records(records, ranges)), [*window, "message_timestamp"], "message_count"
+    counts = (
+        join_parsed_records(records, disjoint(ranges, [*window, *PARTITION]), _timestamp_fields)
+        .groupBy(*window, "message_timestamp")
+        .agg(F.count("*").alias("message_count"))
     )
-    return counts.join(unwritten, window).select(
+    names = Lookup(unwritten.select("batch_id", "consumer_group", *window), window)
+    return names.join(materialize(counts), "inner", hash_salt("message_timestamp")).select(
         "batch_id", "consumer_group", "batch_time", "message_timestamp", "message_count"
     )
 
 
 def batch_sizes(records: DataFrame, commits: DataFrame) -> DataFrame:
     """The number of distinct records in the ranges of each batch that committed anything."""
-    stretches = coverage(commits, ["batch_id", *PARTITION], F.lit(1), "ranges")
-    disjoint = stretches.where(F.col("ranges") > 0)
-    consumed = count_in_ranges(records, disjoint).select("batch_id", "record_count")
+    ranges = disjoint(commits, ["batch_id", *PARTITION])
+    consumed = count_in_ranges(records, ranges).select("batch_id", "record_count")
     return (
         consumed.union(commits.select("batch_id", F.lit(0)))
         .groupBy("batch_id")
@@ -147,3 +150,7 @@ def batch_duration_model(records: DataFrame, batches: DataFrame, commits: DataFr
             F.sqrt(F.avg(residual * residual)).alias("rmse_ms"),
         )
     )
+
+
+def _timestamp_fields(records: DataFrame) -> DataFrame:
+    return messages(records).select(*ADDRESS, "message_timestamp").distinct()

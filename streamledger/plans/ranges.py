@@ -5,7 +5,7 @@ one task. Cutting ranges into equal buckets fails too, since a range may be bill
 wide, or open-ended. The plans here cost about as much as their input and output.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamledger.plans.folds import highest, total
 from streamledger.plans.log_joins import join_log
-from streamledger.plans.probes import find_hot_keys
+from streamledger.plans.probes import find_hot_keys, fits_broadcast
 from streamledger.plans.running import with_running
 from streamledger.plans.scratch import materialize
 from streamledger.plans.sequences import spread
@@ -25,6 +25,8 @@ BLOCK_BITS = 8
 SEGMENT_BITS = 20
 LISTED_SEGMENTS = 16
 
+_BLOCK = [*PARTITION, "_block"]
+
 
 def non_empty(ranges: DataFrame) -> DataFrame:
     return ranges.where(F.col("from_offset") < F.col("until_offset"))
@@ -36,10 +38,22 @@ def holds(offset: Column) -> Column:
 
 def join_records(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """Pair each row of the log with the ranges of its partition that hold it."""
-    offset = F.col("log_offset")
-    blocked = records.withColumn("_block", F.shiftright(offset, BLOCK_BITS))
-    near = join_log(blocked, _touched_blocks(blocked, ranges), [*PARTITION, "_block"])
-    return near.where(holds(offset)).drop("_block")
+    return _pair(records, _touched_blocks(records, ranges))
+
+
+def join_parsed_records(
+    records: DataFrame, ranges: DataFrame, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Pair the rows of ``parse(records)``, which keep their addresses, with their ranges.
+
+    A record is parsed once however many ranges hold it. One that is far from all ranges is not
+    parsed at all, if that can be told without shuffling the log.
+    """
+    touched = _touched_blocks(records, ranges)
+    blocks = touched.select(*_BLOCK).distinct()
+    if fits_broadcast(blocks):
+        records = _with_block(records).join(F.broadcast(blocks), _BLOCK, "left_semi").drop("_block")
+    return _pair(parse(records), touched)
 
 
 def coverage(ranges: DataFrame, keys: Sequence[str], weight: Column, name: str) -> DataFrame:
@@ -72,6 +86,11 @@ def coverage(ranges: DataFrame, keys: Sequence[str], weight: Column, name: str)
     )
 
 
+def disjoint(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ranges that hold the same offsets for each key, but each offset only once."""
+    return coverage(ranges, keys, F.lit(1), "_depth").where(F.col("_depth") > 0).drop("_depth")
+
+
 def with_islands(
     ranges: DataFrame, keys: Sequence[str], label: Column, *, join_touching: bool
 ) -> DataFrame:
@@ -92,7 +111,16 @@ def with_islands(
     )
 
 
-def _touched_blocks(blocked: DataFrame, ranges: DataFrame) -> DataFrame:
+def _with_block(records: DataFrame) -> DataFrame:
+    return records.withColumn("_block", F.shiftright("log_offset", BLOCK_BITS))
+
+
+def _pair(records: DataFrame, touched: DataFrame) -> DataFrame:
+    near = join_log(_with_block(records), touched, _BLOCK)
+    return near.where(holds(F.col("log_offset"))).drop("_block")
+
+
+def _touched_blocks(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """One row per range and block of 256 offsets, left out where the log has nothing near.
 
     Ranges are first clipped to the log's occupied segments of a million offsets. Most ranges
@@ -102,7 +130,8 @@ def _touched_blocks(blocked: DataFrame, ranges: DataFrame) -> DataFrame:
     any_segment = F.lit(OPEN_END)
     segment = F.shiftright("_block", SEGMENT_BITS - BLOCK_BITS)
     segments = (
-        blocked.groupBy(*PARTITION, segment.alias("_segment"))
+        _with_block(records)
+        .groupBy(*PARTITION, segment.alias("_segment"))
         .agg(F.min("_block").alias("_low"), F.max("_block").alias("_high"))
         .withColumn("_segment", F.explode(F.array("_segment", any_segment)))
     )
