@@ -34,7 +34,7 @@ def salted_join(
     *,
     force_shuffle: bool = False,
 ) -> DataFrame:
-    """An inner or left join of any kind, with the hot keys of ``rows`` split by ``salt``.
+    """An inner, left, semi or anti join, with the hot keys of ``rows`` split by ``salt``.
 
     A lookup row is repeated only for the salts that its key really has. A null salt is for rows
     that nothing tells apart: they are split by the task that read them. Spark chooses how to

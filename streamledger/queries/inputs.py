@@ -11,6 +11,7 @@ from streamledger.sources.tables import BATCH_BYTES, read_table, table_source
 from streamledger.streaming.consumer import Consumer
 from streamledger.streaming.runner import StreamJob
 
+# The defaults of the ``group`` and ``moment`` options.
 COUNTING_GROUP = "tally"
 MIDNIGHT = datetime(2024, 3, 1, tzinfo=UTC)
 
