@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType
 
 BROADCAST_SETTING = "spark.streamledger.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
@@ -39,15 +39,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     conf = rows.sparkSession.conf
     if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    fields = rows.schema.fields
-    if not all(isinstance(field.dataType, AtomicType) for field in fields):
+    sizes = [_value_bytes(F.col(field.name), field.dataType) for field in rows.schema.fields]
+    if any(size is None for size in sizes):
         return False
-    lengths = [
-        F.coalesce(F.octet_length(field.name), F.lit(0))
-        for field in fields
-        if isinstance(field.dataType, (StringType, BinaryType))
-    ]
-    row_bytes = sum(lengths, F.lit(8 * (len(fields) + 1)))
+    row_bytes = sum(sizes, F.lit(8))
     measured = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return measured <= int(conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
@@ -75,6 +70,17 @@ def scan_filter(wanted: DataFrame, column: str) -> Column:
     return F.expr(_among(column, literals) if literals else "false")
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column | None:
+    """About the room that a value takes in a row; None for a type that is not measured."""
+    word = F.lit(8).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return word + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, AtomicType):
+        elements = F.aggregate(value, word, lambda n, x: n + _value_bytes(x, kind.elementType))
+        return word + F.coalesce(elements, F.lit(0))
+    return word if isinstance(kind, AtomicType) else None
+
+
 def _listing(literals: DataFrame) -> list[str]:
     """All values, or just enough of them to show that they are too many."""
     return [str(literal) for (literal,) in literals.take(LISTED_VALUES + 1)]
