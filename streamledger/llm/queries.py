@@ -1,20 +1,37 @@
 """Each operator with its production settings, as a function of a session and a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamledger.llm import personal_rules, secret_rules
 from streamledger.llm.corpus import fold_of, read_table
 from streamledger.llm.decontamination import contamination
 from streamledger.llm.jaccard_join import similarity_classes
 from streamledger.llm.language_id import fit_languages, identify_languages
 from streamledger.llm.packing import place_pieces
+from streamledger.llm.personal_data import find_personal_data
 from streamledger.llm.positional_index import build_index
+from streamledger.llm.secret_scan import find_secrets
+from streamledger.llm.secret_training import fit_secret_model, label_findings
+from streamledger.llm.spans import count_of, listed
 from streamledger.llm.tokenizing import token_pieces, tokenizer_file
+from streamledger.llm.toxicity import fit_toxicity, score_toxicity
+from streamledger.llm.url_filter import Rule, judge_urls
 from streamledger.llm.vector_search import top_k
+from streamledger.plans.joins import broadcast_if_small
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 2048
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +40,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     A score beyond the range of a bigint is null.
     """
 
-    def steps(component):
+    def steps(component: Column) -> Column:
         # Rounds down within doubles, so that a component which is not finite stays so.
         scaled = component.cast("double") * 64
         return F.rint(scaled) - (F.rint(scaled) > scaled).cast("double")
@@ -76,3 +93,49 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         F.size("near_item_ids").cast("long").alias("n_near_items"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal identifiers of every document, with counts and a digest of the rules' matches."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return _span_report(found, personal_rules.KINDS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document, with counts and a digest of the rules' matches."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_secrets(docs, fit_secret_model(label_findings(docs)))
+    return _span_report(found, secret_rules.KINDS)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page, by the rules and by the templates that they label."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).drop("url")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labels."""
+    held_out = fold_of(5).eqNullSafe(0)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = fit_toxicity(docs.join(broadcast_if_small(labels), "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "n_hits",
+        "n_misspelled",
+        "n_quoted",
+    )
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    matched = F.filter("spans", lambda span: span.by_rule)
+    return found.select(
+        "doc_id",
+        *(count_of(matched, kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
