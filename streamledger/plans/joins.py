@@ -16,6 +16,11 @@ def hash_salt(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
 
 
+def split_salt() -> Column:
+    """The salt for rows that nothing tells apart: they are spread by the task that read them."""
+    return F.lit(None).cast("long")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """For joins whose keys are already evenly spread: broadcast if measured small, else shuffle.
 
@@ -33,20 +38,25 @@ def salted_join(
     salt: Column,
     *,
     force_shuffle: bool = False,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join, with the hot keys of ``rows`` split by ``salt``.
 
     A lookup row is repeated only for the salts that its key really has. A null salt is for rows
     that nothing tells apart: they are split by the task that read them. Spark chooses how to
     join, unless ``force_shuffle`` rules out a broadcast.
+
+    Keys and salts are found by reading ``rows`` twice more, unless a ``census`` stands in for them:
+    a smaller table with the same keys and salts, and the number of ``_rows`` behind each row.
     """
     keys = list(on)
-    if hot := find_hot_keys(rows, on):
+    census = rows.withColumn("_rows", F.lit(1)) if census is None else census
+    if hot := find_hot_keys(census, on, weight="_rows"):
         splits = rows.sparkSession.sparkContext.defaultParallelism
         any_split = F.sequence(F.lit(0), F.lit(splits - 1))
         possible = F.when(F.col("_salt").isNull(), any_split).otherwise(F.array("_salt"))
         salts = (
-            rows.where(hot.condition)
+            census.where(hot.condition)
             .select(*on, salt.alias("_salt"))
             .distinct()
             .select(*on, F.explode(possible).alias("_salt"))
@@ -79,22 +89,28 @@ class Lookup:
 
 
 def with_group_folds(
-    rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], salt: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    folds: Mapping[str, Fold],
+    salt: Column,
+    *,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add each fold over all rows of the same non-null key, like an unordered window."""
-    whole_key = Window.partitionBy(*keys)
-    hot = find_hot_keys(rows, keys)
+    """Add each fold over all rows of the same non-null key, like an unordered window.
+
+    The keys to split by ``salt`` are found by counting, unless ``hot`` names them.
+    """
+    hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
+        whole_key = Window.partitionBy(*keys)
         return rows.withColumns(
             {name: fold.combine(fold.value).over(whole_key) for name, fold in folds.items()}
         )
     salted = _salted(rows, hot, salt)
     results = (
-        salted.groupBy(*keys, "_salt")
-        .agg(*fold_values(folds))
-        .withColumns(
-            {name: fold.combine(F.col(name)).over(whole_key) for name, fold in folds.items()}
-        )
+        salted.groupBy(*keys)
+        .agg(*fold_values(folds), F.collect_set("_salt").alias("_salt"))
+        .withColumn("_salt", F.explode("_salt"))
     )
     return salted.join(results, [*keys, "_salt"]).select(*rows.columns, *folds)
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamledger.functions.bitmaps import WORD_BITS, first_offset
+from streamledger.functions.bitmaps import first_offset, word_of
 from streamledger.plans.joins import salted_join
 from streamledger.plans.probes import find_hot_keys, fits_broadcast
+from streamledger.plans.scratch import materialize
 from streamledger.schemas import PARTITION
 
 SALT_BITS = 10
@@ -30,9 +31,15 @@ def join_log(
 
     Otherwise the log is shuffled, with hot keys split by offset. Where a few offsets are hot by
     themselves, because of a flood of copies, the rows are spread regardless of their content.
+    One narrow scan of the log is enough to plan all that.
     """
     if fits_broadcast(table):
         return records.join(F.broadcast(table), list(on), how)
-    flooded = find_hot_keys(records, [*PARTITION, f"shiftright(log_offset, {WORD_BITS})"])
-    salt = F.when(~flooded.condition, offset_salt())
-    return salted_join(records, table, on, how, salt, force_shuffle=True)
+    word_start = first_offset(word_of(F.col("log_offset")))
+    paged = records.withColumn("_word_start", word_start)
+    words = paged.groupBy(*dict.fromkeys([*on, *PARTITION]), "_word_start")
+    census = materialize(words.agg(F.count("*").alias("_rows")))
+    flooded = find_hot_keys(census, [*PARTITION, "_word_start"], weight="_rows")
+    salt = F.when(~flooded.condition, offset_salt("_word_start"))
+    joined = salted_join(paged, table, on, how, salt, force_shuffle=True, census=census)
+    return joined.drop("_word_start")

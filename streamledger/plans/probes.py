@@ -15,6 +15,8 @@ BROADCAST_BYTES = 64 << 20
 HOT_KEY_SETTING = "spark.streamledger.hotKeyRows"
 HOT_KEY_ROWS = 1 << 14
 LISTED_VALUES = 5000
+# The terms of a filter are tried on every row that is read, so there may be only a few.
+FILTER_TERMS = 16
 
 
 @dataclass(frozen=True)
@@ -47,14 +49,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measured <= int(conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> HotKeys:
     """The keys with too many rows for one task; or all keys, if those are too many to list.
 
-    ``keys`` are column names or SQL expressions.
+    ``keys`` are column names or SQL expressions, as is the ``weight`` with which a row counts.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     key_hash = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(key_hash).alias("hash")).count()
+    sizes = rows.groupBy(F.expr(key_hash).alias("hash")).agg(F.expr(f"sum({weight}) AS count"))
     hashes = _listing(sizes.where(F.col("count") > limit).select("hash"))
     return HotKeys(_among(key_hash, hashes) if hashes else None)
 
@@ -62,12 +64,27 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 def scan_filter(wanted: DataFrame, column: str) -> Column:
     """A condition that lets a scan skip the values of a text ``column`` which ``wanted`` lacks.
 
-    If there are too many values to list, it holds for all. It only saves reading: the join that
-    follows decides which rows match.
+    Values that are too many to list are covered by a few ranges. It only saves reading: the join
+    that follows decides which rows match.
     """
-    literal = F.concat(F.lit("string(X'"), F.hex(column), F.lit("')"))
-    literals = _listing(wanted.select(column).dropna().distinct().select(literal))
-    return F.expr(_among(column, literals) if literals else "false")
+    values = wanted.select(column).dropna().distinct()
+    literals = _listing(values.select(F.concat(F.lit("string(X'"), F.hex(column), F.lit("')"))))
+    if len(literals) <= LISTED_VALUES:
+        return F.expr(_among(column, literals) if literals else "false")
+    runs = sorted_runs(values, [column], F.min(column), F.max(column))
+    terms = (f"{column} BETWEEN {text_literal(low)} AND {text_literal(high)}" for low, high in runs)
+    return F.expr(" OR ".join(terms))
+
+
+def sorted_runs(rows: DataFrame, order: Sequence[str], *aggregates: Column) -> list[tuple]:
+    """Cut the sorted rows into a few runs of similar length, and give the aggregates of each."""
+    runs = rows.repartitionByRange(FILTER_TERMS, *order).withColumn("_run", F.spark_partition_id())
+    return [tuple(run)[1:] for run in sorted(runs.groupBy("_run").agg(*aggregates).collect())]
+
+
+def text_literal(text: str) -> str:
+    """Any text as SQL, whatever the session's rules for escapes are."""
+    return f"string(X'{text.encode().hex()}')"
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column | None:
