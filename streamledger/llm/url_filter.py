@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streamledger.llm.corpus import all_columns
 from streamledger.llm.url_templates import TreeSettings, learn_templates, path_shape
-from streamledger.plans.joins import Lookup
+from streamledger.plans.joins import Lookup, split_salt
 from streamledger.plans.scratch import materialize
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -77,7 +77,7 @@ def judge_urls(
     learned = F.when(F.col("purity") > max_purity, "block").otherwise("allow")
     return (
         Lookup(materialize(purities), ["host", "_shape"])
-        .join(parsed.withColumn("_shape", path_shape(F.col("path"))), "left", F.lit(None).cast("int"))
+        .join(parsed.withColumn("_shape", path_shape(F.col("path"))), "left", split_salt())
         .select(
             *all_columns(parsed),
             rule["name"].alias("rule"),

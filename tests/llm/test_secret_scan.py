@@ -78,7 +78,7 @@ def test_unseen_formats_are_found_in_unseen_documents(spark, data_root, model):
     texts = [f"{text[:90]} {key} {text[90:]}" for text, key in zip(clean, keys)] + clean
     found = by_id(find_secrets(documents(spark, texts), model))
     values = [[texts[n][s["start"] : s["end"]] for s in found[n]["spans"]] for n in sorted(found)]
-    assert sum(value == [key] for value, key in zip(values, keys)) >= 0.95 * len(keys)
+    assert sum(value == [key] for value, key in zip(values, keys)) >= 0.98 * len(keys)
     assert not any(values[len(keys) :])
 
 
