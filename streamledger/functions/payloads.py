@@ -1,6 +1,6 @@
 """Decoding of record bytes, and strict parsing of JSON objects."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ _STRICT_JSON = {
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "corrupt",
 }
+# Everything up to the next number, outside strings, that the parser would respell; and that number.
+_NEXT_INEXACT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
 
 
 def decode_text(data: Column) -> Column:
@@ -64,5 +69,29 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
     return objects.drop("_candidate", "_sealed")
 
 
+def with_json_texts(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
+    """Like ``with_json_object`` with string ``fields``, but each number stays as it was written.
+
+    The parser passes a fraction or exponent through a double, which loses digits. Such numbers are
+    therefore put in quotes, between marks that hold the text's hash, and unwrapped afterwards.
+    """
+    mark = F.col("_mark")
+    marked = with_columns_once(rows, {"_json": text}).withColumn(
+        "_mark", F.when(F.col("_json").isNotNull(), F.hex(F.xxhash64("_json")))
+    )
+    wrapping = F.concat(F.lit('$1"<'), mark, F.lit(" $2 "), mark, F.lit('>"'))
+    wrapped = F.regexp_replace("_json", F.lit(_NEXT_INEXACT_NUMBER), wrapping)
+    parsed = with_json_object(marked, name, wrapped, ", ".join(f"{f} string" for f in fields))
+
+    def unwrapped(field: str) -> Column:
+        value = F.col(name)[field]
+        for before, after in (('"<', " "), (" ", '>"'), ("<", " "), (" ", ">")):
+            value = F.replace(value, F.concat(F.lit(before), mark, F.lit(after)))
+        return value.alias(field)
+
+    texts = F.when(F.col(name).isNotNull(), F.struct(*map(unwrapped, fields)))
+    return parsed.withColumn(name, texts).drop("_json", "_mark")
+
+
 def _in_braces(text: Column) -> Column:
     return text.rlike(r'\A\s*\{\s*["}]') & F.substring_index(text, "}", -1).rlike(r"\A\s*\z")

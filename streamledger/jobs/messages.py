@@ -9,10 +9,13 @@ from streamledger.schemas import ADDRESS
 from streamledger.sources.ledger import Ledger, Table
 
 QUARANTINE = Table("quarantine", schemas.QUARANTINE)
+# Records that are no messages ride along unseen, so that each payload is parsed only once.
 MESSAGES = Table(
     "messages",
-    """topic string, partition_no int, log_offset bigint, arrived_at timestamp, message_id string,
-    msg string, message_timestamp string, event_time timestamp, minute_key string""",
+    f"""topic string, partition_no int, log_offset bigint, arrived_at timestamp, message_id string,
+    msg string, message_timestamp string, event_time timestamp, minute_key string,
+    rejected struct<{schemas.QUARANTINE}>""",
+    visible="rejected.reason IS NULL",
 )
 SLIDING_COUNTS = Table(
     "sliding_counts", "window_end timestamp, message_timestamp string, message_count bigint"
@@ -23,16 +26,16 @@ INVALID_REPLAY_REQUESTS = Table("invalid_requests", f"{schemas.REPLAY_REQUESTS},
 def write_message_table(records: DataFrame, output: str, *, strict: bool = False) -> DataFrame:
     """Write the typed messages and quarantine the other records.
 
-    In ``strict`` mode such a record raises ``UnusableRecordError`` and nothing is written.
+    In ``strict`` mode such a record raises ``UnusableRecordError`` and nothing is committed.
     """
     ledger = Ledger(records.sparkSession, output)
-    rejected = messages.rejected_records(messages.parse_payloads(records))
-    if strict:
-        messages.require_none_rejected(rejected)
     with ledger.commit() as commit:
-        commit.replace(QUARANTINE, rejected)
         commit.replace(MESSAGES, messages.message_table(records))
-    return ledger.read(MESSAGES)
+        rejected = commit.written(MESSAGES).select("rejected.*").dropna(subset="reason")
+        if strict:
+            messages.require_none_rejected(rejected)
+        commit.replace(QUARANTINE, rejected)
+    return ledger.read(MESSAGES).drop("rejected")
 
 
 def quarantine_untimed_records(records: DataFrame, output: str) -> DataFrame:
@@ -41,7 +44,7 @@ def quarantine_untimed_records(records: DataFrame, output: str) -> DataFrame:
     rejected = messages.rejected_records(messages.parse_timed_payloads(records))
     with ledger.commit() as commit:
         known = commit.before.read(QUARANTINE).select(*ADDRESS)
-        commit.merge(QUARANTINE, rejected.join(known, ADDRESS, "left_anti"))
+        commit.append(QUARANTINE, rejected.join(known, ADDRESS, "left_anti"))
     return ledger.read(QUARANTINE)
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from streamledger.functions.formats import message_document
 from streamledger.jobs.messages import QUARANTINE
-from streamledger.operators.messages import rejected_records
-from streamledger.operators.published import audit_published_counts, parse_published_counts
+from streamledger.operators.published import audit_published_counts, pack_published_counts
+from streamledger.plans.scratch import materialize
 from streamledger.sources.ledger import Ledger, Table
 from streamledger.sources.output_log import OUTPUT_LOG, PARTITION_COUNT, append_records
 
@@ -55,7 +55,8 @@ def publish_events(
 def audit_output_topics(records: DataFrame, topics: DataFrame, output: str) -> DataFrame:
     """Write the report of lost and duplicated counts, and quarantine what is no count."""
     ledger = Ledger(records.sparkSession, output)
+    packed = materialize(pack_published_counts(records))
     with ledger.commit() as commit:
-        commit.replace(QUARANTINE, rejected_records(parse_published_counts(records)))
-        commit.replace(AUDIT_REPORT, audit_published_counts(records, topics))
+        commit.replace(QUARANTINE, packed.select("rejected.*").dropna(subset="reason"))
+        commit.replace(AUDIT_REPORT, audit_published_counts(packed, topics))
     return ledger.read(AUDIT_REPORT)

@@ -7,7 +7,7 @@ is a real ``yyyy-MM-dd HH:mm:ss[.SSS]``. The parsers work on batches and on stre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamledger.functions.payloads import decode_text, with_columns_once, with_json_object
+from streamledger.functions.payloads import decode_text, with_columns_once, with_json_texts
 from streamledger.functions.times import cut_to_minute, parse_event_time
 from streamledger.plans.folds import lowest
 from streamledger.plans.packing import count_records
@@ -33,11 +33,11 @@ def parse_payloads(records: DataFrame) -> DataFrame:
     """
     value, usual = F.col("record_value"), F.col("_usual")
     raw = value.cast("string")
-    parsed = with_json_object(
+    parsed = with_json_texts(
         records.withColumn("_usual", raw.rlike(_USUAL_LAYOUT)),
         "_object",
         F.when(~usual, decode_text(value)),
-        "id string, msg string, timestamp string",
+        ["id", "msg", "timestamp"],
     )
 
     def field(name: str, quotes: int) -> Column:
@@ -88,6 +88,15 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS).distinct()
 
 
+def with_rejection(parsed: DataFrame) -> DataFrame:
+    """Add ``rejected``: the whole record with its ``reason``, or null if it is usable.
+
+    One pass over the payloads can then feed both a job's results and its quarantine.
+    """
+    whole_record = F.struct(*REJECTED_COLUMNS)
+    return parsed.withColumn("rejected", F.when(F.col("reason").isNotNull(), whole_record))
+
+
 def require_none_rejected(rejected: DataFrame) -> None:
     """Raise ``UnusableRecordError`` naming the first of these records, if there is one."""
     first = rejected.select(*ADDRESS, "reason").orderBy(*ADDRESS).first()
@@ -109,9 +118,9 @@ def timed_messages(records: DataFrame) -> DataFrame:
 
 
 def message_table(records: DataFrame) -> DataFrame:
-    """One typed row per message."""
-    columns = [*ADDRESS, "arrived_at", *MESSAGE_FIELDS]
-    return with_event_time(messages(records).select(*columns).distinct())
+    """One typed row per record; one that is no message has null fields and is ``rejected``."""
+    columns = [*ADDRESS, "arrived_at", *MESSAGE_FIELDS, "rejected"]
+    return with_event_time(with_rejection(parse_payloads(records)).select(*columns).distinct())
 
 
 def first_message_per_id(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from streamledger.functions.payloads import decode_text, with_columns_once, with_json_object
 from streamledger.functions.times import MINUTE_SECONDS, format_minute, minute_no, parse_minute
 from streamledger.operators.feeds import TOPIC_MINUTE, count_status, expected_counts, inner_minutes
-from streamledger.operators.messages import accepted
+from streamledger.operators.messages import with_rejection
 from streamledger.plans.packing import pack_offsets, packed_records
 from streamledger.schemas import PARTITION
 
@@ -30,13 +30,20 @@ def parse_published_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def audit_published_counts(records: DataFrame, topics: DataFrame) -> DataFrame:
+def pack_published_counts(records: DataFrame) -> DataFrame:
+    """The records as packed rows of ``minute_no`` and ``published_count``, or else ``rejected``."""
+    parsed = with_rejection(parse_published_counts(records))
+    return pack_offsets(parsed, ["minute_no", "published_count", "rejected"])
+
+
+def audit_published_counts(packed: DataFrame, topics: DataFrame) -> DataFrame:
     """Compare the sum published for each inner minute with what the feed should have sent.
 
-    A topic of unknown rate is taken to report on one message per second.
+    ``packed`` comes from ``pack_published_counts``. A topic of unknown rate is taken to report on
+    one message per second.
     """
     counts = (
-        pack_offsets(accepted(parse_published_counts(records)), ["minute_no", "published_count"])
+        packed.where(F.col("rejected").isNull())
         .groupBy(*TOPIC_MINUTE)
         .agg(
             F.sum(packed_records()).alias("publications"),

@@ -25,6 +25,18 @@ PAYLOADS = {
     compact(id='a"b', msg="\\", timestamp=TIME): ('a"b', "\\", TIME, None),
     compact(id="4", Timestamp=TIME): ("4", None, None, "no_timestamp"),
     compact(timestamp="soon", _seal=[1], corrupt=2): (None, None, "soon", "bad_timestamp"),
+    '{"id":1709251200.123456789}': ("1709251200.123456789", None, None, "no_timestamp"),
+    '{"timestamp":1e400}': (None, None, "1e400", "bad_timestamp"),
+    '{"id":1709251200.123456788 ,"msg":-0}': ("1709251200.123456788", "-0", None, "no_timestamp"),
+    '{"msg":[7, 1.50, "2.5,\\"3.0]", {"k": -1E+2}]}': (
+        None,
+        '[7,1.50,"2.5,\\"3.0]",{"k":-1E+2}]',
+        None,
+        "no_timestamp",
+    ),
+    '{"id":01.5}': NOT_AN_OBJECT,
+    '{"id":1.}': NOT_AN_OBJECT,
+    '{"id":"1",1.5:2}': NOT_AN_OBJECT,
     None: (None, None, None, "null_value"),
     "": (None, None, None, "empty_value"),
     " ": NOT_AN_OBJECT,
@@ -53,6 +65,12 @@ def test_payloads_give_their_fields_or_a_reason(spark):
     assert dict(zip(PAYLOADS, found)) == PAYLOADS
 
 
+def test_a_payload_of_many_values_and_escapes_is_read(spark):
+    text = compact(id="\\" * 200_000, msg=[*range(100_000), 0.5, *[1.25] * 50_000])
+    ((message_id, msg),) = rows(parse_payloads(log_of(spark, [text])), "message_id", "msg")
+    assert {"id": message_id, "msg": json.loads(msg)} == json.loads(text)
+
+
 @st.composite
 def damaged_messages(draw):
     words = st.text('ab"\\\n{}[],:é😀', max_size=4)
