@@ -12,15 +12,16 @@ from streamledger.functions.times import MINUTE_SECONDS, floor_div, minute_no, p
 from streamledger.operators.messages import parse_payloads
 from streamledger.operators.nodes import range_nodes
 from streamledger.operators.positions import log_ends, with_start_offsets
+from streamledger.operators.reading import skip_other_topics
 from streamledger.plans.folds import highest, lowest, total
-from streamledger.plans.joins import broadcast_if_small
+from streamledger.plans.joins import Lookup, broadcast_if_small, hash_salt
 from streamledger.plans.packing import pack_offsets, packed_records
 from streamledger.plans.probes import find_hot_keys
 from streamledger.plans.range_totals import count_in_ranges, summarize_ranges
 from streamledger.plans.ranges import OPEN_END
 from streamledger.plans.running import MICROSECOND_BLOCKS, with_running
 from streamledger.plans.scratch import materialize
-from streamledger.plans.sequences import explode_between
+from streamledger.plans.sequences import explode_between, spread
 from streamledger.schemas import ADDRESS, GROUP_PARTITION, GROUP_TOPIC, PARTITION
 
 SLICE_RECORDS = 200
@@ -60,6 +61,7 @@ def first_blocking_records(
     records: DataFrame, subscriptions: DataFrame, nodes: DataFrame
 ) -> DataFrame:
     """The first record in each backlog that is no message, and the records on either side."""
+    records = skip_other_topics(records, subscriptions)
     unreadable = materialize(
         parse_payloads(records).dropna(subset="reason").select(*ADDRESS, "arrived_at")
     )
@@ -178,7 +180,9 @@ def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 def _subscribed(partitions: DataFrame, subscriptions: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each partition once for every group that reads it, with the group's ``start_offset``."""
-    return with_start_offsets(partitions.join(subscriptions.select(*GROUP_TOPIC), "topic"), nodes)
+    readers = Lookup(subscriptions.select(*GROUP_TOPIC), ["topic"])
+    paired = readers.join(spread(materialize(partitions)), "inner", hash_salt("partition_no"))
+    return with_start_offsets(paired, nodes)
 
 
 def _rank_words_and_positions(

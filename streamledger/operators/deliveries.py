@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from streamledger.functions.times import MINUTE_SECONDS, period_no
 from streamledger.operators.commit_audits import committed_ranges
 from streamledger.operators.messages import messages, timed_messages
+from streamledger.operators.reading import skip_other_topics
 from streamledger.plans.folds import lowest
 from streamledger.plans.joins import Lookup, hash_salt, salted_join
 from streamledger.plans.range_totals import count_in_ranges, summarize_ranges
@@ -55,6 +56,7 @@ def minute_count_errors(records: DataFrame, batches: DataFrame, commits: DataFra
     Lost and extra messages are shown apart, because they can cancel out in the total.
     """
     stretches = written_deliveries(batches, commits)
+    records = skip_other_topics(records, commits.select("topic").distinct())
     size, deliveries = F.col("record_count"), F.col("deliveries")
     return (
         count_in_ranges(timed_messages(records), stretches, ["minute_key"])

@@ -19,6 +19,19 @@ def with_start_offsets(partitions: DataFrame, nodes: DataFrame) -> DataFrame:
     return partitions.join(positions, GROUP_PARTITION, "left").fillna({"start_offset": 0})
 
 
+def lowest_starts(subscribed: DataFrame, starts: DataFrame) -> DataFrame:
+    """Where a partition must be read from to serve every group that has ``subscribed`` its topic.
+
+    A partition gets no row if one of those groups has no ``start_offset`` there, and so needs all.
+    """
+    return (
+        starts.groupBy(*PARTITION)
+        .agg(F.min("start_offset").alias("start_offset"), F.count("start_offset").alias("count"))
+        .join(subscribed.groupBy("topic").count(), ["topic", "count"], "left_semi")
+        .drop("count")
+    )
+
+
 def resume_positions(subscriptions: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``start_offset`` of every declared partition: the end of its stored range, or 0.
 

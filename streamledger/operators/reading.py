@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from streamledger.functions.payloads import decode_text, has_bad_bytes
 from streamledger.plans.log_joins import join_log
 from streamledger.plans.probes import fits_broadcast, scan_filter
+from streamledger.plans.pruning import from_starts_filter, in_ranges_filter
 from streamledger.plans.ranges import join_records
 from streamledger.schemas import ADDRESS, PARTITION, RANGE
 
@@ -32,6 +33,17 @@ def from_start_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
+def resume_topics(records: DataFrame, topics: DataFrame, starts: DataFrame) -> DataFrame:
+    """The rows of ``topics`` from their start offsets on, with bounds that reach the scan."""
+    pruned = records.where(from_starts_filter(starts, topics))
+    return from_start_offsets(in_topics(pruned, topics), starts)
+
+
+def near_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The rows in the offset ranges, and such others as the scan cannot tell from them."""
+    return records.where(scan_filter(ranges, "topic") & in_ranges_filter(ranges))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """One row per record, with key and value as text and a flag for invalid UTF-8."""
     key, value = F.col("record_key"), F.col("record_value")
@@ -47,7 +59,7 @@ def decode_records(records: DataFrame) -> DataFrame:
 def replay_ranges(records: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per replay request and record in its range, with the value as text."""
     return (
-        join_records(records.where(scan_filter(requests, "topic")), requests)
+        join_records(near_ranges(records, requests), requests)
         .select("replay_id", *ADDRESS, "arrived_at", "record_value")
         .distinct()
         .withColumn("value_text", decode_text(F.col("record_value")))

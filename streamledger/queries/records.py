@@ -42,8 +42,8 @@ def read_from_offsets(
     records, subscriptions = read_tables(spark, data_dir, "log_records", "subscriptions")
     of_group = F.col("consumer_group") == group
     starts = stored_positions(dumped_nodes(spark, data_dir), "start_offset").where(of_group)
-    subscribed = reading.in_topics(records, subscriptions.where(of_group))
-    return reading.decode_records(reading.from_start_offsets(subscribed, starts))
+    resumed = reading.resume_topics(records, subscriptions.where(of_group), materialize(starts))
+    return reading.decode_records(resumed)
 
 
 READ_FROM_OFFSETS_SQL = f"""
@@ -57,9 +57,10 @@ def read_from_latest(
 ) -> DataFrame:
     """The records that a group reads if it starts at the log's end at a moment, as text."""
     records, subscriptions = read_tables(spark, data_dir, "log_records", "subscriptions")
-    subscribed = reading.in_topics(records, subscriptions.where(F.col("consumer_group") == group))
-    starts = log_ends(subscribed, before=moment).withColumnRenamed("log_end", "start_offset")
-    return reading.decode_records(reading.from_start_offsets(subscribed, materialize(starts)))
+    topics = subscriptions.where(F.col("consumer_group") == group)
+    ends = log_ends(reading.skip_other_topics(records, topics), before=moment)
+    starts = materialize(ends.withColumnRenamed("log_end", "start_offset"))
+    return reading.decode_records(reading.resume_topics(records, topics, starts))
 
 
 READ_FROM_LATEST_SQL = f"""

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamledger.queries.catalog import QUERIES
+from streamledger.sources.logs import FileSource
 
 
 @pytest.fixture
@@ -53,3 +55,25 @@ def test_range_joins_have_equality_keys_even_without_broadcasts(plan_of, as_if_l
 def test_an_exploded_side_is_never_broadcast(plan_of, name):
     broadcast = re.findall(r"\) BroadcastExchange\nInput .*", plan_of(name))
     assert broadcast and not any(re.search(r"slice_no|\brun_id", columns) for columns in broadcast)
+
+
+@pytest.mark.parametrize(
+    "name, most",
+    [("read_from_offsets", 3), ("read_from_latest", 4), ("hot_keys", 4), ("consumer_lag", 4)]
+    + [("parse_messages", 1), ("acceptance_audit_job", 1)],
+)
+def test_hot_keys_without_broadcasts_cost_few_scans(
+    as_if_large, awkward_dir, monkeypatch, name, most
+):
+    scans, read = as_if_large.sparkContext.accumulator(0.0), FileSource.read
+
+    def counting_read(source, spark):
+        rows = read(source, spark)
+        if "log_offset" not in rows.columns:
+            return rows
+        share = 1 / rows.count()
+        return rows.where(F.udf(lambda: scans.add(share) or True, "boolean").asNondeterministic()())
+
+    monkeypatch.setattr(FileSource, "read", counting_read)
+    QUERIES[name](as_if_large, awkward_dir).write.format("noop").mode("append").save()
+    assert 1 <= round(scans.value) <= most
