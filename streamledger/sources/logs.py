@@ -2,15 +2,20 @@
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from streamledger.operators.positions import log_ends
+from streamledger.operators.reading import near_ranges
+from streamledger.plans.ranges import non_empty
 from streamledger.schemas import LOG, PARTITION
+from streamledger.sources.brokers import Broker, Extent, Partition
 from streamledger.sources.files import Files
 
 # The log's columns, and their names in Spark's Kafka source and sink.
@@ -31,6 +36,12 @@ class Source(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that the source holds now."""
 
+    def read_ranges(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
+        """The records in the given offset ranges, and as few others as the source can manage."""
+
+    def ends(self, spark: SparkSession, before: datetime | None = None) -> DataFrame:
+        """Each partition's ``log_end``, now or at a past moment, without reading any payload."""
+
     def stream(self, spark: SparkSession, starts: DataFrame | None = None) -> DataFrame:
         """A stream that may, but need not, skip what lies below a partition's ``start_offset``."""
 
@@ -40,17 +51,24 @@ class FileSource:
     """A Parquet file, or a folder to which such files are added.
 
     At most one of the two limits on a micro-batch can be set. Without one, each micro-batch
-    takes all files that are waiting.
+    takes all files that are waiting. Only rows that meet the SQL condition ``where`` are read.
     """
 
     path: str
     schema: str = LOG
     max_files_per_batch: int | None = None
     max_bytes_per_batch: int | None = None
+    where: str = "true"
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = StructType.fromDDL(self.schema)
-        return spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return spark.read.schema(schema).parquet(self.path).select(*schema.names).where(self.where)
+
+    def read_ranges(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
+        return near_ranges(self.read(spark), ranges)
+
+    def ends(self, spark: SparkSession, before: datetime | None = None) -> DataFrame:
+        return log_ends(self.read(spark), before)
 
     def stream(self, spark: SparkSession, starts: DataFrame | None = None) -> DataFrame:
         limits = {
@@ -62,7 +80,8 @@ class FileSource:
         if Files(spark, path).is_file(path):
             # The file source takes a plain path for a folder, but lets a pattern match one file.
             path = re.sub(r"[^/]+\Z", r"{\g<0>}", path)
-        return spark.readStream.schema(self.schema).options(**options).parquet(path)
+        reader = spark.readStream.schema(self.schema).options(**options)
+        return reader.parquet(path).where(self.where)
 
     def write(self, records: DataFrame) -> None:
         """Add the records to the folder as new files."""
@@ -73,16 +92,28 @@ class FileSource:
 class KafkaLog:
     """Topics on a Kafka cluster. Needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    ``options`` go to the connector as they are, such as ``maxOffsetsPerTrigger``.
+    ``options`` go to the connector as they are, such as ``maxOffsetsPerTrigger``. The connector
+    takes its offsets as JSON, so one number for each partition passes through this process.
     """
 
     servers: str
     topics: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
+    broker: Callable[[SparkSession, Mapping[str, str]], Broker] = Broker
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.read.format("kafka").options(**self.reader_options()).load())
 
+    def read_ranges(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
+        options = self.range_options(ranges)
+        if options is None:
+            return spark.createDataFrame([], LOG)
+        return from_kafka(spark.read.format("kafka").options(**options).load())
+
+    def ends(self, spark: SparkSession, before: datetime | None = None) -> DataFrame:
+        rows = [(*key, extent.log_end) for key, extent in self._extents(spark, before).items()]
+        return spark.createDataFrame(rows, "topic string, partition_no int, log_end bigint")
+
     def stream(self, spark: SparkSession, starts: DataFrame | None = None) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.reader_options(starts))
         return from_kafka(reader.load())
@@ -94,27 +125,67 @@ class KafkaLog:
     def reader_options(self, starts: DataFrame | None = None) -> dict[str, str]:
         """The connector's options for reading from the beginning, or from ``starts``.
 
-        The connector takes one offset for each partition of its topics, and refuses to start if
-        one is missing. Where several groups read a partition, the lowest start is used.
+        The connector refuses to start unless it gets an offset for exactly the partitions that
+        exist. So those without a start begin at the earliest offset, and surplus starts are left
+        out. Of several starts for a partition the lowest is used.
         """
         options = {**self._connection(), "subscribe": ",".join(self.topics)}
         if starts is None:
             return {**options, "startingOffsets": "earliest"}
-        lowest = (
-            starts.where(F.col("topic").isin(*self.topics))
-            .groupBy(*PARTITION)
-            .agg(F.min("start_offset"))
-        )
-        offsets: dict[str, dict[str, int]] = {}
-        for topic, partition_no, offset in lowest.collect():
-            # Position 0 means "from the beginning", even when offset 0 itself has expired.
-            offsets.setdefault(topic, {})[str(partition_no)] = offset or KAFKA_EARLIEST
-        return {**options, "startingOffsets": json.dumps(offsets, sort_keys=True)}
+        lowest = self._per_partition(starts, F.min("start_offset"))
+        # Position 0 means "from the beginning", even when offset 0 itself has expired.
+        offsets = {
+            partition: lowest.get(partition, [0])[0] or KAFKA_EARLIEST
+            for partition in self._extents(starts.sparkSession)
+        }
+        return {**options, "startingOffsets": json.dumps(_by_topic(offsets))}
+
+    def range_options(self, ranges: DataFrame) -> dict[str, str] | None:
+        """The options for fetching each partition from its first range to its last.
+
+        Ranges are clipped to what the log retains. None if nothing is left of them.
+        """
+        wanted = self._per_partition(non_empty(ranges), F.min("from_offset"), F.max("until_offset"))
+        starts, ends = {}, {}
+        for partition, extent in self._extents(ranges.sparkSession).items():
+            start, end = wanted.get(partition, (0, 0))
+            start, end = max(start, extent.log_start), min(end, extent.log_end)
+            if start < end:
+                starts[partition], ends[partition] = start, end
+        if not starts:
+            return None
+        return {
+            **self._connection(),
+            "assign": json.dumps({topic: list(own) for topic, own in _by_topic(starts).items()}),
+            "startingOffsets": json.dumps(_by_topic(starts)),
+            "endingOffsets": json.dumps(_by_topic(ends)),
+        }
+
+    def _per_partition(self, rows: DataFrame, *aggregates: Column) -> dict[Partition, list[int]]:
+        own = rows.where(F.col("topic").isin(*self.topics)).groupBy(*PARTITION).agg(*aggregates)
+        return {(topic, number): values for topic, number, *values in own.collect()}
+
+    def _extents(
+        self, spark: SparkSession, before: datetime | None = None
+    ) -> dict[Partition, Extent]:
+        settings = {
+            name.removeprefix("kafka."): value
+            for name, value in self._connection().items()
+            if name.startswith("kafka.")
+        }
+        return self.broker(spark, settings).extents(self.topics, before)
 
     def _connection(self) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.servers}
 
 
+def _by_topic(offsets: Mapping[Partition, int]) -> dict[str, dict[int, int]]:
+    nested: dict[str, dict[int, int]] = {}
+    for (topic, partition_no), offset in sorted(offsets.items()):
+        nested.setdefault(topic, {})[partition_no] = offset
+    return nested
+
+
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of the Kafka source as log records."""
     return rows.select(*[F.col(theirs).alias(ours) for ours, theirs in KAFKA_COLUMNS.items()])

@@ -1,13 +1,28 @@
 """What is handed to Spark's Kafka connector. No broker takes part; its address is made up."""
 
 import json
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
+from streamledger import schemas
+from streamledger.sources.brokers import Broker, Extent
 from streamledger.sources.logs import KafkaLog, from_kafka, to_kafka
+from streamledger.sources.offset_store import OffsetStore
+from streamledger.streaming.consumer import Consumer, ConsumerRun
 from tests.builders import START, frame, message
 from tests.compare import assert_same, rows
 
-LOG = KafkaLog("broker.invalid:9092", ["feed", "other"], {"maxOffsetsPerTrigger": "1000"})
+EXTENTS = {
+    ("feed", 0): Extent(100, 50_000),
+    ("feed", 1): Extent(0, 7),
+    ("feed", 2): Extent(3, 3),
+    ("other", 0): Extent(0, 9),
+}
+LOG = KafkaLog(
+    "broker.invalid:9092",
+    ["feed", "other"],
+    {"maxOffsetsPerTrigger": "1000"},
+    broker=lambda spark, settings: MagicMock(extents=lambda topics, before: EXTENTS),
+)
 
 
 def test_without_positions_the_topics_are_read_from_the_beginning():
@@ -19,18 +34,56 @@ def test_without_positions_the_topics_are_read_from_the_beginning():
     }
 
 
-def test_each_partition_starts_at_its_lowest_position(spark):
-    starts = frame(
-        spark,
-        [("feed", 0, 2**40), ("feed", 0, 33408), ("feed", 1, 0), ("other", 0, 5), ("unread", 0, 1)],
-        "topic string, partition_no int, start_offset bigint",
-    )
+def test_exactly_the_real_partitions_start_each_at_its_lowest_position(spark):
+    stored = [("feed", 0, 2**40), ("feed", 0, 33408), ("feed", 1, 0)]
+    surplus = [("feed", 3, 5), ("unread", 0, 1)]
+    starts = frame(spark, stored + surplus, "topic string, partition_no int, start_offset bigint")
     assert json.loads(LOG.reader_options(starts)["startingOffsets"]) == {
-        "feed": {"0": 33408, "1": -2},
-        "other": {"0": 5},
+        "feed": {"0": 33408, "1": -2, "2": -2},
+        "other": {"0": -2},
     }
 
 
+def test_a_start_at_the_latest_offsets_fetches_no_record(spark, tmp_path):
+    stale = frame(spark, [("g", "feed", 1)], schemas.SUBSCRIPTIONS)
+    consumer = Consumer(OffsetStore(spark, str(tmp_path / "store")), stale, "g", from_latest=START)
+    with patch.object(KafkaLog, "read") as read, patch.object(KafkaLog, "stream") as stream:
+        ConsumerRun(consumer, str(tmp_path / "output"), LOG).stream()
+    read.assert_not_called()
+    options = LOG.reader_options(stream.call_args.args[1])
+    assert json.loads(options["startingOffsets"])["feed"] == {"0": 50_000, "1": 7, "2": 3}
+
+
+def test_a_range_read_asks_only_for_what_is_wanted_and_retained(spark):
+    wanted = [("feed", 0, 0, 120), ("feed", 0, 150, 160), ("feed", 1, 5, 2**63 - 1)]
+    hopeless = [("feed", 2, 0, 9), ("feed", 3, 0, 9), ("other", 0, 5, 5), ("other", 0, None, 5)]
+    schema = "topic string, partition_no int, from_offset bigint, until_offset bigint"
+    options = LOG.range_options(frame(spark, wanted + hopeless, schema))
+    names = ("assign", "startingOffsets", "endingOffsets")
+    assert [json.loads(options[name]) for name in names] == [
+        {"feed": [0, 1]},
+        {"feed": {"0": 100, "1": 5}},
+        {"feed": {"0": 160, "1": 7}},
+    ]
+    assert "subscribe" not in options
+    assert rows(LOG.read_ranges(spark, frame(spark, hopeless, schema))) == []
+
+
+def test_the_end_at_a_moment_is_the_first_later_record_or_else_the_latest_offset():
+    session = MagicMock()
+    kafka = session._jvm.org.apache.kafka
+    busy, quiet = (MagicMock(topic=lambda: "feed", partition=lambda n=n: n) for n in (0, 1))
+    kafka.common.TopicPartition.side_effect = [busy, quiet]
+    client = kafka.clients.consumer.KafkaConsumer.return_value
+    client.partitionsFor.return_value = [busy, quiet]
+    client.beginningOffsets.return_value = {busy: 1, quiet: 2}
+    client.endOffsets.return_value = {busy: 90, quiet: 20}
+    client.offsetsForTimes.return_value = {busy: MagicMock(offset=lambda: 40), quiet: None}
+    extents = Broker(session, {}).extents(["feed"], START)
+    assert extents == {("feed", 0): (1, 40), ("feed", 1): (2, 20)}
+    client.close.assert_called_once()
+
+
 def test_columns_are_renamed_in_both_directions(spark):
     record = message(7, 0)
     key, value = record.record_key, record.record_value
