@@ -3,6 +3,7 @@
 Each writes its report in the same commit as its change. Stop the store's consumers first.
 """
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from streamledger import schemas
 from streamledger.operators import positions
-from streamledger.operators.nodes import as_nodes, empty_ranges, put_ranges
+from streamledger.operators.nodes import as_nodes, empty_ranges, is_valid_range
 from streamledger.schemas import GROUP_TOPIC
 from streamledger.sources.ledger import Table
-from streamledger.sources.offset_store import NODES, OffsetStore
+from streamledger.sources.offset_store import GUARDED_NODES, NODES, OffsetStore
 
 _PARTITION = "consumer_group string, topic string, partition_no int"
 
@@ -39,6 +40,7 @@ RESTORE_REPORT = Table(
     f"""{_PARTITION}, commit_seq bigint, from_offset bigint, until_offset bigint,
     committed_at timestamp, commit_count bigint""",
 )
+UNRESTORED = Table("unrestored_commits", f"{_PARTITION}, commit_seq bigint")
 
 
 def start_up(store: OffsetStore, subscriptions: DataFrame) -> DataFrame:
@@ -49,19 +51,28 @@ def start_up(store: OffsetStore, subscriptions: DataFrame) -> DataFrame:
     with store.ledger.commit() as commit:
         nodes = commit.before.read(NODES)
         commit.replace(START_POSITIONS, positions.resume_positions(subscriptions, nodes))
-        commit.replace(NODES, nodes.unionByName(positions.unregistered_nodes(subscriptions, nodes)))
+        commit.append(GUARDED_NODES, positions.unregistered_nodes(subscriptions, nodes))
         commit.replace(INVALID_SUBSCRIPTIONS, subscriptions.where(F.col("partition_count") < 1))
         documents = positions.start_offset_documents(commit.written(START_POSITIONS))
         commit.replace(START_DOCUMENTS, documents)
     return store.ledger.read(START_POSITIONS)
 
 
+def starting_offsets(store: OffsetStore, group: str) -> str:
+    """The documents that ``start_up`` wrote for a group, joined as Kafka's ``startingOffsets``."""
+    documents = store.ledger.read(START_DOCUMENTS).where(F.col("consumer_group") == group)
+    offsets: dict[str, dict[str, int]] = {}
+    for topic, piece in documents.select(F.explode("start_offsets")).toLocalIterator():
+        offsets.setdefault(topic, {}).update(piece)
+    return json.dumps(offsets, sort_keys=True)
+
+
 def seek_to_time(store: OffsetStore, records: DataFrame, target: datetime) -> DataFrame:
     """Move every position so that consumers next read what arrived from ``target`` on."""
     with store.ledger.commit() as commit:
         nodes = commit.before.read(NODES)
         commit.replace(SEEK_REPORT, positions.seek_to_time(nodes, records, target))
-        commit.replace(NODES, _moved(nodes, commit.written(SEEK_REPORT)))
+        commit.append(GUARDED_NODES, empty_ranges(commit.written(SEEK_REPORT), F.col("new_offset")))
     return store.ledger.read(SEEK_REPORT)
 
 
@@ -71,7 +82,7 @@ def reset_out_of_range(store: OffsetStore, records: DataFrame) -> DataFrame:
         nodes = commit.before.read(NODES)
         commit.replace(RESET_REPORT, positions.reset_out_of_range(nodes, records))
         moves = commit.written(RESET_REPORT).where(F.col("new_offset") != F.col("old_offset"))
-        commit.replace(NODES, _moved(nodes, moves))
+        commit.append(GUARDED_NODES, empty_ranges(moves, F.col("new_offset")))
     return store.ledger.read(RESET_REPORT)
 
 
@@ -80,17 +91,16 @@ def restore(store: OffsetStore, commits: DataFrame, moment: datetime) -> DataFra
 
     The trace holds no partition counts, so each topic declares enough for its highest partition.
     An inverted range is reported as it is but stored as the empty range at its end, which gives
-    the same position in a valid node.
+    the same position in a valid node. Rows that still make none, such as those with a negative
+    offset, are not stored but listed in ``UNRESTORED``.
     """
     with store.ledger.commit() as commit:
         commit.replace(RESTORE_REPORT, positions.last_commits(commits, moment))
         ranges = commit.written(RESTORE_REPORT).withColumn(
             "from_offset", F.least("from_offset", "until_offset")
         )
-        count = (F.max("partition_no") + 1).alias("partition_count")
-        commit.replace(NODES, as_nodes(ranges.groupBy(*GROUP_TOPIC).agg(count), ranges))
+        commit.replace(UNRESTORED, ranges.where(~is_valid_range()))
+        valid = ranges.where(is_valid_range())
+        count = (F.least(F.max("partition_no"), F.lit(2**31 - 2)) + 1).alias("partition_count")
+        commit.replace(NODES, as_nodes(valid.groupBy(*GROUP_TOPIC).agg(count), valid))
     return store.ledger.read(RESTORE_REPORT)
-
-
-def _moved(nodes: DataFrame, moves: DataFrame) -> DataFrame:
-    return put_ranges(nodes, empty_ranges(moves, F.col("new_offset")))

@@ -8,7 +8,7 @@ from streamledger.functions.times import LAST_MINUTE, SlidingWindow
 from streamledger.operators.counts import as_result_lines, pane_counts, sum_panes
 from streamledger.operators.result_files import FOLDER, finished_folders, parse_lines, typed_results
 from streamledger.sources.ledger import Ledger, Table
-from streamledger.sources.result_folders import read_job_lines, write_missing_folders
+from streamledger.sources.result_folders import read_job_lines, write_result_folders
 
 LOADED_FOLDERS = Table("loaded_folders", "job_name string, batch_ms bigint")
 UNREADABLE_LINES = Table("unreadable_lines", schemas.RESULT_LINES)
@@ -24,7 +24,7 @@ def fill_result_folders(
 ) -> DataFrame:
     """Compute from the log the ``counts-MS`` folders that a job lacks, and return all its lines."""
     windows = sum_panes(pane_counts(records, window), window)
-    write_missing_folders(as_result_lines(windows), job_folder)
+    write_result_folders(as_result_lines(windows), job_folder)
     return read_job_lines(records.sparkSession, job_folder)
 
 

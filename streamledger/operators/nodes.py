@@ -45,11 +45,32 @@ def put_ranges(nodes: DataFrame, ranges: DataFrame) -> DataFrame:
     return kept.unionByName(ranges.select(*GROUP_PARTITION, *RANGE), allowMissingColumns=True)
 
 
+def node_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The nodes that ``new`` adds or alters and, without any value, those that it lacks."""
+    values = F.struct("partition_count", *RANGE)
+    sides = old.select(*GROUP_PARTITION, values.alias("old")).unionByName(
+        new.select(*GROUP_PARTITION, values.alias("new")), allowMissingColumns=True
+    )
+    return (
+        sides.groupBy(*GROUP_PARTITION)
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(*GROUP_PARTITION, "new.*")
+    )
+
+
 def empty_ranges(partitions: DataFrame, offset: Column) -> DataFrame:
     """For each group and partition, the empty range that puts its position at ``offset``."""
     return partitions.select(*GROUP_PARTITION, *[offset.cast("long").alias(end) for end in RANGE])
 
 
+def is_valid_range() -> Column:
+    """Whether a row's names, partition and offsets could be those of a range node."""
+    group, topic = (F.col(name).rlike(r"\A[^/]+\z") for name in GROUP_TOPIC)
+    offsets = F.col("from_offset").between(0, F.col("until_offset"))
+    return (group & topic & (F.col("partition_no") >= 0) & offsets).eqNullSafe(True)
+
+
 def with_node_path(nodes: DataFrame) -> DataFrame:
     return nodes.select(formats.node_path().alias("node_path"), *NODE_COLUMNS)
 

@@ -27,8 +27,9 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self.exists(path) and self._system.getFileStatus(self._path(path)).isFile()
 
-    def count_entries(self, folder: str) -> int:
-        return len(self._system.listStatus(self._path(folder))) if self.exists(folder) else 0
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def matches_any(self, pattern: str) -> bool:
         return bool(self._system.globStatus(self._path(pattern)))

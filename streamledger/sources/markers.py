@@ -1,59 +1,63 @@
 """The numbered marker files that say which folders make up each table of a ledger."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import lru_cache
 
 from streamledger.sources.files import Files, draft_folder
 
-MARKER_FILE = "tables.json"
+MARKER_FILE = "parts.json"
 
 
 @dataclass(frozen=True)
 class Part:
-    """What one commit wrote to one table.
+    """One folder of a table, or just a mark if it has no ``folder``.
 
-    ``previous`` is the commit that wrote the part before it, unless this one replaced them all.
-    ``high_mark`` and ``merges`` cover this part and those before it.
+    The marks bound a column of the writer's choice; one that is missing bounds nothing. ``level``
+    counts the merges behind appended rows, and is missing for rows that replaced all others.
     """
 
     commit_no: int
     folder: str | None
-    previous: int | None
-    high_mark: int | None
-    merges: int
+    low_mark: int | None = None
+    high_mark: int | None = None
+    level: int | None = None
+
+    def overlaps(self, low: float, high: float) -> bool:
+        return (self.high_mark is None or self.high_mark >= low) and (
+            self.low_mark is None or self.low_mark <= high
+        )
+
+
+Tables = Mapping[str, Sequence[Part]]
 
 
 class Markers:
-    """``PATH/_commits/N/tables.json`` for N from 0, each naming every table's newest part."""
+    """``PATH/_commits/N/parts.json`` for N from 0, each with every table's parts, newest first."""
 
     def __init__(self, files: Files, path: str) -> None:
         self._files = files
         self._path = path
-        self._count = files.count_entries(f"{path}/_commits")
-        self._cached_read = lru_cache(maxsize=4096)(self._read)
+        self._known = -1
+        self._cached_read = lru_cache(maxsize=64)(self._read)
 
     def newest(self) -> int:
-        """The number of the last commit, or -1 if there is none."""
-        count = self._count
-        while self._files.exists(self._folder(count)):
-            count += 1
-        self._count = count
-        return count - 1
-
-    def tables(self, commit_no: int) -> Mapping[str, Part]:
-        """Each table's newest part after that commit."""
+        """The number of the last commit, or -1, found by doubling and halving a step."""
+        newest, step = self._known, 1
+        while self._files.exists(self._folder(newest + step)):
+            newest, step = newest + step, step * 2
+        while step := step // 2:
+            if self._files.exists(self._folder(newest + step)):
+                newest += step
+        self._known = newest
+        return newest
+
+    def tables(self, commit_no: int) -> Tables:
+        """Each table's parts after that commit."""
         return self._cached_read(commit_no) if commit_no >= 0 else {}
 
-    def parts(self, commit_no: int, table_key: str) -> Iterator[Part]:
-        """All parts that a table had after that commit, newest first."""
-        part = self.tables(commit_no).get(table_key)
-        while part:
-            yield part
-            part = None if part.previous is None else self.tables(part.previous)[table_key]
-
-    def publish(self, commit_no: int, tables: Mapping[str, Part]) -> bool:
+    def publish(self, commit_no: int, tables: Tables) -> bool:
         """Create a marker. False if another writer has taken its number."""
         draft = draft_folder(self._path)
         self._files.write_text(f"{draft}/{MARKER_FILE}", json.dumps(tables, default=asdict))
@@ -62,6 +66,6 @@ class Markers:
     def _folder(self, commit_no: int) -> str:
         return f"{self._path}/_commits/{commit_no:010d}"
 
-    def _read(self, commit_no: int) -> dict[str, Part]:
-        text = self._files.read_text(f"{self._folder(commit_no)}/{MARKER_FILE}")
-        return {key: Part(**fields) for key, fields in json.loads(text).items()}
+    def _read(self, commit_no: int) -> Tables:
+        tables = json.loads(self._files.read_text(f"{self._folder(commit_no)}/{MARKER_FILE}"))
+        return {key: tuple(Part(**fields) for fields in parts) for key, parts in tables.items()}

@@ -1,18 +1,36 @@
 """The offset store: each consumer group's topics and consumed ranges, kept in a ledger."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamledger import schemas
-from streamledger.operators.nodes import parse_dump
+from streamledger.operators.nodes import node_changes, parse_dump
 from streamledger.operators.request_queue import settle_requests
 from streamledger.operators.requests import Change
-from streamledger.sources.ledger import Ledger, Table
+from streamledger.plans.scratch import materialize
+from streamledger.schemas import GROUP_PARTITION, GROUP_TOPIC, RANGE
+from streamledger.sources.ledger import AGE, Ledger, Table
 
-NODES = Table("nodes", schemas.NODES)
+
+def _newest_nodes(nodes: DataFrame) -> DataFrame:
+    values = [F.min_by(name, AGE).alias(name) for name in ("partition_count", *RANGE)]
+    return nodes.groupBy(*GROUP_PARTITION).agg(*values)
+
+
+# Writers append only the nodes that they change. A node without a value has been deleted.
+NODES = Table(
+    "nodes",
+    schemas.NODES,
+    _newest_nodes,
+    visible="partition_count IS NOT NULL OR until_offset IS NOT NULL",
+    shared=True,
+)
+# The same table for a change that was worked out from its content, and fails if that has moved.
+GUARDED_NODES = replace(NODES, shared=False)
 INVALID_NODES = Table("invalid_nodes", "node_path string, node_data string, reason string")
 OUTCOMES = Table(
     "outcomes",
@@ -69,8 +87,11 @@ class OffsetStore:
             return self
         with self.ledger.commit() as commit:
             settled = commit.before.read(OUTCOMES, since=first_id).select("request_id")
+            settled = settled.where(F.col("request_id").between(first_id, last_id))
             waiting = requests.distinct().join(settled, "request_id", "left_anti")
-            change = operation(commit.before.read(NODES), waiting)
-            commit.replace(NODES, change.nodes)
+            named = requests.select(*GROUP_TOPIC).distinct()
+            nodes = materialize(commit.before.read(NODES).join(named, GROUP_TOPIC, "left_semi"))
+            change = operation(nodes, waiting)
+            commit.append(GUARDED_NODES, node_changes(nodes, change.nodes))
             commit.append(OUTCOMES, change.outcomes, high_mark=last_id)
         return self

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.operators.positions import log_ends
+from streamledger.operators.reading import from_start_offsets
 from streamledger.plans.joins import Lookup
 from streamledger.plans.log_joins import offset_salt
 from streamledger.plans.sequences import with_row_numbers
@@ -20,8 +21,8 @@ def _highest_ends(ends: DataFrame) -> DataFrame:
 
 
 OUTPUT_LOG = Table("log", LOG)
-_ENDS = Table("log_ends", "topic string, partition_no int, log_end bigint", _highest_ends)
-_FORWARDED = Table("last_forwarded", _ENDS.schema)
+LOG_ENDS = Table("log_ends", "topic string, partition_no int, log_end bigint", _highest_ends)
+_FORWARDED = Table("forwarded_ends", LOG_ENDS.schema, _highest_ends)
 
 Send = Callable[[DataFrame], None]
 
@@ -38,16 +39,16 @@ def append_records(commit: Commit, records: DataFrame, order: Sequence[Column |
     ``records`` need a topic, a partition, a key and a value.
     """
     numbered = with_row_numbers(records, "_row", PARTITION, order)
-    if commit.before.last_write(_ENDS) is None:
+    if commit.before.last_write(LOG_ENDS) is None:
         placed = numbered.withColumn("log_offset", F.col("_row"))
     else:
-        ends = Lookup(commit.before.read(_ENDS), PARTITION)
+        ends = Lookup(commit.before.read(LOG_ENDS), PARTITION)
         placed = ends.join(numbered, "left", offset_salt("_row")).withColumn(
             "log_offset", F.col("_row") + F.coalesce("log_end", F.lit(0))
         )
     stamped = placed.withColumn("arrived_at", F.current_timestamp())
     commit.append(OUTPUT_LOG, stamped, high_mark=commit.number)
-    commit.merge(_ENDS, log_ends(placed))
+    commit.append(LOG_ENDS, log_ends(placed))
 
 
 def forward_records(ledger: Ledger, send: Send) -> None:
@@ -60,7 +61,9 @@ def forward_records(ledger: Ledger, send: Send) -> None:
         newest = commit.before.high_mark(OUTPUT_LOG)
         forwarded = commit.before.high_mark(_FORWARDED)
         if newest != forwarded:
-            since = None if forwarded is None else forwarded + 1
-            records = commit.before.read(OUTPUT_LOG, since=since)
+            records = commit.before.read(OUTPUT_LOG, None if forwarded is None else forwarded + 1)
+            if forwarded is not None:
+                starts = commit.before.read(_FORWARDED).withColumnRenamed("log_end", "start_offset")
+                records = from_start_offsets(records, starts)
             send(records)
-            commit.replace(_FORWARDED, log_ends(records), high_mark=newest)
+            commit.append(_FORWARDED, log_ends(records), high_mark=newest)

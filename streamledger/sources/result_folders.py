@@ -5,12 +5,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamledger.functions.times import floor_div
 from streamledger.operators.result_files import FINISHED_MARKER, FOLDER_PREFIX, locate_lines
 from streamledger.plans.folds import total
 from streamledger.plans.probes import EVERY_KEY
 from streamledger.plans.running import with_running
 from streamledger.sources.files import Files, draft_folder
 
+DAY_MS = 86_400_000
+
 
 def write_result_folder(lines: DataFrame, job_folder: str, batch_ms: int) -> None:
     """Write one batch time's ``line_text``. The folder appears complete or not at all."""
@@ -21,22 +24,32 @@ def write_result_folder(lines: DataFrame, job_folder: str, batch_ms: int) -> Non
         raise FileExistsError(target)
 
 
-def write_missing_folders(lines: DataFrame, job_folder: str) -> None:
-    """Write the ``line_text`` of every ``batch_ms`` that has no folder yet.
+def write_result_folders(lines: DataFrame, job_folder: str, *, revise: bool = False) -> None:
+    """Write the ``line_text`` of each ``batch_ms`` to that batch time's folder.
 
-    One Spark job writes all of them as drafts, which are then marked finished and renamed.
-    Folders that exist are left alone, so a run that stopped halfway can be repeated.
+    One Spark job writes all of them as drafts, which are then marked finished and renamed. A folder
+    that exists is left alone, or with ``revise`` is kept under ``_superseded/`` and replaced.
+    Either way a run that stopped halfway can be repeated.
     """
     files, drafts = Files(lines.sparkSession, job_folder), draft_folder(job_folder)
+    # Rebalancing gives a small window one file and splits a huge one over many tasks.
     by_batch = lines.select("line_text", "batch_ms").hint("rebalance", "batch_ms")
-    by_batch.write.partitionBy("batch_ms").text(drafts)
+    by_day = by_batch.withColumn("day", floor_div(F.col("batch_ms"), DAY_MS))
+    by_day.write.partitionBy("day", "batch_ms").text(drafts)
+    superseded = f"{job_folder}/_superseded/{drafts.rpartition('/')[2]}"
 
     def finish(draft: str) -> None:
+        batch_ms = draft.rpartition("=")[2]
+        target = result_folder(job_folder, batch_ms)
         files.write_text(f"{draft}/{FINISHED_MARKER}", "")
-        files.publish(draft, result_folder(job_folder, draft.rpartition("=")[2]))
+        if not files.publish(draft, target) and revise:
+            files.publish(target, result_folder(superseded, batch_ms))
+            files.publish(draft, target)
 
+    # One day at a time, so that a long backfill never lists all of its folders at once.
     with ThreadPoolExecutor() as pool:
-        list(pool.map(finish, files.matching(f"{drafts}/batch_ms=*")))
+        for day in files.matching(f"{drafts}/day=*"):
+            list(pool.map(finish, files.matching(f"{day}/batch_ms=*")))
 
 
 def read_job_lines(spark: SparkSession, job_folder: str) -> DataFrame:

@@ -1,8 +1,14 @@
 """A folder of input tables, each a Parquet file or folder called ``NAME.parquet``."""
 
+import math
+from dataclasses import replace
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamledger import schemas
+from streamledger.sources.files import Files
 from streamledger.sources.logs import FileSource
 
 SCHEMAS = {
@@ -23,9 +29,27 @@ SCHEMAS = {
 BATCH_BYTES = 256 << 30
 
 
-def table_source(data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> FileSource:
-    """A table as the source of a stream; with ``batch_bytes=None`` it is never cut."""
-    return FileSource(f"{data_dir}/{name}.parquet", SCHEMAS[name], max_bytes_per_batch=batch_bytes)
+def table_source(data_dir: str, name: str) -> FileSource:
+    """A table as the source of a stream."""
+    return FileSource(f"{data_dir}/{name}.parquet", SCHEMAS[name], max_bytes_per_batch=BATCH_BYTES)
+
+
+def ordered_sources(spark: SparkSession, data_dir: str, name: str, order: str) -> list[FileSource]:
+    """A table cut into sources of one micro-batch each, by the integer SQL expression ``order``.
+
+    A table's files are in no order, so a job that needs its rows in order cannot go by them.
+    """
+    whole = replace(table_source(data_dir, name), max_bytes_per_batch=None)
+    steps = math.ceil(Files(spark, whole.path).size(whole.path) / BATCH_BYTES)
+    if steps <= 1:
+        return [whole]
+    shares = [step / steps for step in range(1, steps)]
+    cuts = whole.read(spark).agg(F.percentile_approx(F.expr(order), shares)).first()[0] or []
+    bounds = [-(2**63), *sorted(set(cuts)), 2**63]
+    return [
+        replace(whole, where=f"{order} BETWEEN {low} AND {high - 1}")
+        for low, high in pairwise(bounds)
+    ]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

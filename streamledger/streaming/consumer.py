@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from streamledger import schemas
 from streamledger.operators.nodes import empty_ranges, put_ranges, stored_positions
-from streamledger.operators.positions import log_ends, unregistered_nodes, with_start_offsets
+from streamledger.operators.positions import lowest_starts, unregistered_nodes, with_start_offsets
 from streamledger.plans.probes import scan_filter
+from streamledger.plans.pruning import from_starts_filter
 from streamledger.plans.ranges import non_empty
 from streamledger.plans.scratch import materialize
 from streamledger.schemas import GROUP_PARTITION, GROUP_TOPIC
@@ -25,6 +26,8 @@ STARTS = Table(
 )
 # The same columns as any other trace of commits, so that the commit audits can read it.
 COMMITS = Table("commits", f"{schemas.OFFSET_COMMITS}, record_count bigint")
+# The offsets from which an output last forgot what it had read, in order to read it again.
+REWINDS = Table("rewinds", "topic string, partition_no int, target bigint")
 
 
 @dataclass(frozen=True)
@@ -54,32 +57,41 @@ class ConsumerRun:
         self._ledger = consumer.store.ledger
         self._source = source
         self._starts, self._commits = STARTS.at(output), COMMITS.at(output)
-        group, subscriptions = consumer.group, consumer.subscriptions
-        if group is not None:
-            subscriptions = subscriptions.where(F.col("consumer_group") == group)
+        self._rewinds = REWINDS.at(output)
+        self._group = group = consumer.group
+        self._in_groups = F.lit(True) if group is None else F.col("consumer_group") == group
+        subscriptions = consumer.subscriptions.where(self._in_groups)
         self._topics = subscriptions.select(*GROUP_TOPIC)
         self._in_topics = scan_filter(subscriptions, "topic")
 
         with self._ledger.commit() as commit:
-            nodes, jumps = commit.before.read(NODES), None
+            nodes = self._own_nodes(commit.before)
+            changes = unregistered_nodes(subscriptions, nodes)
             if consumer.from_latest and commit.before.last_write(self._starts) is None:
                 jumps = self._ranges_at_log_ends(nodes, consumer.from_latest)
-                nodes = put_ranges(nodes, jumps)
+                nodes, changes = put_ranges(nodes, jumps), put_ranges(changes, jumps)
             commit.replace(self._starts, self._fix_starts(nodes, commit))
-            commit.update(NODES, lambda stored: _prepared(stored, subscriptions, jumps))
+            commit.append(NODES, changes)
             starts = commit.written(self._starts)
             self.readers: Readers = ManyGroups(starts) if group is None else OneGroup(group, starts)
+            self._unread = from_starts_filter(self._for_all_groups(starts), self._topics)
         self._run_id = commit.number
 
     def stream(self) -> DataFrame:
-        """The subscribed topics. A source that can seek begins at the stored positions."""
-        positions = self._own_positions(self._ledger.read(NODES))
-        return self._source.stream(self._ledger.spark, positions).where(self._in_topics)
+        """The subscribed topics. A source that can seek begins at the stored positions.
+
+        Files are skipped only below the start offsets, since their records may come in any order.
+        """
+        positions = self._own_positions(self._own_nodes(self._ledger.snapshot()))
+        records = self._source.stream(self._ledger.spark, self._for_all_groups(positions))
+        return records.where(self._in_topics & self._unread)
 
     def fingerprint(self) -> str:
-        """A name that stays the same as long as the output, its readers and their starts do."""
-        starts = self._ledger.read(self._starts).where(~F.col("start_offset").eqNullSafe(0))
-        digest = F.bit_xor(F.xxhash64(F.lit(self._starts.key), *starts.columns))
+        """A name that changes with the output, its readers and their starts, and at a rewind."""
+        now = self._ledger.snapshot()
+        starts = now.read(self._starts).where(~F.col("start_offset").eqNullSafe(0))
+        life = F.lit(f"{self._starts.key} {now.last_write(self._rewinds)}")
+        digest = F.bit_xor(F.xxhash64(life, *starts.columns))
         return starts.agg(F.concat_ws("-", F.lit("starts"), F.hex(digest))).first()[0]
 
     def commit_ranges(self, admitted: DataFrame, commit: Commit) -> None:
@@ -88,7 +100,7 @@ class ConsumerRun:
         Records that all lie below the position leave it alone, and appear in the trace as an
         empty range with a ``record_count``.
         """
-        nodes = commit.before.read(NODES)
+        nodes = self._own_nodes(commit.before)
         consumed = self.readers.totals(admitted, GROUP_PARTITION)
         ranges = with_start_offsets(consumed, nodes).withColumns(
             {
@@ -101,15 +113,20 @@ class ConsumerRun:
             }
         )
         commit.append(self._commits, ranges)
-        advanced = non_empty(commit.written(self._commits))
-        commit.update(NODES, lambda stored: put_ranges(stored, advanced))
+        commit.append(NODES, non_empty(commit.written(self._commits)))
+
+    def _own_nodes(self, snapshot: Snapshot) -> DataFrame:
+        return snapshot.read(NODES).where(self._in_groups)
+
+    def _for_all_groups(self, starts: DataFrame) -> DataFrame:
+        return lowest_starts(self._topics, starts) if self._group is None else starts
 
     def _own_positions(self, nodes: DataFrame) -> DataFrame:
         return stored_positions(nodes, "start_offset").join(self._topics, GROUP_TOPIC, "left_semi")
 
     def _ranges_at_log_ends(self, nodes: DataFrame, moment: datetime) -> DataFrame:
-        records = self._source.read(self._ledger.spark).where(self._in_topics)
-        ends = log_ends(records, before=moment).join(self._topics, "topic")
+        ends = self._source.ends(self._ledger.spark, moment).where(self._in_topics)
+        ends = ends.join(self._topics, "topic")
         partitions = self._own_positions(nodes).join(ends, GROUP_PARTITION, "full")
         return materialize(empty_ranges(partitions, F.coalesce("log_end", F.lit(0))))
 
@@ -135,11 +152,4 @@ class ConsumerRun:
     def _positions_left(self, now: Snapshot) -> DataFrame:
         """The store's positions, as ``left_at``, just after this output's last commit."""
         last = max(now.last_write(self._starts), now.last_write(self._commits) or 0)
-        return stored_positions(self._ledger.snapshot(last).read(NODES), "left_at")
-
-
-def _prepared(nodes: DataFrame, subscriptions: DataFrame, jumps: DataFrame | None) -> DataFrame:
-    """The store with any jumps to the log's end made, and with unknown topics registered."""
-    if jumps is not None:
-        nodes = put_ranges(nodes, jumps)
-    return nodes.unionByName(unregistered_nodes(subscriptions, nodes))
+        return stored_positions(self._own_nodes(self._ledger.snapshot(last)), "left_at")

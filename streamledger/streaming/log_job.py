@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from streamledger.functions import bitmaps
 from streamledger.jobs.messages import QUARANTINE
-from streamledger.operators.messages import REJECTED_COLUMNS, require_none_rejected
+from streamledger.operators.messages import require_none_rejected, with_rejection
 from streamledger.plans.folds import Fold, fold_results, highest, lowest
 from streamledger.plans.packing import WORD, pack_offsets, packed_records, with_own_bit
+from streamledger.plans.pruning import overlaps, recent_spans
 from streamledger.schemas import ADDRESS
 from streamledger.sources.files import Files
 from streamledger.sources.ledger import Commit, Ledger, Table
@@ -41,7 +42,7 @@ SEEN = Table(
 
 logger = logging.getLogger(__name__)
 
-_COHORT_WORD = ["cohort", *WORD]
+COHORT_WORD = ["cohort", *WORD]
 _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
@@ -50,6 +51,7 @@ class Batch:
     """Packed records, their readers, and bounds on their arrivals in epoch microseconds."""
 
     packed: DataFrame
+    fetched: DataFrame
     readers: Readers
     first_arrival: int
     last_arrival: int
@@ -61,6 +63,11 @@ class Batch:
         """Each group's usable records, with topic, partition and the job's ``columns``."""
         return self.readers.deal(self._usable)
 
+    @property
+    def unpacked(self) -> DataFrame:
+        """The rows that someone reads as they were fetched, copies and replays included."""
+        return self.fetched if self.readers.few else self.readers.admit(with_own_bit(self.fetched))
+
     def count(self, *by: str) -> DataFrame:
         """The ``message_count`` of ``rows``."""
         totals = self.readers.totals(self._usable, by)
@@ -79,10 +86,12 @@ class LogJob(StreamJob):
     In ``strict`` mode an unusable record stops the job instead of going to the quarantine.
 
     ``columns`` names what ``write`` needs of each record. Records that agree in them share a
-    row, so a job that wants single records lists ``log_offset``.
+    row, so a job that wants single records lists ``log_offset``. Its ``unpacked_columns`` are never
+    shuffled, and serve results which copies and replays cannot change.
     """
 
     columns: tuple[str, ...] = ()
+    unpacked_columns: tuple[str, ...] = ()
 
     def __init__(
         self,
@@ -130,9 +139,8 @@ class LogJob(StreamJob):
         records = self._run.stream() if self._run else source.stream(self.spark)
         if self._readers.few:
             records = self._readers.admit(with_own_bit(records))
-        rejected = F.when(F.col("reason").isNotNull(), F.struct(*REJECTED_COLUMNS))
-        kept = dict.fromkeys([*ADDRESS, "arrived_at", *self._packed_by()])
-        return self.parse(records).withColumn("rejected", rejected).select(*kept)
+        kept = dict.fromkeys([*ADDRESS, "arrived_at", *self._packed_by(), *self.unpacked_columns])
+        return with_rejection(self.parse(records)).select(*kept)
 
     def checkpoint_under(self, folder: str) -> str:
         """A checkpoint holds only for the same readers with the same start offsets.
@@ -147,14 +155,16 @@ class LogJob(StreamJob):
         packed = pack_offsets(batch, self._packed_by(), _arrival_bounds())
 
         with ExitStack() as cache, self.ledger.commit() as commit:
+            if self.unpacked_columns:
+                cache.callback(batch.persist().unpersist)
             if not self._readers.few:
                 # Step 1 needs a shuffle then, which is cheaper once the payloads are gone.
                 cache.callback(packed.persist().unpersist)
                 packed = self._readers.admit(packed)
-            fresh = self._hold(packed, cache)
+            fresh = self._hold(packed, batch, cache)
             seen_until = commit.before.high_mark(self.own(SEEN))
             if fresh and seen_until is not None and fresh.first_arrival <= seen_until:
-                fresh = self._hold(self._without_seen(fresh, commit), cache)
+                fresh = self._hold(self._without_seen(fresh, commit), batch, cache)
             if not fresh:
                 return
             self._write_all(fresh, commit)
@@ -169,7 +179,7 @@ class LogJob(StreamJob):
     def _packed_by(self) -> list[str]:
         return [*self.columns, "rejected", *(["cohort"] if self._readers.few else [])]
 
-    def _hold(self, packed: DataFrame, cache: ExitStack) -> Batch | None:
+    def _hold(self, packed: DataFrame, fetched: DataFrame, cache: ExitStack) -> Batch | None:
         """Keep the rows in memory or on disk while they are written; ``None`` if there are none."""
         cache.callback(packed.persist().unpersist)
         summary = packed.agg(
@@ -177,19 +187,25 @@ class LogJob(StreamJob):
             F.sum(packed_records()).alias("record_count"),
             F.count("rejected").alias("rejected_count"),
         ).first()
-        return Batch(packed, self._readers, **summary.asDict()) if summary.record_count else None
+        if not summary.record_count:
+            return None
+        return Batch(packed, fetched, self._readers, **summary.asDict())
 
     def _without_seen(self, batch: Batch, commit: Commit) -> DataFrame:
         """A copy has its record's arrival time, so only bitmaps from those times are read."""
+        table, spans = self.own(SEEN), [(batch.first_arrival, batch.last_arrival)]
+        if any(part.overlaps(*spans[0]) for part in commit.before.parts(table)[1:]):
+            seen_until = commit.before.high_mark(table)
+            suspects = batch.packed.where(F.col("first_arrival") <= seen_until)
+            spans = recent_spans(suspects, "first_arrival", "last_arrival", seen_until)
         seen = (
-            commit.before.read(self.own(SEEN), since=batch.first_arrival)
-            .where(F.col("last_arrival") >= batch.first_arrival)
-            .where(F.col("first_arrival") <= batch.last_arrival)
-            .groupBy(*_COHORT_WORD)
+            commit.before.read(table, spans=spans)
+            .where(overlaps("first_arrival", "last_arrival", spans))
+            .groupBy(*COHORT_WORD)
             .agg(F.bit_or("mask").alias("seen"))
         )
         return (
-            batch.packed.join(seen, _COHORT_WORD, "left")
+            batch.packed.join(seen, COHORT_WORD, "left")
             .withColumn("mask", bitmaps.without(F.col("mask"), F.coalesce("seen", F.lit(0))))
             .where(F.col("mask") != 0)
             .drop("seen")
@@ -201,11 +217,11 @@ class LogJob(StreamJob):
             require_none_rejected(rejected)
         self.write(batch, commit)
         if batch.rejected_count:
-            commit.merge(self.own(QUARANTINE), rejected.distinct())
-        seen = batch.packed.groupBy(*_COHORT_WORD).agg(
+            commit.append(self.own(QUARANTINE), rejected.distinct())
+        seen = batch.packed.groupBy(*COHORT_WORD).agg(
             F.bit_or("mask").alias("mask"), *fold_results(_arrival_bounds())
         )
-        commit.append(self.own(SEEN), seen, high_mark=batch.last_arrival)
+        commit.append(self.own(SEEN), seen, batch.last_arrival, batch.first_arrival)
         if self._run:
             self._run.commit_ranges(batch.packed, commit)
 

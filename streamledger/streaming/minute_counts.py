@@ -23,18 +23,19 @@ from streamledger.streaming.log_job import Batch, LogJob
 
 OUTPUT_SUFFIX = "-counts"
 
-_MINUTE = [*GROUP_TOPIC, "minute_key"]
-_SENT_MESSAGE = [*_MINUTE, "message_id", "message_timestamp"]
+GROUP_MINUTE = [*GROUP_TOPIC, "minute_key"]
+_SENT_MESSAGE = [*GROUP_MINUTE, "message_id", "message_timestamp"]
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_MINUTE).agg(F.sum("message_count").alias("message_count"))
+    return counts.groupBy(*GROUP_MINUTE).agg(F.sum("message_count").alias("message_count"))
 
 
 MINUTE_COUNTS = Table(
     "minute_counts",
     "consumer_group string, topic string, minute_key string, message_count bigint",
     _add_up,
+    visible="message_count != 0",
 )
 COUNTED_MESSAGES = Table(
     "counted_messages",
@@ -55,7 +56,7 @@ class MinuteCountJob(LogJob):
         return parse_timed_payloads(records)
 
     def write(self, batch: Batch, commit: Commit) -> None:
-        commit.merge(self.own(MINUTE_COUNTS), batch.count(*_MINUTE))
+        commit.append(self.own(MINUTE_COUNTS), batch.count(*GROUP_MINUTE))
 
     def _stored_near(self, batch: Batch, commit: Commit, table: Table) -> DataFrame:
         """The table without the row groups that hold none of the batch's minutes."""
@@ -84,13 +85,14 @@ class DeduplicatedMinuteCountJob(MinuteCountJob):
             .distinct()
             .join(counted, _SENT_MESSAGE, "left_anti")
         )
-        commit.merge(self.own(COUNTED_MESSAGES), first_sightings.sortWithinPartitions("minute_key"))
+        by_minute = first_sightings.sortWithinPartitions("minute_key")
+        commit.append(self.own(COUNTED_MESSAGES), by_minute)
 
         anonymous = batch.rows.where(~has_id).select(
-            *_MINUTE, packed_records().alias("message_count")
+            *GROUP_MINUTE, packed_records().alias("message_count")
         )
-        counts = _add_up(anonymous.union(first_sightings.select(*_MINUTE, F.lit(1))))
-        commit.merge(self.own(MINUTE_COUNTS), counts)
+        counts = _add_up(anonymous.union(first_sightings.select(*GROUP_MINUTE, F.lit(1))))
+        commit.append(self.own(MINUTE_COUNTS), counts)
 
 
 class MinuteCountPublishJob(MinuteCountJob):
@@ -124,20 +126,25 @@ class MinuteCountPublishJob(MinuteCountJob):
         """The last record for each output topic and minute."""
         return latest_per_key(self.published())
 
-    def process(self, batch: DataFrame) -> None:
-        super().process(batch)
+    def after_commit(self) -> None:
         if self._send:
             forward_records(self.ledger, lambda records: self._send(latest_per_key(records)))
 
     def write(self, batch: Batch, commit: Commit) -> None:
         super().write(batch, commit)
-        added = batch.count(*_MINUTE)
-        earlier = self._stored_near(batch, commit, MINUTE_COUNTS).join(added, _MINUTE, "left_semi")
-        key = F.col("minute_key").cast("binary")
-        records = _add_up(added.unionByName(earlier)).select(
-            F.concat("topic", F.lit(OUTPUT_SUFFIX)).alias("topic"),
-            partition_of(key, self._partition_count).alias("partition_no"),
-            key.alias("record_key"),
-            count_document().cast("binary").alias("record_value"),
-        )
-        append_records(commit, records, ["record_key"])
+        added = batch.count(*GROUP_MINUTE)
+        stored = self._stored_near(batch, commit, MINUTE_COUNTS)
+        totals = _add_up(added.unionByName(stored.join(added, GROUP_MINUTE, "left_semi")))
+        publish_counts(commit, totals, self._partition_count)
+
+
+def publish_counts(commit: Commit, counts: DataFrame, partition_count: int) -> None:
+    """Append each topic's minute counts as JSON to its output topic, with the minute as key."""
+    key = F.col("minute_key").cast("binary")
+    records = counts.select(
+        F.concat("topic", F.lit(OUTPUT_SUFFIX)).alias("topic"),
+        partition_of(key, partition_count).alias("partition_no"),
+        key.alias("record_key"),
+        count_document().cast("binary").alias("record_value"),
+    )
+    append_records(commit, records, ["record_key"])

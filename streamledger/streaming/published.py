@@ -47,7 +47,7 @@ class UpsertCountsJob(LogJob):
     def write(self, batch: Batch, commit: Commit) -> None:
         count = F.col("published_count")
         singles = {"publications": F.lit(1), "lowest_count": count, "highest_count": count}
-        commit.merge(self.own(CURRENT_COUNTS), _upsert(batch.rows.withColumns(singles)))
+        commit.append(self.own(CURRENT_COUNTS), _upsert(batch.rows.withColumns(singles)))
 
     def counts(self) -> DataFrame:
         """Each minute's ``last_count``; it is ``conflicting`` if its publications disagree."""

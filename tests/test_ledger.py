@@ -55,14 +55,15 @@ def test_of_two_overlapping_commits_the_second_fails(spark, ledger):
     assert rows(ledger.read(LEFT)) == [(2,)]
 
 
-def test_overlapping_commits_may_update_one_table_and_write_their_own(spark, ledger):
+def test_overlapping_commits_may_append_to_a_shared_table_and_write_their_own(spark, ledger):
+    shared = Table("shared", "id bigint", shared=True)
     with ledger.commit() as commit:
         commit.append(RIGHT, spark.range(1))
-        commit.update(LEFT, lambda stored: stored.union(spark.range(1, 2)))
-        Ledger(spark, ledger.path).replace(LEFT, spark.range(2, 3))
+        commit.append(shared, spark.range(1, 2))
+        Ledger(spark, ledger.path).replace(shared, spark.range(2, 3))
     with ledger.commit() as commit:
         commit.append(RIGHT, spark.range(5, 6))
-    assert rows(ledger.read(LEFT)) == [(1,), (2,)]
+    assert rows(ledger.read(shared)) == [(1,), (2,)]
     assert rows(ledger.read(RIGHT)) == [(0,), (5,)]
 
 
@@ -91,7 +92,7 @@ def test_reading_since_a_mark_skips_only_folders_that_cannot_matter(spark, ledge
             commit.append(LEFT, spark.range(mark, mark + 1), high_mark=mark)
     now = ledger.snapshot()
     assert now.high_mark(LEFT) == 30
-    assert rows(now.read(LEFT, since=11)) == [(5,), (30,)]
+    assert rows(now.read(LEFT, since=11)) == [(30,)]
     assert rows(now.read(LEFT, since=31)) == []
 
 
@@ -111,14 +112,24 @@ def test_merging_keeps_the_total_in_few_folders(spark, ledger, monkeypatch):
     folders = []
     for value in range(1, 14):
         with ledger.commit() as commit:
-            commit.merge(summed, spark.range(value, value + 1, numPartitions=1))
+            commit.append(summed, spark.range(value, value + 1, numPartitions=1))
         folders.append(len({Path(file).parent for file in ledger.read(summed).inputFiles()}))
     assert rows(ledger.read(summed)) == [(sum(range(14)),)]
-    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
+    assert folders == [1, 2, 3, 2, 3, 4, 3, 4, 5, 4, 3, 4, 3]
+
+
+def test_large_folders_are_never_rewritten(spark, ledger, monkeypatch):
+    monkeypatch.setattr(ledger_module, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(ledger_module, "MERGE_BYTES", 1)
+    for _ in range(3):
+        with ledger.commit() as commit:
+            commit.append(LEFT, spark.range(1))
+    assert [part.level for part in ledger.snapshot().parts(LEFT)] == [0, 0, 0]
 
 
-def test_newer_rows_replace_those_of_their_key_only(spark, ledger, tmp_path):
-    texts = Table("texts", "text string, key int", newest_per("key"), "text", ("key",))
+def test_newer_rows_replace_those_of_their_key_only(spark, ledger, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger_module, "MERGE_FAN_IN", 2)
+    texts = Table("texts", "text string, key int", newest_per("key"))
     texts = texts.at(str(tmp_path / "elsewhere"))
     for batch in ([("a", 1), ("b", 1), ("c", 2)], [], [("d", 1)]):
         with ledger.commit() as commit:
