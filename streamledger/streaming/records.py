@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamledger.operators.messages import MESSAGE_FIELDS, messages, parse_payloads
+from streamledger.operators.messages import MESSAGE_FIELDS, parse_payloads
 from streamledger.schemas import ADDRESS, GROUP_PARTITION, LOG, PARTITION
 from streamledger.sources.ledger import Commit, Table
 from streamledger.streaming.consumer import Consumer
@@ -13,7 +13,7 @@ from streamledger.streaming.log_job import Batch, LogJob
 
 CLEAN_LOG = Table("clean_log", LOG)
 
-_WHOLE_RECORD = ("log_offset", "arrived_at", "record_key", "record_value")
+WHOLE_RECORD = ("log_offset", "arrived_at", "record_key", "record_value")
 
 Logic = Callable[[DataFrame], DataFrame]
 
@@ -21,13 +21,12 @@ Logic = Callable[[DataFrame], DataFrame]
 class UserLogicJob(LogJob):
     """Apply ``logic`` to each micro-batch, and append what it returns exactly once.
 
-    ``logic`` gets one row for each new record that is a message, with the log's columns and the
-    ``consumer_group`` that read it. It may use any batch operation, but must write nothing
-    itself, since a batch that fails is run again.
+    ``logic`` gets one row for each new message: the ``consumer_group`` that read it, its address,
+    ``arrived_at``, ``record_key`` and its three fields, already parsed. With ``raw`` it gets every
+    record, JSON or not, with ``record_value`` in place of the fields. It may use any batch
+    operation, but must write nothing itself, since a batch that fails is run again.
     """
 
-    columns = _WHOLE_RECORD
-
     def __init__(
         self,
         spark: SparkSession,
@@ -35,34 +34,39 @@ class UserLogicJob(LogJob):
         consumer: Consumer | None = None,
         *,
         logic: Logic,
+        raw: bool = False,
         strict: bool = False,
     ) -> None:
         super().__init__(spark, output, consumer, strict=strict)
         self._logic = logic
-        no_records = spark.createDataFrame([], f"consumer_group string, {LOG}")
-        self._results = Table("results", logic(no_records).schema.toNullable().toDDL())
+        self._raw = raw
+        self.columns = WHOLE_RECORD if raw else (*WHOLE_RECORD[:-1], *MESSAGE_FIELDS)
+        no_records = self.parse(spark.read.schema(f"consumer_group string, {LOG}").parquet())
+        self._results = Table("results", self._apply(no_records).schema.toNullable().toDDL())
 
     def results(self) -> DataFrame:
         """All that ``logic`` has returned for committed batches."""
         return self.read(self._results)
 
     def parse(self, records: DataFrame) -> DataFrame:
-        return parse_payloads(records)
+        return super().parse(records) if self._raw else parse_payloads(records)
 
     def write(self, batch: Batch, commit: Commit) -> None:
-        records = batch.rows.select("consumer_group", *PARTITION, *self.columns)
-        commit.append(self.own(self._results), self._logic(records))
+        commit.append(self.own(self._results), self._apply(batch.rows))
+
+    def _apply(self, records: DataFrame) -> DataFrame:
+        return self._logic(records.select("consumer_group", *PARTITION, *self.columns))
 
 
-def archive_fields(records: DataFrame) -> DataFrame:
+def archive_fields(messages: DataFrame) -> DataFrame:
     """Logic that keeps the address and the three fields of each message."""
-    return messages(records).select(*ADDRESS, *MESSAGE_FIELDS)
+    return messages.select(*ADDRESS, *MESSAGE_FIELDS)
 
 
 class CleanLogJob(LogJob):
     """Copy a log with each record once and its bytes unchanged, whatever they hold."""
 
-    columns = _WHOLE_RECORD
+    columns = WHOLE_RECORD
 
     def records(self) -> DataFrame:
         return self.read(CLEAN_LOG)

@@ -1,6 +1,10 @@
 """Running a job's micro-batches on Structured Streaming."""
 
+import threading
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from contextlib import suppress
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
@@ -25,6 +29,7 @@ class StreamJob(ABC):
         self.spark = ledger.spark
         self.draining = False
         self._failure: Exception | None = None
+        self._turn = threading.Lock()
 
     def open(self, source: Source) -> DataFrame:
         """Do the work of start-up, and return the stream whose micro-batches ``process`` gets."""
@@ -34,22 +39,40 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame) -> None:
         """Handle one micro-batch."""
 
+    def settle(self, moment_ms: int) -> None:
+        """Finish what was waiting for time to pass: all that arrived before this has been read."""
+
+    def after_commit(self) -> None:
+        """Act on what is committed. Called after each step, also if it had nothing new."""
+
     def checkpoint_under(self, folder: str) -> str:
         """Where the stream that ``open`` has just returned keeps its checkpoint."""
         return folder
 
     def start(
-        self, source: Source, checkpoint: str | None = None, batch_seconds: int = BATCH_SECONDS
+        self,
+        source: Source,
+        checkpoint: str | None = None,
+        batch_seconds: int = BATCH_SECONDS,
+        idle_seconds: float | None = BATCH_SECONDS,
     ) -> StreamingQuery:
-        """Follow the source in the background, with a micro-batch every ``batch_seconds``."""
+        """Follow the source in the background, with a micro-batch every ``batch_seconds``.
+
+        Spark runs none while the source is silent. The job then settles every ``idle_seconds``.
+        """
         self.draining = False
         writer = self._writer(source, checkpoint)
-        return writer.trigger(processingTime=f"{batch_seconds} seconds").start()
+        query = writer.trigger(processingTime=f"{batch_seconds} seconds").start()
+        if idle_seconds:
+            arguments = (query, idle_seconds, batch_seconds)
+            threading.Thread(target=self._settle_while_idle, args=arguments, daemon=True).start()
+        return query
 
     def drain(self, source: Source, checkpoint: str | None = None) -> Self:
         """Process what the source holds now, and return when that is done."""
-        self.draining = True
+        self.draining, started = True, time.time()
         self.wait_for(self._writer(source, checkpoint).trigger(availableNow=True).start())
+        self._step(self.settle, int(started * 1000))
         return self
 
     def wait_for(self, query: StreamingQuery) -> None:
@@ -62,15 +85,36 @@ class StreamJob(ABC):
             raise
         finally:
             query.stop()
+        with self._turn:
+            if self._failure:
+                raise self._failure
 
-    def _writer(self, source: Source, checkpoint: str | None) -> DataStreamWriter:
-        def process(batch: DataFrame, _batch_id: int) -> None:
+    def _step(self, action: Callable, argument: object) -> None:
+        with self._turn:
             try:
-                self.process(batch)
+                action(argument)
+                self.after_commit()
             except Exception as failure:
                 self._failure = failure
                 raise
 
+    def _settle_while_idle(self, query: StreamingQuery, pause: float, batch_seconds: int) -> None:
+        while query.isActive:
+            status = query.status
+            if status["message"].startswith("Waiting") and not status["isDataAvailable"]:
+                try:
+                    # The source was last found empty up to one batch interval ago.
+                    self._step(self.settle, int((time.time() - batch_seconds) * 1000))
+                except Exception:
+                    query.stop()
+                    raise
+            with suppress(StreamingQueryException):
+                query.awaitTermination(pause)
+
+    def _writer(self, source: Source, checkpoint: str | None) -> DataStreamWriter:
+        def process(batch: DataFrame, _batch_id: int) -> None:
+            self._step(self.process, batch)
+
         self._failure = None
         writer = self.open(source).writeStream.foreachBatch(process)
         location = self.checkpoint_under(checkpoint or new_folder(self.spark, "stream"))

@@ -1,124 +1,47 @@
-"""Sliding windows over arrival time, kept as pane counts so that they survive any restart."""
+"""Counts over sliding windows of arrival time."""
 
-from typing import Self
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamledger.functions.times import LAST_MINUTE, SlidingWindow
 from streamledger.operators.counts import as_result_lines, as_window_counts, sum_panes
-from streamledger.operators.messages import parse_payloads
-from streamledger.plans.joins import Lookup, hash_salt
-from streamledger.plans.packing import packed_records
-from streamledger.sources.ledger import Commit, Table, newest_per
-from streamledger.sources.logs import Source
-from streamledger.streaming.consumer import Consumer
-from streamledger.streaming.log_job import Batch, LogJob
+from streamledger.sources.ledger import Commit, Table
+from streamledger.sources.result_folders import read_job_lines, write_result_folders
+from streamledger.streaming.log_job import Batch
+from streamledger.streaming.windows import WholeWindowJob, WindowedJob
 
 PANES = Table("panes", "pane_ms bigint, message_timestamp string, message_count bigint")
-LINES = Table(
-    "lines",
-    "line_text string, batch_ms bigint",
-    newest_per("batch_ms"),
-    file_format="text",
-    partition_by=("batch_ms",),
-)
 
 # 2^15 registers: a standard error of 0.6 percent, in at most 32 KB for each pane.
 SKETCH_BITS = 15
 
 
-class WindowedJob(LogJob):
-    """A job on the messages of a sliding ``window``, which must stay the same for an output."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        consumer: Consumer | None = None,
-        *,
-        window: SlidingWindow = LAST_MINUTE,
-        strict: bool = False,
-    ) -> None:
-        if consumer and consumer.group is None:
-            raise ValueError("windows are not kept per group, so the consumer must name one")
-        super().__init__(spark, output, consumer, strict=strict)
-        self.window = window
-
-    def parse(self, records: DataFrame) -> DataFrame:
-        pane = self.window.pane_of(F.col("arrived_at"))
-        return parse_payloads(records).withColumn("pane_ms", pane)
-
-
-class SlidingCountJob(WindowedJob):
+class SlidingCountJob(WholeWindowJob):
     """Count each window's messages per timestamp string, into a text folder per batch time.
 
-    A live run writes a window once a later record has arrived; a drain also writes those still
-    open. No record is ever too late: one that falls into a written window has that window's
-    folder written again, and ``lines`` reads only the newest.
+    The folders are ``OUTPUT/counts-MS/``, each with a ``_SUCCESS`` file, for any tool to read. They
+    are written before the batch's offsets are committed. A batch that is run again, or a late
+    record, replaces a folder as a whole, so no line is ever there twice.
     """
 
     columns = ("pane_ms", "message_timestamp")
+    panes = PANES
 
     def lines(self) -> DataFrame:
         """``batch_ms`` and ``line_text``, ``(TIMESTAMP,COUNT)``, of every window written."""
-        return self.read(LINES).select("batch_ms", "line_text")
+        return read_job_lines(self.spark, self.output)
 
     def windows(self) -> DataFrame:
         """The committed counts of all windows, open ones too, with their keys unescaped."""
         return as_window_counts(sum_panes(self.read(PANES), self.window))
 
-    def write(self, batch: Batch, commit: Commit) -> None:
-        panes = batch.count(*self.columns)
-        last_pane = self.window.pane_at(batch.last_arrival)
-        commit.append(self.own(PANES), panes, high_mark=last_pane)
-        margin = self.window.reach_ms if self.draining else -self.window.slide_ms
-        self._write_windows(
-            commit, panes, self.window.pane_at(batch.first_arrival), last_pane + margin
-        )
+    def pane_rows(self, batch: Batch) -> DataFrame:
+        return batch.count(*self.columns)
 
-    def drain(self, source: Source, checkpoint: str | None = None) -> Self:
-        super().drain(source, checkpoint)
-        with self.ledger.commit() as commit:
-            self._write_open_windows(commit)
-        return self
-
-    def _write_open_windows(self, commit: Commit) -> None:
-        """Write the windows that an earlier, live run was still holding back."""
-        last_pane = commit.before.high_mark(self.own(PANES))
-        if last_pane is None:
-            return
-        last_window = last_pane + self.window.reach_ms
-        if commit.before.high_mark(self.own(LINES)) < last_window:
-            no_panes = commit.before.read(self.own(PANES), since=last_window + 1)
-            self._write_windows(commit, no_panes, last_window, last_window)
-
-    def _write_windows(
-        self, commit: Commit, new_panes: DataFrame, first_pane: int, last_window: int
-    ) -> None:
-        """Write the unwritten windows up to ``last_window``, and those that new panes change."""
-        window = self.window
-        written_until = commit.before.high_mark(self.own(LINES))
-        if written_until is None:
-            written_until = first_pane - window.slide_ms
-        last_window = max(last_window, written_until)
-
-        oldest_pane = min(first_pane, written_until + window.slide_ms) - window.reach_ms
-        old_panes = commit.before.read(self.own(PANES), since=oldest_pane)
-        panes = new_panes.unionByName(old_panes.where(F.col("pane_ms") >= oldest_pane))
-        windows = sum_panes(panes, window).where(F.col("batch_ms") <= last_window)
-
-        due = F.col("batch_ms") > written_until
-        if first_pane <= written_until:
-            ends = F.explode(window.windows_of(F.col("pane_ms"))).alias("batch_ms")
-            changed = new_panes.select(ends, F.lit(True).alias("changed")).distinct()
-            windows = Lookup(changed, ["batch_ms"]).join(
-                windows, "left", hash_salt("message_timestamp")
-            )
-            due |= F.col("changed")
-        # Rebalancing gives a small window one file and splits a huge one over many tasks.
-        lines = as_result_lines(windows.where(due)).hint("rebalance", "batch_ms")
-        commit.append(self.own(LINES), lines, high_mark=last_window)
+    def write_windows(self, rows: DataFrame, commit: Commit) -> None:
+        counts = rows.groupBy("batch_ms", "message_timestamp").agg(
+            F.sum("message_count").alias("message_count")
+        )
+        write_result_folders(as_result_lines(counts), self.output, revise=True)
 
 
 def _unite_sketches(panes: DataFrame, key: str = "pane_ms") -> DataFrame:
@@ -136,25 +59,25 @@ class DistinctIdsJob(WindowedJob):
     """Estimate each window's distinct ids beside its exact number of messages with an id.
 
     A gap between the two is an alarm for resent messages. A pane is a HyperLogLog sketch of
-    fixed size, however many ids it has.
+    fixed size, however many ids it has. Each task sketches its own ids, so none is shuffled.
     """
 
-    columns = ("pane_ms", "id_hash")
+    columns = ("pane_ms",)
+    unpacked_columns = ("id_hash",)
 
     def parse(self, records: DataFrame) -> DataFrame:
-        id_hash = F.when(F.col("message_id").isNotNull(), F.xxhash64("topic", "message_id"))
-        return super().parse(records).withColumn("id_hash", id_hash)
+        """Messages without an id fall into no pane."""
+        has_id = F.col("message_id").isNotNull()
+        details = {
+            "pane_ms": F.when(has_id, F.col("pane_ms")),
+            "id_hash": F.xxhash64("topic", "message_id"),
+        }
+        return super().parse(records).withColumns(details)
 
     def write(self, batch: Batch, commit: Commit) -> None:
-        panes = (
-            batch.rows.dropna(subset="id_hash")
-            .groupBy("pane_ms")
-            .agg(
-                F.sum(packed_records()).alias("message_count"),
-                F.hll_sketch_agg("id_hash", SKETCH_BITS).alias("sketch"),
-            )
-        )
-        commit.merge(self.own(ID_SKETCHES), panes)
+        sketch = F.hll_sketch_agg("id_hash", SKETCH_BITS).alias("sketch")
+        sketches = batch.unpacked.groupBy("pane_ms").agg(sketch)
+        commit.append(self.own(ID_SKETCHES), batch.count("pane_ms").join(sketches, "pane_ms"))
 
     def windows(self) -> DataFrame:
         """``window_end``, ``message_count`` and the estimated ``distinct_ids``."""

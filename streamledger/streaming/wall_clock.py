@@ -1,6 +1,7 @@
 """The sliding count by the time of fetching, with a folder for every tick of the clock."""
 
 import math
+import sys
 import time
 from typing import Self
 
@@ -14,7 +15,8 @@ from streamledger.sources.ledger import Commit
 from streamledger.sources.logs import Source
 from streamledger.sources.result_folders import read_job_lines, result_folder, write_result_folder
 from streamledger.streaming.log_job import Batch
-from streamledger.streaming.sliding import PANES, WindowedJob
+from streamledger.streaming.sliding import PANES
+from streamledger.streaming.windows import WindowedJob
 
 POLL_SECONDS = 0.05
 
@@ -36,10 +38,11 @@ class WallClockCountJob(WindowedJob):
         self, source: Source, checkpoint: str | None = None, batch_seconds: int | None = None
     ) -> StreamingQuery:
         """Follow the source, by default with one micro-batch per tick."""
-        return super().start(source, checkpoint, batch_seconds or self.window.slide_seconds)
+        batch_seconds = batch_seconds or self.window.slide_seconds
+        return super().start(source, checkpoint, batch_seconds, idle_seconds=None)
 
     def run(self, source: Source, ticks: int, checkpoint: str | None = None) -> Self:
-        """Follow the source for a number of ticks, and then stop."""
+        """Follow the source for a number of ticks, and on until one of them fetches nothing."""
         self._ticks_left = ticks
         query = self.start(source, checkpoint)
         try:
@@ -51,6 +54,19 @@ class WallClockCountJob(WindowedJob):
         self.wait_for(query)
         return self
 
+    def finish(self) -> Self:
+        """After a stop, write the folders of the coming ticks that still hold fetched records.
+
+        Every message is then in a full set of windows. A new run waits until those ticks are over.
+        """
+        self._tick_ms = None
+        for owed in self._ticks_owed_before(sys.maxsize):
+            self._write_folder(owed)
+        return self
+
+    def settle(self, moment_ms: int) -> None:
+        self.finish()
+
     def lines(self) -> DataFrame:
         """``batch_ms`` and ``line_text`` of every folder written."""
         return read_job_lines(self.spark, self.output)
@@ -70,7 +86,8 @@ class WallClockCountJob(WindowedJob):
         self._tick_ms = tick
         super().process(batch)
         self._write_folder(tick)
-        self._ticks_left -= 1
+        if self._ticks_left > 1 or batch.isEmpty():
+            self._ticks_left -= 1
 
     def write(self, batch: Batch, commit: Commit) -> None:
         pane = batch.count(*self.columns).withColumn("pane_ms", F.lit(self._tick_ms))
