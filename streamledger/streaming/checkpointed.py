@@ -1,70 +1,99 @@
-"""Counts that rest on Spark's own state store, watermark and file sink, without a ledger.
+"""Counts that recover from Spark's own checkpoint alone, without a ledger or an offset store.
 
-These are the leanest way to run the counts, at a price: a record later than the watermark is
-dropped, the windows still open are held back, and the checkpoint must not be lost.
+Each micro-batch appends to a plain Parquet table which offsets it saw under which key, as bitmaps.
+A count is the size of their union. Writing a record again changes no union, so a replayed or
+half-written batch does no harm. The stream therefore needs no state store and no watermark, and
+drops nothing: every record is counted or set aside, however late or strangely dated it is.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from streamledger.functions.times import (
-    LAST_MINUTE,
-    MINUTE_SECONDS,
-    SlidingWindow,
-    format_minute,
-    minute_no,
-)
-from streamledger.operators.messages import messages, timed_messages
-from streamledger.schemas import ADDRESS
-
-
-def sliding_count_stream(
-    records: DataFrame, wait_seconds: int, window: SlidingWindow = LAST_MINUTE
-) -> DataFrame:
-    """Messages per window of arrival and timestamp string, ``wait_seconds`` after its end."""
-    columns = [*ADDRESS, "arrived_at", "message_timestamp"]
-    windows = F.window(
-        "arrived_at", f"{window.length_seconds} seconds", f"{window.slide_seconds} seconds"
-    )
-    return (
-        messages(records)
-        .select(*columns)
-        .withWatermark("arrived_at", f"{wait_seconds} seconds")
-        .dropDuplicates([*ADDRESS, "arrived_at"])
-        .groupBy(windows, "message_timestamp")
-        .agg(F.count("*").alias("message_count"))
-        .select(F.col("window.end").alias("window_end"), "message_timestamp", "message_count")
-    )
-
-
-def minute_count_stream(records: DataFrame, wait_seconds: int) -> DataFrame:
-    """Timed messages per topic and minute of their own time, ``wait_seconds`` after its end.
-
-    A message dated more than the wait after its arrival is left out. Its sender's clock would
-    otherwise push the watermark ahead and make all others late. The watermark starts at the
-    epoch, so a message dated then or earlier is always late.
-    """
-    lead = F.unix_micros("event_time") - F.unix_micros("arrived_at")
-    minute = format_minute(minute_no(F.col("window.start")))
-    return (
-        timed_messages(records)
-        .where(lead <= wait_seconds * 1_000_000)
-        .select(*ADDRESS, "event_time")
-        .withWatermark("event_time", f"{wait_seconds} seconds")
-        .dropDuplicates([*ADDRESS, "event_time"])
-        .groupBy("topic", F.window("event_time", f"{MINUTE_SECONDS} seconds"))
-        .agg(F.count("*").alias("message_count"))
-        .select("topic", minute.alias("minute_key"), "message_count")
-    )
-
-
-def file_sink(counts: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """A writer that appends each closed window to a Parquet table once. Add a trigger to it."""
-    return counts.writeStream.format("parquet").options(path=output, checkpointLocation=checkpoint)
-
-
-def drain_to_table(counts: DataFrame, output: str, checkpoint: str) -> DataFrame:
-    """Go on from the checkpoint with what the source holds now, and return the whole table."""
-    file_sink(counts, output, checkpoint).trigger(availableNow=True).start().awaitTermination()
-    return counts.sparkSession.read.schema(counts.schema).parquet(output)
+from streamledger.functions.times import LAST_MINUTE, SlidingWindow, period_no
+from streamledger.operators.messages import parse_payloads, parse_timed_payloads, with_rejection
+from streamledger.plans.packing import WORD, pack_offsets, packed_records
+from streamledger.schemas import ADDRESS, LOG
+from streamledger.sources.files import Files
+from streamledger.sources.logs import Source
+
+HOUR_SECONDS = 3600
+
+
+class CheckpointedCount:
+    """Count the records that ``parse`` accepts per value of its columns ``keys``, in ``output``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        parse: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+    ) -> None:
+        self._spark = spark
+        self._output = output
+        self._parse = parse
+        self._keys = list(keys)
+        self._details = [*(key for key in keys if key not in ADDRESS), "rejected", "arrival_hour"]
+
+    @classmethod
+    def per_minute(cls, spark: SparkSession, output: str) -> Self:
+        """Timed messages per topic and minute of their own timestamp."""
+        return cls(spark, output, parse_timed_payloads, ["topic", "minute_key"])
+
+    @classmethod
+    def per_pane(
+        cls, spark: SparkSession, output: str, window: SlidingWindow = LAST_MINUTE
+    ) -> Self:
+        """Messages per pane of arrival and timestamp string, for ``sum_panes``."""
+
+        def parse(records: DataFrame) -> DataFrame:
+            pane = window.pane_of(F.col("arrived_at"))
+            return parse_payloads(records).withColumn("pane_ms", pane)
+
+        return cls(spark, output, parse, ["pane_ms", "message_timestamp"])
+
+    def writer(self, source: Source, checkpoint: str) -> DataStreamWriter:
+        """The stream, ready for a trigger and ``start``."""
+        writer = self._narrow(source.stream(self._spark)).writeStream
+        return writer.foreachBatch(self.append).option("checkpointLocation", checkpoint)
+
+    def drain(self, source: Source, checkpoint: str) -> Self:
+        """Go on from the checkpoint with what the source holds now."""
+        self.writer(source, checkpoint).trigger(availableNow=True).start().awaitTermination()
+        return self
+
+    def append(self, batch: DataFrame, _batch_id: int) -> None:
+        packed = pack_offsets(batch, self._details)
+        packed.write.parquet(self._output, mode="append", partitionBy="arrival_hour")
+
+    def counts(self, since: datetime | None = None) -> DataFrame:
+        """The ``message_count`` per key; with ``since``, only of that hour of arrival and later."""
+        packed = self._packed().where(F.col("rejected").isNull())
+        if since is not None:
+            packed = packed.where(F.col("arrival_hour") >= period_no(F.lit(since), HOUR_SECONDS))
+        return (
+            packed.groupBy(*dict.fromkeys([*WORD, *self._keys]))
+            .agg(F.bit_or("mask").alias("mask"))
+            .groupBy(*self._keys)
+            .agg(F.sum(packed_records()).alias("message_count"))
+        )
+
+    def quarantine(self) -> DataFrame:
+        """The records that were not counted, with their bytes and a ``reason``."""
+        return self._packed().select("rejected.*").dropna(subset="reason").distinct()
+
+    def _narrow(self, records: DataFrame) -> DataFrame:
+        hour = period_no(F.col("arrived_at"), HOUR_SECONDS)
+        parsed = with_rejection(self._parse(records)).withColumn("arrival_hour", hour)
+        return parsed.select(*ADDRESS, *self._details)
+
+    def _packed(self) -> DataFrame:
+        nothing = pack_offsets(self._narrow(self._spark.read.schema(LOG).parquet()), self._details)
+        if not Files(self._spark, self._output).exists(self._output):
+            return nothing
+        return self._spark.read.schema(nothing.schema).parquet(self._output)

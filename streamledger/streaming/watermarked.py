@@ -4,6 +4,8 @@ Spark's own watermark does not fit. It is shared by all topics, it moves only be
 micro-batches so that results depend on how those are cut, and it drops late rows silently.
 """
 
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,10 @@ from streamledger.plans.packing import packed_records
 from streamledger.plans.scratch import materialize
 from streamledger.schemas import PARTITION
 from streamledger.sources.ledger import Commit, Table
-from streamledger.streaming.log_job import Batch, LogJob
+from streamledger.streaming.log_job import SEEN, Batch, LogJob
+
+# The order in which a log should be fed to the job.
+SLOT_ORDER = f"unix_seconds(arrived_at) div {BATCH_SECONDS}"
 
 _MINUTE = ["topic", "minute_key"]
 _COUNTS = "topic string, minute_key string, message_count bigint"
@@ -86,25 +91,41 @@ class WatermarkedMinuteCountJob(LogJob):
         judged = watermarks.join(batch.rows, "inner", word_salt())
         late = self._closed_by("watermark")
         late_messages = judged.where(late).select(*PARTITION, "minute_key", "message.*")
-        commit.merge(LATE_MESSAGES, late_messages)
+        commit.append(LATE_MESSAGES, late_messages)
 
         last_slot = batch.last_arrival // (BATCH_SECONDS * 1_000_000)
         last_slot = max(last_slot, commit.before.high_mark(PROGRESS) or last_slot)
         unfinished = F.when(F.col("slot") == last_slot, F.col("slot")).alias("slot")
         progress = slots.groupBy("topic", unfinished).agg(F.max("progress").alias("progress"))
-        commit.replace(PROGRESS, progress, high_mark=last_slot)
-
-        minutes = materialize(
-            judged.where(~late)
-            .select(*_MINUTE, packed_records().alias("message_count"))
-            .unionByName(commit.before.read(OPEN_MINUTES))
-            .groupBy(*_MINUTE)
-            .agg(F.sum("message_count").alias("message_count"))
-            .join(progress.where(F.col("slot").isNull()), "topic", "left")
-        )
-        final = self._closed_by("progress")
-        commit.merge(CLOSED_MINUTES, minutes.where(final))
-        commit.replace(OPEN_MINUTES, minutes.where(~final))
+        added = judged.where(~late).select(*_MINUTE, packed_records().alias("message_count"))
+        self._advance(commit, progress, last_slot, added.union(commit.before.read(OPEN_MINUTES)))
+
+    def settle(self, moment_ms: int) -> None:
+        """End the last slot if the clock has passed it, since no later record may come to do so."""
+        with self.ledger.commit() as commit:
+            last_slot, progress = commit.before.high_mark(PROGRESS), commit.before.read(PROGRESS)
+            if last_slot is None or last_slot >= moment_ms // (BATCH_SECONDS * 1000):
+                return
+            if not progress.dropna(subset="slot").isEmpty():
+                self._end_slots(commit, last_slot, F.max("progress"))
+
+    def finish(self) -> Self:
+        """After the last run on a log, close every minute that had begun by its last slot's end.
+
+        Only minutes dated beyond that stay open.
+        """
+        with self.ledger.commit() as commit:
+            if (last_arrival := commit.before.high_mark(SEEN)) is not None:
+                slot_end = (last_arrival // (BATCH_SECONDS * 1_000_000) + 1) * BATCH_SECONDS
+                reached = slot_end + MINUTE_SECONDS + self._wait_seconds
+                progress = F.greatest(F.max("progress"), F.lit(reached))
+                self._end_slots(commit, reached // BATCH_SECONDS, progress)
+        self.after_commit()
+        return self
+
+    def write_closed(self, minutes: DataFrame, commit: Commit) -> None:
+        """Add the final counts of the minutes that have just closed."""
+        commit.append(CLOSED_MINUTES, minutes)
 
     def closed_minutes(self) -> DataFrame:
         """The final counts. A minute is added once the slot that closed it has ended."""
@@ -129,6 +150,27 @@ class WatermarkedMinuteCountJob(LogJob):
             .select(*_MINUTE, *counts, self._closed_by("progress").alias("closed"))
         )
 
+    def _end_slots(self, commit: Commit, last_slot: int, reached: Column) -> None:
+        no_slot = F.lit(None).cast("long").alias("slot")
+        topics = commit.before.read(PROGRESS).groupBy("topic")
+        progress = topics.agg(no_slot, reached.alias("progress"))
+        self._advance(commit, progress, last_slot, commit.before.read(OPEN_MINUTES))
+
+    def _advance(
+        self, commit: Commit, progress: DataFrame, last_slot: int, counts: DataFrame
+    ) -> None:
+        """Store the progress, and split the counts into the minutes that it closes and the rest."""
+        commit.replace(PROGRESS, progress, high_mark=last_slot)
+        minutes = materialize(
+            counts.groupBy(*_MINUTE)
+            .agg(F.sum("message_count").alias("message_count"))
+            .join(progress.where(F.col("slot").isNull()), "topic", "left")
+        )
+        final = self._closed_by("progress")
+        commit.replace(OPEN_MINUTES, minutes.where(~final))
+        if not minutes.where(final).isEmpty():
+            self.write_closed(minutes.where(final), commit)
+
     def _closes_at(self, event_time: Column) -> Column:
         """The progress, in epoch seconds, that closes the minute of this time."""
         return (minute_no(event_time) + 1) * MINUTE_SECONDS + self._wait_seconds

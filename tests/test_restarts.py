@@ -2,11 +2,9 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -26,13 +24,11 @@ from streamledger.streaming.published import UpsertCountsJob
 from streamledger.streaming.runner import StreamJob
 from streamledger.streaming.sliding import DistinctIdsJob, SlidingCountJob
 from streamledger.streaming.store_requests import StoreRequestJob
+from streamledger.streaming.user_windows import UserWindowJob, repeated_payloads
 from streamledger.streaming.watermarked import WatermarkedMinuteCountJob
 from tests.builders import Inbox
 from tests.compare import assert_same, rows, run_sql
-
-
-class Crash(Exception):
-    """A stop that a test has arranged."""
+from tests.crashes import crashing
 
 
 class Case(NamedTuple):
@@ -86,6 +82,12 @@ CASES = {
         ),
         records.UserLogicJob.results,
     ),
+    "user_window_job": Case(
+        lambda spark, work: UserWindowJob(
+            spark, work.results, work.consumer(COUNTING_GROUP), logic=repeated_payloads
+        ),
+        UserWindowJob.results,
+    ),
     "drop_redeliveries": Case(
         lambda spark, work: records.CleanLogJob(spark, work.results),
         lambda job: job.records().select(*ADDRESS, "arrived_at"),
@@ -108,27 +110,6 @@ CASES = {
 }
 
 
-@contextmanager
-def crashing(job: StreamJob, moment: str, batch_no: int):
-    """Make the job stop at a ``moment`` of one of this run's micro-batches, counted from 0."""
-    process, started = job.process, []
-
-    def process_or_crash(batch: DataFrame) -> None:
-        started.append(batch)
-        if len(started) <= batch_no:
-            process(batch)
-            return
-        if moment == "before the commit":
-            with patch.object(job.ledger.markers, "publish", side_effect=Crash):
-                process(batch)
-        if moment == "after the commit":
-            process(batch)
-        raise Crash
-
-    with patch.object(job, "process", process_or_crash), pytest.raises(Crash):
-        yield
-
-
 def run_with_crashes(spark, data_dir: str, table_rows: list, case: Case, folder: Path) -> StreamJob:
     """Three micro-batches, three stops, and restarts both with and without the checkpoint."""
     table_rows = sorted(table_rows, key=case.order) if case.order else table_rows
@@ -216,6 +197,5 @@ def test_no_count_is_published_twice_and_offsets_have_no_holes(survivor):
 def test_a_closed_minute_is_appended_once_with_its_final_count(survivor):
     job = survivor("minute_counts_watermarked")
     closed = rows(job.closed_minutes())
-    final = rows(job.minutes().where("closed"), "topic", "minute_key", "message_count")
-    assert len(set(closed)) == len(closed) > 0
-    assert set(closed) <= set(final)
+    final = job.minutes().where("closed AND message_count > 0")
+    assert closed == rows(final, "topic", "minute_key", "message_count") != []

@@ -1,5 +1,6 @@
 """How single streaming jobs behave while they run, and when someone steps in."""
 
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -18,12 +19,11 @@ from streamledger.queries.records import USER_TRANSFORM_JOB_SQL
 from streamledger.queries.sliding import sliding_count_wall_clock_job
 from streamledger.sources.logs import FileSource
 from streamledger.sources.offset_store import NODES, OffsetStore
-from streamledger.streaming.checkpointed import drain_to_table, minute_count_stream
 from streamledger.streaming.consumer import Consumer
 from streamledger.streaming.minute_counts import MinuteCountJob, MinuteCountPublishJob
 from streamledger.streaming.published import UpsertCountsJob
 from streamledger.streaming.records import UserLogicJob
-from streamledger.streaming.sliding import SlidingCountJob
+from streamledger.streaming.sliding import DistinctIdsJob, SlidingCountJob
 from streamledger.streaming.wall_clock import WallClockCountJob
 from streamledger.streaming.watermarked import WatermarkedMinuteCountJob
 from tests.builders import START, START_MS, Inbox, frame, message
@@ -67,7 +67,8 @@ def test_a_live_run_writes_closed_windows_and_a_drain_the_rest(spark, inbox, out
         return [(ms - START_MS) // 1000 for ms, text in rows(job.lines()) if text == line]
 
     job = SlidingCountJob(spark, output)
-    query = job.start(inbox.add([message(0, 0), message(1, 25)]), checkpoint, batch_seconds=0)
+    source = inbox.add([message(0, 0), message(1, 25)])
+    query = job.start(source, checkpoint, batch_seconds=0, idle_seconds=None)
     try:
         query.processAllAvailable()
         assert windows_with(job, f"({FIRST_MINUTE}:00,1)") == [10, 20]
@@ -206,16 +207,53 @@ def test_a_closed_minute_does_not_change_even_if_the_log_is_out_of_order(spark,
     assert rows(job.late_messages(), "log_offset") == [(5,), (6,)]
 
 
-def test_spark_state_recovers_from_the_checkpoint(spark, inbox, output, checkpoint):
-    def drain(*records):
-        counts = minute_count_stream(inbox.add(records).stream(spark), wait_seconds=60)
-        return rows(drain_to_table(counts, output, checkpoint))
+@pytest.mark.parametrize(
+    "build, result, size",
+    [
+        (SlidingCountJob, SlidingCountJob.lines, 12),
+        (WatermarkedMinuteCountJob, WatermarkedMinuteCountJob.closed_minutes, 1),
+    ],
+)
+def test_the_clock_finishes_what_a_silent_feed_left_open(spark, inbox, output, build, result, size):
+    job, settled = build(spark, output), threading.Event()
+    settle = job.settle
+    with patch.object(job, "settle", lambda moment_ms: (settle(moment_ms), settled.set())):
+        query = job.start(inbox.add([message(0, 0), message(1, 125)]), None, 1, idle_seconds=0.2)
+        try:
+            assert settled.wait(120)
+        finally:
+            query.stop()
+    job.wait_for(query)
+    assert result(job).count() == size
+
+
+def test_the_clock_closes_no_window_before_its_end(spark, inbox, output):
+    job = SlidingCountJob(spark, output)
+    query = job.start(inbox.add([message(0, 0)]), batch_seconds=0, idle_seconds=None)
+    query.processAllAvailable()
+    query.stop()
+    job.settle(START_MS + 29_999)
+    assert rows(job.lines(), "batch_ms") == [(START_MS + 10_000,), (START_MS + 20_000,)]
 
-    assert drain(message(0, 10), message(1, 80)) == []
-    assert drain(message(0, 10), message(2, 50, arrived=90), message(3, 300)) == [
-        ("feed", FIRST_MINUTE, 2),
-        ("feed", "2024-01-01 00:01", 1),
-    ]
+
+def test_raw_logic_gets_payloads_that_are_no_messages(spark, inbox, output):
+    source = inbox.add([message(0, 0)._replace(record_value=b"plain words")])
+    job = UserLogicJob(spark, output, logic=lambda batch: batch.select("record_value"), raw=True)
+    assert rows(job.drain(source).results()) == [(b"plain words",)]
+
+
+def test_ids_are_sketched_before_the_shuffle(spark, inbox, output):
+    job, shuffled = DistinctIdsJob(spark, output), []
+    write = job.write
+
+    def count_and_write(batch, commit):
+        shuffled.append(batch.packed.count())
+        write(batch, commit)
+
+    with patch.object(job, "write", count_and_write):
+        job.drain(inbox.add([message(offset, 0) for offset in range(640)]))
+    assert shuffled == [10]
+    assert set(rows(job.windows(), "message_count", "distinct_ids")) == {(640, 640)}
 
 
 def test_the_wall_clock_job_owes_no_folder_after_a_restart(spark, inbox, tmp_path):
@@ -250,11 +288,11 @@ def test_ticks_that_a_slow_batch_ran_past_still_get_their_folders(spark, inbox,
     assert rows(job.lines(), "batch_ms") == [(tick,) for tick in ticks[:3]]
 
 
-def test_the_wall_clock_query_holds_the_whole_backlog_in_each_tick(spark, awkward_dir):
+def test_the_wall_clock_query_leaves_the_whole_backlog_in_six_windows(spark, awkward_dir):
     backlog = run_sql(awkward_dir, USER_TRANSFORM_JOB_SQL).num_rows
     count = F.regexp_extract("line_text", r"(\d+)\)$", 1).cast("long")
     lines = sliding_count_wall_clock_job(spark, awkward_dir)
     totals = rows(lines.groupBy("batch_ms").agg(F.sum(count)))
     first_tick = totals[0][0]
-    assert len(totals) >= 2 and first_tick % 10_000 == 0
+    assert len(totals) == 6 and first_tick % 10_000 == 0
     assert totals == [(first_tick + 10_000 * tick, backlog) for tick in range(len(totals))]
