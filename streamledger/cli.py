@@ -10,12 +10,14 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from streamledger import schemas
-from streamledger.functions.times import BATCH_SECONDS
+from streamledger.functions.times import BATCH_SECONDS, MINUTE_SECONDS, SlidingWindow
 from streamledger.queries.catalog import QUERIES
 from streamledger.session import build_session
-from streamledger.sources.logs import FileSource, KafkaLog
+from streamledger.sources.logs import FileSource, KafkaLog, Source
 from streamledger.sources.offset_store import OffsetStore
+from streamledger.sources.tables import BATCH_BYTES
 from streamledger.streaming.consumer import Consumer
+from streamledger.streaming.final_counts import FinalCountPublishJob
 from streamledger.streaming.minute_counts import (
     DeduplicatedMinuteCountJob,
     MinuteCountJob,
@@ -24,9 +26,12 @@ from streamledger.streaming.minute_counts import (
 from streamledger.streaming.published import UpsertCountsJob
 from streamledger.streaming.records import CleanLogJob, CommitOffsetsJob, UserLogicJob
 from streamledger.streaming.sliding import DistinctIdsJob, SlidingCountJob
+from streamledger.streaming.user_windows import UserWindowJob
 from streamledger.streaming.wall_clock import WallClockCountJob
 from streamledger.streaming.watermarked import WatermarkedMinuteCountJob
 
+BATCH_RECORDS = 10**8
+
 JOBS = {
     "sliding-counts": SlidingCountJob,
     "wall-clock-counts": WallClockCountJob,
@@ -35,8 +40,10 @@ JOBS = {
     "deduplicated-counts": DeduplicatedMinuteCountJob,
     "watermarked-counts": WatermarkedMinuteCountJob,
     "publish-counts": MinuteCountPublishJob,
+    "publish-final-counts": FinalCountPublishJob,
     "upsert-counts": UpsertCountsJob,
     "user-logic": UserLogicJob,
+    "user-windows": UserWindowJob,
     "clean-log": CleanLogJob,
     "commit-offsets": CommitOffsetsJob,
 }
@@ -111,7 +118,21 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         command.add_argument("--checkpoint", help="the folder for Spark's record of its input")
         command.add_argument("--batch-seconds", type=int, default=BATCH_SECONDS)
         command.add_argument("--drain", action="store_true", help="stop at the end of the log")
-        command.add_argument("--strict", action="store_true", help="stop at an unusable record")
+        command.add_argument(
+            "--max-records", type=int, default=BATCH_RECORDS, help="from Kafka in one micro-batch"
+        )
+        command.add_argument(
+            "--max-bytes", type=int, default=BATCH_BYTES, help="of files in one micro-batch"
+        )
+        if "strict" in takes:
+            command.add_argument("--strict", action="store_true", help="stop at an unusable record")
+        if "raw" in takes:
+            command.add_argument("--raw", action="store_true", help="pass on any payload, unparsed")
+        if "wait_seconds" in takes:
+            command.add_argument("--wait-seconds", type=int, default=MINUTE_SECONDS)
+        if "window" in takes:
+            command.add_argument("--window-seconds", type=int, default=MINUTE_SECONDS)
+            command.add_argument("--slide-seconds", type=int, help="by default the batch interval")
         if "consumer" in takes:
             command.add_argument("--store", help="the offset store to resume from and commit to")
             command.add_argument("--group", default=name, help="the consumer group")
@@ -131,7 +152,11 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
         raise SystemExit("--subscribe goes together with --kafka or --store")
     if arguments.from_latest and not arguments.store:
         raise SystemExit("--from-latest needs a --store to keep its start offsets in")
-    options = {"strict": arguments.strict}
+    given = vars(arguments)
+    options = {name: given[name] for name in ("strict", "raw", "wait_seconds") if name in given}
+    if "window_seconds" in given:
+        slide = arguments.slide_seconds or arguments.batch_seconds
+        options["window"] = SlidingWindow(arguments.window_seconds, slide)
     if arguments.store:
         options["consumer"] = _consumer(spark, arguments)
     if arguments.logic:
@@ -140,14 +165,20 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
         options["send"] = KafkaLog(arguments.publish_to).write
     job = arguments.job(spark, arguments.output, **options)
 
-    topics = [topic for topic, _ in arguments.subscribe]
-    source = KafkaLog(arguments.kafka, topics) if arguments.kafka else FileSource(arguments.log)
+    source = _source(arguments)
     if arguments.drain:
         job.drain(source, arguments.checkpoint)
     else:
         job.wait_for(job.start(source, arguments.checkpoint, arguments.batch_seconds))
 
 
+def _source(arguments: argparse.Namespace) -> Source:
+    if arguments.log:
+        return FileSource(arguments.log, max_bytes_per_batch=arguments.max_bytes)
+    topics = [topic for topic, _ in arguments.subscribe]
+    return KafkaLog(arguments.kafka, topics, {"maxOffsetsPerTrigger": str(arguments.max_records)})
+
+
 def _consumer(spark: SparkSession, arguments: argparse.Namespace) -> Consumer:
     rows = [(arguments.group, topic, count) for topic, count in dict(arguments.subscribe).items()]
     return Consumer(

@@ -10,6 +10,7 @@ from streamledger.queries import (
     commits,
     feeds,
     log_layout,
+    maintenance,
     minutes,
     positions,
     publishing,
@@ -26,6 +27,7 @@ AREAS = (
     records,
     store,
     positions,
+    maintenance,
     backlog,
     commits,
     feeds,

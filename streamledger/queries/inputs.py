@@ -1,19 +1,21 @@
 """What the queries have in common: their defaults, their output folder and their store."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streamledger.operators.nodes import valid_nodes
 from streamledger.plans.scratch import new_folder
 from streamledger.sources.offset_store import OffsetStore
-from streamledger.sources.tables import BATCH_BYTES, read_table, table_source
+from streamledger.sources.tables import ordered_sources, read_table, table_source
 from streamledger.streaming.consumer import Consumer
 from streamledger.streaming.runner import StreamJob
 
 # The defaults of the ``group`` and ``moment`` options.
 COUNTING_GROUP = "tally"
 MIDNIGHT = datetime(2024, 3, 1, tzinfo=UTC)
+SEEK_TARGET = MIDNIGHT - timedelta(minutes=15)
 
 
 def dumped_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +47,13 @@ class Workspace:
     def consumer(self, group: str | None = None) -> Consumer:
         return Consumer(self.seeded_store(), self.table("subscriptions"), group)
 
-    def drain(self, job: StreamJob, table: str = "log_records", *, in_order: bool = False) -> None:
-        """Stream a table through the job.
+    def drain(self, job: StreamJob, table: str = "log_records", order: str | None = None) -> None:
+        """Stream a table through the job, in micro-batches of bounded size.
 
-        A table's files are in no order. For a job that needs its rows ``in_order`` they form a
-        single micro-batch, which the job puts in order itself.
+        With ``order``, an integer SQL expression, no micro-batch has a lower value than one before.
         """
-        source = table_source(self._data_dir, table, None if in_order else BATCH_BYTES)
-        job.drain(source, self.checkpoint)
+        if order is None:
+            job.drain(table_source(self._data_dir, table), self.checkpoint)
+            return
+        for source in ordered_sources(self._spark, self._data_dir, table, order):
+            job.drain(source, f"{self.checkpoint}/{sha256(source.where.encode()).hexdigest()[:16]}")

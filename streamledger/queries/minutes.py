@@ -6,9 +6,9 @@ from streamledger.operators import counts
 from streamledger.queries import sql_terms as sql
 from streamledger.queries.inputs import Workspace
 from streamledger.sources.tables import read_table, table_source
-from streamledger.streaming.checkpointed import drain_to_table, minute_count_stream
+from streamledger.streaming.checkpointed import CheckpointedCount
 from streamledger.streaming.minute_counts import DeduplicatedMinuteCountJob, MinuteCountJob
-from streamledger.streaming.watermarked import WatermarkedMinuteCountJob
+from streamledger.streaming.watermarked import SLOT_ORDER, WatermarkedMinuteCountJob
 
 
 def minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def minute_counts_watermarked(
     """Close each minute once its topic has moved on, and set later messages aside."""
     work = Workspace(spark, data_dir, output)
     job = WatermarkedMinuteCountJob(spark, work.results, wait_seconds=wait_seconds)
-    work.drain(job, in_order=True)
+    work.drain(job, order=SLOT_ORDER)
     return job.minutes()
 
 
@@ -86,22 +86,12 @@ FROM judged GROUP BY ALL
 
 
 def minute_counts_checkpointed(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, wait_seconds: int = 60
+    spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Append the counts of closed minutes, using only Spark's state and checkpoint."""
+    """Count every timed message per minute on a stream that recovers from its checkpoint alone."""
     work = Workspace(spark, data_dir, output)
-    records = table_source(data_dir, "log_records", batch_bytes=None).stream(spark)
-    return drain_to_table(minute_count_stream(records, wait_seconds), work.results, work.checkpoint)
+    job = CheckpointedCount.per_minute(spark, work.results)
+    return job.drain(table_source(data_dir, "log_records"), work.checkpoint).counts()
 
 
-MINUTE_COUNTS_CHECKPOINTED_SQL = f"""
-WITH {sql.MESSAGES},
-plausible AS (
-    FROM timed WHERE epoch_us(event_time) > 0 AND event_time <= arrived_at + INTERVAL 60 SECOND
-)
-SELECT topic, minute_key, count(*) AS message_count
-FROM plausible
-WHERE date_trunc('minute', event_time) + INTERVAL 120 SECOND
-    <= (SELECT max(event_time) FROM plausible)
-GROUP BY ALL
-"""
+MINUTE_COUNTS_CHECKPOINTED_SQL = MINUTE_COUNTS_SQL

@@ -1,18 +1,16 @@
 """Finding, advancing, moving and checking the consumer groups' positions."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streamledger.jobs import positions
 from streamledger.operators import store_audits
 from streamledger.queries import sql_terms as sql
-from streamledger.queries.inputs import MIDNIGHT, Workspace, dumped_nodes
+from streamledger.queries.inputs import MIDNIGHT, SEEK_TARGET, Workspace, dumped_nodes
 from streamledger.sources.tables import read_table, read_tables
 from streamledger.streaming.records import CommitOffsetsJob
 
-SEEK_TARGET = MIDNIGHT - timedelta(minutes=15)
-
 
 def resume_positions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Register unknown topics, and give the offset at which each subscribed partition resumes."""

@@ -8,9 +8,13 @@ from streamledger.operators.messages import MESSAGE_FIELDS, messages
 from streamledger.operators.reading import in_topics
 from streamledger.queries import sql_terms as sql
 from streamledger.queries.inputs import Workspace
+from streamledger.queries.minutes import MINUTE_COUNTS_WATERMARKED_SQL
 from streamledger.schemas import ADDRESS
+from streamledger.sources.logs import FileSource
+from streamledger.streaming.final_counts import FinalCountPublishJob
 from streamledger.streaming.minute_counts import OUTPUT_SUFFIX, MinuteCountPublishJob
 from streamledger.streaming.published import UpsertCountsJob
+from streamledger.streaming.watermarked import SLOT_ORDER
 
 
 def publish_table_to_log(
@@ -109,21 +113,26 @@ GROUP BY topic, minute_start, sends_per_second
 def end_to_end_acceptance(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Count the log per minute, publish the counts, and audit what steady feeds' topics show."""
+    """Send each minute's count once as it closes, and audit the records sent for steady feeds."""
     work = Workspace(spark, data_dir, output)
-    job = MinuteCountPublishJob(spark, work.results)
-    work.drain(job)
+    sent = FileSource(f"{work.results}-sent")
+    job = FinalCountPublishJob(spark, work.results, send=sent.write)
+    sent.write(job.published().limit(0))
+    work.drain(job, order=SLOT_ORDER)
+    job.finish()
     steady = work.table("topics").where(F.col("sends_per_second") > 0)
     output_topics = steady.withColumn("topic", F.concat("topic", F.lit(OUTPUT_SUFFIX)))
-    published = in_topics(job.current(), output_topics)
-    return audit_output_topics(published, output_topics, f"{work.results}-audit")
+    records = in_topics(sent.read(spark), output_topics)
+    return audit_output_topics(records, output_topics, f"{work.results}-audit")
 
 
 END_TO_END_ACCEPTANCE_SQL = f"""
-WITH {sql.MESSAGES},
+WITH {sql.RECORDS},
 counts AS (
-    SELECT topic, date_trunc('minute', event_time) AS minute_start, count(*) AS sent
-    FROM timed JOIN topics USING (topic) WHERE sends_per_second > 0 GROUP BY ALL
+    SELECT topic, (minute_key || ':00')::TIMESTAMP AS minute_start, message_count AS sent
+    FROM ({MINUTE_COUNTS_WATERMARKED_SQL}) JOIN topics USING (topic)
+    WHERE sends_per_second > 0 AND sent > 0
+        AND minute_start <= (SELECT max({sql.SLOT_START}) + INTERVAL 10 SECOND FROM records)
 )
 SELECT topic || '-counts' AS topic, {sql.minute_key("minute_start")} AS minute_key,
     (sent IS NOT NULL)::BIGINT AS publications, coalesce(sent, 0) AS message_count,

@@ -4,15 +4,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamledger.functions.times import BATCH_SECONDS, MINUTE_SECONDS, SlidingWindow
 from streamledger.jobs.messages import backfill_sliding_counts
 from streamledger.jobs.results import fill_result_folders
 from streamledger.operators import counts
 from streamledger.queries import sql_terms as sql
 from streamledger.queries.inputs import COUNTING_GROUP, MIDNIGHT, Workspace
 from streamledger.sources.tables import read_table, table_source
-from streamledger.streaming.checkpointed import drain_to_table, sliding_count_stream
+from streamledger.streaming.checkpointed import CheckpointedCount
 from streamledger.streaming.consumer import Consumer
+from streamledger.streaming.records import Logic
 from streamledger.streaming.sliding import DistinctIdsJob, SlidingCountJob
+from streamledger.streaming.user_windows import UserWindowJob, repeated_payloads
 from streamledger.streaming.wall_clock import WallClockCountJob
 
 
@@ -118,30 +121,56 @@ def sliding_count_wall_clock_job(
     group: str = COUNTING_GROUP,
     ticks: int = 2,
 ) -> DataFrame:
-    """Run the sliding count live for some ticks of the clock, counting by the time of fetching.
+    """Run the sliding count live on the clock, counting by the time of fetching.
 
-    The first tick fetches the group's whole backlog, which then stays in the window for a minute.
+    It stops once it has caught up with the log and ``ticks`` have passed. It then writes the
+    folders of the remaining ticks, so that every fetched message is in six windows.
     """
     work = Workspace(spark, data_dir, output)
     job = WallClockCountJob(spark, work.results, work.consumer(group))
-    source = table_source(data_dir, "log_records", batch_bytes=None)
-    return job.run(source, ticks, work.checkpoint).lines()
+    return job.run(table_source(data_dir, "log_records"), ticks, work.checkpoint).finish().lines()
 
 
 def sliding_counts_checkpointed(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, wait_seconds: int = 60
+    spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Append the sliding counts of closed windows, using only Spark's state and checkpoint."""
+    """Keep the sliding counts of every message on a stream that recovers from its checkpoint."""
     work = Workspace(spark, data_dir, output)
-    records = table_source(data_dir, "log_records", batch_bytes=None).stream(spark)
-    windows = sliding_count_stream(records, wait_seconds)
-    return drain_to_table(windows, work.results, work.checkpoint)
+    job = CheckpointedCount.per_pane(spark, work.results)
+    panes = job.drain(table_source(data_dir, "log_records"), work.checkpoint).counts()
+    return counts.as_window_counts(counts.sum_panes(panes))
 
 
-SLIDING_COUNTS_CHECKPOINTED_SQL = f"""
-WITH {sql.MESSAGES}
-FROM {_window_counts_sql("messages")}
-WHERE window_end <= (SELECT max(arrived_at) - INTERVAL 60 SECOND FROM messages)
+SLIDING_COUNTS_CHECKPOINTED_SQL = SLIDING_COUNTS_BACKFILL_SQL
+
+
+def user_window_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    group: str = COUNTING_GROUP,
+    logic: Logic = repeated_payloads,
+    window_seconds: int = MINUTE_SECONDS,
+    batch_seconds: int = BATCH_SECONDS,
+) -> DataFrame:
+    """Run a user's logic on sliding windows of raw payloads; by default, find the repeated ones."""
+    work = Workspace(spark, data_dir, output)
+    window = SlidingWindow(window_seconds, batch_seconds)
+    job = UserWindowJob(spark, work.results, work.consumer(group), logic=logic, window=window)
+    work.drain(job)
+    return job.results()
+
+
+USER_WINDOW_JOB_SQL = f"""
+WITH {sql.RECORDS}, {sql.STORE},
+consumed AS MATERIALIZED (
+    SELECT arrived_at, {sql.decoded("record_value")} AS value_text
+    FROM {sql.backlog("records")} WHERE consumer_group = '{COUNTING_GROUP}'
+)
+SELECT window_end, value_text, count(*) AS copies
+FROM (SELECT {sql.WINDOW_ENDS} AS window_end, value_text FROM consumed)
+GROUP BY ALL HAVING copies > 1
 """
 
 

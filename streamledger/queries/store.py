@@ -184,7 +184,7 @@ def serve_store_requests(
     """Answer a stream of reads and writes, each from the state that the earlier ones left."""
     work = Workspace(spark, data_dir, output)
     job = StoreRequestJob(work.seeded_store())
-    work.drain(job, "store_requests", in_order=True)
+    work.drain(job, "store_requests", order="request_id")
     return job.answers()
 
 

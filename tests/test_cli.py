@@ -6,7 +6,7 @@ from streamledger.cli import JOBS, main
 from streamledger.operators.nodes import range_nodes
 from streamledger.queries.catalog import QUERIES
 from streamledger.sources.offset_store import OffsetStore
-from tests.builders import Inbox, message
+from tests.builders import START_MS, Inbox, message
 from tests.compare import rows
 
 
@@ -44,6 +44,16 @@ def test_following_a_log_commits_to_the_store(spark, tmp_path):
     ]
 
 
+def test_the_batch_interval_sets_the_slide_and_a_limit_cuts_batches(spark, tmp_path):
+    log = Inbox(tmp_path / "log").add([message(0, 0)], [message(1, 1)])
+    output = tmp_path / "output"
+    options = ["--window-seconds", "15", "--batch-seconds", "5", "--max-bytes", "1", "--drain"]
+    main(["follow", "sliding-counts", "--log", log.path, "--output", str(output), *options])
+    folders = sorted(folder.name for folder in output.glob("counts-*"))
+    assert folders == [f"counts-{START_MS + after}" for after in (5000, 10_000, 15_000)]
+    assert len(list(output.glob("panes/commit_id=*"))) == 2
+
+
 def test_a_store_needs_subscriptions(spark):
     with pytest.raises(SystemExit, match="--subscribe"):
         main(["follow", "minute-counts", "--log", "log", "--store", "store", "--output", "out"])

@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from streamledger.queries.catalog import QUERIES, statement_of
+from streamledger.sources import tables as table_sources
+from streamledger.sources.files import Files
 from tests.compare import assert_same, run_sql
 
 STATED = [name for name in QUERIES if statement_of(name)]
@@ -46,3 +48,13 @@ def test_only_estimates_and_the_wall_clock_lack_a_statement():
         "sliding_distinct_ids",
         "sliding_count_wall_clock_job",
     }
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [("minute_counts_watermarked", "log_records"), ("serve_store_requests", "store_requests")],
+)
+def test_a_large_table_is_fed_in_ordered_batches(spark, awkward_dir, monkeypatch, name, table):
+    size = Files(spark, awkward_dir).size(f"{awkward_dir}/{table}.parquet")
+    monkeypatch.setattr(table_sources, "BATCH_BYTES", size // 3 + 1)
+    assert_same(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, statement_of(name)))
