@@ -15,22 +15,22 @@ QUOTATION_MARKS = '"“”„«»‹›「」'
 TRIMMED = MASKS + "‘’‚¡¿…–—"
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum() and chr(c) not in MASKS + '"')
 # Digits and signs that are commonly written for a letter.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+LOOKALIKES = dict(zip("013457@$!", "oieastasi"))
 
 # Words that report or discuss speech, in English, German, French and Spanish.
-REPORTING = (
-    "said", "says", "wrote", "writes", "called", "quoted", "quote", "word", "term", "slur", "insult",
-    "sagte", "schrieb", "nannte", "zitat", "wort", "begriff",
-    "dit", "écrit", "traité", "citation", "mot", "terme",
-    "dijo", "escribió", "llamó", "palabra", "término",
-)
+REPORTING = """
+    said says wrote writes called quoted quote word term slur insult
+    sagte schrieb nannte zitat wort begriff
+    dit écrit traité citation mot terme
+    dijo escribió llamó palabra término
+""".split()
 # Words that address the reader, in the same languages.
-ADDRESSING = (
-    "you", "your", "yourself", "u", "ur",
-    "dich", "dir", "bist",
-    "tu", "toi", "vous",
-    "tú", "eres", "usted",
-)
+ADDRESSING = """
+    you your yourself u ur
+    dich dir bist
+    tu toi vous
+    tú eres usted
+""".split()
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class Passages:
         text = self.words.bounds.searchsorted(positions, "right") - 1
         first, end = self.words.bounds[text], self.words.bounds[text + 1]
 
-        def counted(cues: tuple[str, ...], reach: int) -> tuple[np.ndarray, ...]:
+        def counted(cues: list[str], reach: int) -> tuple[np.ndarray, ...]:
             """The cues before each position in its text, just before it and just after it."""
             is_cue = pc.is_in(self.vocabulary, pa.array(cues)).to_numpy(zero_copy_only=False)
             so_far = bounds_of(is_cue[self.words.codes])
@@ -68,11 +68,11 @@ class Passages:
             here = so_far[positions]
             return here - so_far[first], here - so_far[low], so_far[high] - so_far[positions + 1]
 
-        def nearby(cues: tuple[str, ...]) -> np.ndarray:
+        def nearby(cues: list[str]) -> np.ndarray:
             _, before, after = counted(cues, window.reach)
             return before + after > 0
 
-        marks, opening, closing = counted(('"',), window.quotation_reach)
+        marks, opening, closing = counted(['"'], window.quotation_reach)
         quoted = (marks % 2 == 1) & (opening > 0) & (closing > 0)
         addressed = nearby(ADDRESSING) & ~quoted
         reported = nearby(REPORTING) & ~addressed

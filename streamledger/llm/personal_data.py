@@ -45,8 +45,8 @@ def find_personal_data(
     """``(doc_id, spans)`` for each row of ``doc_id, text``; the spans are by kind, then start.
 
     Matches of the rules for ``email``, ``ip``, ``card`` and ``phone`` are always spans, and are the
-    seeds. ``seeds`` may add known identifiers ``kind, value``, also of other kinds. An instance that
-    is discovered in one place is reported wherever it occurs, with its confidence as the score.
+    seeds. ``seeds`` may add known identifiers ``kind, value``, also of other kinds. An instance
+    discovered in one place is reported wherever it occurs, with its confidence as the score.
 
     A null or empty text has no spans. Rows with a null or repeated id are reported one by one, and
     copies add nothing to a pattern's support. Other columns are ignored. If two kinds are equally
@@ -92,7 +92,7 @@ def bootstrap(
 ) -> DataFrame:
     """``(instance, kind, confidence)``, grown from seeds ``instance, kind`` over a graph's edges.
 
-    The edges are ``instance, pattern``. An instance keeps the kind with which it was first accepted,
+    The edges are ``instance, pattern``. An instance keeps the kind it was first accepted with,
     which holds back drift. Growth ends early when an iteration adds nothing.
     """
     edges = materialize(edges.distinct())
@@ -158,7 +158,7 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     mention_list = pa.list_(pa.struct({**fields, "patterns": pa.list_(pa.int64())}))
     for chunk in text_chunks(batches, 1 << 20):
         found = [list(_mentions_in(text)) if text else [] for text in chunk["text"].to_pylist()]
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "mentions": pa.array(found, mention_list)})
+        yield chunk.select(["doc_id"]).append_column("mentions", pa.array(found, mention_list))
 
 
 def _mentions_in(text: str) -> Iterator[tuple]:

@@ -53,10 +53,11 @@ def build_index(
 def indexed_texts(index: DataFrame) -> DataFrame:
     """``(segment, ordinal, id, n_words)`` for each text of an index."""
     starts, ordinal = F.col("positions"), F.col("ordinal")
+    n_words = (starts[ordinal + 1] - starts[ordinal]).alias("n_words")
     return (
         index.where(F.col("term") == BOUNDARIES)
         .select("segment", "positions", F.posexplode("ids").alias("ordinal", "id"))
-        .select("segment", "ordinal", "id", (starts[ordinal + 1] - starts[ordinal]).alias("n_words"))
+        .select("segment", "ordinal", "id", n_words)
     )
 
 

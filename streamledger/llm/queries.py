@@ -61,7 +61,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens, with a checksum."""
     pieces = token_pieces(
         read_table(spark, data_dir, "documents"),
@@ -96,7 +98,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal identifiers of every document, with counts and a digest of the rules' matches."""
+    """The personal data of every document, with counts and a digest of the rules' matches."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     return _span_report(found, personal_rules.KINDS)
 

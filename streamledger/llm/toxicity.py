@@ -24,8 +24,8 @@ from streamledger.llm.words import text_chunks, text_slices
 from streamledger.plans.scratch import materialize
 
 TERM_LETTERS = (3, 32)
-# A word becomes a term if at least this share of its documents is toxic, and if their log-likelihood
-# ratio against the overall share is at least this high.
+# A word becomes a term if at least this share of its documents is toxic, and if their
+# log-likelihood ratio against the overall share is at least this high.
 MIN_PRECISION = 0.6
 MIN_SIGNIFICANCE = 5.5
 # Before labels say otherwise, each edit keeps this share of a term's weight.
@@ -88,7 +88,8 @@ def fit_toxicity(
     terms = tuple(strengths)
     budgets = [sum(len(term) >= length for length in edit_lengths) for term in terms]
     weights = np.outer(list(strengths.values()), KEPT_PER_EDIT ** np.arange(len(edit_lengths) + 1))
-    model = ToxicityModel(terms, FuzzyLexicon(terms, budgets), weights, window, np.array(PRIOR_CURVE))
+    lexicon = FuzzyLexicon(terms, budgets)
+    model = ToxicityModel(terms, lexicon, weights, window, np.array(PRIOR_CURVE))
     if not (informative and terms):
         return model
     hits = materialize(_labelled_hits(examples, model))

@@ -40,8 +40,8 @@ def judge_urls(
 ) -> DataFrame:
     """Add to each row, from its ``url``, replacing any columns of these names or ``_shape``:
 
-    ``host, path``  the host, with A to Z lower-cased, and the path; empty if null or without ``://``
-    ``rule``        the longest rule that fits, or null; a tie goes to the longer host, then to block
+    ``host, path``  the host with A to Z lower-cased; both empty if the URL is null or lacks ``://``
+    ``rule``        the longest rule that fits, or null; ties go to the longer host, then to block
     ``template``    the URL's template in its host's tree
     ``purity``      the share of that template's labelled URLs that are bad, counting in
                     ``smoothing`` imagined URLs of which the share ``prior`` is bad

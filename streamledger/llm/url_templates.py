@@ -19,7 +19,8 @@ from streamledger.plans.folds import highest, lowest, total
 from streamledger.plans.joins import hash_salt, with_group_folds
 from streamledger.plans.scratch import materialize
 
-HEX_ID = r"(?i)(?<![a-z0-9])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)(?![a-z0-9])"
+UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+HEX_ID = f"(?i)(?<![a-z0-9])(?:{UUID}|[0-9a-f]{{16,}}+)(?![a-z0-9])"
 COUNTS = ("urls", "labelled", "bad")
 NODE = ["host", "template"]
 
@@ -74,7 +75,7 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
 
 
 def _grow(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each template by its branch at ``level``. Paths that ended above it stay as they are."""
+    """Extend each template by its branch at ``level``. Shorter paths stay as they are."""
     segment = F.try_element_at(F.split("shape", "/"), F.lit(level))
     growing = paths.where(segment.isNotNull()).withColumn("branch", segment)
     merged = _merge_similar(materialize(_generalise_variable(growing, settings)), settings)
@@ -106,7 +107,7 @@ def _merge_similar(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     # The two-proportion z-test, squared and multiplied out so that nothing is divided by zero.
     pool_labelled = F.col("pool_labelled").cast("double")
     share = F.try_divide("pool_bad", pool_labelled)
-    variance = share * (1 - share) * labelled * F.try_divide(pool_labelled - labelled, pool_labelled)
+    variance = share * (1 - share) * labelled * (1 - F.try_divide(labelled, pool_labelled))
     similar = comparable & ((bad - share * labelled) ** 2 <= settings.max_z**2 * variance)
     tested = _with_totals(materialize(branches), pool, "pool").withColumn("similar", similar)
 

@@ -27,7 +27,8 @@ def brute_force(texts: dict, items: list[tuple], size: int, slop: int) -> list[t
     for item_id, text in items:
         words = words_of(text)
         for start in range(max(len(words) - size + 1, bool(words))):
-            by_first_word.setdefault(words[start], []).append((item_id, words[start : start + size]))
+            window = words[start : start + size]
+            by_first_word.setdefault(window[0], []).append((item_id, window))
     found = []
     for doc_id, text in texts.items():
         words, hit, exact, near = words_of(text), set(), set(), set()
@@ -62,8 +63,8 @@ def test_a_tiny_vocabulary_over_many_segments(as_if_large, monkeypatch, size, sl
 def test_the_query_finds_the_passages_in_the_sample(spark, data_root):
     folder = data_root / "sf0.001"
     docs, items = (pq.read_table(folder / f"{name}.parquet") for name in ("documents", "benchmark"))
-    expected = []
-    for *counts, exact, near, hit in brute_force(dict(rows(docs, "doc_id", "text")), rows(items), 10, 2):
+    texts, expected = dict(rows(docs, "doc_id", "text")), []
+    for *counts, exact, near, hit in brute_force(texts, rows(items), 10, 2):
         digest = hashlib.sha256(",".join(sorted(map(str, exact))).encode()).hexdigest()
         expected.append((*counts, len(exact), digest, hit, len(near)))
     assert any(row[2] for row in expected)

@@ -90,7 +90,12 @@ def test_odd_ids_and_a_similarity_of_exactly_the_threshold(spark):
     eight = "a b c d e f g h"
     table = [(None, eight), (7, eight), (7, eight), (-2, eight[:-2]), (5, "x"), (5, "y"), (9, None)]
     docs = with_clashes(frame(spark, table, TEXTS), "component_id", "size", "row", "count")
-    assert rows(similarity_classes(docs)) == [(-2, 3, -2, 1), (5, 1, 5, 0), (7, 4, -2, 1), (9, 0, 9, 0)]
+    assert rows(similarity_classes(docs)) == [
+        (-2, 3, -2, 1),
+        (5, 1, 5, 0),
+        (7, 4, -2, 1),
+        (9, 0, 9, 0),
+    ]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows(kept, "doc_id", "text") == [(-2, eight[:-2]), (5, "y"), (9, None)]

@@ -19,14 +19,16 @@ LABELLED = "doc_id bigint, text string, lang string"
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
-    taught = [(n, prose(rng, 80, SYLLABLES[lang]), lang) for n, lang in enumerate(["aa", "bb"] * 20)]
+    languages = enumerate(["aa", "bb"] * 20)
+    taught = [(n, prose(rng, 80, SYLLABLES[lang]), lang) for n, lang in languages]
     odd = [(None, "kalo", "aa"), (50, None, "aa"), (51, "123", "digits"), (52, "qqq", None)]
     return fit_languages(with_clashes(frame(spark, taught + odd, LABELLED), "count", "word"))
 
 
 def test_held_out_documents_get_their_language(spark, data_root):
     folder = str(data_root / "sf0.01")
-    judged = document_languages(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
+    docs = read_table(spark, folder, "documents")
+    judged = document_languages(spark, folder).join(docs, "doc_id")
     held_out = records(judged.where("held_out"))
     assert len(held_out) > 200
     assert sum(row["lang_pred"] == row["lang"] for row in held_out) >= 0.99 * len(held_out)

@@ -49,9 +49,11 @@ def test_a_billion_pieces_of_one_length_fill_their_sequences():
 def test_sequences_give_back_every_document(as_if_large, name):
     rng = random.Random(4)
     texts = [prose(rng, rng.randint(0, 40)) for _ in range(80)] + ["the same"] * 40
-    texts += [None, "", " \n", prose(rng, 30_000), "x" * 3000, "It's 12\u00a0ΟΔΟΣ e\u0301 \u0301\x1c😀"]
+    texts += [None, "", " \n", prose(rng, 30_000), "x" * 3000]
+    texts += ["It's 12\u00a0ΟΔΟΣ e\u0301 \u0301\x1c😀"]
     texts += ["a<|endoftext|>b <|ENDOFTEXT|> \0"]
-    pieces = token_pieces(documents(as_if_large, texts), tokenizer_file(name), end_id=1, capacity=96)
+    docs = documents(as_if_large, texts)
+    pieces = token_pieces(docs, tokenizer_file(name), end_id=1, capacity=96)
     found = defaultdict(dict)
     for sequence in records(assemble_sequences(place_pieces(pieces, 96), 96, pad_id=7)):
         ids, used = np.frombuffer(sequence["ids"], TOKEN), sequence["n_tokens"]

@@ -53,7 +53,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tables):
     assert sorted(packed) == sorted(expected)
 
 
-def test_a_run_that_failed_resumes_after_its_last_complete_stage(spark, tables, tmp_path, monkeypatch):
+def test_a_failed_run_resumes_after_its_last_whole_stage(spark, tables, tmp_path, monkeypatch):
     *cleaning, packing = corpus_pipeline.STAGES
     failing = Mock(side_effect=ConnectionError)
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*cleaning, (packing[0], failing)])

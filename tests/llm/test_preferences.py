@@ -36,10 +36,11 @@ def test_prompt_and_completions_make_up_both_conversations(spark, part_turns):
         start, end = [("system", "be brief"), *turns(7)], turns(6)
         pairs.append((start + turns(2) + end, start + turns(2) + end))
     tables = (
-        [(n, number, *turn) for n, pair in enumerate(pairs) for number, turn in enumerate(pair[side])]
+        [(n, at, *turn) for n, pair in enumerate(pairs) for at, turn in enumerate(pair[side])]
         for side in (0, 1)
     )
-    found = preference_pairs(*(frame(spark, table, TURNS) for table in tables), part_turns=part_turns)
+    chosen, rejected = (frame(spark, table, TURNS) for table in tables)
+    found = preference_pairs(chosen, rejected, part_turns=part_turns)
     in_order = records(found.orderBy("conv_id", "part"))
     conversations = [list(parts) for _, parts in groupby(in_order, lambda row: row["conv_id"])]
     for pair, parts in zip(pairs, conversations, strict=True):
@@ -55,12 +56,13 @@ def test_prompt_and_completions_make_up_both_conversations(spark, part_turns):
 
 def test_odd_rows(spark):
     long_text = "z" * 2_000_000
-    shared = [(1, None, None, "hi"), (1, 0, "user", None), (2, 0, "user", "same"), (None, 0, "", "")]
-    chosen = [*shared, *shared, (1, 1, "assistant", "b"), (1, 1, "assistant", "a"), (3, 0, "user", "?")]
+    shared = [(1, None, None, "hi"), (1, 0, "user", None), (2, 0, "user", "same")]
+    tied = [(1, 1, "assistant", "b"), (1, 1, "assistant", "a")]
+    chosen = [*shared, *shared, *tied, (3, 0, "user", "?"), (None, 0, "", "")]
     rejected = [*shared, (1, 1, "assistant", long_text)]
-    tables = [with_clashes(frame(spark, side, TURNS), "part", "side") for side in (chosen, rejected)]
+    tables = [with_clashes(frame(spark, t, TURNS), "part", "side") for t in (chosen, rejected)]
     found = by_id(preference_pairs(*tables, template=PLAIN), "conv_id")
-    assert {key: (row["prompt"], row["chosen"], row["trainable"]) for key, row in found.items()} == {
+    assert {n: (row["prompt"], row["chosen"], row["trainable"]) for n, row in found.items()} == {
         1: ("<unknown>hi|<user>|", "<assistant>a|<assistant>b|", True),
         2: ("<user>same|", "", False),
         3: ("", "<user>?|", False),

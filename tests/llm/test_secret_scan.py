@@ -21,9 +21,10 @@ from tests.builders import frame
 from tests.compare import rows
 from tests.llm.samples import TEXTS, by_id, documents, with_clashes
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 # Each kind's pattern, the group whose length counts, and the least length.
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (ASSIGNMENT, 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -97,7 +98,8 @@ def test_the_query_reports_the_rules_matches_in_the_sample(spark, data_root):
 
 def test_odd_rows_and_redaction(spark, model):
     key_at_the_end = "the" * 100_000 + base64.b32encode(random.Random(1).randbytes(30)).decode()
-    table = [(None, f'😀 token = "{"ab12" * 8}" x'), (1, None), (2, ""), (2, ""), (3, key_at_the_end)]
+    assigned = f'😀 token = "{"ab12" * 8}" x'
+    table = [(None, assigned), (1, None), (2, ""), (2, ""), (3, key_at_the_end)]
     docs = with_clashes(frame(spark, table, TEXTS), "spans")
     masked = redact_secrets(docs, model)
     assert masked.columns == docs.columns

@@ -37,8 +37,9 @@ def test_the_query_applies_the_longest_rule_to_the_sample(spark, data_root, caps
 
 
 def test_odd_rows(spark):
-    urls = [None, "", "example.com/en/", "://", "x://COM/", "x://com", "x://telecom/", "x://É.net/es/"]
+    urls = [None, "", "example.com/en/", "://", "x://COM/", "x://com", "x://telecom/"]
     urls += ["x://a.www.example.com/en/?u=y://b.net/fr/", "x://a.net#/es/", "x://a.net:80/es/\n"]
+    urls += ["x://É.net/es/"]
     pages = [*enumerate(urls), *[(None, "x://a.org/" + "deep/" * 50_000)] * 2]
     table = with_clashes(frame(spark, pages, "page_id bigint, url string"), "host", "label", "bad")
     judged = judge_urls(table, URL_RULES, tree=TreeSettings(depth=2))
