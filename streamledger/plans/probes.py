@@ -8,7 +8,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 BROADCAST_SETTING = "spark.streamledger.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
@@ -41,10 +49,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     conf = rows.sparkSession.conf
     if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    sizes = [_value_bytes(F.col(field.name), field.dataType) for field in rows.schema.fields]
-    if any(size is None for size in sizes):
-        return False
-    row_bytes = sum(sizes, F.lit(8))
+    row_bytes = sum((_value_bytes(F.col(f.name), f.dataType) for f in rows.schema), F.lit(8))
     measured = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return measured <= int(conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
@@ -87,15 +92,18 @@ def text_literal(text: str) -> str:
     return f"string(X'{text.encode().hex()}')"
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column | None:
-    """About the room that a value takes in a row; None for a type that is not measured."""
-    word = F.lit(8).cast("long")
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a row."""
+    word, inner = F.lit(8).cast("long"), []
     if isinstance(kind, (StringType, BinaryType)):
-        return word + F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, AtomicType):
-        elements = F.aggregate(value, word, lambda n, x: n + _value_bytes(x, kind.elementType))
-        return word + F.coalesce(elements, F.lit(0))
-    return word if isinstance(kind, AtomicType) else None
+        inner = [F.octet_length(value)]
+    elif isinstance(kind, ArrayType):
+        inner = [F.aggregate(value, word, lambda n, x: n + _value_bytes(x, kind.elementType))]
+    elif isinstance(kind, StructType):
+        inner = [_value_bytes(value[field.name], field.dataType) for field in kind]
+    elif isinstance(kind, VariantType) or not isinstance(kind, AtomicType):
+        inner = [8 * F.octet_length(value.cast("string"))]
+    return sum((F.coalesce(size, F.lit(0)) for size in inner), word)
 
 
 def _listing(literals: DataFrame) -> list[str]:
