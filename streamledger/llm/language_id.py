@@ -52,7 +52,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn the ``max_languages`` commonest values of ``lang`` from ``doc_id, text, lang``.
 
-    About ``sample_documents`` of each language are drawn by their id. Rows with a null language
+    About ``sample_documents`` of each language are drawn by a hash. Rows with a null language
     or without letters teach nothing, and copies count once. The model holds at most
     ``dictionary_words`` words of 32 letters for each language, whatever the size of the corpus.
     """
@@ -62,7 +62,7 @@ def fit_languages(
     words = F.regexp_extract_all(F.lower("text"), F.lit(DICTIONARY_ENTRY), 0)
     lists = (
         labelled.join(F.broadcast(languages.limit(max_languages)), "lang")
-        .where(drawn(sample_documents / F.col("count"), "doc_id"))
+        .where(drawn(sample_documents / F.col("count"), "doc_id", "text"))
         .select("lang", "count", valid_text().alias("text"))
         .distinct()
         .select("lang", "count", F.explode(F.array_distinct(words)).alias("word"))

@@ -14,11 +14,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamledger.llm.corpus import valid_text
+from streamledger.llm.corpus import all_columns, valid_text
 from streamledger.llm.personal_rules import KINDS, TELLTALE, candidate_spans, rule_spans
-from streamledger.llm.spans import Span
+from streamledger.llm.spans import Span, with_markers
 from streamledger.llm.words import text_chunks
-from streamledger.plans.joins import Lookup, hash_salt
+from streamledger.plans.joins import Lookup, hash_salt, split_salt
 from streamledger.plans.scratch import materialize
 
 CONTEXT_CHARACTERS = 64
@@ -87,6 +87,28 @@ def find_personal_data(
     )
 
 
+def redact_personal_data(docs: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+    """Every row, with a marker such as ``[EMAIL]`` in place of each identifier in its ``text``.
+
+    A text without any is unchanged, also if it is null. Spans find their rows by a digest of the
+    text, so ids may be null or repeated.
+    """
+
+    @F.udf("string", useArrow=True)
+    def rewritten(text, spans):
+        return text and with_markers(text, (Span(s["kind"], s["start"], s["end"]) for s in spans))
+
+    keyed = docs.select(
+        F.sha2(valid_text(), 256).alias("doc_id"), F.struct(*all_columns(docs)).alias("row")
+    )
+    found = find_personal_data(keyed.select("doc_id", "row.text"), seeds)
+    spans = Lookup(materialize(found.where(F.size("spans") > 0).distinct()), ["doc_id"])
+    # Only the few texts with findings travel to Python again.
+    text = rewritten(F.when(F.col("spans").isNotNull(), valid_text("row.text")), "spans")
+    row = F.col("row").withField("text", F.coalesce(text, "row.text"))
+    return spans.join(keyed, "left", split_salt()).select(row.alias("row")).select("row.*")
+
+
 def bootstrap(
     edges: DataFrame, seeds: DataFrame, iterations: int, min_confidence: float
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Findings as lists of spans: ``(kind, start, end, score, by_rule)`` in code points of a text."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -22,25 +23,14 @@ def count_of(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long")
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with ``[KIND]`` for each span. Overlapping spans become one, named by the first.
-
-    A null text stays null, and a text without spans is unchanged.
-    """
-
-    @F.udf("string", useArrow=True)
-    def rewrite(original, found):
-        if original is None:
-            return None
-        pieces, done = [], 0
-        for span in sorted(found, key=lambda span: (span["start"], -span["end"])):
-            if span["start"] >= done:
-                pieces += [original[done : span["start"]], f"[{span['kind'].upper()}]"]
-            done = max(done, span["end"])
-        return "".join(pieces) + original[done:]
-
-    # Only the few texts with findings travel to Python.
-    return F.coalesce(rewrite(F.when(F.size(spans) > 0, F.make_valid_utf8(text)), spans), text)
+def with_markers(text: str, spans: Iterable[Span]) -> str:
+    """The text with ``[KIND]`` for each span. Overlapping spans become one, named by the first."""
+    pieces, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if start >= done:
+            pieces += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join(pieces) + text[done:]
 
 
 def outside(candidates: list[Span], taken: list[Span]) -> list[Span]:

@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from streamledger.llm.personal_data import find_personal_data
+from streamledger.llm.personal_data import find_personal_data, redact_personal_data
 from streamledger.llm.personal_rules import KINDS, candidate_spans, rule_spans
 from streamledger.llm.queries import personal_data_spans
-from streamledger.llm.spans import listed, redacted
+from streamledger.llm.spans import listed
 from tests.builders import frame
 from tests.compare import rows
 from tests.llm.samples import TEXTS, by_id, documents, prose, with_clashes
@@ -118,6 +118,7 @@ def test_odd_rows_and_redaction(spark):
         *[(None, "email:15:30,ip:2:11"), (1, ""), (2, ""), (2, "")],
         (3, "email:1000000:1000011"),
     ]
-    clean = found.where("doc_id IS NULL").select(redacted(F.lit(mixed), F.col("spans")))
-    assert rows(clean) == [("😀 [IP] or [EMAIL]",)]
+    clean = redact_personal_data(docs)
+    assert clean.columns == docs.columns
+    assert rows(clean, "doc_id", "text")[:4] == [(None, "😀 [IP] or [EMAIL]"), *table[1:4]]
     assert find_personal_data(docs.limit(0)).count() == 0
