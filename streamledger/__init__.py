@@ -9,4 +9,4 @@
 ``queries``    every job and report, ready to run on a folder of tables
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
