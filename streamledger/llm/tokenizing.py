@@ -15,7 +15,7 @@ from streamledger.llm.corpus import valid_text
 from streamledger.llm.words import split_words, text_chunks
 
 TOKEN = np.dtype("<u4")
-CACHED_WORDS = 1 << 20
+CACHE_BYTES = 64 << 20
 WORDS_PER_CALL = 256
 # Some ways in which a tokenizer can depend on the white space between words.
 SPACING_PROBE = "One two,  3 4\tfive\n\nsix's (seven) "
@@ -34,14 +34,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity:
     also if its ``doc_id`` is null or repeated. Other columns are ignored.
 
     The tokenizer's file is read here and sent to the executors. If it ignores the white space
-    between words, each task encodes a word only the first time it meets it.
+    between words, each worker encodes a word only the first time it meets it.
     """
-    definition = Tokenizer.from_file(tokenizer_path).to_str()
+    # A worker process unpacks a broadcast once, so its tasks share one encoder and its cache.
+    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(Tokenizer.from_file(tokenizer_path)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition)
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for chunk in text_chunks(batches):
-            ids, counts = encoder.encode(chunk["text"])
+            ids, counts = shared.value.encode(chunk["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             pieces = -(-counts // capacity)
             document = owners(pieces)
@@ -64,10 +66,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity:
 
 
 class _Encoder:
-    def __init__(self, definition: str) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         by_word = chain.from_iterable(map(self._ids_of, SPACING_PROBE.split()))
@@ -86,7 +86,7 @@ class _Encoder:
         return ids, np.diff(bounds_of(sizes)[words.bounds])
 
     def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
@@ -95,9 +95,12 @@ class _Encoder:
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words in the cache, to which the new ones are added."""
-        if len(self._words) > CACHED_WORDS:
+        if self._words.nbytes + self._sizes.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
-        entries = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Looking the cache up in the words builds the smaller of the two hash tables.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new_words = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new_words))
 
