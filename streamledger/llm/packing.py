@@ -113,7 +113,10 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         .where((within >= 0) & (F.col("rank") < F.col("end_rank")))
         .select("_piece", sequence.alias("sequence_id"), offset.alias("offset"))
     )
-    return pieces.join(broadcast_if_small(materialize(places)), "_piece").drop("_piece")
+    # Only the token ids are heavy enough to be worth sparing a shuffle.
+    heavy = "ids" in pieces.columns
+    places = broadcast_if_small(materialize(places)) if heavy else places.hint("merge")
+    return pieces.join(places, "_piece").drop("_piece")
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, *, pad_id: int = 0) -> DataFrame:
