@@ -30,6 +30,7 @@ from streamledger.llm.shingles import ordered_sets
 from streamledger.plans.components import connected_components
 from streamledger.plans.folds import lowest, total
 from streamledger.plans.joins import hash_salt, salted_join, with_group_folds
+from streamledger.plans.probes import EVERY_KEY
 from streamledger.plans.scratch import materialize
 
 # A short document takes this much room in a block, which bounds the documents in it too.
@@ -72,7 +73,7 @@ def similarity_classes(
 
     links = materialize(_link_summaries(sets, originals, least, block_tokens))
     components = connected_components(links, "doc_id", "root").toDF("original", "component")
-    link_counts = links.groupBy(F.col("doc_id").alias("original")).agg(F.sum("links").alias("links"))
+    link_counts = links.groupBy("doc_id").sum("links").toDF("original", "links")
     classes = materialize(
         sets.select(F.col("doc_id").alias("original"), "size")
         .join(components, "original", "left")
@@ -101,15 +102,16 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = 5, threshold: float =
 
 def _with_originals(texts: DataFrame) -> DataFrame:
     """Each id with the lowest id that has the same text, and the number of those ids."""
-    digests = texts.select(
-        "doc_id",
-        F.unhex(F.sha2("text", 256)).alias("digest"),
-        F.greatest(F.octet_length("text"), F.lit(LEAST_BYTES)).alias("bytes"),
+    digests = materialize(
+        texts.select(
+            "doc_id",
+            F.unhex(F.sha2("text", 256)).alias("digest"),
+            F.greatest(F.octet_length("text"), F.lit(LEAST_BYTES)).alias("bytes"),
+        )
     )
     folds = {"original": lowest(F.col("doc_id")), "copies": total(F.lit(1))}
-    return materialize(
-        with_group_folds(materialize(digests), ["digest"], folds, hash_salt("doc_id")).drop("digest")
-    )
+    members = with_group_folds(digests, ["digest"], folds, hash_salt("doc_id"), hot=EVERY_KEY)
+    return materialize(members.drop("digest"))
 
 
 def _link_summaries(
@@ -147,7 +149,8 @@ def _link_summaries(
 def _blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
     """Cut each family into as many blocks as its tokens fill."""
     room = {"room": total(F.greatest("size", F.lit(LEAST_TOKENS)))}
-    sized = with_group_folds(sets["doc_id", "size", "family"], ["family"], room, hash_salt("doc_id"))
+    members = sets.select("doc_id", "size", "family")
+    sized = with_group_folds(members, ["family"], room, hash_salt("doc_id"))
     part = F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.ceil(F.col("room") / block_tokens))
     return sized.select("doc_id", F.xxhash64("family", part).alias("block"))
 
