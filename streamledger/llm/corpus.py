@@ -1,12 +1,15 @@
 """Steps on tables of documents that several operators share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from streamledger.plans.joins import broadcast_if_small
 from streamledger.plans.scratch import materialize, new_folder
 
 HASH_RANGE = 1 << 40
+GROUPS_PER_TASK = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +35,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_evenly(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """Group by the int ``key``, from 0 below ``groups``, with equally many groups in each task.
+
+    Hashing a few large groups would give some tasks twice the work of others.
+    """
+    least = math.ceil(groups / GROUPS_PER_TASK)
+    tasks = min(groups, max(shuffle_partitions(rows.sparkSession), least))
+    return rows.repartitionById(tasks, key).groupBy(key)
+
+
 def stored(rows: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in the shared folder, and read it back.
 
@@ -49,7 +62,7 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Drop the rows without a ``doc_id``, and of those that share one all but the greatest."""
+    """Drop the rows without a ``doc_id``, and of those that share one keep the greatest text."""
     named = docs.where(F.col("doc_id").isNotNull())
     repeated = named.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
     if repeated.isEmpty():
@@ -57,7 +70,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     greatest = (
         named.join(broadcast_if_small(repeated), "doc_id", "left_semi")
         .groupBy("doc_id")
-        .agg(F.max(F.struct(*all_columns(docs))).alias("row"))
+        .agg(F.max_by(F.struct(*all_columns(docs)), valid_text()).alias("row"))
         .select("row.*")
     )
     return without_ids(named, repeated).union(greatest)

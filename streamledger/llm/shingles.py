@@ -3,7 +3,8 @@
 Counting shingles row by row would shuffle several times the corpus. Instead the documents are dealt
 into shards. A shard counts its own shingles and sends each counting bucket one packed list; the
 bucket answers with the totals of those that occur in more than one document. However common a
-shingle is, it appears once per shard in that exchange.
+shingle is, it appears once per shard in that exchange. The lists get shorter as the buckets grow
+in number, until at several terabytes each holds a single shingle.
 """
 
 import math
@@ -25,7 +26,7 @@ from streamledger.llm.arrays import (
     to_blobs,
     to_lists,
 )
-from streamledger.llm.corpus import shuffle_partitions
+from streamledger.llm.corpus import dealt_evenly
 from streamledger.llm.words import split_words, text_slices
 
 # A token is a shingle's hash below its frequency class, so sorted tokens are rarest first.
@@ -35,7 +36,7 @@ HASH_BITS = 57
 COUNTER_BITS = 32
 MAX_BUCKET_BITS = HASH_BITS - COUNTER_BITS
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-COUNTS = "shard bigint, bucket int, counters binary, counts binary"
+COUNTS = "shard int, bucket int, counters binary, counts binary"
 SETS = "doc_id bigint, size bigint, tokens array<bigint>, prefix_length int, family bigint"
 
 
@@ -52,7 +53,6 @@ def ordered_sets(
     A document whose prefix is all its own has no partner. Its ``tokens`` are left empty.
     """
     spark = texts.sparkSession
-    partitions = shuffle_partitions(spark)
     shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / shard_bytes))
     bucket_bits = min(MAX_BUCKET_BITS, (shards - 1).bit_length())
 
@@ -62,18 +62,11 @@ def ordered_sets(
     def order_shard(rows: pa.Table, totals: pa.Table) -> pa.Table:
         return _ordered_shard(rows, totals, words, bucket_bits, threshold)
 
-    sharded = texts.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"), "doc_id", "text"
-    ).repartition(partitions, "shard")
-    totals = (
-        sharded.groupBy("shard")
-        .applyInArrow(count_shard, COUNTS)
-        .repartition(partitions, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_shared_totals, COUNTS)
-        .repartition(partitions, "shard")
-    )
-    return sharded.groupBy("shard").cogroup(totals.groupBy("shard")).applyInArrow(order_shard, SETS)
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
+    sharded = dealt_evenly(texts.select(shard, "doc_id", "text"), "shard", shards)
+    counts = sharded.applyInArrow(count_shard, COUNTS)
+    totals = dealt_evenly(counts, "bucket", 1 << bucket_bits).applyInArrow(_shared_totals, COUNTS)
+    return sharded.cogroup(dealt_evenly(totals, "shard", shards)).applyInArrow(order_shard, SETS)
 
 
 def shingle_sets(texts: pa.ChunkedArray, words: int) -> Iterator[np.ndarray]:
