@@ -2,30 +2,19 @@
 
 1. Copies of a text are reduced to one representative, which remembers their number.
 2. Shingles are ordered rarest first. Two similar sets must share a token of their prefixes.
-3. Documents are put in blocks of bounded size, near copies together. A join on prefix tokens finds
-   the blocks in which each document may have a partner.
-4. A task takes such documents of two blocks, filters their pairs and verifies the rest. A pair
-   belongs to one pair of blocks, so it is verified once. Only each document's number of links and
-   its lowest linked id leave the task, so even a large group never becomes a table of all pairs.
-5. Those ids are merged into connected components.
+3. Documents with the same leading prefix token form a family, and are compared in its blocks.
+4. A join on all prefix tokens finds the pairs that remain. It leaves out those already connected,
+   so a huge group of near copies costs about as much as its size, not its square.
+5. The links are merged into connected components.
 """
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamledger.llm.corpus import (
-    one_row_per_id,
-    shuffle_partitions,
-    stored,
-    valid_text,
-    without_ids,
-)
-from streamledger.llm.set_filters import SetBlock, lowest_linked
+from streamledger.llm.block_pairs import OPEN_SIDE, links_in_families, remaining_links, with_parts
+from streamledger.llm.corpus import one_row_per_id, stored, valid_text, without_ids
 from streamledger.llm.shingles import ordered_sets
 from streamledger.plans.components import connected_components
 from streamledger.plans.folds import lowest, total
@@ -33,10 +22,10 @@ from streamledger.plans.joins import hash_salt, salted_join, with_group_folds
 from streamledger.plans.probes import EVERY_KEY
 from streamledger.plans.scratch import materialize
 
-# A short document takes this much room in a block, which bounds the documents in it too.
-LEAST_TOKENS = 512
-# The same for the text in a shard.
+# A short text takes this much room in a shard, which bounds the documents in it too.
 LEAST_BYTES = 64
+# The side of the documents that can only be the longer one of a similar pair.
+LONGER_SIDE = "longer"
 
 
 def similarity_classes(
@@ -44,6 +33,7 @@ def similarity_classes(
     *,
     words: int = 5,
     threshold: float = 0.75,
+    count_links: bool = True,
     shard_bytes: int = 4 << 20,
     block_tokens: int = 1 << 18,
 ) -> DataFrame:
@@ -53,7 +43,8 @@ def similarity_classes(
     distinct runs of ``words`` words, or all its words as one run if it has fewer. Two documents
     link if the Jaccard similarity of their sets is at least ``threshold``. ``n_links`` counts a
     document's links, copies included; ``component_id`` is the lowest id that links lead to.
-    Shingles are compared by 57-bit hashes.
+    Shingles are compared by 57-bit hashes. Counting links means visiting every one of them; without
+    ``count_links`` that column is left out, and so are the links within a known component.
 
     A null or blank text has an empty set and links with nothing. Rows with a null id take no
     part, and of rows that share an id the greatest text counts. Other columns are ignored, and an
@@ -71,23 +62,23 @@ def similarity_classes(
     text_bytes = originals.agg(F.sum("bytes")).first()[0] or 0
     sets = stored(ordered_sets(distinct_texts, text_bytes, words, least, shard_bytes), "shingles")
 
-    links = materialize(_link_summaries(sets, originals, least, block_tokens))
-    components = connected_components(links, "doc_id", "root").toDF("original", "component")
-    link_counts = links.groupBy("doc_id").sum("links").toDF("original", "links")
+    links = _links(sets, originals, least, block_tokens, count_links)
+    components = connected_components(links, "doc_id", "root").toDF("doc_id", "component")
     classes = materialize(
-        sets.select(F.col("doc_id").alias("original"), "size")
-        .join(components, "original", "left")
-        .join(link_counts, "original", "left")
+        sets.select("doc_id", "size")
+        .unionByName(components, allowMissingColumns=True)
+        .unionByName(links, allowMissingColumns=True)
+        .groupBy(F.col("doc_id").alias("original"))
+        .agg(F.max("size"), F.min("component"), F.coalesce(F.sum("links"), F.lit(0)))
+        .toDF("original", "n_shingles", "component", "links")
     )
-    has_words = F.col("size") > 0
+    has_words = F.col("n_shingles") > 0
     component = F.when(has_words, F.coalesce("component", "original")).otherwise(F.col("doc_id"))
-    n_links = F.when(has_words, F.coalesce("links", F.lit(0)) + F.col("copies") - 1).otherwise(0)
-    return salted_join(members, classes, ["original"], "inner", hash_salt("doc_id")).select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        n_links.alias("n_links"),
+    n_links = F.when(has_words, F.col("links") + F.col("copies") - 1).otherwise(0)
+    result = salted_join(members, classes, ["original"], "inner", hash_salt("doc_id")).select(
+        "doc_id", "n_shingles", component.alias("component_id"), n_links.alias("n_links")
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, *, words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -96,7 +87,7 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = 5, threshold: float =
     Texts without words all stay. Rows with a null id go, and one row of a repeated id stays.
     """
     docs = one_row_per_id(docs)
-    classes = similarity_classes(docs, words=words, threshold=threshold)
+    classes = similarity_classes(docs, words=words, threshold=threshold, count_links=False)
     return without_ids(docs, classes.where(F.col("doc_id") != F.col("component_id")))
 
 
@@ -114,58 +105,41 @@ def _with_originals(texts: DataFrame) -> DataFrame:
     return materialize(members.drop("digest"))
 
 
-def _link_summaries(
-    sets: DataFrame, originals: DataFrame, threshold: Fraction, block_tokens: int
+def _links(
+    sets: DataFrame, originals: DataFrame, threshold: Fraction, block_tokens: int, every_link: bool
 ) -> DataFrame:
-    """``(doc_id, root, links)`` for each document and pair of blocks in which it has links."""
+    """``(doc_id, root, links)``: enough to connect each class, and to count ``every_link``."""
     sets = sets.where(F.col("prefix_length") > 0)
-    blocks = materialize(_blocks(sets, block_tokens).join(originals["doc_id", "copies"], "doc_id"))
-    postings = materialize(
-        sets.select("doc_id", F.slice("tokens", 1, F.col("prefix_length")).alias("prefix")).join(
-            blocks, "doc_id"
-        )
-    ).select("doc_id", "copies", "block", F.explode("prefix").alias("token"))
-    blocks_of_tokens = postings.select("token", F.col("block").alias("partner")).distinct()
-    visits = (
-        salted_join(
-            postings, blocks_of_tokens, ["token"], "inner", hash_salt("block"), force_shuffle=True
-        )
-        .select("doc_id", "copies", "block", "partner")
-        .distinct()
-    )
-
-    def join_blocks(rows: pa.Table) -> pa.Table:
-        return _join_blocks(rows, threshold)
-
-    return (
-        visits.join(sets.drop("family").hint("merge"), "doc_id")
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .repartition(shuffle_partitions(sets.sparkSession), "low", "high")
-        .groupBy("low", "high")
-        .applyInArrow(join_blocks, "doc_id bigint, root bigint, links bigint")
+    # The shorter of two similar sets shares at least this much of itself. So texts that are mostly,
+    # but not nearly all, one common passage are never compared with each other.
+    share = 2 * threshold / (1 + threshold)
+    shared = F.size("tokens").cast("long")
+    can_be_shorter = shared * share.denominator >= F.col("size") * share.numerator
+    side = F.when(can_be_shorter, OPEN_SIDE).otherwise(LONGER_SIDE).alias("side")
+    members = sets.select("doc_id", "size", "family", side).join(
+        originals.select("doc_id", "copies"), "doc_id"
     )
-
-
-def _blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
-    """Cut each family into as many blocks as its tokens fill."""
-    room = {"room": total(F.greatest("size", F.lit(LEAST_TOKENS)))}
-    members = sets.select("doc_id", "size", "family")
-    sized = with_group_folds(members, ["family"], room, hash_salt("doc_id"))
-    part = F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.ceil(F.col("room") / block_tokens))
-    return sized.select("doc_id", F.xxhash64("family", part).alias("block"))
-
-
-def _join_blocks(rows: pa.Table, threshold: Fraction) -> pa.Table:
-    rows = rows.sort_by("block")
-    block, ids, copies = (rows[name].to_numpy() for name in ("block", "doc_id", "copies"))
-    sets = SetBlock(
-        pc.list_flatten(rows["tokens"]).to_numpy(),
-        pc.list_value_length(rows["tokens"]).to_numpy(),
-        rows["prefix_length"].to_numpy(),
-        rows["size"].to_numpy(),
+    is_open = F.col("side") == OPEN_SIDE
+    members = materialize(
+        with_parts(materialize(members), ["family", "side"], block_tokens)
+        .withColumn("first_part", F.when(is_open, F.col("part")))
+        .drop("part")
     )
-    left, right = (np.flatnonzero(block == rows[side][0].as_py()) for side in ("low", "high"))
-    x, y = sets.similar_pairs(left, right, threshold)
-    links = np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
-    summary = {"doc_id": ids, "root": lowest_linked(ids, x, y), "links": links.astype(np.int64)}
-    return pa.table({name: values[links > 0] for name, values in summary.items()})
+    found = materialize(links_in_families(sets, members.where(is_open), threshold))
+
+    if every_link:
+        block = F.xxhash64("family", "side", "first_part")
+        members = members.withColumn("known", block)
+    else:
+        stars = materialize(connected_components(found, "doc_id", "root").toDF("doc_id", "root"))
+        members, found = _with_components(members, stars, block_tokens), stars
+    more = materialize(remaining_links(sets, members, threshold, block_tokens))
+    return more.unionByName(found, allowMissingColumns=True)
+
+
+def _with_components(members: DataFrame, stars: DataFrame, block_tokens: int) -> DataFrame:
+    """Label documents by component, and make each one larger than a block a side of its own."""
+    labelled = members.join(stars, "doc_id", "left").withColumn("known", F.least("root", "doc_id"))
+    side = F.when(F.col("parts") > 1, F.col("known").cast("string")).otherwise(F.col("side"))
+    sized = with_parts(materialize(labelled), ["known"], block_tokens)
+    return materialize(sized.withColumn("side", side))

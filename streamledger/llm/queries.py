@@ -77,9 +77,11 @@ def packed_pieces(
     )
 
 
-def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class and number of links, at a similarity of 0.75 on five-word shingles."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+def near_duplicate_classes(
+    spark: SparkSession, data_dir: str, *, count_links: bool = False
+) -> DataFrame:
+    """Every document's class, at a similarity of 0.75 on five-word shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents"), count_links=count_links)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

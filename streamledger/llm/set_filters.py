@@ -30,11 +30,26 @@ class SetBlock:
         self._owners = owners(lengths)
         self._keys = self._owners * self._width + self._tokens
 
+    def joined_on_prefixes(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each pair ``x < y`` of two lists of sets whose prefixes meet, and how often."""
+        left_tokens, left_sets = self._prefixes(left)
+        right_tokens, right_sets = self._prefixes(right)
+        firsts = right_tokens.searchsorted(left_tokens)
+        partners = right_tokens.searchsorted(left_tokens, "right") - firsts
+        count = len(self._sizes)
+        common = np.zeros(count * count, np.int64)
+        for part in bounded_slices(partners, STEP):
+            cells = np.repeat(left_sets[part] * count, partners[part])
+            cells += right_sets[ranges(firsts[part], partners[part])]
+            common += np.bincount(cells, minlength=len(common))
+        x, y = np.divmod(np.flatnonzero(common), count)
+        x, y = x[x < y], y[x < y]
+        return x, y, common[x * count + y]
+
     def similar_pairs(
-        self, left: np.ndarray, right: np.ndarray, threshold: Fraction
+        self, x: np.ndarray, y: np.ndarray, common: np.ndarray, threshold: Fraction
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs ``x < y`` of set numbers, ``x`` in ``left`` and ``y`` in ``right``."""
-        x, y, common = self._joined_on_prefixes(left, right)
+        """Of some pairs from ``joined_on_prefixes``, those that reach the Jaccard threshold."""
         share = threshold / (1 + threshold)
         needed = -(-(self._sizes[x] + self._sizes[y]) * share.numerator // share.denominator)
         for bound in (self._length_bound, self._position_bound, self._suffix_bound):
@@ -49,22 +64,6 @@ class SetBlock:
         places = places[np.argsort(self._tokens[places])]
         return self._tokens[places], self._owners[places]
 
-    def _joined_on_prefixes(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each pair whose prefixes meet, once, with the number of tokens they share."""
-        left_tokens, left_sets = self._prefixes(left)
-        right_tokens, right_sets = self._prefixes(right)
-        firsts = right_tokens.searchsorted(left_tokens)
-        partners = right_tokens.searchsorted(left_tokens, "right") - firsts
-        count = len(self._sizes)
-        common = np.zeros(count * count, np.int64)
-        for part in bounded_slices(partners, STEP):
-            cells = np.repeat(left_sets[part] * count, partners[part])
-            cells += right_sets[ranges(firsts[part], partners[part])]
-            common += np.bincount(cells, minlength=len(common))
-        x, y = np.divmod(np.flatnonzero(common), count)
-        x, y = x[x < y], y[x < y]
-        return x, y, common[x * count + y]
-
     def _up_to(self, sets: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """How many tokens of each set are at most the given one."""
         return self._keys.searchsorted(sets * self._width + tokens, "right") - self._starts[sets]

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from streamledger.llm import block_pairs
 from streamledger.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from streamledger.llm.queries import near_duplicate_classes
 from streamledger.llm.set_filters import SetBlock
@@ -52,23 +53,47 @@ def tangled_corpus() -> list[str | None]:
     return texts
 
 
+@pytest.mark.parametrize("count_links", [True, False])
 @pytest.mark.parametrize("size, threshold", [(5, "0.75"), (2, "0.9")])
-def test_small_shards_and_blocks_lose_no_link(as_if_large, size, threshold):
+def test_small_shards_and_blocks_lose_no_link(as_if_large, size, threshold, count_links):
     texts = tangled_corpus()
     found = similarity_classes(
         documents(as_if_large, texts),
         words=size,
         threshold=float(threshold),
+        count_links=count_links,
         shard_bytes=5000,
-        block_tokens=8000,
+        block_tokens=3000,
     )
-    assert rows(found) == brute_force(dict(enumerate(texts)), size, Fraction(threshold))
+    expected = brute_force(dict(enumerate(texts)), size, Fraction(threshold))
+    assert rows(found) == [row if count_links else row[:3] for row in expected]
 
 
 def test_the_query_finds_the_classes_of_the_sample(spark, data_root):
     table = pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pylist()
     expected = brute_force({row["doc_id"]: row["text"] for row in table})
-    assert rows(near_duplicate_classes(spark, str(data_root / "sf0.001"))) == expected
+    folder = str(data_root / "sf0.001")
+    assert rows(near_duplicate_classes(spark, folder)) == [row[:3] for row in expected]
+    assert rows(near_duplicate_classes(spark, folder, count_links=True)) == expected
+
+
+def test_large_groups_cost_their_size_and_not_its_square(spark, monkeypatch):
+    rng = random.Random(4)
+    base, passage = prose(rng, 100), prose(rng, 84)
+    near_copies = [f"{base} {n}" for n in range(2000)]
+    mostly_the_passage = [f"{passage} {prose(rng, 20)}" for _ in range(2000)]
+    pairs, similar_pairs = spark.sparkContext.accumulator(0), SetBlock.similar_pairs
+
+    class CountingBlock(SetBlock):
+        def similar_pairs(self, x, *others):
+            pairs.add(len(x))
+            return similar_pairs(self, x, *others)
+
+    monkeypatch.setattr(block_pairs, "SetBlock", CountingBlock)
+    docs = documents(spark, near_copies + mostly_the_passage)
+    found = similarity_classes(docs, count_links=False, block_tokens=20 * block_pairs.LEAST_TOKENS)
+    assert rows(found, "component_id") == [(0,)] * 2000 + [(n,) for n in range(2000, 4000)]
+    assert 2000 <= pairs.value < 50 * 2000
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -81,7 +106,8 @@ def test_the_filters_keep_exactly_the_similar_pairs(sets, threshold):
     prefixes = sizes + (-sizes * threshold.numerator // threshold.denominator) + 1
     block = SetBlock(np.concatenate([sorted(tokens) for tokens in sets]), sizes, prefixes, sizes)
     everyone = np.arange(len(sets))
-    assert list(zip(*block.similar_pairs(everyone, everyone, threshold))) == [
+    candidates = block.joined_on_prefixes(everyone, everyone)
+    assert list(zip(*block.similar_pairs(*candidates, threshold))) == [
         (x, y) for x, y in combinations(everyone, 2) if is_similar(sets[x], sets[y], threshold)
     ]
 
