@@ -1,6 +1,6 @@
 """Joining a log's records to a table about its topics, partitions or offsets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,21 +25,27 @@ def word_salt() -> Column:
 
 
 def join_log(
-    records: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    records: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    parse: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> DataFrame:
     """Join without moving the log if ``table`` is measured small enough to broadcast.
 
     Otherwise the log is shuffled, with hot keys split by offset. Where a few offsets are hot by
     themselves, because of a flood of copies, the rows are spread regardless of their content.
-    One narrow scan of the log is enough to plan all that.
+    One narrow scan of the log is enough to plan all that. It reads no payloads even if the rows to
+    join are those of ``parse(records)``, which must keep their addresses and keys.
     """
     if fits_broadcast(table):
-        return records.join(F.broadcast(table), list(on), how)
+        return parse(records).join(F.broadcast(table), list(on), how)
     word_start = first_offset(word_of(F.col("log_offset")))
-    paged = records.withColumn("_word_start", word_start)
-    words = paged.groupBy(*dict.fromkeys([*on, *PARTITION]), "_word_start")
+    words = records.groupBy(*dict.fromkeys([*on, *PARTITION]), word_start.alias("_word_start"))
     census = materialize(words.agg(F.count("*").alias("_rows")))
     flooded = find_hot_keys(census, [*PARTITION, "_word_start"], weight="_rows")
     salt = F.when(~flooded.condition, offset_salt("_word_start"))
-    joined = salted_join(paged, table, on, how, salt, force_shuffle=True, census=census)
+    rows = parse(records).withColumn("_word_start", word_start)
+    joined = salted_join(rows, table, on, how, salt, force_shuffle=True, census=census)
     return joined.drop("_word_start")

@@ -3,6 +3,7 @@
 Each runs a job at once, and brings back one number or a short list.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -76,15 +77,23 @@ def scan_filter(wanted: DataFrame, column: str) -> Column:
     literals = _listing(values.select(F.concat(F.lit("string(X'"), F.hex(column), F.lit("')"))))
     if len(literals) <= LISTED_VALUES:
         return F.expr(_among(column, literals) if literals else "false")
-    runs = sorted_runs(values, [column], F.min(column), F.max(column))
+    runs = (extremes for (extremes,) in bounding_boxes(values))
     terms = (f"{column} BETWEEN {text_literal(low)} AND {text_literal(high)}" for low, high in runs)
     return F.expr(" OR ".join(terms))
 
 
-def sorted_runs(rows: DataFrame, order: Sequence[str], *aggregates: Column) -> list[tuple]:
-    """Cut the sorted rows into a few runs of similar length, and give the aggregates of each."""
-    runs = rows.repartitionByRange(FILTER_TERMS, *order).withColumn("_run", F.spark_partition_id())
-    return [tuple(run)[1:] for run in sorted(runs.groupBy("_run").agg(*aggregates).collect())]
+def bounding_boxes(rows: DataFrame) -> list[list[tuple]]:
+    """Cut sorted rows without nulls into a few runs, and give each column's extremes in each."""
+    listed = sorted(rows.take(LISTED_VALUES + 1))
+    if len(listed) <= LISTED_VALUES:
+        size = max(1, math.ceil(len(listed) / FILTER_TERMS))
+        runs = [listed[first : first + size] for first in range(0, len(listed), size)]
+    else:
+        corners = (F.struct(*map(extreme, rows.columns)) for extreme in (F.min, F.max))
+        ordered = rows.repartitionByRange(FILTER_TERMS, *rows.columns)
+        numbered = ordered.withColumn("_run", F.spark_partition_id())
+        runs = sorted(numbered.groupBy("_run").agg(*corners).drop("_run").collect())
+    return [[(min(values), max(values)) for values in zip(*run)] for run in runs]
 
 
 def text_literal(text: str) -> str:

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamledger.plans.probes import FILTER_TERMS, sorted_runs, text_literal
-from streamledger.schemas import PARTITION
+from streamledger.plans.probes import FILTER_TERMS, bounding_boxes, text_literal
+from streamledger.schemas import PARTITION, RANGE
 
 
 def from_starts_filter(starts: DataFrame, topics: DataFrame) -> Column:
@@ -26,10 +26,11 @@ def from_starts_filter(starts: DataFrame, topics: DataFrame) -> Column:
         for topic, partition_no, start in highest[:FILTER_TERMS]
     ]
     if len(highest) > FILTER_TERMS:
+        runs = bounding_boxes(_topic_floors(starts, topics))
         terms += [
             f"log_offset >= {start} OR partition_no NOT BETWEEN 0 AND {covered - 1}"
             f" OR topic NOT BETWEEN {text_literal(first)} AND {text_literal(last)}"
-            for first, last, covered, start in _topic_runs(starts, topics)
+            for (first, last), (covered, _), (start, _) in runs
             if covered
         ]
     return F.expr(" AND ".join(f"({term})" for term in terms) or "true")
@@ -38,14 +39,11 @@ def from_starts_filter(starts: DataFrame, topics: DataFrame) -> Column:
 def in_ranges_filter(ranges: DataFrame) -> Column:
     """For reading offset ranges: a few boxes around them, one for each if they are few."""
     valid = ranges.dropna(subset=PARTITION).where(F.col("from_offset") < F.col("until_offset"))
-    extents = [extreme(name) for name in PARTITION for extreme in (F.min, F.max)]
-    boxes = sorted_runs(
-        valid, [*PARTITION, "from_offset"], *extents, F.min("from_offset"), F.max("until_offset")
-    )
+    boxes = bounding_boxes(valid.select(*PARTITION, *RANGE))
     terms = (
         f"log_offset >= {start} AND log_offset < {end} AND partition_no BETWEEN {low} AND {high}"
         f" AND topic BETWEEN {text_literal(first)} AND {text_literal(last)}"
-        for first, last, low, high, start, end in boxes
+        for (first, last), (low, high), (start, _), (_, end) in boxes
     )
     return F.expr(" OR ".join(terms) or "false")
 
@@ -67,16 +65,13 @@ def overlaps(first: str, last: str, spans: Sequence[tuple[int, int]]) -> Column:
     return F.expr(" OR ".join(terms) or "false")
 
 
-def _topic_runs(starts: DataFrame, topics: DataFrame) -> list[tuple]:
-    """The first and last topic, how many partitions from 0 all have a start, and the lowest one."""
+def _topic_floors(starts: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each topic, how many of its partitions from 0 on all have a start, and the lowest start."""
     count = F.count("partition_no")
     gapless = (F.min("partition_no") == 0) & (F.max("partition_no") == count - 1)
-    covered = F.when(gapless, count).otherwise(0)
-    floors = (
+    return (
         starts.unionByName(topics.select("topic").dropna(), allowMissingColumns=True)
         .groupBy("topic")
-        .agg(covered.alias("covered"), F.min("start_offset").alias("low"))
-    )
-    return sorted_runs(
-        floors, ["topic"], F.min("topic"), F.max("topic"), F.min("covered"), F.min("low")
+        .agg(F.when(gapless, count).otherwise(0), F.coalesce(F.min("start_offset"), F.lit(0)))
+        .toDF("topic", "covered", "start_offset")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.plans.folds import highest, total
+from streamledger.plans.joins import Lookup, hash_salt
 from streamledger.plans.log_joins import join_log
 from streamledger.plans.probes import find_hot_keys, fits_broadcast
 from streamledger.plans.running import with_running
@@ -38,7 +39,7 @@ def holds(offset: Column) -> Column:
 
 def join_records(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """Pair each row of the log with the ranges of its partition that hold it."""
-    return _pair(records, _touched_blocks(records, ranges))
+    return _inside(join_log(_with_block(records), _touched_blocks(records, ranges), _BLOCK))
 
 
 def join_parsed_records(
@@ -53,7 +54,9 @@ def join_parsed_records(
     blocks = touched.select(*_BLOCK).distinct()
     if fits_broadcast(blocks):
         records = _with_block(records).join(F.broadcast(blocks), _BLOCK, "left_semi").drop("_block")
-    return _pair(parse(records), touched)
+    return _inside(
+        join_log(_with_block(records), touched, _BLOCK, parse=lambda raw: _with_block(parse(raw)))
+    )
 
 
 def coverage(ranges: DataFrame, keys: Sequence[str], weight: Column, name: str) -> DataFrame:
@@ -115,8 +118,7 @@ def _with_block(records: DataFrame) -> DataFrame:
     return records.withColumn("_block", F.shiftright("log_offset", BLOCK_BITS))
 
 
-def _pair(records: DataFrame, touched: DataFrame) -> DataFrame:
-    near = join_log(_with_block(records), touched, _BLOCK)
+def _inside(near: DataFrame) -> DataFrame:
     return near.where(holds(F.col("log_offset"))).drop("_block")
 
 
@@ -142,10 +144,11 @@ def _touched_blocks(records: DataFrame, ranges: DataFrame) -> DataFrame:
     ).otherwise(F.array(any_segment))
     low = F.greatest("_low", F.shiftright(first, BLOCK_BITS))
     high = F.least("_high", F.shiftright(last, BLOCK_BITS))
+    named = non_empty(ranges).withColumn("_segment", F.explode(named_segments))
+    few = fits_broadcast(named)
     clipped = (
-        non_empty(ranges)
-        .withColumn("_segment", F.explode(named_segments))
-        .join(segments, [*PARTITION, "_segment"])
+        Lookup(named, [*PARTITION, "_segment"], few)
+        .join(spread(segments) if few else materialize(segments), "inner", hash_salt("_low"))
         .where(low <= high)
     )
     blocks = F.explode(F.sequence(low, high)).alias("_block")

@@ -10,7 +10,7 @@ from streamledger.plans.probes import EVERY_KEY, HotKeys, find_hot_keys
 
 # Block sizes, as powers of two, from the finest level up.
 COUNTER_BLOCKS = (14, 24)
-MICROSECOND_BLOCKS = (20, 22)
+MICROSECOND_BLOCKS = (14, 14, 14)
 
 
 def with_running(
