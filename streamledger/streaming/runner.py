@@ -29,6 +29,7 @@ class StreamJob(ABC):
         self.spark = ledger.spark
         self.draining = False
         self._failure: Exception | None = None
+        self._idle_failure: Exception | None = None
         self._turn = threading.Lock()
 
     def open(self, source: Source) -> DataFrame:
@@ -86,8 +87,8 @@ class StreamJob(ABC):
         finally:
             query.stop()
         with self._turn:
-            if self._failure:
-                raise self._failure
+            if self._idle_failure:
+                raise self._idle_failure
 
     def _step(self, action: Callable, argument: object) -> None:
         with self._turn:
@@ -105,9 +106,9 @@ class StreamJob(ABC):
                 try:
                     # The source was last found empty up to one batch interval ago.
                     self._step(self.settle, int((time.time() - batch_seconds) * 1000))
-                except Exception:
+                except Exception as failure:
+                    self._idle_failure = failure
                     query.stop()
-                    raise
             with suppress(StreamingQueryException):
                 query.awaitTermination(pause)
 
@@ -115,7 +116,7 @@ class StreamJob(ABC):
         def process(batch: DataFrame, _batch_id: int) -> None:
             self._step(self.process, batch)
 
-        self._failure = None
+        self._failure = self._idle_failure = None
         writer = self.open(source).writeStream.foreachBatch(process)
         location = self.checkpoint_under(checkpoint or new_folder(self.spark, "stream"))
         return writer.option("checkpointLocation", location)
