@@ -14,10 +14,10 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from streamledger.llm.corpus import shuffle_partitions
+from streamledger.llm.corpus import dealt_evenly
 from streamledger.plans.scratch import materialize
 
 Metric = Literal["inner_product", "euclidean"]
@@ -59,23 +59,19 @@ def top_k(
         math.ceil(spark.sparkContext.defaultParallelism / query_blocks),
     )
 
-    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        return (
-            rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-            .repartition(shuffle_partitions(spark), "query_block", "candidate_block")
-            .groupBy("query_block", "candidate_block")
-        )
+    def tiled(rows: DataFrame, blocks: int, step: int, partners: int, stride: int) -> GroupedData:
+        """Tiles are numbered row by row, with a row for each block of queries."""
+        first = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int") * step
+        tiles = F.sequence(first, first + (partners - 1) * stride, F.lit(stride))
+        return dealt_evenly(rows.withColumn("tile", F.explode(tiles)), "tile", blocks * partners)
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         return _search_tile(query_rows, candidate_rows, k, metric, skip_own_id)
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        tiled(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
-        .cogroup(
-            tiled(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-        )
+        tiled(queries, query_blocks, candidate_blocks, candidate_blocks, 1)
+        .cogroup(tiled(candidates, candidate_blocks, 1, query_blocks, candidate_blocks))
         .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
