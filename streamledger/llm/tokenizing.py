@@ -36,14 +36,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity:
     The tokenizer's file is read here and sent to the executors. If it ignores the white space
     between words, each worker encodes a word only the first time it meets it.
     """
-    # A worker process unpacks a broadcast once, so its tasks share one encoder and its cache.
-    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(Tokenizer.from_file(tokenizer_path)))
+    # A worker process unpacks a broadcast once, so its tasks can keep one encoder and cache in it.
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_path)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["tokenizer"])
         for chunk in text_chunks(batches):
-            ids, counts = shared.value.encode(chunk["text"])
+            ids, counts = shared.value["encoder"].encode(chunk["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             pieces = -(-counts // capacity)
             document = owners(pieces)

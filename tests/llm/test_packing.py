@@ -1,8 +1,10 @@
 """Packed sequences give back every document's ids, and waste little room."""
 
+import pickle
 import random
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -90,3 +92,10 @@ def test_odd_rows_are_packed_as_often_as_they_occur(spark):
     assert rows(assemble_sequences(place_pieces(pieces.limit(0), 4), 4)) == []
     with pytest.raises(ValueError, match="from 1 to 1"):
         place_pieces(pieces, 1)
+
+
+def test_executors_can_unpack_the_broadcast_without_this_package(spark):
+    with patch.object(spark.sparkContext, "broadcast") as broadcast:
+        broadcast.return_value = None
+        token_pieces(documents(spark, []), tokenizer_file(TOKENIZER), end_id=1, capacity=4)
+    assert b"streamledger" not in pickle.dumps(broadcast.call_args.args)
