@@ -1,11 +1,12 @@
 """Each operator with its production settings, as a function of a session and a folder of tables."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamledger.llm import personal_rules, secret_rules
+from streamledger.llm import personal_rules, secret_rules, url_filter
 from streamledger.llm.corpus import fold_of, read_table
 from streamledger.llm.decontamination import contamination
 from streamledger.llm.jaccard_join import similarity_classes
@@ -25,6 +26,7 @@ from streamledger.plans.joins import broadcast_if_small
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 2048
+JUNK_SHARE = 0.08
 URL_RULES = (
     Rule("allow", "com", "/"),
     Rule("block", "example.com", "/en/"),
@@ -52,6 +54,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.withColumn("score", F.col("score").try_cast("long"))
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS steps
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+)
+SELECT query.vec_id AS query_id,
+    row_number() OVER (
+        PARTITION BY query.vec_id
+        ORDER BY list_inner_product(query.steps, other.steps) DESC, other.vec_id
+    )::INT AS rank,
+    other.vec_id, list_inner_product(query.steps, other.steps)::BIGINT AS score
+FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
+WHERE query.vec_id % 20 = 0
+QUALIFY rank <= 20
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold_of(4).eqNullSafe(2))
@@ -84,16 +103,48 @@ def near_duplicate_classes(
     return similarity_classes(read_table(spark, data_dir, "documents"), count_links=count_links)
 
 
+NEAR_DUPLICATE_CLASSES_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^ \t-\r]+'
+    ) AS words
+    FROM documents
+),
+shingles AS (
+    SELECT doc_id, shingle, count(*) OVER (PARTITION BY doc_id) AS size FROM (
+        SELECT DISTINCT doc_id, unnest(list_transform(
+            range(greatest(len(words) - 4, 1)), lambda n: array_to_string(words[n + 1:n + 5], ' ')
+        )) AS shingle
+        FROM split WHERE len(words) > 0
+    )
+),
+links AS MATERIALIZED (
+    SELECT one.doc_id, other.doc_id AS partner
+    FROM shingles AS one JOIN shingles AS other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION
+    SELECT partner, origin FROM reached JOIN links USING (doc_id) WHERE origin < partner
+)
+SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(origin) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM shingles) USING (doc_id)
+GROUP BY doc_id
+"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats ten-word windows of the benchmark."""
     index = build_index(read_table(spark, data_dir, "documents"), "doc_id")
-    listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return contamination(index, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(listed, 256).alias("items_sha256"),
+        F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
         F.size("near_item_ids").cast("long").alias("n_near_items"),
     )
@@ -113,9 +164,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow each page, by the rules and by the templates that they label."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, URL_RULES).drop("url")
+    """Whether to allow each page: by the rules, or else by whether its template serves junk.
+
+    A fetched page is labelled as junk if too much of its text is signs and symbols.
+    """
+    text = F.regexp_replace("html", "<[^<>]*+>", "")
+    signs = F.regexp_replace(text, r"[\p{L}\p{M}\p{N}\s.,]+", "")
+    junk = F.try_divide(F.length(signs), F.length(text)) > JUNK_SHARE
+    judged = judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, label=junk)
+    return judged.select("page_id", *url_filter.RESULT)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

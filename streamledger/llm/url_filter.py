@@ -38,7 +38,7 @@ def judge_urls(
     max_purity: float = 0.8,
     tree: TreeSettings = TreeSettings(),
 ) -> DataFrame:
-    """Add to each row, from its ``url``, replacing any columns of these names or ``_shape``:
+    """Add to each row, from its ``url``, replacing any columns of these names:
 
     ``host, path``  the host with A to Z lower-cased; both empty if the URL is null or lacks ``://``
     ``rule``        the longest rule that fits, or null; ties go to the longer host, then to block
@@ -50,6 +50,7 @@ def judge_urls(
     ``label`` is true for a page known to be bad, false for a good one and null otherwise. A page
     without a label is labelled by its rule, if it has one. A template without labels has the prior
     as its purity. Repeated rows each count and are each judged; an empty table gives no rows.
+    Columns named ``_shape`` or ``_salt`` are dropped.
     """
     url = F.coalesce("url", F.lit(""))
     host = F.translate(
@@ -73,7 +74,7 @@ def judge_urls(
         "host", F.col("shape").alias("_shape"), "template", purity.alias("purity")
     )
 
-    parsed = pages.drop(*RESULT, "_shape").withColumns(parts)
+    parsed = pages.drop(*RESULT, "_shape", "_salt").withColumns(parts)
     learned = F.when(F.col("purity") > max_purity, "block").otherwise("allow")
     return (
         Lookup(materialize(purities), ["host", "_shape"])
