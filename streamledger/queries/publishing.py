@@ -117,6 +117,7 @@ def end_to_end_acceptance(
     work = Workspace(spark, data_dir, output)
     sent = FileSource(f"{work.results}-sent")
     job = FinalCountPublishJob(spark, work.results, send=sent.write)
+    # The topics must exist even if nothing is ever sent.
     sent.write(job.published().limit(0))
     work.drain(job, order=SLOT_ORDER)
     job.finish()

@@ -56,7 +56,8 @@ def read_job_lines(spark: SparkSession, job_folder: str) -> DataFrame:
     """``batch_ms`` and ``line_text`` of the folders that this module has written for one job."""
     folders = result_folder(job_folder, "*")
     paths = [folders] if Files(spark, job_folder).matches_any(folders) else []
-    batch_ms = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]+\z", 1).cast("long")
+    pattern = rf"/{FOLDER_PREFIX}(-?\d+)/[^/]+\z"
+    batch_ms = F.regexp_extract("_metadata.file_path", pattern, 1).cast("long")
     return spark.read.text(paths).select(
         batch_ms.alias("batch_ms"), F.col("value").alias("line_text")
     )

@@ -49,9 +49,9 @@ class WatermarkedMinuteCountJob(LogJob):
     future closes nothing. Arrival time is cut into *slots* of ten seconds. A message is late if
     the progress of its topic in earlier slots has already closed its minute.
 
-    The log should come in arrival order from one micro-batch to the next. If it does not, more
-    messages count as late, but none is lost and a closed minute still never changes. The wait
-    must stay the same for an output.
+    The log should come in arrival order from one micro-batch to the next, and a slot should be
+    whole once the clock has passed it. If not, more messages count as late, but none is lost and a
+    closed minute still never changes. The wait must stay the same for an output.
     """
 
     columns = ("minute_key", "slot", "progress", "message")
