@@ -41,7 +41,8 @@ class SlidingCountJob(WholeWindowJob):
         counts = rows.groupBy("batch_ms", "message_timestamp").agg(
             F.sum("message_count").alias("message_count")
         )
-        write_result_folders(as_result_lines(counts), self.output, revise=True)
+        lines = as_result_lines(counts)
+        commit.require(lambda: write_result_folders(lines, self.output, revise=True))
 
 
 def _unite_sketches(panes: DataFrame, key: str = "pane_ms") -> DataFrame:

@@ -48,6 +48,13 @@ def test_one_failed_write_hides_all_others(spark, ledger):
     assert len(ledger.unused_folders(LEFT)) == 1
 
 
+def test_a_failed_side_action_hides_the_writes(spark, ledger):
+    with pytest.raises(ZeroDivisionError), ledger.commit() as commit:
+        commit.require(lambda: 1 / 0)
+        commit.append(LEFT, spark.range(3))
+    assert rows(ledger.read(LEFT)) == []
+
+
 def test_of_two_overlapping_commits_the_second_fails(spark, ledger):
     with pytest.raises(ConcurrentCommitError), ledger.commit() as commit:
         commit.replace(LEFT, spark.range(1, 2))
