@@ -96,7 +96,9 @@ def test_only_measured_small_tables_are_broadcast(spark):
     assert probes.fits_broadcast(session.range(10))
     assert not probes.fits_broadcast(session.range(100))
     assert not probes.fits_broadcast(session.range(1).select(F.repeat(F.lit("x"), 1000).alias("s")))
-    assert not probes.fits_broadcast(session.range(1).select(F.array("id")))
+    assert probes.fits_broadcast(session.range(1).selectExpr("array(struct(id)) AS small"))
+    for large in ("sequence(1, 200)", "array(struct(repeat('x', 1000)))", "map(1, space(1000))"):
+        assert not probes.fits_broadcast(session.range(1).selectExpr(f"{large} AS large"))
 
 
 def test_a_scan_filter_never_removes_a_wanted_value(spark, monkeypatch):
@@ -105,7 +107,7 @@ def test_a_scan_filter_never_removes_a_wanted_value(spark, monkeypatch):
     assert rows(names.where(probes.scan_filter(wanted, "name"))) == [("",), ("\\",), ("it's",)]
     assert names.where(probes.scan_filter(wanted.limit(0), "name")).isEmpty()
     monkeypatch.setattr(probes, "LISTED_VALUES", 2)
-    assert names.where(probes.scan_filter(wanted, "name")).count() == 5
+    assert rows(names.where(probes.scan_filter(wanted, "name"))) == [("",), ("\\",), ("it's",)]
 
 
 def test_runs_of_integers_cross_chunks_and_may_be_empty(spark):
