@@ -18,7 +18,9 @@ TOKEN = np.dtype("<u4")
 CACHE_BYTES = 64 << 20
 WORDS_PER_CALL = 256
 # Some ways in which a tokenizer can depend on the white space between words.
-SPACING_PROBE = "One two,  3 4\tfive\n\nsix's (seven) "
+SPACING_PROBE = "One two,  3 4\tfive\n\nsix's \x01 (seven) "
+# A word that texts seldom hold. Its id shows where a word ends when many are encoded as one text.
+DIVIDER = "\x01"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -75,30 +77,45 @@ class _Encoder:
         self._tokenizer.no_padding()
         by_word = chain.from_iterable(map(self._ids_of, SPACING_PROBE.split()))
         self._ignores_spacing = list(by_word) == self._ids_of(SPACING_PROBE)
+        self._divider_ids = self._ids_of(DIVIDER)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the number of them in each text."""
         if not self._ignores_spacing:
-            each = [np.array(self._ids_of(text.as_py()), TOKEN) for text in texts]
-            return np.concatenate(each), np.array([len(ids) for ids in each])
+            return self._one_by_one(texts.to_pylist())
         words = split_words(texts, lower=False)
         entries = self._entries(words.vocabulary)[words.codes]
-        sizes = self._sizes[entries]
-        ids = self._ids[ranges(bounds_of(self._sizes)[entries], sizes)]
+        starts = self._bounds[entries]
+        sizes = self._bounds[1:][entries] - starts
+        ids = self._ids[ranges(starts, sizes)].astype(TOKEN)
         return ids, np.diff(bounds_of(sizes)[words.bounds])
 
     def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        each = [np.array(self._ids_of(text), TOKEN) for text in texts]
+        return np.concatenate(each), np.array([len(ids) for ids in each])
+
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """What ``_one_by_one`` gives, in one call unless a word has the divider's id."""
+        if len(self._divider_ids) == 1:
+            ids = np.array(self._ids_of(f" {DIVIDER} ".join([*words, ""])), TOKEN)
+            ends = np.flatnonzero(ids == self._divider_ids[0])
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return self._one_by_one(words)
 
     def _forget(self) -> None:
+        """Empty the cache, whose ids are only as wide as the largest of them needs."""
         self._words = pa.array([], pa.string())
-        self._sizes = np.zeros(0, np.int64)
-        self._ids = np.zeros(0, TOKEN)
+        self._bounds = np.zeros(1, np.uint32)
+        self._ids = np.zeros(0, np.uint8)
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words in the cache, to which the new ones are added."""
-        if self._words.nbytes + self._sizes.nbytes + self._ids.nbytes > CACHE_BYTES:
+        if self._words.nbytes + self._bounds.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
         # Looking the cache up in the words builds the smaller of the two hash tables.
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
@@ -107,13 +124,12 @@ class _Encoder:
         new_words = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new_words))
 
-        sizes, ids = [self._sizes], [self._ids]
-        spelled = new_words.to_numpy(zero_copy_only=False).tolist()
-        for first in range(0, len(spelled), WORDS_PER_CALL):
-            some = spelled[first : first + WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-            ids.append(np.array(encoded.ids, TOKEN))
+        all_ids, all_bounds = [self._ids], [self._bounds]
+        for first in range(0, len(new_words), WORDS_PER_CALL):
+            some = new_words[first : first + WORDS_PER_CALL]
+            ids, sizes = self._together(some.to_numpy(zero_copy_only=False).tolist())
+            all_ids.append(ids.astype(np.min_scalar_type(ids.max(initial=0))))
+            all_bounds.append(all_bounds[-1][-1] + np.cumsum(sizes, dtype=np.uint32))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._sizes, self._ids = np.concatenate(sizes), np.concatenate(ids)
+        self._bounds, self._ids = np.concatenate(all_bounds), np.concatenate(all_ids)
         return entries

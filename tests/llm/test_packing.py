@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from streamledger.llm.packing import assemble_sequences, place_pieces, shortest_pack_first
 from streamledger.llm.queries import TOKENIZER, packed_pieces
-from streamledger.llm.tokenizing import TOKEN, token_pieces, tokenizer_file
+from streamledger.llm.tokenizing import DIVIDER, TOKEN, token_pieces, tokenizer_file
 from tests.builders import frame
 from tests.compare import rows
 from tests.llm.samples import TEXTS, documents, prose, records, with_clashes
@@ -67,6 +67,19 @@ def test_sequences_give_back_every_document(as_if_large, name):
     assert [list(ids) for ids in rebuilt] == encoded(name, texts)
 
 
+@pytest.mark.parametrize("rare_parts", [[], [DIVIDER, f" {DIVIDER} "]])
+def test_words_encoded_together_keep_their_own_ids(spark, rare_parts):
+    # Made-up jumbles, with words that give no id, several words' ids or a special one.
+    rng = random.Random(5)
+    parts = [*"aBéΣİß中😀7.!'  \n\x1c\x85\u00a0\u0301\u2028", "'s", "the", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=60)) for _ in range(400)]
+    texts += ["".join(rng.choices(parts + rare_parts, k=60)) for _ in range(20)]
+    docs = documents(spark, texts)
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), end_id=1, capacity=512)
+    found = {row["doc_id"]: list(np.frombuffer(row["ids"], TOKEN)) for row in records(pieces)}
+    assert found == dict(enumerate(encoded(TOKENIZER, texts)))
+
+
 def test_the_query_covers_the_sample_without_gaps_and_with_little_padding(spark, data_root):
     table = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pydict()
     ids_of = dict(zip(table["doc_id"], encoded(TOKENIZER, table["text"])))
