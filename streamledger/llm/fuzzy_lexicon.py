@@ -1,9 +1,10 @@
 """Matching words against a lexicon within a few edits.
 
 A Levenshtein automaton is run over the lexicon's trie: after some characters, its state is the set
-of trie nodes that they can reach, each with the fewest edits needed. These sets are enumerated once
-into a transition table, so matching costs one lookup per character, however large the lexicon is
-(Schulz and Mihov, "Fast String Correction with Levenshtein Automata", 2002).
+of trie nodes that they can reach, each with the fewest edits needed (Schulz and Mihov, "Fast String
+Correction with Levenshtein Automata", 2002). A table of all such sets would grow much faster than
+the lexicon, so only those that the words reach are worked out, once for each distinct prefix. The
+lexicon is cut into tries of bounded size, and each word keeps its best hit in any of them.
 """
 
 from collections.abc import Sequence
@@ -12,92 +13,127 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from streamledger.llm.arrays import bounds_of
+from streamledger.llm.arrays import bounds_of, owners, ranges, run_starts
 
-DEAD, START = 0, 1
-OTHER_SYMBOL = 0
 NO_TERM = -1
+# So many terms meet so many words at a time. That bounds memory and does not affect the result.
+SHARD_TERMS = 256
+SLICE_WORDS = 8192
+# A hit is its edits above the number of its term, so the lowest is the best.
+TERM_BITS = 40
+NO_HIT = np.iinfo(np.int64).max
+# The rows of an array of states, which has a column for each node that a prefix reaches.
+PREFIX, NODE, EDITS = range(3)
 
 
 class _Trie:
-    """Nodes are numbers. A node's budget is the most edits that any term below it allows."""
-
-    def __init__(self, terms: Sequence[Sequence[int]], budgets: Sequence[int]) -> None:
-        self.children: list[dict[int, int]] = [{}]
-        self.budgets = [max(budgets, default=0)]
-        self.term_at: dict[int, int] = {}
-        for number, (term, budget) in enumerate(zip(terms, budgets)):
-            node = 0
-            for symbol in term:
-                if symbol not in self.children[node]:
-                    self.children[node][symbol] = len(self.children)
-                    self.children.append({})
-                    self.budgets.append(0)
-                node = self.children[node][symbol]
-                self.budgets[node] = max(self.budgets[node], budget)
-            self.term_at.setdefault(node, number)
-
-    def closure(self, reached: list[tuple[int, int]]) -> frozenset[tuple[int, int]]:
-        """The fewest edits to each node within its budget, if letters of terms may be skipped."""
-        fewest: dict[int, int] = {}
-        while reached:
-            node, edits = reached.pop()
-            if edits < fewest.get(node, self.budgets[node] + 1):
-                fewest[node] = edits
-                if edits < self.budgets[node]:
-                    reached += [(child, edits + 1) for child in self.children[node].values()]
-        return frozenset(fewest.items())
-
-    def moves(self, state: frozenset[tuple[int, int]]) -> dict[int, frozenset[tuple[int, int]]]:
-        """The next state for any symbol, and then for each symbol that some term continues with."""
-        wrong, right = [], {}
-        for node, edits in state:
-            children = self.children[node]
-            if edits < self.budgets[node]:
-                wrong += [(target, edits + 1) for target in (node, *children.values())]
-            for symbol, child in children.items():
-                right.setdefault(symbol, []).append((child, edits))
-        steps = {OTHER_SYMBOL: [], **right}
-        return {symbol: self.closure(wrong + matched) for symbol, matched in steps.items()}
+    """Nodes are numbered by level. A node's budget is the most edits a term below it allows."""
+
+    def __init__(self, entries: Sequence[tuple[int, str, int]]) -> None:
+        most = {"": 0}
+        for budget, term, _ in entries:
+            for end in range(len(term) + 1):
+                most[term[:end]] = max(most.get(term[:end], 0), budget)
+        stems = sorted(most, key=lambda stem: (len(stem), stem))
+        nodes = {stem: node for node, stem in enumerate(stems)}
+        parents = np.array([nodes[stem[:-1]] for stem in stems[1:]], np.int32)
+        self.fanouts = np.bincount(parents, minlength=len(stems))
+        self.first_children = 1 + bounds_of(self.fanouts)
+        self.budgets = np.array([most[stem] for stem in stems], np.int32)
+        # The root's symbol, 0, also stands for every letter that no term has.
+        letters = [-1, *(ord(stem[-1]) for stem in stems[1:])]
+        self.alphabet, self.symbols = np.unique(letters, return_inverse=True)
+        self.hits = np.full((len(stems), most[""] + 1), NO_HIT)
+        for budget, term, number in entries:
+            own = self.hits[nodes[term], : budget + 1]
+            np.minimum(own, np.arange(budget + 1) << TERM_BITS | number, out=own)
+        self.shortest = min(len(term) - budget for budget, term, _ in entries)
+        self.longest = max(len(term) + budget for budget, term, _ in entries)
+
+    def best_hits(self, letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each of the words that have these starts and lengths in ``letters``."""
+        best = np.full(len(starts), NO_HIT)
+        running = np.flatnonzero((lengths >= self.shortest) & (lengths <= self.longest))
+        prefixes, count, step = np.zeros(len(running), np.int64), 1, 0
+        states = self._closure(np.zeros((3, 1), np.int32))
+        while len(running):
+            accepted, alive = np.full(count, NO_HIT), np.zeros(count, bool)
+            np.minimum.at(accepted, states[PREFIX], self.hits[states[NODE], states[EDITS]])
+            alive[states[PREFIX]] = True
+            ended = lengths[running] == step
+            best[running[ended]] = accepted[prefixes[ended]]
+            going = ~ended & alive[prefixes]
+            running, prefixes = running[going], prefixes[going]
+
+            read = letters[starts[running] + step]
+            places = self.alphabet.searchsorted(read, "right") - 1
+            longer = prefixes * len(self.alphabet) + places * (self.alphabet[places] == read)
+            distinct, prefixes = np.unique(longer, return_inverse=True)
+            parents, symbols = np.divmod(distinct, len(self.alphabet))
+            reached = self._moves(_inherited(states, parents), symbols)
+            states, count, step = self._closure(reached), len(distinct), step + 1
+        return best
+
+    def _children(self, states: np.ndarray) -> np.ndarray:
+        fanouts = self.fanouts[states[NODE]]
+        children = np.repeat(states, fanouts, axis=1)
+        children[NODE] = ranges(self.first_children[states[NODE]], fanouts)
+        return children
+
+    def _within_budget(self, states: np.ndarray) -> np.ndarray:
+        return states.compress(states[EDITS] <= self.budgets[states[NODE]], axis=1)
+
+    def _edited(self, states: np.ndarray) -> np.ndarray:
+        """Those that can afford another edit, with that edit counted."""
+        edited = states.compress(states[EDITS] < self.budgets[states[NODE]], axis=1)
+        edited[EDITS] += 1
+        return edited
+
+    def _moves(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Read each prefix's symbol as a term's next letter, as a wrong one or as an extra one."""
+        children = self._children(states)
+        children[EDITS] += self.symbols[children[NODE]] != symbols[children[PREFIX]]
+        return np.hstack([self._within_budget(children), self._edited(states)])
+
+    def _closure(self, states: np.ndarray) -> np.ndarray:
+        """By prefix, the fewest edits to each node if letters of terms may be skipped."""
+        reached = [states]
+        while reached[-1].size:
+            reached.append(self._within_budget(self._children(self._edited(reached[-1]))))
+        states = np.hstack(reached)
+        places = states[PREFIX].astype(np.int64) * len(self.budgets) + states[NODE]
+        order = np.argsort(places * self.hits.shape[1] + states[EDITS], kind="stable")
+        return states.take(order[run_starts(places[order])], axis=1)
+
+
+def _inherited(states: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """Give each new prefix the states of the earlier one that it continues."""
+    first = states[PREFIX].searchsorted(parents)
+    sizes = states[PREFIX].searchsorted(parents, "right") - first
+    inherited = states.take(ranges(first, sizes), axis=1)
+    inherited[PREFIX] = owners(sizes)
+    return inherited
 
 
 class FuzzyLexicon:
     """Finds each word's closest term within that term's budget of edits; ties go to the first."""
 
     def __init__(self, terms: Sequence[str], budgets: Sequence[int]) -> None:
-        letters = sorted({letter for term in terms for letter in term})
-        symbols = {letter: symbol for symbol, letter in enumerate(letters, 1)}
-        self._symbols = np.zeros(max(map(ord, letters), default=0) + 2, np.int32)
-        self._symbols[[ord(letter) for letter in letters]] = list(symbols.values())
-        trie = _Trie([[symbols[letter] for letter in term] for term in terms], budgets)
-
-        states = [frozenset(), trie.closure([(0, 0)])]
-        numbers = {state: number for number, state in enumerate(states)}
-        rows, accepted = [], []
-        while len(rows) < len(states):
-            state, row = states[len(rows)], np.empty(len(letters) + 1, np.int32)
-            for symbol, target in trie.moves(state).items():
-                if target not in numbers:
-                    numbers[target] = len(states)
-                    states.append(target)
-                row[slice(None) if symbol == OTHER_SYMBOL else symbol] = numbers[target]
-            ends = ((edits, trie.term_at[node]) for node, edits in state if node in trie.term_at)
-            within = [(edits, term) for edits, term in ends if edits <= budgets[term]]
-            rows.append(row)
-            accepted.append(min(within, default=(0, NO_TERM)))
-        self._moves = np.stack(rows).astype(np.min_scalar_type(len(rows)))
-        self._edits, self._terms = np.array(accepted, np.int32).T
+        entries = sorted(zip(budgets, terms, range(len(terms))))
+        firsts = range(0, len(entries), SHARD_TERMS)
+        self._shards = [_Trie(entries[first : first + SHARD_TERMS]) for first in firsts]
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of its term or -1, and the edits between the two."""
         lengths = pc.utf8_length(words).to_numpy()
         text = "".join(words.to_numpy(zero_copy_only=False))
-        symbols = self._symbols.take(np.frombuffer(text.encode("utf-32-le"), np.int32), mode="clip")
-        starts = bounds_of(lengths)
-        states = np.full(len(words), START)
-        running, step = np.flatnonzero(lengths), 0
-        while len(running):
-            states[running] = self._moves[states[running], symbols[starts[running] + step]]
-            step += 1
-            running = running[(states[running] != DEAD) & (lengths[running] > step)]
-        return self._terms[states], self._edits[states]
+        letters = np.frombuffer(text.encode("utf-32-le"), np.int32)
+        starts, order = bounds_of(lengths), pc.sort_indices(words).to_numpy()
+        best = np.full(len(words), NO_HIT)
+        for first in range(0, len(words), SLICE_WORDS):
+            some = order[first : first + SLICE_WORDS]
+            for shard in self._shards:
+                hits = shard.best_hits(letters, starts[some], lengths[some])
+                best[some] = np.minimum(best[some], hits)
+        edits, terms = np.array(np.divmod(best, 1 << TERM_BITS), np.int32)
+        return np.where(best == NO_HIT, NO_TERM, terms), np.where(best == NO_HIT, 0, edits)

@@ -12,15 +12,19 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.llm.abuse_context import ContextWindow, Passages, plain_words
 from streamledger.llm.arrays import run_starts, to_lists
 from streamledger.llm.corpus import stored, valid_text
 from streamledger.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon
+from streamledger.llm.jaccard_join import similarity_classes
 from streamledger.llm.logistic import fit_logistic, sigmoid
 from streamledger.llm.words import text_chunks, text_slices
+from streamledger.plans.folds import total
+from streamledger.plans.joins import broadcast_if_small, hash_salt, with_group_folds
+from streamledger.plans.probes import EVERY_KEY
 from streamledger.plans.scratch import materialize
 
 TERM_LETTERS = (3, 32)
@@ -37,7 +41,8 @@ PRIOR_CURVE = (-5.0, 2.0, 4.0)
 PRIOR_PULL = 1.0
 # The curve is fitted to a histogram of all labelled documents, with cells this wide in logarithms.
 CELL = 0.05
-HITS = "toxic boolean, n_words bigint, hits array<struct<spelling:int, context:double>>"
+HIT = "struct<spelling:int, context:double>"
+HITS = f"toxic boolean, share double, n_words bigint, hits array<{HIT}>"
 
 
 @dataclass(frozen=True)
@@ -62,27 +67,31 @@ def fit_toxicity(
     labelled: DataFrame,
     *,
     known_terms: Sequence[str] = (),
-    max_terms: int = 1000,
     edit_lengths: Sequence[int] = (4,),
     window: ContextWindow = ContextWindow(),
 ) -> ToxicityModel:
     """Learn from all rows of ``text, toxic``; a label is toxic if it is 1.
 
-    The lexicon has the ``known_terms`` and at most ``max_terms`` learned ones. A term may be one
+    The lexicon has the ``known_terms`` and every word that the labels single out. A term may be one
     more edit away for each of the ``edit_lengths`` that it reaches, so ``(4, 10)`` allows two edits
-    from ten letters on. Rows with a null label are ignored, and copies count once. Without labels
-    of both kinds nothing is learned, and only the known terms raise a score.
+    from ten letters on.
+
+    Rows with a null label are ignored. Copies and near copies with the same label together count as
+    one document. Without labels of both kinds nothing is learned, and only the known terms raise a
+    score.
     """
-    examples = stored(
+    texts = stored(
         labelled.where(F.col("toxic").isNotNull())
         .select(valid_text().alias("text"), (F.col("toxic").cast("int") == 1).alias("toxic"))
-        .distinct(),
+        .distinct()
+        .withColumn("doc_id", F.monotonically_increasing_id()),
         "labelled-texts",
     )
-    base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    examples = _with_shares(texts)
+    base_rate = examples.agg(F.try_divide(*_toxic_and_all())).first()[0] or 0.0
     informative = 0 < base_rate < 1
     known = plain_words(pa.array(known_terms, pa.string())).to_pylist()
-    learned = _learned_terms(examples, base_rate, max_terms) if informative else {}
+    learned = _learned_terms(examples, base_rate) if informative else {}
     strengths = learned | dict.fromkeys(filter(None, known), 1.0)
 
     terms = tuple(strengths)
@@ -135,23 +144,45 @@ def _features(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(density)], axis=1)
 
 
-def _learned_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
-    """The most telling words, each with how far it lifts a text from the base rate towards 1."""
+def _with_shares(texts: DataFrame) -> DataFrame:
+    """Add ``share``: each of ``n`` near copies with one label is ``1 / n`` of a document."""
+    classes = similarity_classes(texts, count_links=False).select("doc_id", "component_id")
+    members = materialize(classes.join(texts.select("doc_id", "toxic"), "doc_id"))
+    group, size = ["component_id", "toxic"], {"size": total(F.lit(1))}
+    sized = with_group_folds(members, group, size, hash_salt("doc_id"), hot=EVERY_KEY)
+    copies = materialize(sized.where(F.col("size") > 1).select("doc_id", "size"))
+    return texts.join(broadcast_if_small(copies), "doc_id", "left").select(
+        "text", "toxic", (1 / F.coalesce("size", F.lit(1))).alias("share")
+    )
+
+
+def _documents(shares: Column) -> Column:
+    """Their sum, rounded so that the order of the rows does not show in it."""
+    return F.round(F.sum(shares), 9)
+
+
+def _toxic_and_all() -> tuple[Column, Column]:
+    share = F.col("share")
+    return _documents(share * F.col("toxic").cast("int")), _documents(share)
+
+
+def _learned_terms(examples: DataFrame, base_rate: float) -> dict[str, float]:
+    """All telling words, best first, with how far each lifts a text from the base rate to 1."""
     toxic, clean = F.col("toxic"), F.col("clean")
-    precision = toxic / (toxic + clean)
+    precision = F.try_divide(toxic, toxic + clean)
     significance = toxic * F.log(precision / base_rate) + F.coalesce(
         clean * F.log((1 - precision) / (1 - base_rate)), F.lit(0.0)
     )
     rows = (
-        examples.mapInArrow(_document_frequencies, "word string, toxic bigint, clean bigint")
+        examples.mapInArrow(_document_frequencies, "word string, toxic double, clean double")
         .groupBy("word")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .agg(_documents(toxic).alias("toxic"), _documents(clean).alias("clean"))
         .withColumn("significance", significance)
         .where(precision >= max(MIN_PRECISION, (1 + base_rate) / 2))
         .where(F.col("significance") >= MIN_SIGNIFICANCE)
-        .orderBy(F.desc("significance"), "word")
-        .take(max_terms)
+        .collect()
     )
+    rows.sort(key=lambda row: (-row.significance, row.word))
     return {row.word: _lift(row.toxic, row.toxic + row.clean, base_rate, 0.0) for row in rows}
 
 
@@ -169,12 +200,13 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         pairs = np.sort(passages.words.text_numbers * len(words) + codes)
         text, word = np.divmod(pairs[run_starts(pairs)], len(words))
         toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[text]
+        share = chunk["share"].to_numpy()[text]
         letters = pc.utf8_length(words).to_numpy()
         yield pa.record_batch(
             {
                 "word": words,
-                "toxic": np.bincount(word[toxic], minlength=len(words)),
-                "clean": np.bincount(word[~toxic], minlength=len(words)),
+                "toxic": np.bincount(word, share * toxic, len(words)).astype(float),
+                "clean": np.bincount(word, share * ~toxic, len(words)).astype(float),
             }
         ).filter((letters >= TERM_LETTERS[0]) & (letters <= TERM_LETTERS[1]))
 
@@ -188,6 +220,7 @@ def _labelled_hits(examples: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.record_batch(
                 {
                     "toxic": chunk["toxic"],
+                    "share": chunk["share"],
                     "n_words": passages.words.counts,
                     "hits": to_lists(hits, positions.searchsorted(passages.words.bounds)),
                 }
@@ -199,9 +232,9 @@ def _labelled_hits(examples: DataFrame, model: ToxicityModel) -> DataFrame:
 def _learned_weights(hits: DataFrame, expected: np.ndarray, base_rate: float) -> np.ndarray:
     """Correct each weight by the labels, so that near misses which are everyday words count 0."""
     spellings = (
-        hits.select("toxic", F.explode(F.array_distinct("hits.spelling")).alias("spelling"))
+        hits.withColumn("spelling", F.explode(F.array_distinct("hits.spelling")))
         .groupBy("spelling")
-        .agg(F.count_if("toxic"), F.count("*"))
+        .agg(*_toxic_and_all())
     )
     weights = expected.flatten()
     for spelling, toxic, documents in spellings.take(expected.size):
@@ -212,13 +245,13 @@ def _learned_weights(hits: DataFrame, expected: np.ndarray, base_rate: float) ->
 def _fitted_curve(hits: DataFrame, weights: np.ndarray) -> np.ndarray:
     table = F.from_json(F.lit(str(weights.ravel().tolist())), "array<double>")
     evidence = F.aggregate(
-        "hits", F.lit(0.0), lambda total, hit: total + table[hit.spelling] * hit.context
+        "hits", F.lit(0.0), lambda so_far, hit: so_far + table[hit.spelling] * hit.context
     )
     cells = hits.groupBy(
         F.round(F.log1p(evidence) / CELL).alias("evidence"),
         F.round(F.log1p("n_words") / CELL).alias("length"),
         "toxic",
-    ).count()
+    ).agg(_documents(F.col("share")))
     evidence_cell, length_cell, toxic, count = np.array(cells.collect(), float).T
     features = _features(np.expm1(evidence_cell * CELL), np.expm1(length_cell * CELL))
     return fit_logistic(features, toxic, count, np.array(PRIOR_CURVE), PRIOR_PULL)

@@ -1,12 +1,14 @@
 """Toxicity scores and the fuzzy lexicon under them. The insults are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from streamledger.llm import fuzzy_lexicon
 from streamledger.llm.corpus import read_table
 from streamledger.llm.fuzzy_lexicon import FuzzyLexicon
 from streamledger.llm.queries import toxicity_scores
@@ -103,3 +105,28 @@ def test_without_telling_labels_only_known_terms_count(spark, examples):
     blank, seeded = (fit_toxicity(labelled, known_terms=terms) for terms in ([], ["Dunce"]))
     assert scores(spark, blank, "you dunse")[0]["score"] < 0.5
     assert scores(spark, seeded, "you dunse")[0]["score"] > 0.5
+
+
+def test_every_telling_word_is_a_term_and_near_copies_count_once(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices(ascii_lowercase, k=9)) for _ in range(1400)]
+    insults, rant, essay = words[:1200], " ".join(words[1200:1300]), " ".join(words[1300:])
+    table = [(" ".join(rng.sample(insults, len(insults))), 1) for _ in range(8)]
+    table += [(prose(rng, 12), 0) for _ in range(200)]
+    table += [(f"{rant} {n}", 1) for n in range(30)]
+    table += [(f"{essay} {insults[0]} {n}", 0) for n in range(30)]
+    model = fit_toxicity(frame(spark, table, LABELLED))
+    assert sorted(model.terms) == sorted(insults)
+    assert [row["n_hits"] for row in scores(spark, model, rant, *insults)] == [0] + [1] * 1200
+
+
+def test_a_word_keeps_its_best_hit_over_all_shards(monkeypatch):
+    monkeypatch.setattr(fuzzy_lexicon, "SHARD_TERMS", 7)
+    monkeypatch.setattr(fuzzy_lexicon, "SLICE_WORDS", 64)
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcd", k=rng.randint(1, 8))) for _ in range(360)]
+    terms, budgets = words[:60], rng.choices(range(3), k=60)
+    for word, term, edits in zip(words, *FuzzyLexicon(terms, budgets).match(pa.array(words))):
+        distances = ((edit_distance(word, t), n) for n, t in enumerate(terms))
+        allowed = [(distance, n) for distance, n in distances if distance <= budgets[n]]
+        assert (edits, term) == min(allowed, default=(0, -1))
