@@ -23,13 +23,15 @@ SLICE_WORDS = 8192
 TERM_BITS = 40
 NO_HIT = np.iinfo(np.int64).max
 # The rows of an array of states, which has a column for each node that a prefix reaches.
-PREFIX, NODE, EDITS = range(3)
+# Only a state halfway through a swap has the last row: the symbol that must come next.
+PREFIX, NODE, EDITS, OWED = range(4)
 
 
 class _Trie:
     """Nodes are numbered by level. A node's budget is the most edits a term below it allows."""
 
-    def __init__(self, entries: Sequence[tuple[int, str, int]]) -> None:
+    def __init__(self, entries: Sequence[tuple[int, str, int]], swaps: bool) -> None:
+        self.swaps = swaps
         most = {"": 0}
         for budget, term, _ in entries:
             for end in range(len(term) + 1):
@@ -56,6 +58,7 @@ class _Trie:
         running = np.flatnonzero((lengths >= self.shortest) & (lengths <= self.longest))
         prefixes, count, step = np.zeros(len(running), np.int64), 1, 0
         states = self._closure(np.zeros((3, 1), np.int32))
+        halfway = np.zeros((4, 0), np.int32)
         while len(running):
             accepted, alive = np.full(count, NO_HIT), np.zeros(count, bool)
             np.minimum.at(accepted, states[PREFIX], self.hits[states[NODE], states[EDITS]])
@@ -70,7 +73,12 @@ class _Trie:
             longer = prefixes * len(self.alphabet) + places * (self.alphabet[places] == read)
             distinct, prefixes = np.unique(longer, return_inverse=True)
             parents, symbols = np.divmod(distinct, len(self.alphabet))
-            reached = self._moves(_inherited(states, parents), symbols)
+            states = _inherited(states, parents)
+            reached = self._moves(states, symbols)
+            if self.swaps:
+                halfway = _inherited(halfway, parents)
+                swapped = halfway[:OWED].compress(halfway[OWED] == symbols[halfway[PREFIX]], axis=1)
+                reached, halfway = np.hstack([reached, swapped]), self._half_swaps(states, symbols)
             states, count, step = self._closure(reached), len(distinct), step + 1
         return best
 
@@ -95,6 +103,13 @@ class _Trie:
         children[EDITS] += self.symbols[children[NODE]] != symbols[children[PREFIX]]
         return np.hstack([self._within_budget(children), self._edited(states)])
 
+    def _half_swaps(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Read each prefix's symbol as a term's next letter but one."""
+        skipped = self._within_budget(self._children(self._edited(states)))
+        ahead = self._children(np.vstack([skipped, self.symbols[skipped[NODE]]], dtype=np.int32))
+        fitting = self.symbols[ahead[NODE]] == symbols[ahead[PREFIX]]
+        return self._within_budget(ahead.compress(fitting, axis=1))
+
     def _closure(self, states: np.ndarray) -> np.ndarray:
         """By prefix, the fewest edits to each node if letters of terms may be skipped."""
         reached = [states]
@@ -116,12 +131,17 @@ def _inherited(states: np.ndarray, parents: np.ndarray) -> np.ndarray:
 
 
 class FuzzyLexicon:
-    """Finds each word's closest term within that term's budget of edits; ties go to the first."""
+    """Finds each word's closest term within that term's budget of edits; ties go to the first.
+
+    An edit adds, drops or changes a letter. With ``swaps``, it may also exchange two neighbours.
+    """
 
-    def __init__(self, terms: Sequence[str], budgets: Sequence[int]) -> None:
+    def __init__(
+        self, terms: Sequence[str], budgets: Sequence[int], *, swaps: bool = False
+    ) -> None:
         entries = sorted(zip(budgets, terms, range(len(terms))))
         firsts = range(0, len(entries), SHARD_TERMS)
-        self._shards = [_Trie(entries[first : first + SHARD_TERMS]) for first in firsts]
+        self._shards = [_Trie(entries[first : first + SHARD_TERMS], swaps) for first in firsts]
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of its term or -1, and the edits between the two."""

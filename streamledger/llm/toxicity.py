@@ -67,14 +67,14 @@ def fit_toxicity(
     labelled: DataFrame,
     *,
     known_terms: Sequence[str] = (),
-    edit_lengths: Sequence[int] = (4,),
+    edit_lengths: Sequence[int] = (4, 8),
     window: ContextWindow = ContextWindow(),
 ) -> ToxicityModel:
     """Learn from all rows of ``text, toxic``; a label is toxic if it is 1.
 
     The lexicon has the ``known_terms`` and every word that the labels single out. A term may be one
-    more edit away for each of the ``edit_lengths`` that it reaches, so ``(4, 10)`` allows two edits
-    from ten letters on.
+    more edit away for each of the ``edit_lengths`` that it reaches, so ``(4, 8)`` allows two edits
+    from eight letters on. Swapping two neighbouring letters is one edit.
 
     Rows with a null label are ignored. Copies and near copies with the same label together count as
     one document. Without labels of both kinds nothing is learned, and only the known terms raise a
@@ -97,7 +97,7 @@ def fit_toxicity(
     terms = tuple(strengths)
     budgets = [sum(len(term) >= length for length in edit_lengths) for term in terms]
     weights = np.outer(list(strengths.values()), KEPT_PER_EDIT ** np.arange(len(edit_lengths) + 1))
-    lexicon = FuzzyLexicon(terms, budgets)
+    lexicon = FuzzyLexicon(terms, budgets, swaps=True)
     model = ToxicityModel(terms, lexicon, weights, window, np.array(PRIOR_CURVE))
     if not (informative and terms):
         return model

@@ -1,6 +1,7 @@
 """Toxicity scores and the fuzzy lexicon under them. The insults are made up for the tests."""
 
 import random
+from functools import cache
 from string import ascii_lowercase
 
 import pyarrow as pa
@@ -130,3 +131,38 @@ def test_a_word_keeps_its_best_hit_over_all_shards(monkeypatch):
         distances = ((edit_distance(word, t), n) for n, t in enumerate(terms))
         allowed = [(distance, n) for distance, n in distances if distance <= budgets[n]]
         assert (edits, term) == min(allowed, default=(0, -1))
+
+
+@cache
+def distance_with_swaps(one: str, other: str) -> int:
+    if not (one and other):
+        return len(one + other)
+    steps = [(1, 0, 1), (0, 1, 1), (1, 1, one[0] != other[0])]
+    if len(one) > 1 and one[1::-1] == other[:2]:
+        steps.append((2, 2, 1))
+    return min(distance_with_swaps(one[m:], other[n:]) + cost for m, n, cost in steps)
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2), max_size=5),
+    st.lists(st.text("abé😀", max_size=7), max_size=20),
+)
+def test_a_swap_of_neighbours_is_one_edit(budgets, words):
+    words = words + [t[:n] + t[n : n + 2][::-1] + t[n + 2 :] for t in budgets for n in range(5)]
+    lexicon = FuzzyLexicon(list(budgets), list(budgets.values()), swaps=True)
+    for word, term, edits in zip(words, *lexicon.match(pa.array(words, pa.string()))):
+        distances = ((distance_with_swaps(word, t), n, budgets[t]) for n, t in enumerate(budgets))
+        allowed = [(distance, n) for distance, n, budget in distances if distance <= budget]
+        assert (edits, term) == min(allowed, default=(0, -1))
+
+
+def test_planted_swaps_and_double_edits_are_all_found(spark):
+    # These misspellings are made up for the test.
+    long, short = "nincompoop", "dunce"
+    model = fit_toxicity(frame(spark, [], LABELLED), known_terms=[long, short])
+    planted = [t[:n] + t[n : n + 2][::-1] + t[n + 2 :] for t in (long, short) for n in range(9)]
+    planted += [long[:n] + long[n + 1 :] + "x" for n in range(9)] + [long + "pp", "inncompopo"]
+    *found, too_far = scores(spark, model, *planted, short + "xx")
+    assert all(row["n_hits"] == 1 and row["score"] > 0.5 for row in found)
+    assert too_far["n_hits"] == 0
