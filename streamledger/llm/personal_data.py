@@ -6,33 +6,24 @@ hold and instances by the patterns that hold them, in turns (Agichtein and Grava
 2000). Values are hashed when they are found, so no intermediate table holds an identifier.
 """
 
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamledger.llm.corpus import all_columns, valid_text
-from streamledger.llm.personal_rules import KINDS, TELLTALE, candidate_spans, rule_spans
+from streamledger.llm.personal_mentions import PLAIN, Mentions
+from streamledger.llm.personal_rules import KINDS
 from streamledger.llm.spans import Span, with_markers
-from streamledger.llm.words import text_chunks
 from streamledger.plans.joins import Lookup, hash_salt, split_salt
 from streamledger.plans.scratch import materialize
 
-CONTEXT_CHARACTERS = 64
-CONTEXT_WORD = re.compile(r"[^\W\d_]+|\d+")
-# How many words before and after a mention make up each of its patterns.
-PATTERN_REACH = ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2))
 # A pattern's confidence is its support divided by that support, these two multiples of its
 # instances of another kind and of no known kind, and a constant doubt.
 CONFLICT_WEIGHT = 2.0
 UNKNOWN_WEIGHT = 0.2
 DOUBT = 2.0
-MENTION = "struct<kind:string, start:int, end:int, instance:bigint, patterns:array<bigint>>"
-# Spark's seed for xxhash64, so that it hashes a given seed value as the tasks hash a mention.
-HASH_SEED = 42
+# A plain token is an everyday word, like "the" in "call me on the phone", unless at least this share
+# of its distinct contexts is trusted.
+MIN_TRUSTED_SHARE = 0.1
 
 
 def find_personal_data(
@@ -46,31 +37,20 @@ def find_personal_data(
 
     Matches of the rules for ``email``, ``ip``, ``card`` and ``phone`` are always spans, and are the
     seeds. ``seeds`` may add known identifiers ``kind, value``, also of other kinds. An instance
-    discovered in one place is reported wherever it occurs, with its confidence as the score.
+    discovered in one place is reported wherever it occurs, with its confidence as the score. Any
+    token can be discovered, also a short one or one of letters only, and a seed may have several.
 
     A null or empty text has no spans. Rows with a null or repeated id are reported one by one, and
     copies add nothing to a pattern's support. Other columns are ignored. If two kinds are equally
     likely for an instance, the later name in the alphabet wins.
     """
-    texts = docs.select("doc_id", F.when(F.col("text").rlike(TELLTALE), valid_text()).alias("text"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    by_document = materialize(
-        texts.fillna("", "text")
-        .mapInArrow(_mentions, f"doc_id {id_type}, mentions array<{MENTION}>")
-        .withColumn("row", F.monotonically_increasing_id())
-    )
-    mentions = by_document.select("row", F.inline("mentions"))
-
-    known = mentions.select("instance", "kind")
+    found = Mentions(docs, seeds)
+    known = found.rows.select("instance", "kind")
     if seeds is not None:
         given = seeds.where(F.col("value").isNotNull())
         known = known.union(given.select(F.xxhash64("value"), "kind"))
-    beliefs = bootstrap(
-        mentions.select("instance", F.explode("patterns").alias("pattern")),
-        known.dropna(),
-        iterations,
-        min_confidence,
-    )
+    beliefs = bootstrap(found, known.dropna(), iterations, min_confidence)
+    by_document, mentions = found.by_document, found.rows
     discovered = (
         Lookup(beliefs, ["instance"])
         .join(mentions.where(F.col("kind").isNull()).drop("kind"), "inner", hash_salt("row"))
@@ -110,20 +90,21 @@ def redact_personal_data(docs: DataFrame, seeds: DataFrame | None = None) -> Dat
 
 
 def bootstrap(
-    edges: DataFrame, seeds: DataFrame, iterations: int, min_confidence: float
+    mentions: Mentions, seeds: DataFrame, iterations: int, min_confidence: float
 ) -> DataFrame:
-    """``(instance, kind, confidence)``, grown from seeds ``instance, kind`` over a graph's edges.
+    """``(instance, kind, confidence)``, grown from seeds ``instance, kind`` over the mentions.
 
-    The edges are ``instance, pattern``. An instance keeps the kind it was first accepted with,
+    Their edges are ``instance, pattern``. An instance keeps the kind it was first accepted with,
     which holds back drift. Growth ends early when an iteration adds nothing.
     """
-    edges = materialize(edges.distinct())
     beliefs = materialize(_likeliest_kind(seeds.withColumn("confidence", F.lit(1.0))))
     for _ in range(iterations):
-        labelled = Lookup(beliefs, ["instance"]).join(edges, "left", hash_salt("pattern"))
-        trusted = materialize(_score_patterns(labelled).where(F.col("trust") >= min_confidence))
+        labelled, trusted = _trusted_patterns(mentions.edges, beliefs, min_confidence)
         if trusted.isEmpty():
             break
+        # The fillers not yet seen are all unknown, so they cannot make another pattern trusted.
+        if mentions.add_fillers(trusted):
+            labelled, trusted = _trusted_patterns(mentions.edges, beliefs, min_confidence)
         unknown = labelled.where(F.col("kind").isNull()).select("instance", "pattern")
         accepted = materialize(
             _likeliest_kind(
@@ -133,12 +114,40 @@ def bootstrap(
                 .agg(F.round(1 - F.product(1 - F.col("trust")), 6).alias("confidence"))
             )
         )
+        if accepted.isEmpty():
+            break
+        mentions.add_instances(accepted)
+        everyday = _everyday_words(mentions.rows, trusted)
+        accepted = materialize(accepted.join(everyday, "instance", "left_anti"))
         if accepted.isEmpty():
             break
         beliefs = beliefs.union(accepted)
     return beliefs
 
 
+def _trusted_patterns(
+    edges: DataFrame, beliefs: DataFrame, min_confidence: float
+) -> tuple[DataFrame, DataFrame]:
+    """The edges with what is believed of their instance, and the patterns that they vouch for."""
+    labelled = Lookup(beliefs, ["instance"]).join(edges, "left", hash_salt("pattern"))
+    return labelled, materialize(_score_patterns(labelled).where(F.col("trust") >= min_confidence))
+
+
+def _everyday_words(mentions: DataFrame, trusted: DataFrame) -> DataFrame:
+    uses = mentions.where(F.col("form") == PLAIN).select(
+        "instance", F.xxhash64("patterns").alias("context"), F.explode("patterns").alias("pattern")
+    )
+    return (
+        Lookup(trusted, ["pattern"])
+        .join(uses, "left", hash_salt("context"))
+        .groupBy("instance", "context")
+        .agg(F.max(F.col("trust").isNotNull().cast("int")).alias("trusted"))
+        .groupBy("instance")
+        .agg(F.avg("trusted").alias("share"))
+        .where(F.col("share") < MIN_TRUSTED_SHARE)
+    )
+
+
 def _score_patterns(labelled: DataFrame) -> DataFrame:
     """``(pattern, kind, trust)`` from edges that carry what is believed of their instance."""
     whole_pattern = Window.partitionBy("pattern")
@@ -173,33 +182,3 @@ def _by_kind_and_start(spans: Column) -> Column:
         return F.struct((-from_the_end).alias("order"), span.alias("span"))
 
     return F.array_sort(F.transform(spans, keyed))["span"]
-
-
-def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    fields = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "instance": pa.int64()}
-    mention_list = pa.list_(pa.struct({**fields, "patterns": pa.list_(pa.int64())}))
-    for chunk in text_chunks(batches, 1 << 20):
-        found = [list(_mentions_in(text)) if text else [] for text in chunk["text"].to_pylist()]
-        yield chunk.select(["doc_id"]).append_column("mentions", pa.array(found, mention_list))
-
-
-def _mentions_in(text: str) -> Iterator[tuple]:
-    matched = rule_spans(text)
-    for kind, start, end in matched + candidate_spans(text, matched):
-        before = ["^", *_context(text[max(0, start - CONTEXT_CHARACTERS) : start])]
-        after = [*_context(text[end : end + CONTEXT_CHARACTERS]), "$"]
-        contexts = (
-            [*before[max(0, len(before) - left) :], "_", *after[:right]]
-            for left, right in PATTERN_REACH
-        )
-        # A text's edge or a neighbouring number says nothing about what a value is.
-        patterns = [_hash(" ".join(words)) for words in contexts if any(map(str.isalpha, words))]
-        yield kind or None, start, end, _hash(text[start:end]), patterns
-
-
-def _context(text: str) -> list[str]:
-    return ["0" if word.isdigit() else word for word in CONTEXT_WORD.findall(text.lower())]
-
-
-def _hash(text: str) -> int:
-    return int.from_bytes(xxhash.xxh64_digest(text.encode(), HASH_SEED), signed=True)

@@ -15,8 +15,10 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Groups of digits, or else one word with its inner punctuation.
 TOKEN = re.compile(r"\+?\(?[0-9]++(?:\)?[ ./-]?\(?[0-9]++){1,7}(?![\w@])|\w++(?:[.@/+-]\w++)*+")
-# Nothing here matches a text without one of these characters.
-TELLTALE = "[0-9@]"
+# An address in words, such as "kim at example dot com".
+SPELLED_OUT = re.compile(r"\w++(?:(?:\.| dot )\w++)*+( at [\w-]++(?: dot [\w-]++)++)?")
+# No rule matches a text in which this does not, and nothing in it looks like an identifier.
+TELLTALE = "[0-9@]| dot "
 SHORTEST_CANDIDATE = 6
 
 
@@ -32,7 +34,7 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str, known: list[Span]) -> list[Span]:
-    """The tokens outside ``known`` that hold a digit or ``@``, and so might identify someone."""
+    """The strings outside ``known`` that look like identifiers, wherever they stand."""
     return outside(list(_identifier_tokens(text)), known)
 
 
@@ -41,6 +43,9 @@ def _identifier_tokens(text: str) -> Iterator[Span]:
     for match in TOKEN.finditer(text):
         if len(match[0]) >= SHORTEST_CANDIDATE and telltale.search(match[0]):
             yield Span("", *match.span())
+    for match in SPELLED_OUT.finditer(text if " dot " in text else ""):
+        if match[1]:
+            yield Span("", *match.span())
 
 
 def _digits(text: str) -> str:

@@ -122,3 +122,25 @@ def test_odd_rows_and_redaction(spark):
     assert clean.columns == docs.columns
     assert rows(clean, "doc_id", "text")[:4] == [(None, "😀 [IP] or [EMAIL]"), *table[1:4]]
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_identifiers_need_no_digit_and_no_length(spark):
+    # These names and PINs are made up for the test.
+    rng = random.Random(2)
+    known = [("user", f"kim{letter}") for letter in "abcdefghijkl"] + [("name", "Kim Lee")]
+    known += [("pin", f"{n}71") for n in range(10, 22)]
+    expected = {
+        "logged in as robin": [("user", "robin")],
+        "thanks to robin for this": [("user", "robin")],
+        "door code 9042 today": [("pin", "9042")],
+        "ask Kim Lee, not Kim Leeds": [("name", "Kim Lee")],
+        "please mail kim at example dot com": [("email", "kim at example dot com")],
+        "logged in as the owner": [],
+    }
+    places = {"user": "logged in as", "pin": "door code", "name": "dear"}
+    texts = [*expected, *(f"{places[kind]} {value}" for kind, value in known)]
+    texts += [f"please mail a{n}@example.com" for n in range(12)]
+    texts += [f"{prose(rng, 3)} the {prose(rng, 3)}" for _ in range(30)]
+    seeds = frame(spark, known, "kind string, value string")
+    found = by_id(find_personal_data(documents(spark, texts), seeds))
+    assert {text: values(texts, found, n) for n, text in enumerate(expected)} == expected
