@@ -97,9 +97,9 @@ def packed_pieces(
 
 
 def near_duplicate_classes(
-    spark: SparkSession, data_dir: str, *, count_links: bool = False
+    spark: SparkSession, data_dir: str, *, count_links: bool = True
 ) -> DataFrame:
-    """Every document's class, at a similarity of 0.75 on five-word shingles."""
+    """Every document's class and number of links, at similarity 0.75 on five-word shingles."""
     return similarity_classes(read_table(spark, data_dir, "documents"), count_links=count_links)
 
 
@@ -129,8 +129,12 @@ reached AS (
     UNION
     SELECT partner, origin FROM reached JOIN links USING (doc_id) WHERE origin < partner
 )
-SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(origin) AS component_id
+SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(origin) AS component_id,
+    coalesce(max(partners), 0) AS n_links
 FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM shingles) USING (doc_id)
+LEFT JOIN (
+    SELECT doc_id, count(*) AS partners FROM links WHERE partner <> doc_id GROUP BY doc_id
+) USING (doc_id)
 GROUP BY doc_id
 """
 

@@ -73,8 +73,9 @@ def test_the_query_finds_the_classes_of_the_sample(spark, data_root):
     table = pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pylist()
     expected = brute_force({row["doc_id"]: row["text"] for row in table})
     folder = str(data_root / "sf0.001")
-    assert rows(near_duplicate_classes(spark, folder)) == [row[:3] for row in expected]
-    assert rows(near_duplicate_classes(spark, folder, count_links=True)) == expected
+    assert rows(near_duplicate_classes(spark, folder)) == expected
+    classes_only = near_duplicate_classes(spark, folder, count_links=False)
+    assert rows(classes_only) == [row[:3] for row in expected]
 
 
 def test_large_groups_cost_their_size_and_not_its_square(spark, monkeypatch):
