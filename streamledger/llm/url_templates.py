@@ -7,16 +7,18 @@ The tree is grown one level at a time. At each node,
 - labelled siblings whose shares of bad URLs do not differ significantly become one branch, written
   ``{first..last}`` after the two ends of their names.
 
-Branches that merge share one subtree, so the next level is judged on their pooled counts.
+Branches that merge share one subtree, so the next level is judged on their pooled counts. Levels
+at which a node does not fork are passed in one step, so depth alone adds no steps.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.plans.folds import highest, lowest, total
-from streamledger.plans.joins import hash_salt, with_group_folds
+from streamledger.plans.joins import Lookup, hash_salt, with_group_folds
 from streamledger.plans.scratch import materialize
 
 UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
@@ -27,7 +29,7 @@ NODE = ["host", "template"]
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """``depth``: the levels of the tree; any segments below them match a final ``**``.
+    """``depth``: if given, the levels of the tree; any segments below them match a final ``**``.
 
     ``min_fanout``, ``min_urls``: a segment is variable if it has fewer URLs than that, and its node
     has that many such segments.
@@ -35,7 +37,7 @@ class TreeSettings:
     ``max_z``: the z-score up to which two shares of bad URLs count as alike.
     """
 
-    depth: int = 8
+    depth: int | None = None
     min_fanout: int = 8
     min_urls: int = 5
     min_labelled: int = 3
@@ -54,6 +56,11 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
     A label is true for a bad URL, false for a good one, or null. There is a row for each distinct
     host and shape, and the counts are those of its whole template.
     """
+    segments = F.split("shape", "/")
+    rest, tail = segments, F.lit("")
+    if settings.depth is not None:
+        rest = F.slice(segments, 1, settings.depth)
+        tail = F.when(F.size(segments) > settings.depth, "/**").otherwise("")
     paths = materialize(
         urls.groupBy("host", "shape")
         .agg(
@@ -61,26 +68,57 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
             F.count("label").alias("labelled"),
             F.count_if("label").alias("bad"),
         )
-        .withColumn("template", F.lit(""))
+        .withColumns({"template": F.lit(""), "rest": rest})
     )
-    depth = F.size(F.split("shape", "/"))
-    deepest = paths.agg(F.max(depth)).first()[0] or 0
-    for level in range(1, min(deepest, settings.depth) + 1):
-        paths = _grow(paths, level, settings)
-    tail = F.when(depth > settings.depth, "/**").otherwise("")
-    leaves = paths.withColumn("template", F.concat("template", tail))
+    finished = []
+    while True:
+        paths = _advance_to_fork(paths, settings)
+        finished.append(paths.where(~_unfinished()))
+        paths = paths.where(_unfinished())
+        if paths.isEmpty():
+            break
+        paths = _grow(paths, settings)
+    leaves = reduce(DataFrame.union, finished).withColumn("template", F.concat("template", tail))
     return _with_totals(leaves, NODE, "template").select(
         "host", "shape", "template", *(F.col(f"template_{name}").alias(name) for name in COUNTS)
     )
 
 
-def _grow(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each template by its branch at ``level``. Shorter paths stay as they are."""
-    segment = F.try_element_at(F.split("shape", "/"), F.lit(level))
-    growing = paths.where(segment.isNotNull()).withColumn("branch", segment)
+def _unfinished() -> Column:
+    return F.get("rest", 0).isNotNull()
+
+
+def _advance_to_fork(paths: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move segments from ``rest`` to the template for as long as a node's paths agree on them."""
+    # Nodes whose hashes collide stop at the earlier of their forks, which changes no result.
+    keyed = paths.withColumn("node", F.xxhash64(*NODE))
+    variable_alone = (F.sum("urls") < settings.min_urls) & F.lit(settings.min_fanout <= 1)
+    forks = materialize(
+        keyed.select("node", "urls", F.posexplode("rest").alias("level", "segment"))
+        .groupBy("node", "level")
+        .agg(((F.min("segment") != F.max("segment")) | variable_alone).alias("forks"))
+        .where("forks")
+        .groupBy("node")
+        .agg(F.min("level").alias("agreed"))
+    )
+    agreed = F.coalesce("agreed", F.array_size("rest"))
+    advanced = {
+        "template": F.concat_ws("/", "template", F.slice("rest", 1, agreed)),
+        "rest": F.slice("rest", agreed + 1, F.array_size("rest")),
+    }
+    joined = Lookup(forks, ["node"]).join(keyed, "left", hash_salt("shape"))
+    return materialize(joined.withColumns(advanced).select(paths.columns))
+
+
+def _grow(paths: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each template by the branch that its next segment belongs to."""
+    growing = paths.withColumn("branch", F.get("rest", 0))
     merged = _merge_similar(materialize(_generalise_variable(growing, settings)), settings)
-    grown = merged.withColumn("template", F.concat("template", F.lit("/"), "branch"))
-    return materialize(grown.select(paths.columns).union(paths.where(segment.isNull())))
+    grown = {
+        "template": F.concat("template", F.lit("/"), "branch"),
+        "rest": F.slice("rest", 2, F.size("rest")),
+    }
+    return materialize(merged.withColumns(grown).select(paths.columns))
 
 
 def _generalise_variable(paths: DataFrame, settings: TreeSettings) -> DataFrame:

@@ -70,3 +70,18 @@ def test_unlabelled_urls_are_judged_by_their_template(request, session):
     judged = by_id(judge_urls(labelled, label=F.col("spam")), "url")
     assert {url: (judged[url]["template"], judged[url]["verdict"]) for url in probes} == probes
     assert judged["http://a.example/loans/77?ref=1"]["purity"] == pytest.approx(18.4 / 22)
+
+
+def test_paths_are_told_apart_however_deep_they_fork(spark):
+    stem = "/deep" * 2000
+    table = [(f"http://a.example{stem}/spam/{n}", True) for n in range(30)]
+    table += [(f"http://a.example{stem}/posts/{n}", False) for n in range(30)]
+    probes = {
+        f"http://a.example{stem}/spam/99": (f"{stem}/spam/{{n}}", "block"),
+        f"http://a.example{stem}/posts/99": (f"{stem}/posts/{{n}}", "allow"),
+        "http://b.example": ("/", "allow"),
+        **{f"http://a.example{'/deep' * n}": ("/deep" * n, "allow") for n in range(1, 40)},
+    }
+    labelled = frame(spark, table + [(url, None) for url in probes], "url string, spam boolean")
+    judged = by_id(judge_urls(labelled, label=F.col("spam")), "url")
+    assert {url: (judged[url]["template"], judged[url]["verdict"]) for url in probes} == probes
