@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import string
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -115,3 +116,28 @@ def test_without_findings_only_the_rules_apply(spark):
     assert model is None
     assert rows(redact_secrets(docs, model)) == [(0, "[ASSIGN]")]
     assert find_secrets(docs.limit(0), model).count() == 0
+
+
+def test_short_and_punctuated_passwords_are_masked(spark, model):
+    # These credentials are made up for the test.
+    masked = {
+        "pwd: Xk9#mQ2!vL7p": "pwd: [LEARNED]",
+        "postgres://app:S3cr3tPw9@host": "postgres://app:[LEARNED]@host",
+        "see notes_old.txt for v2.10.3, it's well-known": None,
+    }
+    found = rows(redact_secrets(documents(spark, masked), model))
+    assert [text for _, text in found] == [after or before for before, after in masked.items()]
+
+
+def test_recall_on_short_passwords_counts_the_candidate_step(spark, data_root, model):
+    # These credentials are made up for the test.
+    rng = random.Random(5)
+    table = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pylist()
+    clean = [row["text"] for row in table if row["doc_id"] % 2 and not brute_force(row["text"])]
+    places = ["pwd: {}", "DB_PASS={}", "mysql://admin:{}@db.example/shop", "the password is {}"]
+    alphabet = string.ascii_letters + string.digits + "!#$%*@"
+    keys = ["".join(rng.choices(alphabet, k=rng.randint(6, 15))) for _ in range(200)]
+    texts = [f"{t[:90]} {rng.choice(places).format(key)} {t[90:]}" for t, key in zip(clean, keys)]
+    found = by_id(find_secrets(documents(spark, texts), model))
+    values = [[texts[n][s["start"] : s["end"]] for s in found[n]["spans"]] for n in sorted(found)]
+    assert sum(value == [key] for value, key in zip(values, keys)) >= 0.98 * len(keys)
