@@ -19,15 +19,23 @@ def with_own_bit(records: DataFrame) -> DataFrame:
 
 
 def pack_offsets(
-    records: DataFrame, by: Sequence[str] = (), folds: Mapping[str, Fold] | None = None
+    records: DataFrame,
+    by: Sequence[str] = (),
+    folds: Mapping[str, Fold] | None = None,
+    *,
+    deal_by: Sequence[Column | str] = (),
 ) -> DataFrame:
     """One row per partition, ``word`` and ``by``, with the ``mask`` of its records' offsets.
 
     Copies of a record agree in ``by`` and set the same bit. ``folds`` see every copy, so they
     must be extremes, not totals.
+
+    If few records agree in ``by``, uniting them where they are read saves little, and makes each
+    task hold all that it reads. ``deal_by`` shuffles them first; by ``WORD``, they move only once.
     """
+    rows = with_own_bit(records)
     return (
-        with_own_bit(records)
+        (rows.repartition(*deal_by) if deal_by else rows)
         .groupBy(*WORD, *[name for name in by if name not in WORD])
         .agg(F.bit_or("mask").alias("mask"), *fold_values(folds or {}))
     )

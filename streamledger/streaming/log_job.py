@@ -17,7 +17,7 @@ from abc import abstractmethod
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamledger.functions import bitmaps
@@ -25,6 +25,7 @@ from streamledger.jobs.messages import QUARANTINE
 from streamledger.operators.messages import require_none_rejected, with_rejection
 from streamledger.plans.folds import Fold, fold_results, highest, lowest
 from streamledger.plans.packing import WORD, pack_offsets, packed_records, with_own_bit
+from streamledger.plans.probes import find_hot_keys
 from streamledger.plans.pruning import overlaps, recent_spans
 from streamledger.schemas import ADDRESS
 from streamledger.sources.files import Files
@@ -43,7 +44,12 @@ SEEN = Table(
 logger = logging.getLogger(__name__)
 
 COHORT_WORD = ["cohort", *WORD]
+# Records take several times more room in memory than in the files that a scan task reads.
+PARTITIONS_PER_SCAN_TASK = 8
 _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Hardly any two records of a word agree in one of these.
+_TELLING_COLUMNS = {"log_offset", "message_id"}
 
 
 @dataclass(frozen=True)
@@ -150,9 +156,10 @@ class LogJob(StreamJob):
         return f"{folder}/{self._run.fingerprint()}" if self._run else folder
 
     def process(self, batch: DataFrame) -> None:
-        # Each stream has a session of its own, so this setting reaches no other query.
-        batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
-        packed = pack_offsets(batch, self._packed_by(), _arrival_bounds())
+        self._size_shuffles(batch)
+        packed = pack_offsets(
+            batch, self._packed_by(), _arrival_bounds(), deal_by=self._deal_by(batch)
+        )
 
         with ExitStack() as cache, self.ledger.commit() as commit:
             if self.unpacked_columns:
@@ -176,6 +183,28 @@ class LogJob(StreamJob):
             fresh.rejected_count,
         )
 
+    def _size_shuffles(self, batch: DataFrame) -> None:
+        """Give a larger batch more shuffle partitions. Spark merges those that turn out small.
+
+        Each stream has a session of its own, so these settings reach no other query.
+        """
+        least = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
+        wanted = PARTITIONS_PER_SCAN_TASK * batch.rdd.getNumPartitions()
+        batch.sparkSession.conf.set(_SHUFFLE_PARTITIONS, max(least, wanted))
+        batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
+
+    def _deal_by(self, batch: DataFrame) -> list[Column | str]:
+        """How to shuffle single records before they are packed, so that no task holds too many.
+
+        A flood of copies stays split by the tasks that read it, at the price of a second shuffle.
+        Raw records are counted to rule one out. For messages that would mean parsing them twice.
+        """
+        if _TELLING_COLUMNS.isdisjoint(self.columns):
+            return []
+        if "record_value" in self.columns and not find_hot_keys(with_own_bit(batch), WORD):
+            return WORD
+        return [*WORD, F.spark_partition_id()]
+
     def _packed_by(self) -> list[str]:
         return [*self.columns, "rejected", *(["cohort"] if self._readers.few else [])]
 
