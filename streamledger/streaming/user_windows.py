@@ -1,6 +1,6 @@
 """A user's own logic on sliding windows of raw payloads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamledger.functions.payloads import decode_text
@@ -22,6 +22,9 @@ class UserWindowJob(WholeWindowJob):
     ``logic`` gets every record once for each window that holds it, JSON or not: the log's columns,
     the decoded ``value_text`` and the ``window_end``. It may get many windows in one call, so it
     must keep them apart by ``window_end`` and return that column. It must write nothing itself.
+
+    ``is_first_window`` is true in just one of a record's rows in each call. Logic can use it to
+    shuffle a payload once for all of its windows.
     """
 
     columns = ("pane_ms", *WHOLE_RECORD)
@@ -38,7 +41,8 @@ class UserWindowJob(WholeWindowJob):
     ) -> None:
         super().__init__(spark, output, consumer, window=window)
         self._logic = logic
-        no_rows = self.ledger.scan(self.panes, []).withColumn("batch_ms", F.col("pane_ms"))
+        in_window = {"batch_ms": F.col("pane_ms"), "is_first_window": F.lit(True)}
+        no_rows = self.ledger.scan(self.panes, []).withColumns(in_window)
         result = self._apply(no_rows).schema.toNullable()
         if "window_end" not in result.names:
             raise ValueError("the logic must return the column window_end")
@@ -70,10 +74,28 @@ class UserWindowJob(WholeWindowJob):
     def _apply(self, rows: DataFrame) -> DataFrame:
         window_end = F.timestamp_millis("batch_ms").alias("window_end")
         value_text = decode_text(F.col("record_value")).alias("value_text")
-        return self._logic(rows.select(window_end, *PARTITION, *WHOLE_RECORD, value_text))
+        columns = (window_end, *PARTITION, *WHOLE_RECORD, value_text, "is_first_window")
+        return self._logic(rows.select(*columns))
 
 
 def repeated_payloads(windows: DataFrame) -> DataFrame:
-    """Logic that finds the payloads which a window holds more than once."""
-    copies = F.count("*").alias("copies")
-    return windows.groupBy("window_end", "value_text").agg(copies).where(F.col("copies") > 1)
+    """Logic that finds the payloads which a window holds more than once.
+
+    Records of the same second lie in the same windows. So payloads are counted per second, and only
+    those that occur more than once at all are added up for each window.
+    """
+    timed = windows.withColumn("second", F.unix_seconds("arrived_at"))
+    ends = timed.select("second", "window_end").distinct()
+    # A hash sorts faster than a text. A collision only lets a payload through to the exact count.
+    alike = F.sum("count").over(Window.partitionBy(F.xxhash64("value_text")))
+    return (
+        timed.where("is_first_window")
+        .groupBy("value_text", "second")
+        .count()
+        .withColumn("alike", alike)
+        .where(F.col("alike") > 1)
+        .join(ends, "second")
+        .groupBy("window_end", "value_text")
+        .agg(F.sum("count").alias("copies"))
+        .where(F.col("copies") > 1)
+    )

@@ -55,7 +55,10 @@ class WholeWindowJob(WindowedJob):
 
     @abstractmethod
     def write_windows(self, rows: DataFrame, commit: Commit) -> None:
-        """Write or replace some windows, given their pane rows, each with a ``batch_ms``."""
+        """Write or replace some windows, given their pane rows, each with a ``batch_ms``.
+
+        A pane row comes once for each of these windows, and ``is_first_window`` in the earliest.
+        """
 
     def write(self, batch: Batch, commit: Commit) -> None:
         new_rows = self.pane_rows(batch)
@@ -95,11 +98,29 @@ class WholeWindowJob(WindowedJob):
         needed = [(low - window.reach_ms, high) for low, high in spans]
         old_rows = commit.before.read(self.own(self.panes), spans=needed)
 
-        ends = F.explode(window.windows_of(F.col("pane_ms"))).alias("batch_ms")
-        rows = old_rows.where(overlaps("pane_ms", "pane_ms", needed)).unionByName(new_rows)
-        rows, due = rows.select("*", ends), F.col("batch_ms") > written_until
+        # The new rows come first, since their session has the shuffle settings of the batch.
+        rows = new_rows.unionByName(old_rows.where(overlaps("pane_ms", "pane_ms", needed)))
+        pane, columns = F.col("pane_ms"), rows.columns
+        first = F.greatest(pane, F.lit(written_until + window.slide_ms))
+        last = F.least(pane + window.reach_ms, F.lit(last_window))
+        slide = F.lit(window.slide_ms).cast("long")
+        due = F.when(first <= last, F.sequence(first, last, slide)).otherwise(F.array())
         if revises:
-            changed = late_rows.select(ends, F.lit(True).alias("changed")).distinct()
-            rows = Lookup(changed, ["batch_ms"]).join(rows, "left", split_salt())
-            due |= F.col("changed")
-        self.write_windows(rows.where(due & (F.col("batch_ms") <= last_window)), commit)
+            changed = Lookup(self._changed_windows(late_rows, written_until), ["pane_ms"])
+            rows = changed.join(rows, "left", split_salt())
+            due = F.concat(F.coalesce("changed", F.array()), due)
+        rows = rows.select(*columns, F.posexplode(due).alias("place", "batch_ms"))
+        is_first = (F.col("place") == 0).alias("is_first_window")
+        self.write_windows(rows.select(*columns, "batch_ms", is_first), commit)
+
+    def _changed_windows(self, late_rows: DataFrame, written_until: int) -> DataFrame:
+        """For each ``pane_ms``, those of its written windows that late rows have ``changed``."""
+        window, end = self.window, F.col("batch_ms")
+        return (
+            late_rows.select(F.explode(window.windows_of(F.col("pane_ms"))).alias("batch_ms"))
+            .where(end <= written_until)
+            .distinct()
+            .withColumn("pane_ms", F.explode(window.windows_of(end - window.reach_ms)))
+            .groupBy("pane_ms")
+            .agg(F.sort_array(F.collect_list(end)).alias("changed"))
+        )
