@@ -17,19 +17,32 @@ from streamledger.plans.packing import pack_offsets
 from streamledger.plans.ranges import OPEN_END
 from streamledger.plans.scratch import materialize
 from streamledger.schemas import GROUP_TOPIC, PARTITION
-from streamledger.sources.ledger import Table
+from streamledger.sources.ledger import Commit, Snapshot, Table
 from streamledger.sources.logs import Source
 from streamledger.sources.offset_store import NODES
 from streamledger.streaming.consumer import REWINDS, STARTS
-from streamledger.streaming.log_job import COHORT_WORD, SEEN
+from streamledger.streaming.log_job import COHORT_WORD, SEEN, Batch
 from streamledger.streaming.minute_counts import GROUP_MINUTE, MINUTE_COUNTS, MinuteCountJob
 from streamledger.streaming.readers import ManyGroups
 
 WITHDRAWN = Table("withdrawn_counts", MINUTE_COUNTS.schema)
+COUNTED_OFFSETS = Table(
+    "counted_offsets",
+    "cohort int, topic string, partition_no int, word bigint, minute_key string, mask bigint",
+)
 
 
 class RewindableCountJob(MinuteCountJob):
-    """A minute count whose consumers can be sent back in time. It opens any such job's output."""
+    """A minute count whose consumers can be sent back in time. It opens any such job's output.
+
+    It notes which offsets it has counted in which minute, so that a rewind reads no payloads. If a
+    plain minute count has also written to the output, a rewind parses its part of the log again.
+    """
+
+    def write(self, batch: Batch, commit: Commit) -> None:
+        super().write(batch, commit)
+        if self._has_all_offsets(commit.before):
+            commit.append(self.own(COUNTED_OFFSETS), batch.packed.where(F.col("rejected").isNull()))
 
     def rewind(self, source: Source, moment: datetime) -> Self:
         """Send each partition back to its lowest offset that arrived at or after ``moment``.
@@ -62,8 +75,15 @@ class RewindableCountJob(MinuteCountJob):
             rejected = join_log(before.read(self.own(QUARANTINE)), targets, PARTITION, "left")
             commit.replace(self.own(QUARANTINE), rejected.where(F.col("log_offset") < end))
 
-            forgotten = seen.where(F.col("word") >= bitmaps.word_of(target))
-            commit.replace(self.own(WITHDRAWN), self._recount(source, targets, starts, forgotten))
+            readers = ManyGroups(starts)
+            if self._has_all_offsets(before):
+                counted = self._take_noted(targets, commit)
+            else:
+                forgotten = seen.where(F.col("word") >= bitmaps.word_of(target))
+                counted = self._read_again(source, targets, readers, forgotten)
+            totals = readers.totals(materialize(counted), GROUP_MINUTE)
+            totals = totals.withColumnRenamed("record_count", "message_count")
+            commit.replace(self.own(WITHDRAWN), totals)
             withdrawn = commit.written(self.own(WITHDRAWN))
             negated = withdrawn.withColumn("message_count", -F.col("message_count"))
             commit.append(self.own(MINUTE_COUNTS), negated)
@@ -81,12 +101,17 @@ class RewindableCountJob(MinuteCountJob):
             "withdrawn_count": now.read(self.own(WITHDRAWN)),
             "message_count": now.read(self.own(MINUTE_COUNTS)),
         }
-        labelled = (rows.withColumn("stage", F.lit(name)) for name, rows in stages.items())
-        totals = reduce(lambda rows, more: rows.union(more), labelled).groupBy(*GROUP_MINUTE)
+        apart = (
+            rows.select(
+                *GROUP_MINUTE,
+                *((F.col("message_count") * int(name == own)).alias(name) for name in stages),
+            )
+            for own, rows in stages.items()
+        )
         return (
-            totals.pivot("stage", list(stages))
-            .sum("message_count")
-            .fillna(0)
+            reduce(lambda rows, more: rows.union(more), apart)
+            .groupBy(*GROUP_MINUTE)
+            .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stages))
             .select(
                 *GROUP_MINUTE,
                 (F.col("kept") + F.col("withdrawn_count")).alias("first_count"),
@@ -96,20 +121,34 @@ class RewindableCountJob(MinuteCountJob):
             )
         )
 
-    def _recount(
-        self, source: Source, targets: DataFrame, starts: DataFrame, seen: DataFrame
+    def _has_all_offsets(self, snapshot: Snapshot) -> bool:
+        """Whether every commit that counted has also noted its offsets."""
+        noted, seen = self.own(COUNTED_OFFSETS), self.own(SEEN)
+        return snapshot.last_write(noted) == snapshot.last_write(seen)
+
+    def _take_noted(self, targets: DataFrame, commit: Commit) -> DataFrame:
+        """Remove the counted offsets from the targets on, and return them with their minutes."""
+        table, word, mask = self.own(COUNTED_OFFSETS), F.col("word"), F.col("mask")
+        noted = Lookup(targets, PARTITION).join(commit.before.read(table), "left", word_salt())
+        end = F.coalesce("target", F.lit(OPEN_END))
+        kept, taken = (
+            noted.withColumn("mask", part(word, mask, end)).where(mask != 0).drop("target")
+            for part in (bitmaps.below, bitmaps.at_or_above)
+        )
+        commit.replace(table, kept)
+        return taken
+
+    def _read_again(
+        self, source: Source, targets: DataFrame, readers: ManyGroups, seen: DataFrame
     ) -> DataFrame:
-        """What each group has counted from the targets on: the log's messages that it has seen."""
+        """What was counted from the targets on: the log's messages that each cohort has seen."""
         ends = {"from_offset": F.col("target"), "until_offset": F.lit(OPEN_END)}
         fetched = source.read_ranges(self.spark, targets.withColumns(ends))
         records = join_log(fetched, targets, PARTITION)
         messages = accepted(self.parse(records.where(F.col("log_offset") >= F.col("target"))))
-        readers = ManyGroups(starts)
-        counted = (
+        return (
             readers.admit(materialize(pack_offsets(messages, self.columns)))
             .join(seen.groupBy(*COHORT_WORD).agg(F.bit_or("mask").alias("seen")), COHORT_WORD)
             .withColumn("mask", F.col("mask").bitwiseAND(F.col("seen")))
             .where(F.col("mask") != 0)
         )
-        totals = readers.totals(materialize(counted), GROUP_MINUTE)
-        return totals.withColumnRenamed("record_count", "message_count")

@@ -17,6 +17,7 @@ from streamledger.sources.markers import Markers
 from streamledger.sources.offset_store import NODES, OffsetStore
 from streamledger.sources.output_log import OUTPUT_LOG
 from streamledger.streaming.consumer import Consumer
+from streamledger.streaming.minute_counts import MinuteCountJob
 from streamledger.streaming.rewind import RewindableCountJob
 from tests.builders import START, START_MS, Inbox, at, frame, message
 from tests.compare import assert_same, rows, run_sql
@@ -116,3 +117,24 @@ def test_the_pieces_of_a_groups_start_offsets_join_into_one_document(spark, stor
         "narrow": {"0": 0},
         "wide": {str(n): 0 for n in range(2000)},
     }
+
+
+def test_a_rewind_parses_no_payload_and_can_be_repeated(spark, store, tmp_path):
+    consumer = Consumer(store, frame(spark, [("g", "feed", 1)], schemas.SUBSCRIPTIONS))
+    source = Inbox(tmp_path / "log").add([message(0, 0), message(1, 60), message(70, 61)])
+    job = RewindableCountJob(spark, str(tmp_path / "output"), consumer).drain(source)
+    for moment, kept in ((61, [(1,), (1,)]), (30, [(1,)])):
+        with patch.object(RewindableCountJob, "parse", side_effect=AssertionError):
+            job.rewind(source, at(moment))
+        assert rows(job.counts(), "message_count") == kept
+        job.drain(source)
+    assert [row[3:] for row in rows(job.reconciliation())] == [(1, 0, 0, 1), (2, 2, 2, 2)]
+
+
+def test_a_rewind_also_withdraws_what_a_plain_minute_count_has_added(spark, store, tmp_path):
+    consumer = Consumer(store, frame(spark, [("g", "feed", 1)], schemas.SUBSCRIPTIONS))
+    inbox, output = Inbox(tmp_path / "log"), str(tmp_path / "output")
+    for n, kind in enumerate((RewindableCountJob, MinuteCountJob, RewindableCountJob)):
+        source = inbox.add([message(n, 10 * n)])
+        job = kind(spark, output, consumer).drain(source, str(tmp_path / "checkpoint"))
+    assert [row[3:] for row in rows(job.rewind(source, at(5)).reconciliation())] == [(3, 2, 0, 1)]
