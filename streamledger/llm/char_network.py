@@ -4,7 +4,7 @@ Characters are embedded, convolved, passed through a ReLU and max-pooled separat
 context, the string and the right context. One hidden layer turns that into a logit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
@@ -21,6 +21,8 @@ SCORING_BATCH = 512
 LEARNING_RATE = 0.01
 
 Window = tuple[str, str, str]
+# The symbols and labels of some examples, and each one's share of the loss.
+Step = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def windows(before: str, value: str, after: str) -> list[Window]:
@@ -70,31 +72,46 @@ class CharNetwork:
             result[rows] = self._forward(symbols[rows])[-1]
         return result
 
-    def train(
-        self, symbols: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator
-    ) -> None:
-        """Minimise the cross-entropy with Adam, at a rate that falls to zero."""
+    def as_vector(self) -> np.ndarray:
+        return np.concatenate([values.ravel() for values in self.weights.values()])
+
+    def load(self, vector: np.ndarray) -> None:
+        """Take the weights from a vector in the order of ``as_vector``."""
+        ends = np.cumsum([values.size for values in self.weights.values()])
+        self.weights = {
+            name: part.reshape(values.shape).astype(values.dtype)
+            for (name, values), part in zip(self.weights.items(), np.split(vector, ends))
+        }
+
+    def train(self, batches: Iterable[Step], done: int, steps: int) -> None:
+        """Minimise the cross-entropy with Adam, at a rate that falls to zero over ``steps``.
+
+        The batches are the steps that follow the first ``done`` ones.
+        """
         means = {name: np.zeros_like(values) for name, values in self.weights.items()}
         squares = {name: np.zeros_like(values) for name, values in self.weights.items()}
-        for step in range(1, steps + 1):
-            batch = random.integers(len(labels), size=BATCH)
-            rate = LEARNING_RATE * (1 - step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for name, slope in self.gradients(symbols[batch], labels[batch]).items():
+        for step, batch in enumerate(batches, 1):
+            left = 1 - (done + step - 1) / steps
+            rate = LEARNING_RATE * left * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            for name, slope in self.gradients(*batch).items():
                 means[name] += 0.1 * (slope - means[name])
                 squares[name] += 0.001 * (slope**2 - squares[name])
                 self.weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
 
-    def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """Of the mean cross-entropy, for each array of weights."""
+    def gradients(
+        self, symbols: np.ndarray, labels: np.ndarray, shares: np.ndarray | None = None
+    ) -> dict[str, np.ndarray]:
+        """Of the cross-entropy, averaged or added up by ``shares``, for each array of weights."""
         patches, responses, pooled, hidden, logits = self._forward(symbols)
-        by_logit = ((sigmoid(logits) - labels) / len(labels)).astype(logits.dtype)
+        shares = 1 / len(labels) if shares is None else shares
+        by_logit = ((sigmoid(logits) - labels) * shares).astype(logits.dtype)
         by_hidden = np.outer(by_logit, self.weights["output"]) * (1 - hidden**2)
         by_pooled = by_hidden @ self.weights["hidden"].T * (pooled > 0)
 
         by_response = np.zeros_like(responses)
         for region, slopes in zip(REGIONS, np.hsplit(by_pooled, len(REGIONS))):
-            peaks = responses[:, region].argmax(axis=1, keepdims=True)
-            np.put_along_axis(by_response[:, region], peaks, slopes[:, None], axis=1)
+            peaks = responses[region].argmax(axis=0, keepdims=True)
+            np.put_along_axis(by_response[region], peaks, slopes[None], axis=0)
         by_response = by_response.reshape(-1, FILTERS)
         by_patch = (by_response @ self.weights["kernel"].T).reshape(-1, EMBEDDING)
         seen = _neighbourhoods(symbols).reshape(-1)
@@ -112,8 +129,8 @@ class CharNetwork:
         weights = self.weights
         patches = weights["embedding"].take(_neighbourhoods(symbols), axis=0)
         patches = patches.reshape(-1, KERNEL * EMBEDDING)
-        responses = (patches @ weights["kernel"]).reshape(-1, WIDTH, FILTERS)
-        peaks = [responses[:, region].max(axis=1) + weights["kernel_bias"] for region in REGIONS]
+        responses = (patches @ weights["kernel"]).reshape(WIDTH, len(symbols), FILTERS)
+        peaks = [responses[region].max(axis=0) + weights["kernel_bias"] for region in REGIONS]
         pooled = np.maximum(np.hstack(peaks), 0)
         hidden = np.tanh(pooled @ weights["hidden"] + weights["hidden_bias"])
         logits = hidden @ weights["output"] + weights["output_bias"]
@@ -121,5 +138,6 @@ class CharNetwork:
 
 
 def _neighbourhoods(symbols: np.ndarray) -> np.ndarray:
-    padded = np.pad(symbols, ((0, 0), (KERNEL // 2, KERNEL // 2)))
-    return np.lib.stride_tricks.sliding_window_view(padded, KERNEL, axis=1)
+    """By position and then by example, so that pooling runs over long stretches of memory."""
+    padded = np.pad(symbols.T, ((KERNEL // 2, KERNEL // 2), (0, 0)))
+    return np.lib.stride_tricks.sliding_window_view(padded, KERNEL, axis=0)
