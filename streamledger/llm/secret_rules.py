@@ -20,9 +20,11 @@ CANDIDATE = re.compile("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
 SHORTEST_PASSWORD = 6
 # Signs, digits, and the letters of the Latin, Greek and Cyrillic scripts.
 VISIBLE = "[!-~¡-ԯ]"
-# A run of those, unless it is just a word and perhaps the mark that ends its clause.
+# The letters among those, other than A to Z.
+LETTER = r"[^\W\d_A-Z\u0530-\U0010ffff]"
+# A visible run, unless it is just a word and perhaps the mark that ends its clause.
 TOKEN = re.compile(
-    rf"(?<!{VISIBLE})(?![A-Z]?[a-z]++[.,;:]?(?!{VISIBLE})){VISIBLE}{{{SHORTEST_PASSWORD},}}+"
+    rf"(?<!{VISIBLE})(?![A-Z]?{LETTER}++[.,;:]?(?!{VISIBLE})){VISIBLE}{{{SHORTEST_PASSWORD},}}+"
 )
 # Small letters, capitals after the first character, digits and signs.
 CLASSES = [re.compile(kind) for kind in (r"[^\W\d_A-Z]", ".[A-Z]", "[0-9]", r"[\W_]")]
