@@ -4,7 +4,7 @@ Characters are embedded, convolved, passed through a ReLU and max-pooled separat
 context, the string and the right context. One hidden layer turns that into a logit.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -27,6 +27,8 @@ Step = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def windows(before: str, value: str, after: str) -> list[Window]:
     """Cover all of ``value`` with windows of the network's size, each with its own context."""
+    if len(value) <= MIDDLE:
+        return [(before[-LEFT:], value, after[:RIGHT])]
     text, first = before + value + after, len(before)
     size = min(len(value), MIDDLE)
     last = first + len(value) - size
@@ -69,7 +71,9 @@ class CharNetwork:
         result = np.empty(len(symbols))
         for first in range(0, len(symbols), SCORING_BATCH):
             rows = slice(first, first + SCORING_BATCH)
-            result[rows] = self._forward(symbols[rows])[-1]
+            around = _neighbourhoods(symbols[rows])
+            responses = (self._convolved(around[part])[1] for part in _occupied(symbols[rows]))
+            result[rows] = self._pooled(responses)[-1]
         return result
 
     def as_vector(self) -> np.ndarray:
@@ -102,19 +106,24 @@ class CharNetwork:
         self, symbols: np.ndarray, labels: np.ndarray, shares: np.ndarray | None = None
     ) -> dict[str, np.ndarray]:
         """Of the cross-entropy, averaged or added up by ``shares``, for each array of weights."""
-        patches, responses, pooled, hidden, logits = self._forward(symbols)
+        around = _neighbourhoods(symbols)
+        patches, responses = self._convolved(around)
+        pooled, hidden, logits = self._pooled(responses[region] for region in REGIONS)
         shares = 1 / len(labels) if shares is None else shares
         by_logit = ((sigmoid(logits) - labels) * shares).astype(logits.dtype)
         by_hidden = np.outer(by_logit, self.weights["output"]) * (1 - hidden**2)
         by_pooled = by_hidden @ self.weights["hidden"].T * (pooled > 0)
 
-        by_response = np.zeros_like(responses)
-        for region, slopes in zip(REGIONS, np.hsplit(by_pooled, len(REGIONS))):
-            peaks = responses[region].argmax(axis=0, keepdims=True)
-            np.put_along_axis(by_response[region], peaks, slopes[None], axis=0)
+        by_response, is_peak = np.zeros_like(responses), np.zeros(around.shape[:2], bool)
+        examples = np.arange(len(symbols))[:, None]
+        for part, slopes in zip(_occupied(symbols), np.hsplit(by_pooled, len(REGIONS))):
+            peaks = part[responses[part].argmax(axis=0)]
+            by_response[peaks, examples, np.arange(FILTERS)] = slopes
+            is_peak[peaks, examples] = True
         by_response = by_response.reshape(-1, FILTERS)
-        by_patch = (by_response @ self.weights["kernel"].T).reshape(-1, EMBEDDING)
-        seen = _neighbourhoods(symbols).reshape(-1)
+        # Pooling passes a slope only to the characters around a peak.
+        by_patch = (by_response @ self.weights["kernel"].T).compress(is_peak.ravel(), axis=0)
+        by_patch, seen = by_patch.reshape(-1, EMBEDDING), around[is_peak].ravel().astype(np.intp)
         return {
             "embedding": np.stack([np.bincount(seen, part, SYMBOLS) for part in by_patch.T], 1),
             "kernel": patches.T @ by_response,
@@ -125,16 +134,29 @@ class CharNetwork:
             "output_bias": by_logit.sum(keepdims=True),
         }
 
-    def _forward(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _convolved(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The embedded neighbourhoods, and the filters' responses by position and example."""
+        patches = self.weights["embedding"].take(around, axis=0).reshape(-1, KERNEL * EMBEDDING)
+        return patches, (patches @ self.weights["kernel"]).reshape(*around.shape[:2], FILTERS)
+
+    def _pooled(self, regions: Iterable[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """From the responses in each region to their peaks, the hidden layer and the logits."""
         weights = self.weights
-        patches = weights["embedding"].take(_neighbourhoods(symbols), axis=0)
-        patches = patches.reshape(-1, KERNEL * EMBEDDING)
-        responses = (patches @ weights["kernel"]).reshape(WIDTH, len(symbols), FILTERS)
-        peaks = [responses[region].max(axis=0) + weights["kernel_bias"] for region in REGIONS]
+        peaks = [responses.max(axis=0) + weights["kernel_bias"] for responses in regions]
         pooled = np.maximum(np.hstack(peaks), 0)
         hidden = np.tanh(pooled @ weights["hidden"] + weights["hidden_bias"])
-        logits = hidden @ weights["output"] + weights["output_bias"]
-        return patches, responses, pooled, hidden, logits
+        return pooled, hidden, hidden @ weights["output"] + weights["output_bias"]
+
+
+def _occupied(symbols: np.ndarray) -> Iterator[np.ndarray]:
+    """Each region's positions, but only the first of a stretch that is padding in all examples.
+
+    The rest of the stretch would repeat that one's response, so it cannot change a peak.
+    """
+    sees_text = np.convolve(symbols.any(axis=0), np.ones(KERNEL), "same") > 0
+    for region in REGIONS:
+        own = sees_text[region]
+        yield region.start + np.flatnonzero(own | np.append(True, own[:-1]))
 
 
 def _neighbourhoods(symbols: np.ndarray) -> np.ndarray:

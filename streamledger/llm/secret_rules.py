@@ -1,40 +1,86 @@
 """Secrets that their form alone gives away, and the other strings that may be some."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import pairwise
 
-from streamledger.llm.spans import Span, outside
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from streamledger.llm.arrays import bounds_of, ranges
+from streamledger.llm.spans import Span
 
 KINDS = ("assign", "access", "hex")
+KEYWORDS = "password|passwd|secret|token|api_?key"
 ASSIGNMENT = re.compile(
-    r"""(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""",
-    re.IGNORECASE | re.ASCII,
+    rf"""({KEYWORDS})["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
 SHORTEST_ASSIGNED = 6
 ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 HEX_KEY = re.compile("[0-9a-f]{24,}")
 # No rule matches a text in which this does not.
-TELLTALE = "[:=]|AKIA|[0-9a-f]{24}"
-# Sixteen or more characters of the alphabets in which keys are written, with any padding.
-CANDIDATE = re.compile("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
+TELLTALE = f"(?i:{KEYWORDS})[\"']? *[:=]|AKIA|[0-9a-f]{{24}}"
+SHORTEST_KEY = 16
+LONGEST_PADDING = 2
+KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+# A long run of the alphabets in which keys are written, with any padding.
+CANDIDATE = re.compile(f"{KEY_CHARACTER}{{{SHORTEST_KEY},}}+={{0,{LONGEST_PADDING}}}")
 SHORTEST_PASSWORD = 6
-# Signs, digits, and the letters of the Latin, Greek and Cyrillic scripts.
-VISIBLE = "[!-~¡-ԯ]"
-# The letters among those, other than A to Z.
-LETTER = r"[^\W\d_A-Z\u0530-\U0010ffff]"
-# A visible run, unless it is just a word and perhaps the mark that ends its clause.
-TOKEN = re.compile(
-    rf"(?<!{VISIBLE})(?![A-Z]?{LETTER}++[.,;:]?(?!{VISIBLE})){VISIBLE}{{{SHORTEST_PASSWORD},}}+"
-)
-# Small letters, capitals after the first character, digits and signs.
-CLASSES = [re.compile(kind) for kind in (r"[^\W\d_A-Z]", ".[A-Z]", "[0-9]", r"[\W_]")]
 # What stands around the values in a token: a URL's user and host, or the names of fields.
 FRAMING = re.compile(
     r"""(?<![\w+.-])[\w+.-]++://[^:/@]*+:(?![0-9]++(?:/|$))"""
     r"""|(?:^|[;&,?{(])["']?[A-Za-z_.-]{2,}+["']?[:=](?!//)"""
 )
-CORE = re.compile(r"[^\W_](?:.*[^\W_])?")
-OPENING, CLOSING = "\"'`([{<«", "\"'`)]}>».,;:"
+# Signs, digits, and the letters of the Latin, Greek and Cyrillic scripts.
+VISIBLE = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("ԯ") + 1)]
+SMALL, CAPITAL, DIGIT, SIGN, KEY, PADDING, SEPARATOR, CLAUSE_END, OPENING, CLOSING = (
+    1 << bit for bit in range(10)
+)
+TRAIT_PATTERNS = {
+    SMALL: r"[^\W\d_A-Z]",
+    CAPITAL: "[A-Z]",
+    DIGIT: "[0-9]",
+    SIGN: r"[\W_]",
+    KEY: KEY_CHARACTER,
+    PADDING: "=",
+    SEPARATOR: "[:=]",
+    CLAUSE_END: "[.,;:]",
+    OPENING: r"""["'`(\[{<«]""",
+    CLOSING: r"""["'`)\]}>».,;:]""",
+}
+# The amount of text that is searched at a time. It needs about twenty times as much memory.
+SEARCH_BYTES = 1 << 20
+
+
+def _trait_table() -> np.ndarray:
+    """Each code point's traits. Only visible ones have any; the last stands for all beyond."""
+    table = np.zeros(VISIBLE[-1] + 2, np.uint16)
+    for trait, pattern in TRAIT_PATTERNS.items():
+        table[list(map(ord, re.findall(pattern, "".join(map(chr, VISIBLE)))))] |= trait
+    return table
+
+
+TRAITS = _trait_table()
+
+
+def search(
+    texts: pa.Array, *, with_candidates: bool = True
+) -> Iterator[tuple[str, list[tuple[Span, int]], list[list[int]]]]:
+    """Each non-null text, its ``rule_matches``, and the start and end of each of its candidates.
+
+    No candidate holds a line break, so the texts are joined by one and searched all at once.
+    """
+    some, suspects = texts.to_pylist(), pc.match_substring_regex(texts, TELLTALE).to_pylist()
+    matches = [rule_matches(text) if suspect else [] for text, suspect in zip(some, suspects)]
+    firsts = bounds_of([len(text) + 1 for text in some])
+    known = _as_parts(
+        [(at + span.start, at + span.end) for at, own in zip(firsts, matches) for span, _ in own]
+    )
+    candidates = _candidates("\n".join(some), known) if with_candidates else _as_parts([])
+    cuts = np.searchsorted(candidates[:, 0], firsts)
+    places = (candidates - np.repeat(firsts[:-1], np.diff(cuts))[:, None]).tolist()
+    return zip(some, matches, (places[low:high] for low, high in pairwise(cuts.tolist())))
 
 
 def rule_matches(text: str) -> list[tuple[Span, int]]:
@@ -52,21 +98,40 @@ def rule_matches(text: str) -> list[tuple[Span, int]]:
     return sorted(found, key=lambda pair: pair[0].start)
 
 
-def candidate_spans(text: str, known: list[Span]) -> list[Span]:
-    """The strings that could be keys or passwords and do not lie within a ``known`` span."""
-    runs = [Span("learned", *match.span()) for match in CANDIDATE.finditer(text)]
-    mixed = []
-    for match in TOKEN.finditer(text):
-        values = list(_mixed(text, _values_in(match)))
-        mixed += values or _mixed(text, [match.span()])
+def _candidates(text: str, known: np.ndarray) -> np.ndarray:
+    """The parts, by start, that could be keys or passwords and lie within no ``known`` one."""
+    # The spaces let every step look just past the end of a part.
+    traits = TRAITS.take(np.frombuffer(f"{text}  ".encode("utf-32-le"), np.uint32), mode="clip")
+    runs = _runs(traits & KEY > 0, SHORTEST_KEY)
+    for _ in range(LONGEST_PADDING):
+        runs[:, 1] += traits[runs[:, 1]] & PADDING > 0
+    mixed = _mixed_values(text, traits, _tokens(traits))
     # Signs at its ends do not make a new candidate of a string that is already taken.
-    cores = {Span("", *CORE.search(text, span.start, span.end).span()): span for span in mixed}
-    return outside(runs + [cores[core] for core in outside(list(cores), runs + known)], known)
+    cores = _stripped(traits, mixed, SIGN, SIGN)
+    found = _by_start(runs, mixed[_outside(cores, _by_start(runs, known))])
+    return found[_outside(found, _by_start(known))]
+
+
+def _tokens(traits: np.ndarray) -> np.ndarray:
+    """The visible runs, except those that are just a word and perhaps the end of its clause."""
+    runs = _runs(traits > 0, SHORTEST_PASSWORD)
+    starts, ends = runs.T
+    capitalised, ends_clause = traits[starts] & CAPITAL > 0, traits[ends - 1] & CLAUSE_END > 0
+    within = _traits_in(traits, starts + capitalised, ends - ends_clause)
+    return runs[within & (CAPITAL | DIGIT | SIGN) > 0]
+
 
+def _mixed_values(text: str, traits: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The mixed values of each token. One that has none is judged as a whole."""
+    framed = tokens[_traits_in(traits, *tokens.T) & SEPARATOR > 0].tolist()
+    values = _mixed(traits, _as_parts([part for at in framed for part in _values_in(text, *at)]))
+    served = np.searchsorted(tokens[:, 0], values[:, 0], "right") - 1
+    return _by_start(values, _mixed(traits, np.delete(tokens, served, axis=0)))
 
-def _values_in(token: re.Match) -> Iterator[tuple[int, int]]:
+
+def _values_in(text: str, first: int, last: int) -> Iterator[tuple[int, int]]:
     """The parts of a token between its framing. A URL's password ends at the last ``@``."""
-    first, word = token.start(), token[0]
+    word = text[first:last]
     start, in_url = 0, False
     for framing in [*FRAMING.finditer(word), None]:
         end = framing.start() if framing else len(word)
@@ -76,14 +141,53 @@ def _values_in(token: re.Match) -> Iterator[tuple[int, int]]:
             start, in_url = framing.end(), "://" in framing[0]
 
 
-def _mixed(text: str, parts: Iterable[tuple[int, int]]) -> Iterator[Span]:
-    """The parts that mix classes of characters, without the quotes and brackets around them."""
-    for start, end in parts:
-        opened = text[start:end].lstrip(OPENING)
-        trimmed = end - len(opened), opened.rstrip(CLOSING)
-        for first, value in (trimmed, (start, text[start:end])):
-            if sum(bool(kind.search(value)) for kind in CLASSES) < 2:
-                break
-            if len(value) >= SHORTEST_PASSWORD:
-                yield Span("learned", first, first + len(value))
-                break
+def _mixed(traits: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The parts that mix small letters, capitals after the first character, digits or signs.
+
+    They lose the quotes and brackets around them, unless that makes them too short.
+    """
+    parts = parts[parts[:, 1] - parts[:, 0] >= SHORTEST_PASSWORD]
+    trimmed = _stripped(traits, parts, OPENING, CLOSING)
+    starts, ends = trimmed.T
+    classes = _traits_in(traits, starts, ends) & (SMALL | DIGIT | SIGN)
+    classes |= _traits_in(traits, starts + 1, ends) & CAPITAL
+    chosen = np.where(np.diff(trimmed) >= SHORTEST_PASSWORD, trimmed, parts)
+    return chosen[np.bitwise_count(classes) >= 2]
+
+
+def _as_parts(pairs: list[tuple[int, int]]) -> np.ndarray:
+    """Parts of a text are the rows ``start, end`` of an array."""
+    return np.array(pairs, np.int64).reshape(-1, 2)
+
+
+def _by_start(*groups: np.ndarray) -> np.ndarray:
+    parts = np.concatenate(groups)
+    return parts[np.argsort(parts[:, 0], kind="stable")]
+
+
+def _runs(marked: np.ndarray, shortest: int) -> np.ndarray:
+    runs = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2)
+    return runs.compress(runs[:, 1] - runs[:, 0] >= shortest, axis=0)
+
+
+def _traits_in(traits: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each of some ordered parts, the traits that any of its characters has."""
+    found = np.bitwise_or.reduceat(traits, np.stack([starts, ends], axis=1).ravel())[::2]
+    return np.where(starts < ends, found, 0)
+
+
+def _stripped(traits: np.ndarray, parts: np.ndarray, leading: int, trailing: int) -> np.ndarray:
+    """Ordered, disjoint parts without the characters of these traits at their starts and ends."""
+    starts, ends = parts.T
+    inside = ranges(starts, ends - starts)
+    firsts = np.append(inside[traits[inside] & leading == 0], len(traits))
+    lasts = np.append(-1, inside[traits[inside] & trailing == 0])
+    starts = np.minimum(firsts[np.searchsorted(firsts, starts)], ends)
+    ends = np.maximum(lasts[np.searchsorted(lasts, ends) - 1] + 1, starts)
+    return np.stack([starts, ends], axis=1)
+
+
+def _outside(parts: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """Marks the parts that do not lie wholly within one of the ordered ``taken`` ones."""
+    reach = np.append(0, np.maximum.accumulate(taken[:, 1]))
+    return parts[:, 1] > reach[np.searchsorted(taken[:, 0], parts[:, 0], "right")]

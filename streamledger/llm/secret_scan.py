@@ -3,12 +3,11 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.llm.corpus import valid_text
-from streamledger.llm.secret_rules import KINDS, TELLTALE, candidate_spans, rule_matches
+from streamledger.llm.secret_rules import KINDS, SEARCH_BYTES, search
 from streamledger.llm.secret_training import SecretModel, in_context
 from streamledger.llm.spans import Span, with_markers
 from streamledger.llm.words import text_slices
@@ -55,17 +54,15 @@ def redact_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
 
 def _scan(texts: pa.Array, model: SecretModel | None) -> Iterator[tuple[str, dict[Span, float]]]:
     """Each text with the scores of its spans. The network takes the candidates of many at once."""
-    for part in text_slices(texts, 1 << 20):
-        some, suspects = texts[part].to_pylist(), pc.match_substring_regex(texts[part], TELLTALE)
+    for part in text_slices(texts, SEARCH_BYTES):
         found, candidates, contexts = [], [], []
-        for text, suspect in zip(some, suspects.to_pylist()):
-            matched = [span for span, _ in rule_matches(text)] if suspect else []
-            found.append(dict.fromkeys(matched, 1.0))
-            for span in candidate_spans(text, matched) if model else ():
-                candidates.append((found[-1], span))
-                contexts.append(in_context(text, span.start, span.end))
+        for text, matches, places in search(texts[part], with_candidates=model is not None):
+            scores = {span: 1.0 for span, _ in matches}
+            found.append((text, scores))
+            candidates += [(scores, place) for place in places]
+            contexts += [in_context(text, start, end) for start, end in places]
         for number, probability in model.secrets(contexts) if model else ():
-            scores, span = candidates[number]
-            scores[span] = probability
-        for text, scores in zip(some, found):
+            scores, place = candidates[number]
+            scores[Span("learned", *place)] = probability
+        for text, scores in found:
             yield text, dict(sorted(scores.items(), key=lambda entry: entry[0].start))

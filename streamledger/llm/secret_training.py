@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ from streamledger.llm.char_network import (
 )
 from streamledger.llm.corpus import dealt_evenly, fold_of, stored, valid_text
 from streamledger.llm.logistic import fit_logistic, sigmoid
-from streamledger.llm.secret_rules import CANDIDATE, TELLTALE, candidate_spans, rule_matches
+from streamledger.llm.secret_rules import CANDIDATE, SEARCH_BYTES, search
 from streamledger.llm.words import text_chunks
 
 # Words and numbers, alone or joined as in names and paths.
@@ -147,12 +146,11 @@ def label_findings(docs: DataFrame) -> DataFrame:
 
 
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        findings, suspects = [], pc.match_substring_regex(chunk["text"], TELLTALE)
-        for text, suspect in zip(chunk["text"].to_pylist(), suspects.to_pylist()):
-            matches = rule_matches(text) if suspect else []
+    for chunk in text_chunks(batches, SEARCH_BYTES):
+        findings = []
+        for text, matches, candidates in search(chunk["text"]):
             findings += [(*in_context(text, start, span.end), True) for span, start in matches]
-            for _, start, end in candidate_spans(text, [span for span, _ in matches]):
+            for start, end in candidates:
                 if PLAIN.fullmatch(text[start:end]):
                     findings.append((*in_context(text, start, end), False))
         if findings:

@@ -1,22 +1,24 @@
 """Secrets by rule and by network. All keys and passwords are made up, most of them at random."""
 
 import base64
+import cProfile
 import hashlib
 import random
 import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from streamledger.llm import secret_training
-from streamledger.llm.char_network import CharNetwork, encode
+from streamledger.llm.char_network import KERNEL, REGIONS, WIDTH, CharNetwork, encode
 from streamledger.llm.corpus import read_table
 from streamledger.llm.queries import secret_spans
-from streamledger.llm.secret_rules import KINDS, rule_matches
+from streamledger.llm.secret_rules import FRAMING, KINDS, rule_matches, search
 from streamledger.llm.secret_scan import find_secrets, redact_secrets
 from streamledger.llm.secret_training import fit_secret_model, label_findings
 from tests.builders import frame
@@ -31,6 +33,7 @@ PLAIN_RULES = {
     "hex": ("[0-9a-f]+", 0, 24),
 }
 FRAGMENTS = [*"=: '\"x😀", "Token", "ſecret", "api_key", "AKIA", "0123456789", "abcdef", "QRSTUV"]
+TOKEN_FRAGMENTS = [*FRAGMENTS, *"\n\0\xa0()«».,;!@_-/+&7QéÉЖ²ԯԱ語", "==", "db://app:", "pwd="]
 
 
 def brute_force(text: str) -> list[tuple]:
@@ -43,6 +46,38 @@ def brute_force(text: str) -> list[tuple]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def plain_mixed(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    opened = text[start:end].lstrip("\"'`([{<«")
+    value, first = opened.rstrip("\"'`)]}>».,;:"), end - len(opened)
+    classes = (r"[^\W\d_A-Z]", ".[A-Z]", "[0-9]", r"[\W_]")
+    if end - start < 6 or sum(bool(re.search(kind, value)) for kind in classes) < 2:
+        return []
+    return [(first, first + len(value)) if len(value) >= 6 else (start, end)]
+
+
+def plain_candidates(text: str) -> list[list[int]]:
+    def within(span: tuple[int, int], others: list[tuple[int, int]]) -> bool:
+        return any(start <= span[0] and span[1] <= end for start, end in others)
+
+    known = [span[1:] for span in brute_force(text)]
+    runs, mixed = [run.span() for run in re.finditer("[A-Za-z0-9+/_-]{16,}={0,2}", text)], []
+    for token in re.finditer("[!-~¡-ԯ]{6,}", text):
+        if re.fullmatch(r"[A-Z]?[^\W\d_A-Z]+[.,;:]?", token[0]):
+            continue
+        pieces = re.split(f"({FRAMING.pattern})", token[0])
+        values, start = [], token.start()
+        for framing, part in zip(["", *pieces[1::2]], pieces[::2]):
+            start += len(framing)
+            value = part.rsplit("@", 1)[0] if "://" in framing else part
+            values += plain_mixed(text, start, start + len(value))
+            start += len(part)
+        mixed += values or plain_mixed(text, *token.span())
+    core = re.compile(r"[^\W_](?:.*[^\W_])?")
+    fresh = [span for span in mixed if not within(core.search(text, *span).span(), runs + known)]
+    found = [list(span) for span in runs + fresh if not within(span, known)]
+    return sorted(found, key=lambda span: span[0])
+
+
 @pytest.fixture(scope="module")
 def model(spark, data_root):
     docs = read_table(spark, str(data_root / "sf0.01"), "documents")
@@ -55,6 +90,49 @@ def test_the_fast_patterns_match_like_the_plain_ones(text):
     assert [span for span, _ in rule_matches(text)] == brute_force(text)
 
 
+@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(TOKEN_FRAGMENTS), max_size=20).map("".join), max_size=5))
+def test_texts_searched_together_give_what_a_plain_reading_of_each_does(texts):
+    found = search(pa.array(texts, pa.string()))
+    assert [(text, [span for span, _ in matches], places) for text, matches, places in found] == [
+        (text, brute_force(text), plain_candidates(text)) for text in texts
+    ]
+
+
+def test_labelling_makes_few_python_calls_for_each_candidate():
+    # This noisy text is made up for the test.
+    batch = pa.record_batch({"text": [" ".join(f"see (page-{n})!" for n in range(5000))]})
+    with cProfile.Profile() as profile:
+        findings = sum(map(len, secret_training._labelled([batch])))
+    assert findings == 5000
+    assert sum(entry.callcount for entry in profile.getstats()) < 8 * findings
+
+
+@pytest.mark.parametrize("length", [0, 1, 9, 42, 43, 44, 48])
+@pytest.mark.parametrize("after", ["", " and so on"])
+def test_scoring_skips_padding_and_keeps_the_logits(length, after):
+    network = CharNetwork(np.random.default_rng(3))
+    weights, read = dict(network.weights), []
+    value = string.ascii_letters[:length]
+    symbols = encode([("see ", value, after), ("", value[::2], "")])
+    embedded = weights["embedding"][np.pad(symbols, ((0, 0), (KERNEL // 2, KERNEL // 2)))]
+    patches = np.stack([embedded[:, at : at + KERNEL].reshape(2, -1) for at in range(WIDTH)])
+    responses = np.maximum(patches @ weights["kernel"] + weights["kernel_bias"], 0)
+    pooled = np.hstack([responses[region].max(axis=0) for region in REGIONS])
+    hidden = np.tanh(pooled @ weights["hidden"] + weights["hidden_bias"])
+
+    class CountingTable(np.ndarray):
+        def take(self, indices, axis):
+            read.append(indices.size)
+            return weights["embedding"].take(indices, axis=axis)
+
+    network.weights["embedding"] = weights["embedding"].view(CountingTable)
+    expected = hidden @ weights["output"] + weights["output_bias"]
+    assert network.logits(symbols) == pytest.approx(expected, abs=1e-5)
+    # Both contexts, the value, and the few positions at the edges of the padding.
+    assert 0 < sum(read) <= len(symbols) * KERNEL * (32 + 16 + length + KERNEL)
+
+
 def test_gradients_agree_with_finite_differences():
     rng = np.random.default_rng(8)
     network = CharNetwork(rng)
