@@ -2,7 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of tables. All but the last return documents with the columns they were given. An empty table passes
-through every stage as an empty table.
+through every stage as an empty table. Each stage limits the size of the session's Arrow batches, if
+the caller has not, so that long texts do not fill the executors' memory.
 
     python corpus_pipeline.py TABLES OUTPUT
 """
@@ -12,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamledger.llm.corpus import all_columns, read_table
+from streamledger.llm.corpus import all_columns, limit_batch_bytes, read_table
 from streamledger.llm.decontamination import drop_contaminated
 from streamledger.llm.jaccard_join import drop_near_duplicates
 from streamledger.llm.language_id import fit_languages, identify_languages
@@ -32,6 +33,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Languages are learned from the documents' own ``lang``; if none has one, all are unclear. Each
     row is judged by its text alone, whatever its id, and is kept unchanged.
     """
+    limit_batch_bytes(spark)
     whole_rows = docs.select(F.struct(*all_columns(docs)).alias("row"), "text")
     judged = identify_languages(whole_rows, fit_languages(docs))
     return judged.where(~F.col("rejected")).select("row.*")
@@ -39,22 +41,26 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of near duplicates, once. Rows without an id go."""
+    limit_batch_bytes(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the ids that have a ten-word window of the benchmark, and rows without an id."""
+    limit_batch_bytes(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with markers in place of secrets and ``n_chars`` counted again."""
+    limit_batch_bytes(spark)
     masked = redact_secrets(docs, fit_secret_model(label_findings(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, a null text as an empty one, into padded sequences of token ids."""
+    limit_batch_bytes(spark)
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER), end_id=END_ID, capacity=SEQUENCE_TOKENS)
     return assemble_sequences(place_pieces(pieces, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 

@@ -5,11 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from streamledger.llm.words import CHUNK_BYTES
 from streamledger.plans.joins import broadcast_if_small
 from streamledger.plans.scratch import materialize, new_folder
 
 HASH_RANGE = 1 << 40
 GROUPS_PER_TASK = 64
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch after the row that crosses the limit, and it should still be a single chunk.
+BATCH_BYTES = CHUNK_BYTES * 15 // 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +39,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """From now on send Python one chunk of text at a time, unless the session has set a limit.
+
+    By default a batch holds up to 10,000 texts, and each task has several copies of it outside
+    the JVM's heap. The setting has to stay, since Spark reads it only when a plan is run.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def dealt_evenly(rows: DataFrame, key: str, groups: int) -> GroupedData:
     """Group by the int ``key``, from 0 below ``groups``, with equally many groups in each task.
 

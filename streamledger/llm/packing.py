@@ -11,6 +11,8 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,10 +101,10 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
     # At most 2 * capacity patterns, each with fewer than sqrt(2 * capacity) different lengths.
-    slots = pieces.sparkSession.createDataFrame(
-        [tuple(slot) for slot in _slots(shortest_pack_first(histogram, capacity))],
-        ", ".join(f"{field} bigint" for field in Slot._fields),
-    )
+    plan = np.array(list(_slots(shortest_pack_first(histogram, capacity))), np.int64)
+    columns = dict(zip(Slot._fields, plan.reshape(-1, len(Slot._fields)).T))
+    # To read a list of rows instead, each executor would start a second set of Python workers.
+    slots = pieces.sparkSession.createDataFrame(pa.table(columns))
     order = ["doc_id", "start", "_piece"]
     within = F.col("rank") - F.col("first_rank")
     sequence = F.col("first_sequence") + F.call_function("div", within, F.col("per_sequence"))

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.llm.arrays import bounded_slices, bounds_of, owners, ranges, run_starts
+from streamledger.llm.corpus import shuffle_partitions
 from streamledger.llm.positional_index import BOUNDARIES
 from streamledger.plans.joins import Lookup, hash_salt
+from streamledger.plans.probes import fits_broadcast
 
 # The most candidate positions that a task holds at a time.
 STEP = 1 << 19
@@ -46,8 +48,13 @@ def find_passages(
         F.col("positions").alias("item_positions"),
         F.col("ids").alias("item_ids"),
     )
+    is_small = fits_broadcast(wanted)
+    if is_small:
+        # A shuffle after the join would write the items' lists once for every corpus segment.
+        needed = corpus.join(F.broadcast(wanted.select("term")), "term", "left_semi")
+        corpus = needed.repartition(shuffle_partitions(corpus.sparkSession), "segment")
     return (
-        Lookup(wanted, ["term"])
+        Lookup(wanted, ["term"], is_small)
         .join(corpus, "inner", hash_salt("segment"))
         .groupBy("segment", "item_segment")
         .applyInArrow(

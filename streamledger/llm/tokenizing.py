@@ -10,12 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from streamledger.llm.arrays import bounds_of, owners, ranges, to_blobs
+from streamledger.llm.arrays import bounds_of, owners, ranges, to_blobs, to_lists
 from streamledger.llm.corpus import valid_text
 from streamledger.llm.words import split_words, text_chunks
 
 TOKEN = np.dtype("<u4")
 CACHE_BYTES = 64 << 20
+# A block of the cache takes no more words once it is this large, and is never copied again.
+BLOCK_BYTES = 1 << 20
 WORDS_PER_CALL = 256
 # Some ways in which a tokenizer can depend on the white space between words.
 SPACING_PROBE = "One two,  3 4\tfive\n\nsix's \x01 (seven) "
@@ -49,6 +51,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity:
             shared.value["encoder"] = _Encoder(shared.value["tokenizer"])
         for chunk in text_chunks(batches):
             ids, counts = shared.value["encoder"].encode(chunk["text"])
+            # Arrow would keep what it has freed, which neither numpy nor the JVM can use.
+            pa.default_memory_pool().release_unused()
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             pieces = -(-counts // capacity)
             document = owners(pieces)
@@ -78,18 +82,17 @@ class _Encoder:
         by_word = chain.from_iterable(map(self._ids_of, SPACING_PROBE.split()))
         self._ignores_spacing = list(by_word) == self._ids_of(SPACING_PROBE)
         self._divider_ids = self._ids_of(DIVIDER)
-        self._forget()
+        self._narrow_id = np.min_scalar_type(max(tokenizer.get_vocab().values(), default=0))
+        self._cache: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the number of them in each text."""
         if not self._ignores_spacing:
             return self._one_by_one(texts.to_pylist())
         words = split_words(texts, lower=False)
-        entries = self._entries(words.vocabulary)[words.codes]
-        starts = self._bounds[entries]
-        sizes = self._bounds[1:][entries] - starts
-        ids = self._ids[ranges(starts, sizes)].astype(TOKEN)
-        return ids, np.diff(bounds_of(sizes)[words.bounds])
+        ids = self._id_lists(words.vocabulary).take(words.codes)
+        counts = np.diff(ids.offsets.to_numpy()[words.bounds]).astype(np.int64)
+        return ids.flatten().to_numpy().astype(TOKEN), counts
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -107,29 +110,30 @@ class _Encoder:
                 return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
         return self._one_by_one(words)
 
-    def _forget(self) -> None:
-        """Empty the cache, whose ids are only as wide as the largest of them needs."""
-        self._words = pa.array([], pa.string())
-        self._bounds = np.zeros(1, np.uint32)
-        self._ids = np.zeros(0, np.uint8)
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct words in the cache, to which the new ones are added."""
-        if self._words.nbytes + self._bounds.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._forget()
+    def _id_lists(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct ``words``. New ones are added to the cache."""
+        if sum(block.nbytes for block in self._cache) > CACHE_BYTES:
+            self._cache.clear()
+        cached = pa.chunked_array([block["word"] for block in self._cache], pa.string())
         # Looking the cache up in the words builds the smaller of the two hash tables.
-        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        entries = np.full(len(words), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new_words = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
-
-        all_ids, all_bounds = [self._ids], [self._bounds]
-        for first in range(0, len(new_words), WORDS_PER_CALL):
-            some = new_words[first : first + WORDS_PER_CALL]
-            ids, sizes = self._together(some.to_numpy(zero_copy_only=False).tolist())
-            all_ids.append(ids.astype(np.min_scalar_type(ids.max(initial=0))))
-            all_bounds.append(all_bounds[-1][-1] + np.cumsum(sizes, dtype=np.uint32))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._bounds, self._ids = np.concatenate(all_bounds), np.concatenate(all_ids)
-        return entries
+        places = pc.index_in(cached, words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+
+        new = self._new_block(words.take(unknown))
+        cached_ids = pa.chunked_array([block["ids"] for block in self._cache], new["ids"].type)
+        lists = pa.concat_arrays([*cached_ids.filter(places.is_valid()).chunks, new["ids"]])
+        if self._cache and self._cache[-1].nbytes < BLOCK_BYTES:
+            new = pa.concat_batches([self._cache.pop(), new])
+        self._cache.append(new)
+        return lists.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _new_block(self, words: pa.Array) -> pa.RecordBatch:
+        """Each ``word`` with its ``ids``, which are only as wide as the vocabulary needs."""
+        all_ids, sizes = [np.zeros(0, self._narrow_id)], np.zeros(len(words), np.int32)
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = slice(first, first + WORDS_PER_CALL)
+            ids, sizes[some] = self._together(words[some].to_numpy(zero_copy_only=False).tolist())
+            all_ids.append(ids.astype(self._narrow_id))
+        lists = to_lists(np.concatenate(all_ids), bounds_of(sizes))
+        return pa.record_batch({"word": words, "ids": lists})

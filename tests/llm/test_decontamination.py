@@ -83,6 +83,16 @@ def test_a_stored_index_gives_passages_that_never_span_two_documents(spark, tmp_
     ]
 
 
+def test_a_small_benchmark_is_not_shuffled_once_for_each_segment(spark, capsys):
+    texts, items = [f"one two {n} three" for n in range(40)], [(1, "one two 7"), (2, "9 three")]
+    index = build_index(documents(spark, texts), "doc_id", segment_bytes=40)
+    found = contamination(index, frame(spark, items, ITEMS))
+    found.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("item_positions" in columns for columns in shuffled)
+    assert rows(found) == brute_force(dict(enumerate(texts)), items, 10, 2)
+
+
 def test_odd_rows(spark):
     table = [(None, "fine"), (1, "leak"), (1, "fine"), (2, "fine"), (2, "fine"), (3, None)]
     docs = with_clashes(frame(spark, table, TEXTS), "id", "segment", "n_hit")

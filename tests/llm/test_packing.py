@@ -7,12 +7,14 @@ from collections import Counter, defaultdict
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from streamledger.llm import tokenizing
 from streamledger.llm.packing import assemble_sequences, place_pieces, shortest_pack_first
 from streamledger.llm.queries import TOKENIZER, packed_pieces
 from streamledger.llm.tokenizing import DIVIDER, TOKEN, token_pieces, tokenizer_file
@@ -107,6 +109,37 @@ def test_odd_rows_are_packed_as_often_as_they_occur(spark):
         place_pieces(pieces, 1)
 
 
+def test_placing_pieces_sends_no_rows_through_python_workers(spark):
+    pieces = spark.range(6).selectExpr("id AS doc_id", "0L AS start", "id % 3 + 1 AS length")
+    with patch.object(spark.sparkContext, "parallelize", side_effect=AssertionError):
+        placed = place_pieces(pieces, 4)
+        assert rows(placed.groupBy("sequence_id").sum("length")) == [(0, 4), (1, 4), (2, 4)]
+
+
+def test_a_new_word_does_not_copy_the_words_already_cached(monkeypatch):
+    monkeypatch.setattr(tokenizing, "BLOCK_BYTES", 1 << 10, raising=False)
+    encoder = tokenizing._Encoder(Tokenizer.from_file(tokenizer_file(TOKENIZER)))
+    many_words = " ".join(f"{n:0100}" for n in range(3000))
+    encoder.encode(pa.array([many_words]))
+    allocated = pa.default_memory_pool().total_bytes_allocated
+    before = allocated()
+    encoder.encode(pa.array(["another"]))
+    assert allocated() - before < len(many_words) / 4
+
+
+@pytest.mark.parametrize("cache_bytes", [0, 3000, 1 << 20])
+def test_ids_do_not_depend_on_what_the_cache_holds(monkeypatch, cache_bytes):
+    monkeypatch.setattr(tokenizing, "BLOCK_BYTES", 1 << 10, raising=False)
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", cache_bytes)
+    encoder = tokenizing._Encoder(Tokenizer.from_file(tokenizer_file(TOKENIZER)))
+    rng = random.Random(6)
+    chunks = [[prose(rng, rng.randint(0, 30)) for _ in range(3)] for _ in range(30)]
+    for texts in [[""], *chunks, [" ", "<|endoftext|>"], [""], *chunks]:
+        ids, counts = encoder.encode(pa.array(texts))
+        found = [[*own, 1] for own in np.split(ids, np.cumsum(counts)[:-1])]
+        assert found == encoded(TOKENIZER, texts)
+
+
 def test_executors_can_unpack_the_broadcast_without_this_package(spark):
     with patch.object(spark.sparkContext, "broadcast") as broadcast:
         broadcast.return_value = None

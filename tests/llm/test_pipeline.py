@@ -4,13 +4,15 @@ import random
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from streamledger.llm.corpus import read_table, stored
+from streamledger.llm.corpus import BATCH_SETTING, limit_batch_bytes, read_table, stored
 from streamledger.llm.queries import TOKENIZER
 from streamledger.llm.tokenizing import TOKEN, tokenizer_file
+from streamledger.llm.words import CHUNK_BYTES
 from tests.builders import write_table
 from tests.compare import rows
 from tests.llm.samples import by_id, prose, records, with_clashes
@@ -70,3 +72,23 @@ def test_any_stage_takes_an_empty_table_and_raw_documents(spark, tables, name, s
     docs = read_table(spark, tables, "documents")
     assert stored(stage(spark, docs.limit(0), tables), name).count() == 0
     assert stored(stage(spark, docs, tables), name).count() > len(CLEAN)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_any_stage_has_long_texts_sent_to_python_a_chunk_at_a_time(spark, tables, name, stage):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"texts": [len(batch)], "bytes": [batch.nbytes]})
+
+    session = spark.newSession()
+    stage(session, read_table(session, tables, "documents").limit(0), tables)
+    texts = session.range(1000, numPartitions=1).selectExpr("repeat('word ', 2000) AS text")
+    counts, sizes = zip(*rows(texts.mapInArrow(measure, "texts bigint, bytes bigint")))
+    assert sum(counts) == 1000 and max(sizes) <= CHUNK_BYTES
+
+
+def test_a_session_keeps_its_own_batch_limit(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_SETTING, "32m")
+    limit_batch_bytes(session)
+    assert session.conf.get(BATCH_SETTING) == "32m"
